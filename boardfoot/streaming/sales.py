@@ -1,0 +1,115 @@
+"""Order lines validated, enriched and totalled as their files arrive.
+
+There are no watermarks: corrections land more than a year late, and must still count. State stays small
+regardless, as it is keyed by day or by month and region.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import date
+from functools import partial
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from boardfoot.functions.dates import utc_date
+from boardfoot.functions.periods import DEFAULT_AS_OF
+from boardfoot.plans.gold import GoldSales
+from boardfoot.plans.silver import silver_docs
+from boardfoot.semantic.definition import sales_metrics
+from boardfoot.semantic.query import Metrics
+from boardfoot.session import concurrently
+from boardfoot.sources.catalog import Docs
+from boardfoot.sources.feeds import FILES_PER_BATCH, stream_feed
+from boardfoot.sources.lakehouse import Table, Target, open_lakehouse
+from boardfoot.sources.literals import literal_rows
+from boardfoot.star import VALID_SALES, DerivedStar, Star, to_silver
+from boardfoot.streaming.tables import Growth, Stream, append_stream
+
+
+def keep_summary(summary: DataFrame, table: Table, docs: Docs) -> None:
+    """Keep a table equal to a streaming aggregate. Each batch replaces it whole, so replays are harmless."""
+    stream = Stream.into(table)
+    stream.for_each_batch(summary, lambda rows, _: table.replace(rows, docs, stream.notes), "complete")
+    if not Stream.into(table).resumed:
+        table.publish([], summary.schema, docs, stream.notes)
+
+
+def append_gold_sales(
+    lines: DataFrame,
+    gold: GoldSales,
+    star: Star,
+    origin: str | None = None,
+    first_notes: Mapping[str, Any] | None = None,
+) -> Growth:
+    """Append a stream of silver order lines to gold, exactly once.
+
+    Each batch is joined as a batch job, so large dimensions get the same skew handling as in a rebuild. Its
+    number is published together with its rows, and a batch that comes again is skipped. ``first_notes`` are
+    stored when the stream starts the table afresh.
+    """
+    stream = Stream.into(gold.table, origin)
+    earlier = gold.table.read().count() if stream.resumed else 0
+    starting_notes = {**stream.notes, **(first_notes or {})}
+
+    def add(batch: DataFrame, number: int) -> None:
+        notes = gold.table.current().notes
+        if notes.get("stream") != stream.id:
+            gold.replace(batch, star, {**starting_notes, "batch": number})
+        elif number > notes["batch"]:
+            gold.append(batch, star, {"batch": number})
+
+    stream.for_each_batch(lines, add)
+    if not Stream.into(gold.table, origin).resumed:
+        add(literal_rows(star.spark, [], lines.schema), -1)
+    gold.publish_twin()
+    total = gold.table.read().count()
+    return Growth(total - earlier, total)
+
+
+def stream_silver_sales(
+    spark: SparkSession, source: str, target: Target = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Append valid order lines to silver as they arrive; return the kept and dropped rows per day of arrival."""
+    lakehouse = open_lakehouse(spark, target)
+    silver, counts = lakehouse.table("silver.fact_sales"), lakehouse.table("ops.fact_sales_daily_quality")
+    arriving = stream_feed(spark, source, "fact_sales", files_per_batch)
+    valid = VALID_SALES.holds()
+    daily = arriving.groupBy(F.expr(f"{utc_date('landed_at')} AS landed_date")).agg(
+        F.count_if(valid).alias("kept_rows"),
+        F.count_if(~valid).alias("dropped_rows"),
+        F.sum(F.when(valid, F.col("qty")).otherwise(0)).alias("kept_units"),
+    )
+    streams = [
+        partial(append_stream, to_silver("fact_sales", arriving), silver, docs=silver_docs("fact_sales")),
+        partial(keep_summary, daily, counts, Docs("Order lines kept and dropped, by UTC day of arrival")),
+    ]
+    concurrently(spark, lambda run: run(), streams)
+    return counts.read()
+
+
+def stream_gold_sales(
+    spark: SparkSession, source: str, target: Target = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Enrich arriving order lines and append them to gold; return the table without its drill-down columns."""
+    gold = GoldSales(open_lakehouse(spark, target))
+    lines = to_silver("fact_sales", stream_feed(spark, source, "fact_sales", files_per_batch))
+    append_gold_sales(lines, gold, DerivedStar.of_feeds(spark, source))
+    return gold.twin.read().drop("product_id", "customer_id", "region_id", "mill_id", "ship_date_key", "std_cost")
+
+
+def stream_monthly_metrics(
+    spark: SparkSession,
+    source: str,
+    target: Target = None,
+    as_of: date = DEFAULT_AS_OF,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep the governed measures per order month and region current, however late a line arrives."""
+    table = open_lakehouse(spark, target).table("gold.monthly_region_metrics")
+    arriving = stream_feed(spark, source, "fact_sales", files_per_batch)
+    metrics = Metrics(sales_metrics(), DerivedStar.of_feeds(spark, source).with_feed("fact_sales", arriving), as_of)
+    keep_summary(metrics.query(["Order Month", "Region"]), table, Docs("Sales measures by month and region"))
+    return table.read()

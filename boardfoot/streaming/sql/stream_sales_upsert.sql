@@ -1,0 +1 @@
+SELECT * FROM new_snapshot

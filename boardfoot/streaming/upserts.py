@@ -1,0 +1,62 @@
+"""Tables with one current row per key, kept from streams of versions."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from boardfoot.operators.merge import DEFAULT_BUCKETS, KeyBuckets, upsert
+from boardfoot.sources.catalog import Docs
+from boardfoot.sources.feeds import FILES_PER_BATCH, stream_feed
+from boardfoot.sources.lakehouse import Table, Target, open_lakehouse
+from boardfoot.star import VALID_SALES
+from boardfoot.streaming.tables import Stream
+
+
+def upsert_stream(
+    versions: DataFrame, table: Table, keys: Sequence[str], sequence: str, buckets: KeyBuckets = DEFAULT_BUCKETS
+) -> None:
+    """Merge each batch of versions into a table. The table is the only state, so no version is too late."""
+    stream = Stream.into(table)
+    stream.for_each_batch(versions, lambda batch, _: upsert(table, batch, keys, sequence, buckets, stream.notes))
+    if not table.exists():
+        table.publish([], versions.schema, notes=stream.notes)
+
+
+def stream_sales_upsert(
+    spark: SparkSession,
+    source: str,
+    target: Target = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: KeyBuckets = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Keep the current version of every order line, from new lines, corrections and cancellations.
+
+    The stored table also keeps cancelled lines, or an older version arriving afterwards would revive them.
+    Readers use the view ``silver.order_lines_current``, which hides those and is returned.
+    """
+    lakehouse = open_lakehouse(spark, target)
+    latest = lakehouse.table("silver.order_lines_latest")
+    versions = stream_feed(spark, source, "fact_sales", files_per_batch)
+    upsert_stream(versions, latest, ["order_line_id"], "landed_at", buckets)
+    lakehouse.attach()
+    return lakehouse.create_view(
+        "silver.order_lines_current",
+        f"SELECT * FROM {latest.sql_name} WHERE {VALID_SALES.condition}",
+        Docs("The latest version of every order line that is still valid"),
+    )
+
+
+def stream_customer_upsert(
+    spark: SparkSession,
+    source: str,
+    target: Target = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: KeyBuckets = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Keep a customer dimension with each customer's latest name and segment, and no history."""
+    table = open_lakehouse(spark, target).table("silver.dim_customer_current")
+    versions = stream_feed(spark, source, "dim_customer", files_per_batch)
+    upsert_stream(versions, table, ["customer_id"], "landed_at", buckets)
+    return table.read()
