@@ -83,8 +83,12 @@ def forecast_backtest(spark: SparkSession, source: Source, as_of: date = DEFAULT
     ``wape`` is the absolute error over all units, ``mape`` the mean relative error of the single series.
     """
     held_out = Period.last_full(as_of, MONTH, count=months)
-    series = forecast_series_monthly(spark, source)
-    points = seasonal.holdout_forecasts(series, SERIES_KEYS, held_out.start, held_out.end)
+    lines = open_star(spark, source).silver("fact_sales")
+    history, actuals = (
+        monthly_demand(lines.where(period.contains_key("order_date_key")))
+        for period in (Period(end=held_out.start), held_out)
+    )
+    points = seasonal.against_actuals(seasonal.fit(history, SERIES_KEYS), actuals, SERIES_KEYS)
     return points.groupBy("region_id", "ds").agg(
         F.expr("count(*) AS points"),
         F.expr("sum(bigint(y)) AS actual_units"),

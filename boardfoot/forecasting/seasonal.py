@@ -88,12 +88,9 @@ def score(requests: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFra
     return _steps(matched).selectExpr("_series.*", "request_ds", "step", "ds", _YHAT)
 
 
-def holdout_forecasts(series: DataFrame, keys: Sequence[str], start: date, end: date) -> DataFrame:
-    """Each observation from ``start`` up to ``end``, with the ``yhat`` of a model that saw only earlier ones."""
-    known = observations(series, keys)
-    model = fit(known.where(F.col("ds") < start), keys)
-    held_out = known.where((F.col("ds") >= start) & (F.col("ds") < end))
-    return held_out.join(model, list(keys), "left").select(*keys, "ds", "y", F.expr(_YHAT))
+def against_actuals(model: DataFrame, actuals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each observation of a series table with the model's ``yhat`` for it, 0 for an unknown series."""
+    return observations(actuals, keys).join(model, list(keys), "left").select(*keys, "ds", "y", F.expr(_YHAT))
 
 
 def _steps(requests: DataFrame) -> DataFrame:

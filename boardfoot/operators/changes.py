@@ -17,9 +17,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataF
     This is an aggregation rather than a window, so a key with a great many versions is reduced to one row
     per task before the shuffle.
     """
-    values = [column for column in rows.columns if column not in keys]
-    newest = [F.expr(f"max_by(`{column}`, `{sequence}`) AS `{column}`") for column in values]
-    return rows.groupBy(*keys).agg(*newest).select(*rows.columns)
+    values = ", ".join(f"`{column}`" for column in rows.columns if column not in keys)
+    newest = rows.groupBy(*keys).agg(F.expr(f"max_by(struct({values}), `{sequence}`) AS _newest"))
+    return newest.selectExpr(*(f"`{column}`" if column in keys else f"_newest.`{column}`" for column in rows.columns))
 
 
 def change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,23 +15,27 @@ from boardfoot.sources.lakehouse import Table
 
 _BUCKET = "key_bucket"
 
+# Up to this many buckets, every task may write a file into each without the files becoming too small.
+_FEW_BUCKETS = 4
+
 
 @dataclass(frozen=True)
 class KeyBuckets:
-    """How a merged table is divided into folders.
+    """How a merged table is divided into folders, by its first key column.
 
     Runs of ``run_length`` consecutive ids share a folder, so new and recently corrected rows touch few of
-    them; keys that aren't integers are hashed. Choose ``run_length * count`` above the expected number of keys.
+    them. Choose ``run_length * count`` above the expected number of ids; beyond it, the folders are reused.
+    Keys that aren't integers have no such runs, and all go into one folder.
     """
 
-    run_length: int = 10_000_000
-    count: int = 1024
+    run_length: int = 100_000_000
+    count: int = 4096
 
     def of(self, key: StructField) -> Column:
         """The bucket of a row, from 0 to ``count`` - 1."""
-        integral = isinstance(key.dataType, IntegralType)
-        run = f"`{key.name}` div {self.run_length}" if integral else f"xxhash64(`{key.name}`)"
-        return F.expr(f"coalesce(pmod({run}, {self.count}), 0)")
+        if not isinstance(key.dataType, IntegralType):
+            return F.lit(0)
+        return F.expr(f"coalesce(pmod(`{key.name}` div {self.run_length}, {self.count}), 0)")
 
 
 DEFAULT_BUCKETS = KeyBuckets()
@@ -55,21 +59,16 @@ def upsert(
     buckets = KeyBuckets(**layout) if layout else buckets
     bucket = buckets.of(changes.schema[keys[0]])
 
-    affected = list(base.folders)
-    if layout:
-        touched = tuple(f"/{_BUCKET}={row[0]}" for row in changes.select(bucket).distinct().collect())
-        if not touched:
-            return
-        affected = [folder for folder in base.folders if folder.endswith(touched)]
-
-    rows = latest_per_key(changes, keys, sequence)
-    if affected:
-        rows = rows.unionByName(table.read_folders(affected, base.schema))
-    # One shuffle both brings a key's two candidates together and gives each file a narrow range of keys.
-    rows = rows.withColumn(_BUCKET, bucket).repartitionByRange(_BUCKET, *keys)
-    if affected:
-        rows = latest_per_key(rows, [_BUCKET, *keys], sequence)
-    written = table.stage(rows.sortWithinPartitions(_BUCKET, *keys), split_by=_BUCKET)
+    touched = tuple(f"/{_BUCKET}={row[0]}" for row in changes.select(bucket).distinct().collect())
+    affected = [folder for folder in base.folders if not layout or folder.endswith(touched)]
+    stored = table.read_folders(affected, changes.schema)
+
+    if len(touched) <= _FEW_BUCKETS:
+        candidates = changes.unionByName(stored)
+    else:
+        # Ranges keep each task within a bucket or two. A hot key is reduced first, or it would overload its range.
+        candidates = latest_per_key(changes, keys, sequence).unionByName(stored).repartitionByRange(*keys)
+    written = table.stage(latest_per_key(candidates, keys, sequence).withColumn(_BUCKET, bucket), split_by=_BUCKET)
 
     kept = [folder for folder in base.folders if folder not in affected]
     all_notes = {**base.notes, **(notes or {}), "buckets": asdict(buckets)}

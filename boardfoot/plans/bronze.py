@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from boardfoot.session import concurrently
 from boardfoot.sources.catalog import Docs
 from boardfoot.sources.feeds import DIMENSIONS, FEEDS, read_landed
 from boardfoot.sources.lakehouse import Lakehouse, Target, open_lakehouse
-from boardfoot.sources.literals import literal_rows
 from boardfoot.star import Source, open_star
 from boardfoot.streaming.ingest import ingest_feed
 
@@ -42,14 +42,13 @@ def bronze_batch_load(
     """
     lakehouse = open_lakehouse(spark, target)
 
-    def load(name: str) -> tuple[str, bool, int]:
+    def load(run: int, name: str) -> DataFrame:
         created = load_if_absent(lakehouse, source, name)
-        return name, created, lakehouse.read(f"bronze.{name}").count()
+        return lakehouse.read(f"bronze.{name}").selectExpr(
+            f"{run} AS run", f"'{name}' AS table_name", f"{created} AS created", "count(*) AS row_count"
+        )
 
-    report = [
-        (run, *outcome) for run, names in enumerate(runs, start=1) for outcome in concurrently(spark, load, names)
-    ]
-    return literal_rows(spark, report, "run int, table_name string, created boolean, row_count bigint")
+    return stack(row for run, names in enumerate(runs, 1) for row in concurrently(spark, partial(load, run), names))
 
 
 def bronze_stream_ingest(

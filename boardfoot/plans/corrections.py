@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from boardfoot.operators.changes import CHANGE_TYPE, change_feed, change_sign, latest_per_key
 from boardfoot.operators.joins import side_by_side
 from boardfoot.operators.merge import add_to_totals, upsert
+from boardfoot.session import pin, together
 from boardfoot.sources.catalog import Docs
 from boardfoot.sources.lakehouse import Lakehouse, Table, Target, open_lakehouse
 from boardfoot.star import VALID_SALES, Source, Star, open_star
@@ -39,6 +41,7 @@ _CURRENT_COLUMNS = (
 )
 
 _TOTALS_KEYS = ["order_month", "region_id"]
+_TOTALS_INPUT = ("order_line_id", "order_date_key", "region_id", "qty", "net_price", "cogs", "landed_at")
 
 
 def merge_sales(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -57,8 +60,16 @@ def current_lines(versions: DataFrame) -> DataFrame:
 
 
 def changes_since(versions: DataFrame, since: datetime) -> DataFrame:
-    """The change feed from the current lines as they were just before ``since`` to what they are now."""
-    return change_feed(current_lines(versions.where(F.col("landed_at") < since)), current_lines(versions), LINE_KEY)
+    """The change feed from the current lines as they were just before ``since`` to what they are now.
+
+    Only lines with a recent version can have changed. Their ids are written out first, so Spark knows how
+    many there are; if they fit a broadcast, it drops the rest of the history before any shuffle.
+    """
+    is_recent = F.col("landed_at") >= since
+    recent = versions.where(is_recent)
+    touched = pin(recent.select(*LINE_KEY).distinct(), "touched-lines")
+    before = current_lines(versions.where(~is_recent)).join(touched, LINE_KEY, "left_semi")
+    return change_feed(before, current_lines(recent), LINE_KEY)
 
 
 def sales_change_feed(
@@ -104,9 +115,12 @@ def metrics_from_change_feed(
     Returns the updated totals next to each group's earlier number of lines.
     """
     star, lakehouse = open_star(spark, source), open_lakehouse(spark, target)
-    totals = store_totals(lakehouse, current_lines(star.raw("fact_sales").where(F.col("landed_at") < since)), star)
+    snapshot = current_lines(star.raw("fact_sales").where(F.col("landed_at") < since).select(*_TOTALS_INPUT))
+    totals, feed = together(
+        spark, partial(store_totals, lakehouse, snapshot, star), partial(sales_change_feed, spark, star, lakehouse, since)
+    )
     before = totals.read().select(*_TOTALS_KEYS, F.col("order_lines").alias("lines_before"))
-    apply_feed_to_totals(totals, sales_change_feed(spark, star, lakehouse, since), star, since.isoformat())
+    apply_feed_to_totals(totals, feed, star, since.isoformat())
     return (
         side_by_side([totals.read(), before], _TOTALS_KEYS)
         .where("order_lines IS NOT NULL")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardfoot.functions.dates import is_date_key
@@ -20,6 +21,8 @@ from boardfoot.sources.lakehouse import Table, Target, open_lakehouse
 from boardfoot.sources.literals import literal_rows
 from boardfoot.star import VALID_SALES, Source, open_star
 
+log = logging.getLogger(__name__)
+
 # The dimension that a fact column of this name points to.
 LINKS = {
     "order_date_key": "dim_calendar",
@@ -59,20 +62,23 @@ def sales_expectation_modes(
     lakehouse = open_lakehouse(spark, target)
     lines = open_star(spark, source).raw("fact_sales")
 
-    def stored_rows(table: Table) -> int:
-        return table.read().count() if table.exists() else 0
+    def stored_rows(table: Table) -> Column:
+        return table.read().agg(F.count("*")).scalar() if table.exists() else F.expr("0L")
 
-    def load(mode: str) -> tuple[str, bool, int, int, int]:
+    def load(mode: str) -> DataFrame:
         table = lakehouse.table(f"silver.fact_sales_{mode}")
         quarantine = lakehouse.table(f"ops.fact_sales_{mode}_rejects")
         try:
             verdict, succeeded = expectation.load(lines, table, mode, quarantine), True
         except ExpectationError as refusal:
+            log.warning("%s", refusal)
             verdict, succeeded = refusal.verdict, False
-        return mode, succeeded, verdict.violations, stored_rows(table), stored_rows(quarantine)
+        outcome = [(mode, succeeded, verdict.violations)]
+        return literal_rows(spark, outcome, "mode string, succeeded boolean, violations bigint").withColumns(
+            {"rows_written": stored_rows(table), "rows_quarantined": stored_rows(quarantine)}
+        )
 
-    columns = "mode string, succeeded boolean, violations bigint, rows_written bigint, rows_quarantined bigint"
-    return literal_rows(spark, concurrently(spark, load, modes), columns)
+    return stack(concurrently(spark, load, modes))
 
 
 def dimension_key_duplicates(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,7 +11,7 @@ from boardfoot.functions.dates import month_from_key
 from boardfoot.operators.joins import stack
 from boardfoot.plans.gold import REPORTING_TABLE, gold_fact_sales
 from boardfoot.plans.silver import silver_docs, write_silver
-from boardfoot.session import concurrently
+from boardfoot.session import together
 from boardfoot.sources.catalog import Docs
 from boardfoot.sources.feeds import DIMENSIONS
 from boardfoot.sources.lakehouse import Lakehouse, Target, open_lakehouse
@@ -59,7 +59,7 @@ def gold_views_publish(spark: SparkSession, source: Source, target: Target = Non
     else:
         star, lakehouse = open_star(spark, source), open_lakehouse(spark, target)
         builds = [partial(write_silver, star, lakehouse, name) for name in ("fact_sales", *DIMENSIONS)]
-        concurrently(spark, lambda build: build(), [partial(gold_fact_sales, spark, star, lakehouse), *builds])
+        together(spark, partial(gold_fact_sales, spark, star, lakehouse), *builds)
     return stack(
         view.agg(
             F.lit(name).alias("view_name"),

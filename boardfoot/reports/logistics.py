@@ -13,14 +13,14 @@ _BOX = {f"lead_{name}": probability for name, probability in FIVE_NUMBERS.items(
 
 def lead_time_box_plot(spark: SparkSession, source: Source) -> DataFrame:
     """Give the exact minimum, quartiles and maximum of each carrier's lead times."""
-    shipments = open_star(spark, source).raw("fact_logistics")
+    shipments = open_star(spark, source).mill_fact("fact_logistics", "carrier", "lead_time_days")
     summary = exact_quantiles(shipments, ["carrier"], "lead_time_days", _BOX)
     return summary.withColumnRenamed("count", "timed_shipments")
 
 
 def lead_time_box_plot_approx(spark: SparkSession, source: Source, rank_error: float = 0.001) -> DataFrame:
     """Give the same figures from a single scan, the quartiles within ``rank_error`` of their ranks."""
-    shipments = open_star(spark, source).raw("fact_logistics")
+    shipments = open_star(spark, source).mill_fact("fact_logistics", "carrier", "lead_time_days")
     summary = approximate_quantiles(shipments, ["carrier"], "lead_time_days", _BOX, rank_error)
     return summary.withColumnRenamed("count", "timed_shipments")
 

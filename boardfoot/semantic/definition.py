@@ -21,7 +21,7 @@ from boardfoot.functions.periods import ALL_TIME, Period
 MEASURE_CALL = re.compile(r"\bmeasure\(\s*(?:`([^`]+)`|(\w+))\s*\)", re.IGNORECASE)
 
 # How the partial results of an aggregate combine into the result for a coarser group.
-ROLLUPS = {"sum": "sum(`{}`)", "count": "coalesce(sum(`{}`), 0)", "min": "min(`{}`)", "max": "max(`{}`)"}
+ROLLUPS = {"sum": "sum({})", "count": "coalesce(sum({}), 0)", "min": "min({})", "max": "max({})"}
 
 
 class MetricError(ValueError):
@@ -77,6 +77,10 @@ class Filter:
     date_column: str | None = None
     trailing_months: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.trailing_months is not None and not self.date_column:
+            raise MetricError("a filter with trailing_months needs a date_column")
+
 
 @dataclass(frozen=True)
 class MetricView:

@@ -6,7 +6,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,14 @@ _QUOTED_NAME = re.compile(r"`([^`]+)`")
 _SORT_KEY = re.compile(r"(.+?)(?:\s+(asc|desc))?", re.IGNORECASE)
 
 
-@dataclass(frozen=True)
+class _Condition(NamedTuple):
+    """A test on rows, and the names it may read."""
+
+    test: Column
+    reads: set[str]
+
+
+@dataclass(frozen=True, eq=False)
 class Metrics:
     """A metric definition bound to data and to an as-of date, which also stands in for ``current_date()``.
 
@@ -46,7 +53,7 @@ class Metrics:
     star: Star
     as_of: date = DEFAULT_AS_OF
     period: Period | None = None
-    choices: Sequence[tuple[str, Any]] = ()
+    conditions: Sequence[_Condition] = ()
 
     def during(self, period: Period | None) -> Metrics:
         """Look at this period instead of the definition's default one."""
@@ -56,21 +63,21 @@ class Metrics:
 
     def selecting(self, selections: Mapping[str, Any] | None) -> Metrics:
         """Keep the rows in which each named dimension has the given value, or one in the given list."""
-        chosen = [(self.view.dimension(name).expr, choice) for name, choice in (selections or {}).items()]
-        return replace(self, choices=(*self.choices, *chosen))
+        conditions = list(self.conditions)
+        for name, choice in (selections or {}).items():
+            expression = self.view.dimension(name).expr
+            conditions.append(_Condition(is_selected(F.expr(self._dated(expression)), choice), names_in(expression)))
+        return replace(self, conditions=conditions)
 
     def where(self, condition: str | None) -> Metrics:
         """Keep the rows that meet a SQL condition on source columns and on back-quoted dimension names."""
-        if not condition:
-            return self
         meanings = {name: f"({item.expr})" for item in self.view.dimensions for name in item.spellings}
-        expanded = _QUOTED_NAME.sub(lambda match: meanings.get(snake_case(match[1]), match[0]), condition)
-        return replace(self, choices=(*self.choices, (expanded, True)))
+        return self._where(_QUOTED_NAME.sub(lambda name: meanings.get(snake_case(name[1]), name[0]), condition or ""))
 
     def rows(self, dimensions: Sequence[str]) -> DataFrame:
         """The dimensions' values for each source row, not aggregated."""
-        keys = [self.view.dimension(name) for name in dimensions]
-        return self._input(keys, [], summarize=False)[0].toDF(*(key.column for key in keys))
+        keys = self._dimensions(dimensions)
+        return self._input(keys, [], summed=False).selectExpr(*self._outputs(keys, []))
 
     def query(
         self,
@@ -85,19 +92,20 @@ class Metrics:
         ``having`` is a condition on ``measure(name)`` calls. ``order_by`` names requested fields, each
         optionally followed by ``desc``. Nulls come last and the dimensions break ties, so a limit is repeatable.
         """
-        keys = list(dict.fromkeys(map(self.view.dimension, dimensions)))
-        values = self._measures(measures)
+        keys, values = self._dimensions(dimensions), self._measures(measures)
+        if not keys and not values:
+            raise MetricError("a request needs at least one dimension or measure")
         aggregates = self.view.aggregates([*values, *self.view.measures_in(having or "")])
-        if not aggregates:
-            result = self.rows([key.name for key in keys]).distinct()
-        else:
-            rows, sums = self._input(keys, aggregates, summarize=bool(self._joins(keys)))
-            groups = rows.groupBy(*map(_internal, keys)).agg(*sums)
-            kept = groups.where(self._from_aggregates(having)) if having else groups
-            result = kept.selectExpr(*self._outputs(keys, values))
-        if order_by or limit is not None:
-            order = [_sort_key(item, [*keys, *values]) for item in (*order_by, *(key.column for key in keys))]
-            result = result.orderBy(*order) if order else result
+        summed = bool(self._joins(keys)) and self._can_sum_first(aggregates)
+        totals = self._totals(aggregates, summed) or [F.count("*")]
+        groups = self._input(keys, aggregates, summed).groupBy(*map(_working_name, keys)).agg(*totals)
+        if having:
+            groups = groups.where(self._from_totals(having))
+        result = groups.selectExpr(*self._outputs(keys, values))
+
+        order = [_sort_key(item, [*keys, *values]) for item in order_by]
+        if keys and (order or limit is not None):
+            result = result.orderBy(*order, *(_sort_key(key.column, keys) for key in keys))
         return result if limit is None else result.limit(limit)
 
     def breakdown(
@@ -108,57 +116,73 @@ class Metrics:
         The ``label`` column holds the grouping's key in ``groupings``. Dimensions outside a row's grouping are
         null. Only groups with rows appear, also for a grouping without dimensions.
         """
-        sets = {name: [self.view.dimension(item) for item in items] for name, items in groupings.items()}
-        keys = list(dict.fromkeys(key for items in sets.values() for key in items))
+        sets = {name: self._dimensions(dimensions) for name, dimensions in groupings.items()}
+        keys = list(dict.fromkeys(key for fields in sets.values() for key in fields))
+        labels = {_grouping_id(fields, keys): name for name, fields in sets.items()}
+        if len(labels) < len(sets):
+            raise MetricError("two groupings have the same dimensions")
         values = self._measures(measures)
-        rows, sums = self._input(keys, self.view.aggregates(values), summarize=True)
+        aggregates = self.view.aggregates(values)
+        summed = self._can_sum_first(aggregates)
 
-        def grouping_id(items: Sequence[Field]) -> int:
-            return sum(2**place for place, key in enumerate(reversed(keys)) if key not in items)
+        grouped = self._input(keys, aggregates, summed).groupingSets(
+            [list(map(_working_name, fields)) for fields in sets.values()], *map(_working_name, keys)
+        )
+        which = F.coalesce(*(F.when(F.expr(f"grouping_id() = {number}"), name) for number, name in labels.items()))
+        groups = grouped.agg(which.alias(label), *self._totals(aggregates, summed))
+        return groups.selectExpr(f"`{label}`", *self._outputs(keys, values))
 
-        which = F.coalesce(*(F.when(F.grouping_id() == grouping_id(items), name) for name, items in sets.items()))
-        grouped = rows.groupingSets([list(map(_internal, items)) for items in sets.values()], *map(_internal, keys))
-        return grouped.agg(which.alias(label), *sums).selectExpr(f"`{label}`", *self._outputs(keys, values))
+    def _dimensions(self, names: Sequence[str]) -> list[Field]:
+        return list(dict.fromkeys(map(self.view.dimension, names)))
 
     def _measures(self, names: Sequence[str] | None) -> list[Field]:
         return list(self.view.measures if names is None else dict.fromkeys(map(self.view.measure, names)))
 
-    def _conditions(self) -> list[tuple[str, Any]]:
-        always = self.view.filter.condition
-        return [(always, True), *self.choices] if always else list(self.choices)
+    def _where(self, condition: str | None) -> Metrics:
+        if not condition:
+            return self
+        added = _Condition(F.expr(self._dated(condition)), names_in(condition))
+        return replace(self, conditions=[*self.conditions, added])
+
+    def _all_conditions(self) -> Sequence[_Condition]:
+        return self._where(self.view.filter.condition).conditions
+
+    def _names_read(self, fields: Sequence[Field]) -> set[str]:
+        return names_in(*(item.expr for item in fields)).union(*(item.reads for item in self._all_conditions()))
 
     def _joins(self, fields: Sequence[Field]) -> list[Join]:
-        used = names_in(*(item.expr for item in fields), *(expression for expression, _ in self._conditions()))
-        return [join for join in self.view.joins if join.name.lower() in used]
+        """The declared joins that the fields or the conditions use. The others are never made."""
+        return [join for join in self.view.joins if join.name.lower() in self._names_read(fields)]
+
+    def _is_linked(self, names: set[str]) -> bool:
+        return any(join.name.lower() in names for join in self.view.joins)
+
+    def _can_sum_first(self, aggregates: Sequence[Field]) -> bool:
+        roll_up = all(item.rollup and not self._is_linked(names_in(item.expr)) for item in aggregates)
+        return bool(aggregates) and roll_up
 
-    def _input(
-        self, keys: Sequence[Field], aggregates: Sequence[Field], summarize: bool
-    ) -> tuple[DataFrame, list[Column]]:
-        """The filtered and joined rows with the keys added, and the aggregate columns to compute over them.
+    def _input(self, keys: Sequence[Field], aggregates: Sequence[Field], summed: bool) -> DataFrame:
+        """The filtered and joined rows, with the keys under their working names.
 
-        With ``summarize``, and if every aggregate rolls up, the rows are first aggregated by the source
-        columns that are still needed. Joins and further groupings then handle sums rather than order lines,
-        and a customer with a third of all lines is a single row.
+        If ``summed``, they are first aggregated by the source columns that are still needed. Joins and further
+        groupings then handle sums rather than order lines, and a customer with a third of all lines is one row.
         """
         joins = self._joins([*keys, *aggregates])
-        linked = {join.name.lower() for join in joins}
-        late = [(expression, choice) for expression, choice in self._conditions() if linked & names_in(expression)]
-        early = [condition for condition in self._conditions() if condition not in late]
-        grain = names_in(*(key.expr for key in keys), *(join.using for join in joins), *(text for text, _ in late))
-        summed = names_in(*(item.expr for item in aggregates))
-
-        rows = self._filtered(self._source(grain | summed | names_in(*(text for text, _ in early))), early)
-        sums = [F.expr(self._dated(item.expr)).alias(_internal(item)) for item in aggregates]
-        if summarize and all(item.rollup for item in aggregates) and not linked & summed:
-            rows = rows.groupBy(*(f"`{name}`" for name in rows.columns if name.lower() in grain)).agg(*sums)
-            sums = [F.expr(ROLLUPS[item.rollup].format(_internal(item))).alias(_internal(item)) for item in aggregates]
-            for join in joins:
-                rows = rows.join(self._linked(join), join.using, "left")
-        else:
-            for join in joins:
-                rows = star_join(rows, {join.using: self._linked(join)})
-        computed = (f"{self._dated(key.expr)} AS `{_internal(key)}`" for key in keys)
-        return self._filtered(rows, late).selectExpr(*computed, *(["*"] if aggregates else [])), sums
+        join_keys = names_in(*(join.using for join in joins))
+        conditions = self._all_conditions()
+        before_joins = [item for item in conditions if not self._is_linked(item.reads)]
+        after_joins = [item for item in conditions if self._is_linked(item.reads)]
+
+        rows = _filtered(self._source(self._names_read([*keys, *aggregates]) | join_keys), before_joins)
+        if summed:
+            needed = names_in(*(key.expr for key in keys)).union(join_keys, *(item.reads for item in after_joins))
+            grain = [f"`{column}`" for column in rows.columns if column.lower() in needed]
+            rows = rows.groupBy(*grain).agg(*self._totals(aggregates, summed=False))
+        for join in joins:
+            linked = self._linked_table(join)
+            rows = rows.join(linked, join.using, "left") if summed else star_join(rows, {join.using: linked})
+        computed = (f"{self._dated(key.expr)} AS {_working_name(key)}" for key in keys)
+        return _filtered(rows, after_joins).selectExpr("*", *computed)
 
     def _source(self, columns: set[str]) -> DataFrame:
         period = self.period or self.view.default_period(self.as_of)
@@ -168,27 +192,28 @@ class Metrics:
         rows = self.star.table(self.view.source, {*columns, day}, period if day == "order_date" else ALL_TIME)
         return rows.where(period.contains(day))
 
-    def _linked(self, join: Join) -> DataFrame:
+    def _linked_table(self, join: Join) -> DataFrame:
         needed = [join.using, *join.columns, *([join.latest_by] if join.latest_by else [])]
         rows = self.star.table(join.source, needed).select(*dict.fromkeys(needed))
         if join.latest_by:
             rows = latest_per_key(rows, [join.using], join.latest_by)
         return rows.select(join.using, F.struct(*join.columns).alias(join.name))
 
-    def _filtered(self, rows: DataFrame, conditions: Sequence[tuple[str, Any]]) -> DataFrame:
-        for expression, choice in conditions:
-            rows = rows.where(is_selected(F.expr(self._dated(expression)), choice))
-        return rows
+    def _totals(self, aggregates: Sequence[Field], summed: bool) -> list[Column]:
+        """The aggregates under their working names, computed from source rows or from earlier sums."""
+
+        def expression(item: Field) -> str:
+            return ROLLUPS[item.rollup].format(_working_name(item)) if summed else self._dated(item.expr)
+
+        return [F.expr(f"{expression(item)} AS {_working_name(item)}") for item in aggregates]
 
     def _outputs(self, keys: Sequence[Field], values: Sequence[Field]) -> list[str]:
-        dimensions = (f"`{_internal(key)}` AS `{key.column}`" for key in keys)
-        return [*dimensions, *(f"{self._value(measure)} AS `{measure.column}`" for measure in values)]
+        return [f"{self._value(item)} AS `{item.column}`" for item in (*keys, *values)]
 
-    def _value(self, measure: Field) -> str:
-        derived = self.view.measures_in(measure.expr)
-        return self._from_aggregates(measure.expr) if derived else f"`{_internal(measure)}`"
+    def _value(self, item: Field) -> str:
+        return self._from_totals(item.expr) if self.view.measures_in(item.expr) else _working_name(item)
 
-    def _from_aggregates(self, expression: str) -> str:
+    def _from_totals(self, expression: str) -> str:
         spelled_out = MEASURE_CALL.sub(lambda call: self._value(self.view.measure(call[1] or call[2])), expression)
         return f"({self._dated(spelled_out)})"
 
@@ -201,15 +226,26 @@ def open_metrics(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_O
     return Metrics(sales_metrics(), open_star(spark, source), as_of)
 
 
-def _internal(item: Field) -> str:
-    """A field's name during aggregation, when the source may still have a column of its final name."""
-    return f"_{snake_case(item.column)}"
+def _working_name(item: Field) -> str:
+    """A field's quoted name during aggregation, when the source may still have a column of its final name."""
+    return f"`_{snake_case(item.column)}`"
+
+
+def _filtered(rows: DataFrame, conditions: Sequence[_Condition]) -> DataFrame:
+    for condition in conditions:
+        rows = rows.where(condition.test)
+    return rows
+
+
+def _grouping_id(grouping: Sequence[Field], keys: Sequence[Field]) -> int:
+    """What Spark's ``grouping_id()`` is for a grouping: a bit for each key left out of it."""
+    return sum(2**place for place, key in enumerate(reversed(keys)) if key not in grouping)
 
 
 def _sort_key(item: str, fields: Sequence[Field]) -> Column:
     name, direction = _SORT_KEY.fullmatch(item.strip()).groups("asc")
     for candidate in fields:
         if snake_case(name) in candidate.spellings:
-            column = F.col(f"`{candidate.column}`")
-            return column.desc_nulls_last() if direction.lower() == "desc" else column.asc_nulls_last()
+            order = F.desc_nulls_last if direction.lower() == "desc" else F.asc_nulls_last
+            return order(f"`{candidate.column}`")
     raise MetricError(f"can't order by {name!r}, which the request doesn't return")

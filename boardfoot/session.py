@@ -23,6 +23,9 @@ SESSION_DEFAULTS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The default, INT96, has no min/max statistics, so filters on landed_at could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Every stream runs in a copy of the session. Isolated, each would compile the same generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 Item = TypeVar("Item")
@@ -35,6 +38,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session like this one but for its number of shuffle partitions. The given one stays as it is."""
+    twin = spark.newSession()
+    for key, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": str(partitions)}.items():
+        if twin.conf.get(key, None) != value:
+            twin.conf.set(key, value)
+    return twin
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
@@ -72,3 +84,8 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run different jobs at the same time, as ``concurrently`` does."""
+    return concurrently(spark, lambda job: job(), jobs)

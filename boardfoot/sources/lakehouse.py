@@ -80,6 +80,21 @@ class Lakehouse:
             if not self.spark.catalog.tableExists(table.sql_name):
                 table.register(table.current())
 
+    def superseded_folders(self, keep_versions: int = 2) -> list[str]:
+        """The data folders that only old versions use, for a retention job to remove.
+
+        The latest ``keep_versions`` of every table are spared, as queries may still be reading them.
+        """
+        if keep_versions < 1:
+            raise ValueError("at least the current version must be kept")
+        kept: set[str] = set()
+        old: set[str] = set()
+        for table in self.tables():
+            newest = table.current().number
+            for number in range(1, newest + 1):
+                (kept if newest - number < keep_versions else old).update(table.version(number).folders)
+        return [self.root.url_of(folder) for folder in sorted(old - kept) if self.root.exists(folder)]
+
 
 Target = Lakehouse | str | None
 

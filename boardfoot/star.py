@@ -114,8 +114,8 @@ class Star(ABC):
         """Some columns of the gold order lines whose order date is in a period."""
 
     @abstractmethod
-    def mill_fact(self, name: str) -> DataFrame:
-        """The gold stock counts, production runs or shipments."""
+    def mill_fact(self, name: str, *columns: str) -> DataFrame:
+        """The gold stock counts, production runs or shipments: some columns, or else all."""
 
     def table(self, name: str, columns: Collection[str], period: Period = ALL_TIME) -> DataFrame:
         """A table given as ``layer.table``, as a catalog name, or as a SQL query.
@@ -155,7 +155,7 @@ class Star(ABC):
         else:
             scanned = facts.where(period.contains_key("order_date_key"))
             rows = self.with_attributes(scanned, "order_date", *attributes).where("order_date IS NOT NULL")
-        return rows.selectExpr(*(f"{AMOUNTS.get(name, name)} AS {name}" for name in columns))
+        return rows.selectExpr(*(f"{AMOUNTS[name]} AS {name}" if name in AMOUNTS else name for name in columns))
 
     def dated_mill_fact(self, name: str, *attributes: str, period: Period = ALL_TIME) -> DataFrame:
         """A gold mill table's rows that have a calendar ``date`` within a period, with further attributes."""
@@ -188,8 +188,8 @@ class DerivedStar(Star):
     def sales(self, *columns: str, period: Period = ALL_TIME) -> DataFrame:
         return self.to_gold(self.silver("fact_sales"), columns, period)
 
-    def mill_fact(self, name: str) -> DataFrame:
-        return self.to_gold(self.raw(name), GOLD_COLUMNS[name])
+    def mill_fact(self, name: str, *columns: str) -> DataFrame:
+        return self.to_gold(self.raw(name), columns or GOLD_COLUMNS[name])
 
 
 class StoredStar(Star):
@@ -208,8 +208,8 @@ class StoredStar(Star):
     def sales(self, *columns: str, period: Period = ALL_TIME) -> DataFrame:
         return self._read("gold.fact_sales").where(period.contains("order_date")).select(*columns)
 
-    def mill_fact(self, name: str) -> DataFrame:
-        return self._read(f"gold.{name}")
+    def mill_fact(self, name: str, *columns: str) -> DataFrame:
+        return self._read(f"gold.{name}").select(*(columns or GOLD_COLUMNS[name]))
 
 
 Source = Star | Lakehouse | str

@@ -18,9 +18,8 @@ from boardfoot.functions.dates import utc_date
 from boardfoot.functions.periods import DEFAULT_AS_OF
 from boardfoot.plans.gold import GoldSales
 from boardfoot.plans.silver import silver_docs
-from boardfoot.semantic.definition import sales_metrics
-from boardfoot.semantic.query import Metrics
-from boardfoot.session import concurrently
+from boardfoot.semantic.query import open_metrics
+from boardfoot.session import together, with_shuffle_partitions
 from boardfoot.sources.catalog import Docs
 from boardfoot.sources.feeds import FILES_PER_BATCH, stream_feed
 from boardfoot.sources.lakehouse import Table, Target, open_lakehouse
@@ -28,6 +27,10 @@ from boardfoot.sources.literals import literal_rows
 from boardfoot.star import VALID_SALES, DerivedStar, Star, to_silver
 from boardfoot.streaming.tables import Growth, Stream, append_stream
 
+# The summaries have a few thousand rows at any scale. With a large cluster's number of shuffle partitions,
+# every batch would checkpoint thousands of empty state files.
+STATE_PARTITIONS = 2
+
 
 def keep_summary(summary: DataFrame, table: Table, docs: Docs) -> None:
     """Keep a table equal to a streaming aggregate. Each batch replaces it whole, so replays are harmless."""
@@ -75,18 +78,18 @@ def stream_silver_sales(
     """Append valid order lines to silver as they arrive; return the kept and dropped rows per day of arrival."""
     lakehouse = open_lakehouse(spark, target)
     silver, counts = lakehouse.table("silver.fact_sales"), lakehouse.table("ops.fact_sales_daily_quality")
-    arriving = stream_feed(spark, source, "fact_sales", files_per_batch)
+    arriving = stream_feed(with_shuffle_partitions(spark, STATE_PARTITIONS), source, "fact_sales", files_per_batch)
     valid = VALID_SALES.holds()
     daily = arriving.groupBy(F.expr(f"{utc_date('landed_at')} AS landed_date")).agg(
         F.count_if(valid).alias("kept_rows"),
         F.count_if(~valid).alias("dropped_rows"),
         F.sum(F.when(valid, F.col("qty")).otherwise(0)).alias("kept_units"),
     )
-    streams = [
+    together(
+        spark,
         partial(append_stream, to_silver("fact_sales", arriving), silver, docs=silver_docs("fact_sales")),
         partial(keep_summary, daily, counts, Docs("Order lines kept and dropped, by UTC day of arrival")),
-    ]
-    concurrently(spark, lambda run: run(), streams)
+    )
     return counts.read()
 
 
@@ -109,7 +112,8 @@ def stream_monthly_metrics(
 ) -> DataFrame:
     """Keep the governed measures per order month and region current, however late a line arrives."""
     table = open_lakehouse(spark, target).table("gold.monthly_region_metrics")
-    arriving = stream_feed(spark, source, "fact_sales", files_per_batch)
-    metrics = Metrics(sales_metrics(), DerivedStar.of_feeds(spark, source).with_feed("fact_sales", arriving), as_of)
+    session = with_shuffle_partitions(spark, STATE_PARTITIONS)
+    arriving = stream_feed(session, source, "fact_sales", files_per_batch)
+    metrics = open_metrics(session, DerivedStar.of_feeds(session, source).with_feed("fact_sales", arriving), as_of)
     keep_summary(metrics.query(["Order Month", "Region"]), table, Docs("Sales measures by month and region"))
     return table.read()
