@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardfoot.operators.changes import CHANGE_TYPE, change_feed, change_sign, latest_per_key
-from boardfoot.operators.joins import side_by_side
+from boardfoot.operators.joins import fits_broadcast, side_by_side
 from boardfoot.operators.merge import add_to_totals, upsert
 from boardfoot.session import pin, together
 from boardfoot.sources.catalog import Docs
@@ -62,13 +62,16 @@ def current_lines(versions: DataFrame) -> DataFrame:
 def changes_since(versions: DataFrame, since: datetime) -> DataFrame:
     """The change feed from the current lines as they were just before ``since`` to what they are now.
 
-    Only lines with a recent version can have changed. Their ids are written out first, so Spark knows how
-    many there are; if they fit a broadcast, it drops the rest of the history before any shuffle.
+    Only lines with a recent version can have changed. If their ids fit a broadcast, the rest of the history
+    is dropped before any shuffle; otherwise each row is shuffled once.
     """
     is_recent = F.col("landed_at") >= since
-    recent = versions.where(is_recent)
+    history, recent = versions.where(~is_recent), versions.where(is_recent)
     touched = pin(recent.select(*LINE_KEY).distinct(), "touched-lines")
-    before = current_lines(versions.where(~is_recent)).join(touched, LINE_KEY, "left_semi")
+    if fits_broadcast(touched):
+        before = current_lines(history.join(F.broadcast(touched), LINE_KEY, "left_semi"))
+    else:
+        before = current_lines(history).join(touched, LINE_KEY, "left_semi")
     return change_feed(before, current_lines(recent), LINE_KEY)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boardfoot.operators.joins import side_by_side
 from boardfoot.plans.gold import REPORTING_TABLE, SALES_DIMENSIONS, SALES_TABLE, GoldSales, gold_docs
-from boardfoot.plans.silver import silver_docs
+from boardfoot.plans.silver import SILVER_TABLES, silver_docs
 from boardfoot.session import concurrently, unique_id
 from boardfoot.sources.catalog import Docs
 from boardfoot.sources.feeds import FACTS, FEEDS, MILL_FACTS
@@ -56,7 +56,7 @@ class _Attempt:
     def _bronze_and_silver(self, name: str) -> None:
         bronze, silver = self.lakehouse.table(f"bronze.{name}"), self.lakehouse.table(f"silver.{name}")
         self._step(bronze.name, None, lambda: ingest_feed(self.lakehouse, self.source, name, self.origin))
-        if name not in MILL_FACTS:
+        if name in SILVER_TABLES:
             rows = to_silver(name, stream_table(bronze))
             self._step(
                 silver.name, bronze.name, lambda: append_stream(rows, silver, stream_id(bronze), silver_docs(name))
@@ -115,6 +115,7 @@ def refresh(
 
     A failed attempt is retried, and resumes where it stopped without doubling rows. Every table's outcome
     and counts are added to ``ops.refresh_log``; the entries of the successful attempt are returned.
+    ``feeds`` may also name ``price_list`` and ``audit_log``, which go no further than bronze.
     """
     lakehouse = open_lakehouse(spark, target)
     run_id = unique_id()

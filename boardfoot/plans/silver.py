@@ -11,6 +11,8 @@ from boardfoot.sources.feeds import DIMENSION_KEYS, DIMENSIONS
 from boardfoot.sources.lakehouse import Lakehouse, Target, open_lakehouse
 from boardfoot.star import VALID_SALES, Source, Star, open_star
 
+SILVER_TABLES = ("fact_sales", *DIMENSIONS)
+
 _DESCRIPTIONS = {
     "dim_product": "Products that have a sku",
     "dim_region": "Sales regions",

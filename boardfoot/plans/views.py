@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boardfoot.functions.dates import month_from_key
 from boardfoot.operators.joins import stack
 from boardfoot.plans.gold import REPORTING_TABLE, gold_fact_sales
-from boardfoot.plans.silver import silver_docs, write_silver
+from boardfoot.plans.silver import SILVER_TABLES, silver_docs, write_silver
 from boardfoot.session import together
 from boardfoot.sources.catalog import Docs
 from boardfoot.sources.feeds import DIMENSIONS
@@ -54,11 +54,11 @@ def gold_views_publish(spark: SparkSession, source: Source, target: Target = Non
 
     A refreshed lakehouse gets the views directly. From raw feeds, the tables under them are built first.
     """
-    if isinstance(source, Lakehouse) and target is None:
+    if isinstance(source, Lakehouse) and target in (None, source):
         lakehouse = source
     else:
         star, lakehouse = open_star(spark, source), open_lakehouse(spark, target)
-        builds = [partial(write_silver, star, lakehouse, name) for name in ("fact_sales", *DIMENSIONS)]
+        builds = [partial(write_silver, star, lakehouse, name) for name in SILVER_TABLES]
         together(spark, partial(gold_fact_sales, spark, star, lakehouse), *builds)
     return stack(
         view.agg(

@@ -97,9 +97,10 @@ def dashboard_cross_filter(
 
     Months are shown and selected as yyyy-MM. Choices with no line left stay, so they can be greyed out.
     """
-    lines = open_metrics(spark, source, as_of).rows(FILTERS)
-    counts = facet_counts(lines, FILTERS, selections, labels={"order_month": F.expr(month_label("order_month"))})
-    return counts.toDF("filter_name", "value", "matching_lines")
+    metrics = open_metrics(spark, source, as_of)
+    chosen = {metrics.view.dimension(name).column: choice for name, choice in selections.items()}
+    labels = {"order_month": F.expr(month_label("order_month"))}
+    return facet_counts(metrics.rows(FILTERS), FILTERS, chosen, labels).toDF("filter_name", "value", "matching_lines")
 
 
 def top_mills(spark: SparkSession, source: Source, size: int = RANKING_SIZE) -> DataFrame:

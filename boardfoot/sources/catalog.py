@@ -8,6 +8,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
+# Table properties that mean something to Spark. A tag of such a name is stored as "tag.NAME".
+_RESERVED = {"collation", "comment", "external", "is_managed_location", "location", "owner", "path", "provider"}
+
 
 @dataclass(frozen=True)
 class Docs:
@@ -93,7 +96,8 @@ def _described(column: StructField, docs: Docs) -> StructField:
 
 def _clauses(docs: Docs) -> str:
     comment = f"COMMENT {_text(docs.description)}" if docs.description else ""
-    tags = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in docs.tags.items())
+    properties = {f"tag.{tag}" if tag.lower() in _RESERVED else tag: value for tag, value in docs.tags.items()}
+    tags = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in properties.items())
     return f"{comment} TBLPROPERTIES ({tags})" if tags else comment
 
 

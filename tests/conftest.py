@@ -11,7 +11,7 @@ from boardfoot.operators.joins import BROADCAST_LIMIT
 from tests import samples
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session far from UTC, so that any dependence on the time zone shows."""
     session = build_session(

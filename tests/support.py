@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
+import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from boardfoot.sources.catalog import Docs
 from boardfoot.sources.feeds import SCHEMAS
+from boardfoot.sources.lakehouse import Table
 
 
 def data_folder(scale: str) -> str:
@@ -33,18 +38,14 @@ def deliver(folder: Path, feed: str, rows: Iterable[Mapping | Sequence], subfold
     return path
 
 
-@cache
-def _database(folder: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for feed in SCHEMAS:
-        path = Path(folder) / f"{feed}.parquet"
-        files = path / "**" / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {feed} AS SELECT * FROM read_parquet('{files}')")
-    return connection
-
-
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
-    return _database(str(folder)).sql(sql).to_arrow_table()
+    """Run DuckDB SQL over a folder's feeds, each a view of its name."""
+    with duckdb.connect() as connection:
+        for feed in SCHEMAS:
+            path = Path(folder) / f"{feed}.parquet"
+            files = path / "**" / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {feed} AS SELECT * FROM read_parquet('{files}')")
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(rows: DataFrame | pa.Table) -> list[tuple]:
@@ -79,7 +80,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def assert_matches_sql(actual: DataFrame, folder: str | Path, sql: str) -> None:
-    """The same columns, types and rows as the statement gives over the folder's feeds."""
+    """The same columns, types and rows as the statement gives, from a plan without all-pairs joins or UDFs."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(actual))
     got, wanted = actual.toArrow(), run_sql(folder, sql)
     assert _columns(got) == _columns(wanted)
     assert_same_rows(got, wanted)
@@ -92,3 +94,32 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 def physical_plan(rows: DataFrame) -> str:
     """The plan as ``explain("formatted")`` prints it."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows in the fullest partition."""
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def catalog_entry(table: Table) -> Docs:
+    """The description, tags and column comments that a SQL user finds for a table."""
+    spark, name = table.spark, table.sql_name
+    tags = {key.removeprefix("tag."): value for key, value in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    comments = {column.name: column.description for column in spark.catalog.listColumns(name) if column.description}
+    return Docs(spark.catalog.getTable(name).description or "", tags, comments)
+
+
+def fail_publishing(monkeypatch: pytest.MonkeyPatch, name: str, call: int = 1, afterwards: bool = False) -> None:
+    """Simulate one crash, just before or just after a table is published for the n-th time."""
+    publish = Table.publish
+    calls = itertools.count(1)
+
+    def unreliable(table: Table, *arguments: object, **options: object) -> None:
+        crash = table.name == name and next(calls) == call
+        if afterwards or not crash:
+            publish(table, *arguments, **options)
+        if crash:
+            raise OSError("power cut")
+
+    monkeypatch.setattr(Table, "publish", unreliable)
