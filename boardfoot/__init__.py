@@ -2,7 +2,8 @@
 
 from boardfoot.functions.periods import ALL_TIME, Period
 from boardfoot.semantic.definition import MetricView
-from boardfoot.semantic.query import Metrics, open_metrics
+from boardfoot.semantic.query import Metrics
+from boardfoot.semantic.registry import open_metrics
 from boardfoot.session import build_session
 from boardfoot.sources.lakehouse import Lakehouse
 from boardfoot.star import open_star

@@ -124,15 +124,13 @@ def forecast_family_region(
     return seasonal.forecast(model, keys, add_months(as_of, -1), horizon)
 
 
-def stock_on_hand(star: Star, as_of: date) -> DataFrame:
-    """Each product's ``units_on_hand``: every mill's latest count up to ``as_of``, the greatest of that day."""
-    period = Period(end=as_of + timedelta(days=1))
-    counts = star.raw("fact_inventory").where(period.contains_key("date_key"))
-    usable = star.with_attributes(counts, "date").where(
-        "date IS NOT NULL AND mill_id IS NOT NULL AND product_id IS NOT NULL AND qty_on_hand IS NOT NULL"
-    )
-    latest = usable.groupBy("product_id", "mill_id").agg(F.expr("max(struct(date, qty_on_hand)) AS latest"))
-    return latest.groupBy("product_id").agg(F.sum("latest.qty_on_hand").alias("units_on_hand"))
+def stock_on_hand(star: Star, products: DataFrame, as_of: date) -> DataFrame:
+    """Some products' ``units_on_hand``: every mill's latest count up to ``as_of``, the greatest of that day."""
+    counts = star.raw("fact_inventory").where(Period(end=as_of + timedelta(days=1)).contains_key("date_key"))
+    usable = star.with_attributes(counts, "date").dropna(subset=["date", "mill_id", "qty_on_hand"])
+    latest = usable.groupBy("product_id", "mill_id").agg(F.max(F.struct("date", "qty_on_hand")).alias("latest"))
+    wanted = latest.join(products, "product_id", "left_semi")
+    return wanted.groupBy("product_id").agg(F.sum("latest.qty_on_hand").alias("units_on_hand"))
 
 
 def forecast_vs_inventory(
@@ -140,12 +138,14 @@ def forecast_vs_inventory(
 ) -> DataFrame:
     """Set next month's forecast for a family's products in a region against the stock at all mills.
 
-    ``cover_months`` below 1 means a shortfall.
+    ``cover_months`` below 1 means a shortfall. The family is selected from sums rather than from single rows, which
+    is safe for any number of products; where they are few, Spark moves the selection ahead of the shuffle.
     """
     star = open_star(spark, source)
     products = star.silver("dim_product").where(F.col("family") == family).select("product_id")
     lines = star.with_attributes(star.silver("fact_sales"), "region_name").where(F.col("region_name") == region)
-    model = seasonal.fit(monthly_demand(lines), SERIES_KEYS)
-    demand = seasonal.forecast(model, SERIES_KEYS, as_of, 1).groupBy("product_id").agg(F.sum("yhat").alias("forecast_units"))
-    compared = products.join(side_by_side([demand, stock_on_hand(star, as_of)], ["product_id"]), "product_id", "left")
-    return compared.fillna(0).withColumn("cover_months", F.try_divide("units_on_hand", "forecast_units"))
+    model = seasonal.fit(monthly_demand(lines).join(products, "product_id", "left_semi"), SERIES_KEYS)
+    next_month = seasonal.forecast(model, SERIES_KEYS, as_of, horizon=1)
+    demand = next_month.groupBy("product_id").agg(F.sum("yhat").alias("forecast_units"))
+    compared = side_by_side([products, demand, stock_on_hand(star, products, as_of)], ["product_id"]).fillna(0)
+    return compared.withColumn("cover_months", F.try_divide("units_on_hand", "forecast_units"))

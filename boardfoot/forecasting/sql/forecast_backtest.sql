@@ -18,7 +18,11 @@ factors AS (
     GROUP BY 1, 2, 3
 ),
 tested AS (
-    SELECT region_id, ds, y, coalesce(level * CASE WHEN observations < 18 THEN 1 ELSE coalesce(factor, 1) END, 0) AS yhat
+    SELECT
+        region_id,
+        ds,
+        y,
+        coalesce(level * CASE WHEN observations < 18 THEN 1 ELSE coalesce(factor, 1) END, 0) AS yhat
     FROM (SELECT *, month(ds) AS month_of_year FROM demand WHERE ds BETWEEN DATE '2025-10-01' AND DATE '2025-12-01')
     LEFT JOIN levels USING (product_id, region_id)
     LEFT JOIN factors USING (product_id, region_id, month_of_year)

@@ -43,8 +43,3 @@ def key_from_date(day: str) -> str:
 def utc_date(instant: str) -> str:
     """The UTC day of a timestamp column, whatever the session's time zone."""
     return f"date_from_unix_date(int(floor(unix_seconds(`{instant}`) / 86400)))"
-
-
-def month_label(day: str) -> str:
-    """A date column's month as yyyy-MM."""
-    return f"date_format(`{day}`, 'yyyy-MM')"

@@ -18,6 +18,11 @@ def rebuilt_sku(family: str, product_id: str) -> Column:
     return F.expr(f"concat(`{family}`, '-', lpad({digits}, greatest({SKU_DIGITS}, length({digits})), '0'))")
 
 
+def month_label(day: str) -> Column:
+    """A date column's month as yyyy-MM."""
+    return F.date_format(day, "yyyy-MM")
+
+
 def json_fields(text: str, *fields: str) -> Column:
     """A struct of top-level fields as strings, null unless the text is exactly one complete JSON object.
 

@@ -3,11 +3,23 @@
 from __future__ import annotations
 
 from boardfoot.forecasting import jobs as forecasting
-from boardfoot.plans import bronze, calendar, corrections, gold, quality, refresh, silver, views
+from boardfoot.plans import (
+    acceptance,
+    bronze,
+    calendar,
+    corrections,
+    gold,
+    monthly_totals,
+    quality,
+    refresh,
+    silver,
+    streams,
+    views,
+)
 from boardfoot.reports import audit, dashboard, grounding, logistics, margins, mills, pricing, service
 from boardfoot.semantic import jobs as metrics
 from boardfoot.sources import deliveries
-from boardfoot.streaming import ingest, sales, upserts
+from boardfoot.streaming import ingest
 
 JOBS_BY_AREA = {
     "Lakehouse": (
@@ -25,6 +37,7 @@ JOBS_BY_AREA = {
         gold.gold_fact_production,
         gold.gold_fact_logistics,
         views.gold_views_publish,
+        views.metric_summary_publish,
         calendar.calendar_build,
     ),
     "Data quality": (
@@ -34,21 +47,24 @@ JOBS_BY_AREA = {
         quality.sales_expectation_modes,
         quality.dimension_key_duplicates,
         quality.fact_orphan_keys,
+        quality.missing_dimension_rows,
         quality.sales_row_reconciliation,
         quality.on_time_flag_check,
+        acceptance.lakehouse_acceptance,
     ),
     "Corrections": (
         corrections.merge_sales,
         corrections.sales_change_feed,
-        corrections.metrics_from_change_feed,
+        corrections.sales_version_overstatement,
+        monthly_totals.metrics_from_change_feed,
     ),
     "Streams": (
         ingest.ingest_shipments,
-        sales.stream_silver_sales,
-        sales.stream_gold_sales,
-        sales.stream_monthly_metrics,
-        upserts.stream_sales_upsert,
-        upserts.stream_customer_upsert,
+        streams.stream_silver_sales,
+        streams.stream_gold_sales,
+        streams.stream_monthly_metrics,
+        streams.stream_sales_upsert,
+        streams.stream_customer_upsert,
     ),
     "Governed metrics": (
         metrics.metric_view_publish,
@@ -108,6 +124,7 @@ JOBS_BY_AREA = {
         audit.audit_recent_activity,
         audit.audit_usage_by_user,
         audit.audit_weekly_feedback,
+        audit.audit_thumbs_down_questions,
     ),
 }
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 from typing import Any
@@ -18,30 +18,25 @@ def is_selected(column: Column, choice: Any) -> Column:
     return matches | column.isNull() if None in values else matches
 
 
-def facet_counts(
-    rows: DataFrame,
-    columns: Sequence[str],
-    selections: Mapping[str, Any] | None = None,
-    labels: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """For each column (``facet``) and each of its values, the ``rows`` that meet the other columns' selections.
+def facet_counts(combinations: DataFrame, count: str, selections: Mapping[str, Any] | None = None) -> DataFrame:
+    """For each column (``facet``) and each ``value`` of it, the ``count`` that the other columns' selections leave.
 
-    A column ignores its own selection, so the counts say what choosing another value would leave. Values
-    that nothing is left of stay, with 0. A value is shown, and selected, as its text or as ``labels`` says.
-    Rows are counted per combination of values first, so labels and selections cost nothing per row.
+    ``combinations`` has the facets' columns and the number of rows with those values. A facet ignores its own
+    selection, so its counts say what choosing another value would leave. Values with nothing left stay, with 0.
     """
-    selections = selections or {}
-    unknown = [column for column in selections if column not in columns]
+    facets = [column for column in combinations.columns if column != count]
+    unknown = [column for column in selections or {} if column not in facets]
     if unknown:
-        raise ValueError(f"can't select on {', '.join(unknown)}; choose among {', '.join(columns)}")
-    shown = [(labels or {}).get(column, F.col(column)).cast("string").alias(column) for column in columns]
-    combinations = rows.groupBy(*columns).agg(F.count("*").alias("_rows")).select(*shown, "_rows")
-    tests = {column: is_selected(F.col(column), choice) for column, choice in selections.items()}
-
-    def entry(column: str) -> Column:
-        others = reduce(and_, (test for other, test in tests.items() if other != column), F.lit(True))
-        left = F.when(others, F.col("_rows")).otherwise(0)
-        return F.struct(F.lit(column).alias("facet"), F.col(column).alias("value"), left.alias("rows"))
-
-    entries = combinations.select(F.inline(F.array(*map(entry, columns))))
-    return entries.groupBy("facet", "value").agg(F.sum("rows").alias("rows"))
+        raise ValueError(f"can't select on {', '.join(unknown)}; choose among {', '.join(facets)}")
+    tests = {facet: is_selected(F.col(facet), choice) for facet, choice in (selections or {}).items()}
+
+    def entry(facet: str) -> Column:
+        others = reduce(and_, (test for other, test in tests.items() if other != facet), F.lit(True))
+        return F.struct(
+            F.lit(facet).alias("facet"),
+            F.col(facet).cast("string").alias("value"),
+            F.when(others, F.col(count)).otherwise(0).alias(count),
+        )
+
+    entries = combinations.select(F.inline(F.array(*map(entry, facets))))
+    return entries.groupBy("facet", "value").agg(F.sum(count).alias(count))

@@ -1,15 +1,12 @@
-"""Checks on whole tables: required columns, unique keys, and keys that point nowhere."""
+"""Checks on whole tables: required columns, unique keys, keys that point nowhere, and equal contents."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardfoot.operators.joins import stack
-from boardfoot.sources.literals import literal_rows
-
 
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
     """Raise a ``ValueError`` that names the missing columns, if any."""
@@ -25,39 +22,22 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     return counts.where("row_count > 1")
 
 
-def orphan_keys(
-    facts: Mapping[str, DataFrame], links: Mapping[str, str], dimension_keys: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Count null and unmatched values in every integer column that points to a dimension.
+def unmatched_keys(facts: DataFrame, column: str, known: DataFrame, *totals: Column) -> DataFrame:
+    """Each ``key_value`` of a column, null included, that the one-column table ``known`` lacks, with its totals.
+
+    The facts are reduced to a row per value before the join, so a hot value is a single row by then. Where the
+    known keys are small enough to broadcast, Spark drops the matching facts even before that.
+    """
+    used = facts.groupBy(F.col(column).alias("key_value")).agg(*totals)
+    return used.join(known.toDF("key_value"), "key_value", "left_anti")
+
+
+def fingerprint(rows: DataFrame) -> DataFrame:
+    """One row with a table's ``row_count`` and a ``checksum`` that doesn't depend on the order of rows or columns.
 
-    ``links`` says which dimension a column of that name points to, and ``dimension_keys`` holds each
-    dimension's key column. Each fact table is scanned once for all its columns and reduced to counts per
-    value before the join, so a hot value is a single row by then. Empty tables are reported with zeros.
+    Two tables can thus be compared with one scan of each and no join. The checksum is a sum of 64-bit row hashes,
+    so every copy of a row counts. Spark's hash skips nulls, hence each value is hashed with its null flag.
     """
-    columns = {table: [column for column in rows.columns if column in links] for table, rows in facts.items()}
-    checks = [(table, column) for table in facts for column in columns[table]]
-    dimensions = list(dimension_keys)
-
-    def pointers(table: str) -> DataFrame:
-        entries = ", ".join(
-            f"{checks.index((table, column))}, {dimensions.index(links[column])}, bigint(`{column}`)"
-            for column in columns[table]
-        )
-        return facts[table].selectExpr(f"stack({len(columns[table])}, {entries}) AS (check, dimension, value)")
-
-    used = stack(map(pointers, facts)).groupBy("check", "dimension", "value").agg(F.count("*").alias("rows"))
-    known = stack(
-        keys.toDF("value").selectExpr(f"{index} AS dimension", "bigint(value) AS value", "true AS known")
-        for index, keys in enumerate(dimension_keys.values())
-    )
-    matched = used.join(known.distinct(), ["dimension", "value"], "left")
-    orphan = "value IS NOT NULL AND known IS NULL"
-    counts = matched.groupBy("check").agg(
-        F.expr("sum(rows) AS row_count"),
-        F.expr("sum(if(value IS NULL, rows, 0)) AS null_rows"),
-        F.expr(f"sum(if({orphan}, rows, 0)) AS orphan_rows"),
-        F.expr(f"count_if({orphan}) AS orphan_keys"),
-    )
-    numbered = [(index, *check) for index, check in enumerate(checks)]
-    names = literal_rows(used.sparkSession, numbered, "check int, table_name string, column_name string")
-    return names.join(counts, "check", "left").drop("check").fillna(0)
+    values = ", ".join(f"`{column}` IS NULL, `{column}`" for column in sorted(rows.columns))
+    checksum = f"coalesce(sum(CAST(xxhash64({values}) AS DECIMAL(28, 0))), 0)"
+    return rows.selectExpr("count(*) AS row_count", f"{checksum} AS checksum")

@@ -27,8 +27,16 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's ``spark.boardfoot.broadcastLimitBytes``."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def ids_fit_broadcast(spark: SparkSession, count: int) -> bool:
+    """Whether so many 64-bit ids are within that limit. Ids compress too well to be judged by their files."""
+    return count * 8 <= _broadcast_limit(spark)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

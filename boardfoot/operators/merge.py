@@ -1,16 +1,17 @@
-"""Merging changes into stored tables: the current row per key, and running totals."""
+"""Merging versions of rows into a stored table that keeps the current one per key."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from boardfoot.operators.changes import latest_per_key
+from boardfoot.operators.joins import ids_fit_broadcast
 from boardfoot.sources.lakehouse import Table
 
 _BUCKET = "key_bucket"
@@ -33,14 +34,21 @@ class KeyBuckets:
 
     def of(self, key: StructField) -> Column:
         """The bucket of a row, from 0 to ``count`` - 1."""
-        if not isinstance(key.dataType, IntegralType):
+        if not _is_id(key):
             return F.lit(0)
-        return F.expr(f"coalesce(pmod(`{key.name}` div {self.run_length}, {self.count}), 0)")
+        return F.expr(f"pmod(`{key.name}` div {self.run_length}, {self.count})")
 
 
 DEFAULT_BUCKETS = KeyBuckets()
 
 
+class _Extent(NamedTuple):
+    """How many rows a batch has, and which buckets they fall into."""
+
+    rows: int
+    buckets: list[int]
+
+
 def upsert(
     table: Table,
     changes: DataFrame,
@@ -51,42 +59,51 @@ def upsert(
 ) -> None:
     """Merge rows into a table that keeps only each key's row with the greatest ``sequence``.
 
-    Batches may come twice or in any order. Only the buckets that a batch touches are read and rewritten,
-    and readers see the earlier table until the merge is complete. The first merge fixes ``buckets``.
+    Batches may come twice or in any order, and readers see the earlier table until the merge is complete. Only
+    the buckets that a batch touches are rewritten. If its ids fit a broadcast, the stored rows that it doesn't
+    concern are copied without a shuffle. The first merge fixes ``buckets``.
     """
     base = table.current()
     layout = base.notes.get("buckets")
     buckets = KeyBuckets(**layout) if layout else buckets
-    bucket = buckets.of(changes.schema[keys[0]])
+    first_key = changes.schema[keys[0]]
+    bucket = buckets.of(first_key)
 
-    touched = tuple(f"/{_BUCKET}={row[0]}" for row in changes.select(bucket).distinct().collect())
+    extent = _extent(changes, bucket, [*keys, sequence])
+    touched = tuple(f"/{_BUCKET}={number}" for number in extent.buckets)
     affected = [folder for folder in base.folders if not layout or folder.endswith(touched)]
     stored = table.read_folders(affected, changes.schema)
 
-    if len(touched) <= _FEW_BUCKETS:
-        candidates = changes.unionByName(stored)
+    if affected and _is_id(first_key) and ids_fit_broadcast(table.spark, extent.rows):
+        ids = F.broadcast(changes.select(first_key.name))
+        concerned, others = (stored.join(ids, first_key.name, how) for how in ("left_semi", "left_anti"))
+        merged = _newest(concerned, changes, keys, sequence, extent).unionByName(others)
     else:
-        # Ranges keep each task within a bucket or two. A hot key is reduced first, or it would overload its range.
-        candidates = latest_per_key(changes, keys, sequence).unionByName(stored).repartitionByRange(*keys)
-    written = table.stage(latest_per_key(candidates, keys, sequence).withColumn(_BUCKET, bucket), split_by=_BUCKET)
+        merged = _newest(stored, changes, keys, sequence, extent)
+    written = table.stage(merged.withColumn(_BUCKET, bucket), split_by=_BUCKET)
 
     kept = [folder for folder in base.folders if folder not in affected]
     all_notes = {**base.notes, **(notes or {}), "buckets": asdict(buckets)}
     table.publish([*kept, *written], changes.schema, notes=all_notes, base=base)
 
 
-def add_to_totals(table: Table, deltas: DataFrame, keys: Sequence[str], count: str, delivery: str) -> bool:
-    """Add signed amounts to stored totals, once per ``delivery`` name; return whether they were added.
+def _is_id(key: StructField) -> bool:
+    return isinstance(key.dataType, IntegralType)
 
-    A group whose ``count`` column falls to 0 is removed.
-    """
-    base = table.current()
-    applied = base.notes.get("deliveries", [])
-    if delivery in applied:
-        return False
-    rows = deltas.unionByName(table.read_folders(base.folders, deltas.schema))
-    amounts = [field for field in deltas.schema if field.name not in keys]
-    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in amounts]
-    totals = rows.groupBy(*keys).agg(*sums).where(F.col(count) != 0)
-    table.publish(table.stage(totals), totals.schema, notes={"deliveries": [*applied, delivery]}, base=base)
-    return True
+
+def _extent(changes: DataFrame, bucket: Column, required: Sequence[str]) -> _Extent:
+    """Measure a batch, and refuse it if a row has a null where a merge can't do without a value."""
+    incomplete = F.expr(" OR ".join(f"`{column}` IS NULL" for column in required))
+    per_bucket = changes.groupBy(bucket.alias(_BUCKET))
+    sizes = per_bucket.agg(F.count("*").alias("rows"), F.count_if(incomplete).alias("incomplete")).collect()
+    if any(size.incomplete for size in sizes):
+        raise ValueError(f"every row to be merged needs a value in {' and '.join(required)}")
+    return _Extent(sum(size.rows for size in sizes), [size[_BUCKET] for size in sizes])
+
+
+def _newest(stored: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str, extent: _Extent) -> DataFrame:
+    if len(extent.buckets) <= _FEW_BUCKETS:
+        return latest_per_key(changes.unionByName(stored), keys, sequence)
+    # Ranges keep each task within a bucket or two. A hot key is reduced first, or it would overload its range.
+    ranged = latest_per_key(changes, keys, sequence).unionByName(stored).repartitionByRange(*keys)
+    return latest_per_key(ranged, keys, sequence)

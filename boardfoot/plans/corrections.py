@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-from functools import partial
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardfoot.operators.changes import CHANGE_TYPE, change_feed, change_sign, latest_per_key
-from boardfoot.operators.joins import fits_broadcast, side_by_side
-from boardfoot.operators.merge import add_to_totals, upsert
-from boardfoot.session import pin, together
+from boardfoot.functions.periods import DEFAULT_AS_OF
+from boardfoot.operators.changes import change_feed, latest_per_key
+from boardfoot.operators.joins import ids_fit_broadcast, side_by_side
+from boardfoot.operators.merge import DEFAULT_BUCKETS, KeyBuckets, upsert
+from boardfoot.semantic.registry import open_metrics
 from boardfoot.sources.catalog import Docs
-from boardfoot.sources.lakehouse import Lakehouse, Table, Target, open_lakehouse
-from boardfoot.star import VALID_SALES, Source, Star, open_star
+from boardfoot.sources.lakehouse import Target, open_lakehouse
+from boardfoot.star import REPORTED_SALES_COLUMNS, VALID_SALES, Source, open_star
 
 LINE_KEY = ["order_line_id"]
 
@@ -22,35 +22,24 @@ DEFAULT_SINCE = datetime(2025, 7, 1, tzinfo=UTC)
 
 CURRENT_SALES = "gold.fact_sales_current"
 SALES_CHANGES = "gold.fact_sales_changes"
-MONTHLY_TOTALS = "gold.monthly_region_totals"
+
+# What it takes to find a line's latest version, judge it, and add it to totals by date and region.
+TOTALS_INPUT = ("order_line_id", "landed_at", "order_date_key", "region_id", "qty", "net_price", "cogs")
 
 # The margin ratio is left out: it follows from the two amounts.
-_CURRENT_COLUMNS = (
-    "order_line_id",
-    "order_date",
-    "region_name",
-    "channel_name",
-    "mill_name",
-    "product_family",
-    "grade",
-    "qty",
-    "net_sales",
-    "cogs_total",
-    "on_time_flag",
-    "landed_at",
-)
-
-_TOTALS_KEYS = ["order_month", "region_id"]
-_TOTALS_INPUT = ("order_line_id", "order_date_key", "region_id", "qty", "net_price", "cogs", "landed_at")
-
-
-def merge_sales(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+_CURRENT_COLUMNS = (*(column for column in REPORTED_SALES_COLUMNS if column != "gross_margin_pct"), "landed_at")
+
+
+def merge_sales(
+    spark: SparkSession, source: Source, target: Target = None, buckets: KeyBuckets = DEFAULT_BUCKETS
+) -> DataFrame:
     """Merge a source's valid order lines into the gold table with one current row per line, and return it.
 
     No history is kept. Invalid rows change nothing, and deliveries may be merged twice or in any order.
     """
     star, table = open_star(spark, source), open_lakehouse(spark, target).table(CURRENT_SALES)
-    upsert(table, star.to_gold(VALID_SALES.passing(star.raw("fact_sales")), _CURRENT_COLUMNS), LINE_KEY, "landed_at")
+    lines = star.to_gold(VALID_SALES.passing(star.raw("fact_sales")), _CURRENT_COLUMNS)
+    upsert(table, lines, LINE_KEY, "landed_at", buckets)
     return table.read()
 
 
@@ -67,11 +56,11 @@ def changes_since(versions: DataFrame, since: datetime) -> DataFrame:
     """
     is_recent = F.col("landed_at") >= since
     history, recent = versions.where(~is_recent), versions.where(is_recent)
-    touched = pin(recent.select(*LINE_KEY).distinct(), "touched-lines")
-    if fits_broadcast(touched):
+    touched = recent.select(*LINE_KEY)
+    if ids_fit_broadcast(versions.sparkSession, recent.count()):
         before = current_lines(history.join(F.broadcast(touched), LINE_KEY, "left_semi"))
     else:
-        before = current_lines(history).join(touched, LINE_KEY, "left_semi")
+        before = current_lines(history).join(touched.distinct(), LINE_KEY, "left_semi")
     return change_feed(before, current_lines(recent), LINE_KEY)
 
 
@@ -85,48 +74,18 @@ def sales_change_feed(
     return table.read()
 
 
-def apply_feed_to_totals(totals: Table, feed: DataFrame, star: Star, delivery: str) -> bool:
-    """Update stored totals per month and region from a change feed, once per ``delivery`` name.
+def sales_version_overstatement(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Show per order month how far repeated, corrected and cancelled lines inflate the governed net sales.
 
-    Money is added as decimals, so that years of adding and subtracting leave no drift.
+    The governed metrics count every valid version of a line; the ``current_`` columns count only its latest.
+    ``overstatement_pct`` is the excess as a fraction of the current net sales, null without any.
     """
-    signed = star.with_attributes(feed, "order_date").withColumn("sign", change_sign())
-    deltas = signed.selectExpr(
-        "trunc(order_date, 'month') AS order_month",
-        "region_id",
-        "bigint(sign) AS order_lines",
-        "sign * qty AS units",
-        "CAST(sign * net_price * qty AS DECIMAL(38, 8)) AS net_sales",
-    )
-    return add_to_totals(totals, deltas, _TOTALS_KEYS, "order_lines", delivery)
-
-
-def store_totals(lakehouse: Lakehouse, lines: DataFrame, star: Star) -> Table:
-    """Start the monthly totals afresh from a snapshot of the current lines."""
-    totals = lakehouse.table(MONTHLY_TOTALS)
-    if totals.exists():
-        totals.replace(totals.read().limit(0))
-    apply_feed_to_totals(totals, lines.withColumn(CHANGE_TYPE, F.lit("insert")), star, "snapshot")
-    return totals
-
-
-def metrics_from_change_feed(
-    spark: SparkSession, source: Source, target: Target = None, since: datetime = DEFAULT_SINCE
-) -> DataFrame:
-    """Store the monthly totals per region as of an instant, then bring them up to date from the feed alone.
+    star = open_star(spark, source)
+    corrected = star.with_feed("fact_sales", current_lines(star.raw("fact_sales").select(*TOTALS_INPUT)))
 
-    Returns the updated totals next to each group's earlier number of lines.
-    """
-    star, lakehouse = open_star(spark, source), open_lakehouse(spark, target)
-    snapshot = current_lines(star.raw("fact_sales").where(F.col("landed_at") < since).select(*_TOTALS_INPUT))
-    totals, feed = together(
-        spark, partial(store_totals, lakehouse, snapshot, star), partial(sales_change_feed, spark, star, lakehouse, since)
-    )
-    before = totals.read().select(*_TOTALS_KEYS, F.col("order_lines").alias("lines_before"))
-    apply_feed_to_totals(totals, feed, star, since.isoformat())
-    return (
-        side_by_side([totals.read(), before], _TOTALS_KEYS)
-        .where("order_lines IS NOT NULL")
-        .withColumn("net_sales", F.expr("double(round(net_sales, 2))"))
-        .fillna(0, "lines_before")
-    )
+    def monthly(lines: Source, prefix: str) -> DataFrame:
+        totals = open_metrics(spark, lines, as_of).query(["Order Month"], ["Order Lines", "Total Net Sales"])
+        return totals.toDF("order_month", f"{prefix}_lines", f"{prefix}_net_sales")
+
+    months = side_by_side([monthly(star, "reported"), monthly(corrected, "current")], ["order_month"]).fillna(0)
+    return months.withColumn("overstatement_pct", F.try_divide("reported_net_sales", "current_net_sales") - 1)

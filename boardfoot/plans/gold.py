@@ -1,112 +1,20 @@
-"""Gold: facts with their dimensions' names and their amounts, ready for reports.
-
-A line never waits for a late dimension row: it is stored with null attributes. Such lines go into folders of
-their own, together with the keys needed to look them up again, so a repair rewrites only them and leaves
-the bulk of the table unread.
-"""
+"""Gold: facts with their dimensions' names and their amounts, ready for reports, rebuilt in batch."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
+from boardfoot.plans.gold_sales import GoldSales
 from boardfoot.sources.catalog import Docs
-from boardfoot.sources.lakehouse import Lakehouse, Target, Version, open_lakehouse
-from boardfoot.star import AMOUNTS, ATTRIBUTES, GOLD_COLUMNS, Source, Star, open_star
-
-SALES_TABLE = "gold.fact_sales_gold"
-REPORTING_TABLE = "gold.fact_sales"
+from boardfoot.sources.lakehouse import Lakehouse, Target, open_lakehouse
+from boardfoot.star import GOLD_COLUMNS, Source, Star, open_star
 
 _DESCRIPTIONS = {
-    "fact_sales_gold": "Valid order lines with dates, names, amounts and margin",
-    "fact_sales": "One row per order line; the table for reports and metrics",
     "fact_inventory": "Stock counts by day, mill and product",
     "fact_production": "Production runs by day, mill, product and shift",
     "fact_logistics": "Shipments with carrier, lead time and freight cost",
 }
 
-_SALES_COLUMNS = GOLD_COLUMNS["fact_sales"]
-
-# One attribute per dimension that is null exactly when the dimension has no row for the line.
-_WITNESSES = ("order_date", "region_name", "channel_name", "mill_name", "product_known")
-SALES_DIMENSIONS = tuple(ATTRIBUTES[name].dimension for name in _WITNESSES)
-_MISSING = " + ".join(f"int({ATTRIBUTES[name].key} IS NOT NULL AND {name} IS NULL)" for name in _WITNESSES)
-
-# Stored in the files for repairs, but not part of the published table.
-_REPAIR_FIELDS = (
-    StructField("order_date_key", LongType()),
-    StructField("channel_id", LongType()),
-    StructField("missing_dimensions", IntegerType()),
-    StructField("repaired", BooleanType()),
-)
-
-
-def gold_docs(name: str) -> Docs:
-    """A gold table's description and quality tag."""
-    return Docs(_DESCRIPTIONS[name], {"quality": "gold"})
-
-
-class GoldSales:
-    """The stored gold order lines, and the twin that reports read. The twin shares their files."""
-
-    def __init__(self, lakehouse: Lakehouse) -> None:
-        self.table = lakehouse.table(SALES_TABLE)
-        self.twin = lakehouse.table(REPORTING_TABLE)
-
-    def replace(self, lines: DataFrame, star: Star, notes: Mapping[str, Any] | None = None) -> None:
-        """Replace the table with silver order lines, looked up in the star's dimensions."""
-        base = self.table.current()
-        self._publish(*self._stage(_enriched(lines, star)), notes, base)
-
-    def append(self, lines: DataFrame, star: Star, notes: Mapping[str, Any] | None = None) -> None:
-        """Add silver order lines. The notes are added to the earlier ones."""
-        base = self.table.current()
-        folders, schema = self._stage(_enriched(lines, star))
-        self._publish([*base.folders, *folders], schema, {**base.notes, **(notes or {})}, base)
-
-    def repair(self, star: Star, notes: Mapping[str, Any] | None = None) -> DataFrame:
-        """Look up the lines that lack a dimension row again; return those that have now found one."""
-        base = self.table.current()
-        stored_schema = StructType([*base.schema, *_REPAIR_FIELDS])
-        awaiting = [folder for folder in base.folders if folder.endswith("/awaiting=true")]
-        attributes = [name for name in _SALES_COLUMNS if name in ATTRIBUTES]
-
-        bare = self.table.read_folders(awaiting, stored_schema).drop(*attributes)
-        looked_up = star.with_attributes(bare, *attributes, "base_cost", "product_known").withColumns(
-            {"std_cost": F.expr(AMOUNTS["std_cost"]), "repaired": F.expr(f"{_MISSING} < missing_dimensions")}
-        )
-        rewritten, schema = self._stage(looked_up.drop("base_cost"))
-
-        settled = [folder for folder in base.folders if folder not in awaiting]
-        self._publish([*settled, *rewritten], schema, {**base.notes, **(notes or {})}, base)
-        return self.table.read_folders(rewritten, stored_schema).where("repaired").select(*_SALES_COLUMNS)
-
-    def publish_twin(self) -> None:
-        """Point the reporting table at the current files. Nothing is copied."""
-        current = self.table.current()
-        self.twin.publish(current.folders, current.schema, gold_docs("fact_sales"))
-
-    def _stage(self, rows: DataFrame) -> tuple[list[str], StructType]:
-        counted = rows.withColumn("missing_dimensions", F.expr(_MISSING)).drop("product_known")
-        flagged = counted.withColumn("awaiting", F.expr("missing_dimensions > 0"))
-        # Splitting needs a local sort anyway; adding the date lets reports skip pages outside their period.
-        folders = self.table.stage(flagged.sortWithinPartitions("awaiting", "order_date"), split_by="awaiting")
-        return folders, StructType([rows.schema[name] for name in _SALES_COLUMNS])
-
-    def _publish(
-        self, folders: Sequence[str], schema: StructType, notes: Mapping[str, Any] | None, base: Version
-    ) -> None:
-        self.table.publish(folders, schema, gold_docs("fact_sales_gold"), notes, base)
-        self.publish_twin()
-
-
-def _enriched(lines: DataFrame, star: Star) -> DataFrame:
-    return star.to_gold(lines, (*_SALES_COLUMNS, "order_date_key", "channel_id", "product_known"))
-
 
 def gold_fact_sales(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Rebuild the order lines that all reports read. A missing dimension row never drops a line."""
@@ -120,10 +28,15 @@ def repair_gold_sales(spark: SparkSession, source: Source, target: Lakehouse | s
     return GoldSales(open_lakehouse(spark, target)).repair(open_star(spark, source))
 
 
+def mill_fact_docs(name: str) -> Docs:
+    """A gold mill table's description and quality tag."""
+    return Docs(_DESCRIPTIONS[name], {"quality": "gold"})
+
+
 def write_mill_fact(star: Star, lakehouse: Lakehouse, name: str) -> DataFrame:
     """Replace one of the three gold mill tables and return it. Rows are named, not validated."""
     table = lakehouse.table(f"gold.{name}")
-    table.replace(star.to_gold(star.raw(name), GOLD_COLUMNS[name]), gold_docs(name))
+    table.replace(star.to_gold(star.raw(name), GOLD_COLUMNS[name]), mill_fact_docs(name))
     return table.read()
 
 

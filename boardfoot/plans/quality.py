@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from boardfoot.functions.dates import is_date_key
 from boardfoot.functions.periods import DEFAULT_AS_OF
 from boardfoot.operators.expectations import MODES, Expectation, ExpectationError
-from boardfoot.operators.integrity import duplicate_keys, orphan_keys
+from boardfoot.operators.integrity import duplicate_keys, unmatched_keys
 from boardfoot.operators.joins import stack
-from boardfoot.semantic.definition import sales_metrics
+from boardfoot.semantic.registry import open_metrics
 from boardfoot.session import concurrently
 from boardfoot.sources.feeds import DIMENSION_KEYS, FACTS
 from boardfoot.sources.lakehouse import Table, Target, open_lakehouse
 from boardfoot.sources.literals import literal_rows
-from boardfoot.star import VALID_SALES, Source, open_star
+from boardfoot.star import AMOUNTS, VALID_SALES, Source, Star, open_star
 
 log = logging.getLogger(__name__)
 
@@ -92,11 +92,53 @@ def dimension_key_duplicates(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _known_keys(star: Star) -> dict[str, DataFrame]:
+    """Per fact column in ``LINKS``, the keys that silver has for it."""
+    keys = {dimension: star.silver(dimension).select(key) for dimension, key in DIMENSION_KEYS.items()}
+    return {column: keys[dimension] for column, dimension in LINKS.items()}
+
+
 def fact_orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Count, for every fact column that points to a dimension, the rows that point to nothing."""
+    """Count, for every fact column that points to a dimension, the raw rows that point to nothing.
+
+    Each check reads only its own column, so together they cost one scan of the key columns.
+    """
     star = open_star(spark, source)
-    known = {name: star.silver(name).select(key) for name, key in DIMENSION_KEYS.items()}
-    return orphan_keys({name: star.raw(name) for name in FACTS}, LINKS, known)
+    known = _known_keys(star)
+    sizes, findings = [], []
+    for table in FACTS:
+        facts = star.raw(table)
+        name, columns = F.lit(table).alias("table_name"), [column for column in facts.columns if column in LINKS]
+        size = facts.agg(F.count("*").alias("row_count"))
+        sizes.append(size.select(name, F.explode(F.lit(columns)).alias("column_name"), "row_count"))
+        for column in columns:
+            unmatched = unmatched_keys(facts, column, known[column], F.count("*").alias("rows"))
+            findings.append(unmatched.select(name, F.lit(column).alias("column_name"), "key_value", "rows"))
+
+    checks = stack([stack(sizes), stack(findings)]).groupBy("table_name", "column_name")
+    return checks.agg(
+        F.max("row_count").alias("row_count"),
+        F.expr("sum(rows) FILTER (WHERE key_value IS NULL)").alias("null_rows"),
+        F.expr("sum(rows) FILTER (WHERE key_value IS NOT NULL)").alias("orphan_rows"),
+        F.count("key_value").alias("orphan_keys"),
+    ).fillna(0)
+
+
+def missing_dimension_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """List the keys that valid order lines use but silver lacks, with the lines and net sales waiting for each.
+
+    It is the work list for master data: the keys with the most sales behind them distort reports the most.
+    """
+    star = open_star(spark, source)
+    lines, known = star.silver("fact_sales"), _known_keys(star)
+    # No report looks the ship date up in the calendar.
+    columns = [column for column in lines.columns if column in LINKS and column != "ship_date_key"]
+    totals = F.count("*").alias("order_lines"), F.sum(F.expr(AMOUNTS["net_sales"])).alias("net_sales")
+    missing = stack(
+        unmatched_keys(lines, column, known[column], *totals).select(F.lit(LINKS[column]).alias("dimension"), "*")
+        for column in columns
+    )
+    return missing.where("key_value IS NOT NULL")
 
 
 def sales_row_reconciliation(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -105,7 +147,7 @@ def sales_row_reconciliation(spark: SparkSession, source: Source, as_of: date =
     outcomes = {
         "failed_expectation": ~VALID_SALES.holds(),
         "no_order_date": F.isnull("order_date"),
-        "before_window": ~sales_metrics().default_period(as_of).contains("order_date"),
+        "before_window": ~open_metrics(spark, star, as_of).period.contains("order_date"),
         "reported": F.lit(True),
     }
     first_outcome = F.coalesce(*(F.when(applies, outcome) for outcome, applies in outcomes.items()))

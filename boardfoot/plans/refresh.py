@@ -15,17 +15,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from boardfoot.operators.joins import side_by_side
-from boardfoot.plans.gold import REPORTING_TABLE, SALES_DIMENSIONS, SALES_TABLE, GoldSales, gold_docs
+from boardfoot.plans.gold import mill_fact_docs
+from boardfoot.plans.gold_sales import REPORTING_TABLE, SALES_DIMENSIONS, SALES_TABLE, GoldSales
 from boardfoot.plans.silver import SILVER_TABLES, silver_docs
 from boardfoot.session import concurrently, unique_id
 from boardfoot.sources.catalog import Docs
-from boardfoot.sources.feeds import FACTS, FEEDS, MILL_FACTS
+from boardfoot.sources.feeds import FACTS, FEEDS, MILL_FACTS, SCHEMAS, conform
 from boardfoot.sources.lakehouse import Lakehouse, Target, open_lakehouse
 from boardfoot.sources.literals import literal_rows
 from boardfoot.star import GOLD_COLUMNS, StoredStar, to_silver
 from boardfoot.streaming.ingest import ingest_feed
-from boardfoot.streaming.sales import append_gold_sales
-from boardfoot.streaming.tables import Growth, append_stream, stream_id, stream_table
+from boardfoot.streaming.progress import stream_id, stream_table
+from boardfoot.streaming.sinks import Growth, append_stream
 
 log = logging.getLogger(__name__)
 
@@ -73,15 +74,15 @@ class _Attempt:
         """Append new rows. Mills change so seldom that the table is simply rebuilt when they do."""
         bronze = self.lakehouse.table(f"bronze.{name}")
         origin = f"{stream_id(bronze)}-mills{self._silver_version('dim_mill')}"
-        rows = StoredStar(self.lakehouse).to_gold(stream_table(bronze), GOLD_COLUMNS[name])
-        return append_stream(rows, self.lakehouse.table(f"gold.{name}"), origin, gold_docs(name))
+        rows = StoredStar(self.lakehouse).to_gold(conform(stream_table(bronze), SCHEMAS[name]), GOLD_COLUMNS[name])
+        return append_stream(rows, self.lakehouse.table(f"gold.{name}"), origin, mill_fact_docs(name))
 
     def _gold_sales(self) -> Growth:
         """Append new lines, and repair the old ones if a dimension has grown since they were looked up."""
         star, gold = StoredStar(self.lakehouse), GoldSales(self.lakehouse)
         silver = self.lakehouse.table("silver.fact_sales")
         looked_up = {"dimension_versions": [self._silver_version(name) for name in SALES_DIMENSIONS]}
-        growth = append_gold_sales(stream_table(silver), gold, star, stream_id(silver), looked_up)
+        growth = gold.append_stream(stream_table(silver), star, stream_id(silver), looked_up)
         if gold.table.current().notes["dimension_versions"] != looked_up["dimension_versions"]:
             gold.repair(star, looked_up)
         return growth
@@ -117,24 +118,24 @@ def refresh(
     and counts are added to ``ops.refresh_log``; the entries of the successful attempt are returned.
     ``feeds`` may also name ``price_list`` and ``audit_log``, which go no further than bronze.
     """
-    lakehouse = open_lakehouse(spark, target)
-    run_id = unique_id()
-    number = 1
-    while True:
-        attempt = _Attempt(lakehouse, source, run_id if full else None)
+    lakehouse, run_id = open_lakehouse(spark, target), unique_id()
+
+    def attempt(number: int) -> DataFrame:
+        work = _Attempt(lakehouse, source, origin=run_id if full else None)
         try:
-            attempt.run(feeds)
-            break
-        except Exception:
-            if number > retries:
-                raise
-            log.warning("attempt %d of refresh %s failed and will be retried", number, run_id, exc_info=True)
+            work.run(feeds)
         finally:
-            entries = literal_rows(spark, [(run_id, number, *entry) for entry in attempt.entries], _LOG_COLUMNS)
+            entries = literal_rows(spark, [(run_id, number, *entry) for entry in work.entries], _LOG_COLUMNS)
             lakehouse.table(REFRESH_LOG).append(entries.coalesce(1), Docs("Each table's outcome in each refresh"))
-        number += 1
-        time.sleep(retry_wait_seconds)
-    return entries
+        return entries
+
+    for number in range(1, retries + 1):
+        try:
+            return attempt(number)
+        except Exception:
+            log.warning("attempt %d of refresh %s failed and will be retried", number, run_id, exc_info=True)
+            time.sleep(retry_wait_seconds)
+    return attempt(retries + 1)
 
 
 def lakehouse_full_refresh(spark: SparkSession, source: str, target: Target = None) -> DataFrame:

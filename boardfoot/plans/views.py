@@ -1,16 +1,21 @@
-"""The gold layer's catalog views and column descriptions, for analysts who work in SQL."""
+"""What is published on top of a refresh: views and column descriptions for SQL, and a summary for the metrics."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardfoot.functions.dates import month_from_key
+from boardfoot.functions.periods import DEFAULT_AS_OF
 from boardfoot.operators.joins import stack
-from boardfoot.plans.gold import REPORTING_TABLE, gold_fact_sales
+from boardfoot.plans.gold import gold_fact_sales
+from boardfoot.plans.gold_sales import REPORTING_TABLE
 from boardfoot.plans.silver import SILVER_TABLES, silver_docs, write_silver
+from boardfoot.semantic.registry import open_metrics, publish_summary
 from boardfoot.session import together
 from boardfoot.sources.catalog import Docs
 from boardfoot.sources.feeds import DIMENSIONS
@@ -54,12 +59,7 @@ def gold_views_publish(spark: SparkSession, source: Source, target: Target = Non
 
     A refreshed lakehouse gets the views directly. From raw feeds, the tables under them are built first.
     """
-    if isinstance(source, Lakehouse) and target in (None, source):
-        lakehouse = source
-    else:
-        star, lakehouse = open_star(spark, source), open_lakehouse(spark, target)
-        builds = [partial(write_silver, star, lakehouse, name) for name in SILVER_TABLES]
-        together(spark, partial(gold_fact_sales, spark, star, lakehouse), *builds)
+    lakehouse = _with_gold_sales(spark, source, target, SILVER_TABLES)
     return stack(
         view.agg(
             F.lit(name).alias("view_name"),
@@ -68,3 +68,26 @@ def gold_views_publish(spark: SparkSession, source: Source, target: Target = Non
         )
         for name, view in publish_views(lakehouse).items()
     )
+
+
+def metric_summary_publish(
+    spark: SparkSession, source: Source, target: Target = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Store the sums behind the sales metrics, so that dashboards and metric requests no longer scan the lines.
+
+    The summary has a row per day, region, channel, mill, family and grade, however many lines there are. Run this
+    after each refresh; from raw feeds, gold is built first. Returns the measures by year and channel from it.
+    """
+    lakehouse = _with_gold_sales(spark, source, target)
+    publish_summary(lakehouse, open_metrics(spark, lakehouse).view)
+    return open_metrics(spark, lakehouse, as_of).query(["Order Year", "Channel"])
+
+
+def _with_gold_sales(spark: SparkSession, source: Source, target: Target, silver: Sequence[str] = ()) -> Lakehouse:
+    """The source if it is a lakehouse itself; else the target, with gold sales and some silver tables built in it."""
+    if isinstance(source, Lakehouse) and target in (None, source):
+        return source
+    star, lakehouse = open_star(spark, source), open_lakehouse(spark, target)
+    builds = [partial(write_silver, star, lakehouse, name) for name in silver]
+    together(spark, partial(gold_fact_sales, spark, star, lakehouse), *builds)
+    return lakehouse

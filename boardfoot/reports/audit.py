@@ -1,14 +1,21 @@
-"""Use of the question assistant and the dashboards, from the platform's audit log."""
+"""Use of the question assistant and the dashboards, from the platform's audit log.
+
+Events may be delivered twice. The reports that count them first cut each event down to the few fields they
+need, so removing the second deliveries shuffles no question text.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardfoot.functions.dates import utc_date
 from boardfoot.functions.text import json_fields
+from boardfoot.operators.joins import star_join
+from boardfoot.operators.preceding import with_latest_event
+from boardfoot.session import pin
 from boardfoot.star import Source, open_star
 
 SERVICES = ("assistant", "dashboards")
@@ -18,6 +25,25 @@ def _events(spark: SparkSession, source: Source, services: Sequence[str]) -> Dat
     return open_star(spark, source).raw("audit_log").where(F.col("service_name").isin(*services))
 
 
+def _user_email() -> Column:
+    return F.lower(F.trim("user_identity.email")).alias("user_email")
+
+
+def _questions_and_ratings(spark: SparkSession, source: Source, *fields: str) -> DataFrame:
+    """The assistant's questions and ratings, with their space and further fields of their parameters."""
+    events = _events(spark, source, ["assistant"]).where(F.col("action_name").isin("ask_question", "rate_answer"))
+    is_rating = F.col("action_name") == "rate_answer"
+    return events.withColumn("params", json_fields("request_params", "space_id", "rating", *fields)).select(
+        "event_id",
+        "event_time",
+        _user_email(),
+        "params.space_id",
+        is_rating.alias("is_rating"),
+        (is_rating & F.col("params.rating").eqNullSafe("down")).alias("is_thumbs_down"),
+        *(f"params.{field}" for field in fields),
+    )
+
+
 def audit_recent_activity(
     spark: SparkSession, source: Source, size: int = 100, services: Sequence[str] = SERVICES
 ) -> DataFrame:
@@ -26,22 +52,15 @@ def audit_recent_activity(
 
 
 def audit_usage_by_user(spark: SparkSession, source: Source) -> DataFrame:
-    """Show per email address, whatever its case, who asked questions, changed spaces and used dashboards.
-
-    Events are cut down to a few flags before second deliveries are removed, so no question text is shuffled.
-    """
+    """Show per email address, whatever its case, who asked questions, changed spaces and used dashboards."""
     kinds = {
         "questions": "service_name = 'assistant' AND action_name = 'ask_question'",
         "space_changes": "service_name = 'assistant' AND action_name IN ('create_space', 'update_space')",
         "dashboard_events": "service_name = 'dashboards'",
     }
-    events = _events(spark, source, SERVICES).selectExpr(
-        "event_id",
-        "event_time",
-        "lower(trim(user_identity.email)) AS user_email",
-        *(f"{test} AS {kind}" for kind, test in kinds.items()),
-    )
-    return events.distinct().groupBy("user_email").agg(
+    flags = [F.expr(test).alias(kind) for kind, test in kinds.items()]
+    events = _events(spark, source, SERVICES).select("event_id", "event_time", _user_email(), *flags).distinct()
+    return events.groupBy("user_email").agg(
         F.count("*").alias("events"),
         *(F.count_if(kind).alias(kind) for kind in kinds),
         F.min("event_time").alias("first_seen"),
@@ -54,17 +73,33 @@ def audit_weekly_feedback(spark: SparkSession, source: Source) -> DataFrame:
 
     Events whose parameters are cut off or name no space count under a null space.
     """
-    relevant = _events(spark, source, ["assistant"]).where("action_name IN ('ask_question', 'rate_answer')")
-    events = relevant.withColumn("params", json_fields("request_params", "space_id", "rating")).selectExpr(
-        "event_id",
-        f"trunc({utc_date('event_time')}, 'week') AS week_start",
-        "params.space_id",
-        "action_name = 'rate_answer' AS is_rating",
-        "params.rating = 'down' AS is_down",
-    )
-    weeks = events.distinct().groupBy("week_start", "space_id").agg(
-        F.expr("count_if(NOT is_rating) AS questions"),
-        F.expr("count_if(is_rating) AS ratings"),
-        F.expr("count_if(is_rating AND is_down) AS thumbs_down"),
+    events = _questions_and_ratings(spark, source).drop("user_email").distinct()
+    week_start = F.trunc(F.expr(utc_date("event_time")), "week").alias("week_start")
+    weeks = events.groupBy(week_start, "space_id").agg(
+        F.count_if(~F.col("is_rating")).alias("questions"),
+        F.count_if("is_rating").alias("ratings"),
+        F.count_if("is_thumbs_down").alias("thumbs_down"),
     )
     return weeks.withColumn("thumbs_down_share", F.try_divide("thumbs_down", "ratings"))
+
+
+def audit_thumbs_down_questions(spark: SparkSession, source: Source) -> DataFrame:
+    """List every thumbs-down with the question it most likely concerns, so that curators can fix the answer.
+
+    A rating doesn't name its question. It is taken to mean the same user's latest question in the same space
+    up to that moment. Without one, or without a known user or space, the question is null.
+    """
+    conversation = ["space_id", "user_email"]
+    events = pin(_questions_and_ratings(spark, source, "question"), "assistant-events")
+    questions = events.where(~F.col("is_rating")).dropna(subset=conversation).withColumnRenamed("event_id", "ask_id")
+
+    thumbs_down = events.where("is_thumbs_down").select("event_id", "event_time", *conversation).distinct()
+    asks = questions.groupBy(*conversation, "event_time").agg(F.max("ask_id").alias("ask_id"))
+    matched = with_latest_event(thumbs_down, asks, conversation, "event_time", "ask").select(
+        "event_id",
+        F.col("event_time").alias("rated_at"),
+        *conversation,
+        F.col("ask.event_time").alias("asked_at"),
+        "ask.ask_id",
+    )
+    return star_join(matched, {"ask_id": questions.select("ask_id", "question").distinct()}).drop("ask_id")

@@ -6,18 +6,19 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boardfoot.functions.dates import month_label
 from boardfoot.functions.numbers import ratio_or_zero, to_cents
 from boardfoot.functions.periods import ALL_TIME, DEFAULT_AS_OF, Period
+from boardfoot.functions.text import month_label
 from boardfoot.operators.comparisons import total_of
 from boardfoot.operators.facets import facet_counts
 from boardfoot.operators.joins import stack
 from boardfoot.operators.ranking import rank_summary, top_n
 from boardfoot.reports.logistics import lead_time_box_plot
-from boardfoot.semantic.query import Metrics, open_metrics
+from boardfoot.semantic.query import Metrics
+from boardfoot.semantic.registry import open_metrics
 from boardfoot.star import Source, open_star
 
 KPIS = ("net_sales", "units", "avg_selling_price", "gross_margin_pct", "on_time_pct")
@@ -56,23 +57,32 @@ def dashboard_refresh(
 
 
 def _metric_tiles(metrics: Metrics) -> DataFrame:
-    """The four tiles over the governed period, from one scan."""
-    tiles = {
-        "kpi": ([], {f"'{measure}'": measure for measure in KPIS}),
-        "sales_by_month": (["order_month"], {month_label("order_month"): "net_sales"}),
-        "sales_by_family": (["product_family"], {"product_family": "net_sales"}),
-        "on_time_by_region": (["region_name"], {"region_name": "on_time_pct"}),
+    """The counters and the three charts over the governed period, from one scan."""
+    groupings = {
+        "kpi": [],
+        "sales_by_month": ["Order Month"],
+        "sales_by_family": ["Product Family"],
+        "on_time_by_region": ["Region"],
     }
+    points = {
+        "kpi": [_point(F.lit(measure), measure) for measure in KPIS],
+        "sales_by_month": [_point(month_label("order_month"), "net_sales")],
+        "sales_by_family": [_point(F.col("product_family"), "net_sales")],
+        "on_time_by_region": [_point(F.col("region_name"), "on_time_pct")],
+    }
+    groups = metrics.breakdown(groupings, KPIS, label="tile")
 
-    def points(series: Mapping[str, str]) -> str:
-        return ", ".join(f"struct({label} AS label, double({value}) AS value)" for label, value in series.items())
-
-    groups = metrics.breakdown({tile: dimensions for tile, (dimensions, _) in tiles.items()}, KPIS, label="tile")
-    cases = " ".join(f"WHEN '{tile}' THEN array({points(series)})" for tile, (_, series) in tiles.items())
     # The counters show even when no line is left, with what the definition gives for no rows.
-    blank_counters = metrics.where("false").query([], KPIS).selectExpr("'kpi' AS tile", "*", "true AS blank")
-    shown = stack([groups, blank_counters]).withColumn("alone", F.expr("count(*) OVER (PARTITION BY tile) = 1"))
-    return shown.where("blank IS NULL OR alone").selectExpr("tile", f"inline(CASE tile {cases} END)")
+    blank_counters = metrics.where("false").query([], KPIS).withColumns({"tile": F.lit("kpi"), "blank": F.lit(True)})
+    sized = stack([groups, blank_counters]).withColumn("tile_rows", F.count("*").over(Window.partitionBy("tile")))
+    shown = sized.where("blank IS NULL OR tile_rows = 1")
+
+    points_of_tile = F.coalesce(*(F.when(F.col("tile") == tile, F.array(*points[tile])) for tile in groupings))
+    return shown.select("tile", F.inline(points_of_tile))
+
+
+def _point(label: Column, measure: str) -> Column:
+    return F.struct(label.alias("label"), F.col(measure).cast("double").alias("value"))
 
 
 def kpi_counters_filtered(
@@ -97,10 +107,19 @@ def dashboard_cross_filter(
 
     Months are shown and selected as yyyy-MM. Choices with no line left stay, so they can be greyed out.
     """
-    metrics = open_metrics(spark, source, as_of)
-    chosen = {metrics.view.dimension(name).column: choice for name, choice in selections.items()}
-    labels = {"order_month": F.expr(month_label("order_month"))}
-    return facet_counts(metrics.rows(FILTERS), FILTERS, chosen, labels).toDF("filter_name", "value", "matching_lines")
+    counts = lines_per_value(open_metrics(spark, source, as_of), FILTERS, selections)
+    return counts.withColumnsRenamed({"facet": "filter_name", "order_lines": "matching_lines"})
+
+
+def lines_per_value(
+    metrics: Metrics, dimensions: Sequence[str], selections: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """The ``order_lines`` per dimension (``facet``) and ``value`` under the other dimensions' selections."""
+    combinations = metrics.query(dimensions, ["Order Lines"])
+    if "order_month" in combinations.columns:
+        combinations = combinations.withColumn("order_month", month_label("order_month"))
+    chosen = {metrics.view.dimension(name).column: choice for name, choice in (selections or {}).items()}
+    return facet_counts(combinations, "order_lines", chosen)
 
 
 def top_mills(spark: SparkSession, source: Source, size: int = RANKING_SIZE) -> DataFrame:

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardfoot.functions.dates import month_label
-from boardfoot.operators.facets import facet_counts
+from boardfoot.functions.periods import ALL_TIME
 from boardfoot.operators.sampling import sample_file_rows
+from boardfoot.reports.dashboard import lines_per_value
+from boardfoot.semantic.registry import open_metrics
 from boardfoot.star import Source, open_star
 
 # The only columns whose values may be listed. Nothing that identifies a customer is among them.
@@ -18,29 +19,21 @@ SAFE_COLUMNS = ("product_family", "region_name", "mill_name", "channel_name", "o
 
 def value_dictionary(spark: SparkSession, source: Source, columns: Sequence[str] = SAFE_COLUMNS) -> DataFrame:
     """List every value of the safe columns with its number of order lines, months as yyyy-MM."""
-    lines = open_star(spark, source).sales(*_gold_columns(columns))
-    return _value_counts(lines, columns).toDF("column_name", "value", "order_lines")
+    refused = [column for column in columns if column not in SAFE_COLUMNS]
+    if refused:
+        raise ValueError(f"values of {', '.join(refused)} may not be listed, only of {', '.join(SAFE_COLUMNS)}")
+    counts = lines_per_value(open_metrics(spark, source).during(ALL_TIME), columns)
+    return counts.where("value IS NOT NULL").withColumnRenamed("facet", "column_name")
 
 
 def value_dictionary_sampled(
     spark: SparkSession, source: Source, columns: Sequence[str] = SAFE_COLUMNS, rate: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """Estimate the same from a repeatable sample. Only sampled lines are joined; rare values may be missed."""
-    star = open_star(spark, source)
-    lines = star.to_gold(sample_file_rows(star.silver("fact_sales"), rate, seed), _gold_columns(columns))
-    estimates = _value_counts(lines, columns).withColumn("rows", F.round(F.col("rows") / rate).cast("bigint"))
-    return estimates.toDF("column_name", "value", "estimated_lines")
-
+    """Estimate the values' frequencies from a repeatable sample of the order lines.
 
-def _gold_columns(columns: Sequence[str]) -> list[str]:
-    refused = [column for column in columns if column not in SAFE_COLUMNS]
-    if refused:
-        raise ValueError(f"values of {', '.join(refused)} may not be listed, only of {', '.join(SAFE_COLUMNS)}")
-    return ["order_date" if column == "order_month" else column for column in columns]
-
-
-def _value_counts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    if "order_month" in columns:
-        lines = lines.withColumn("order_month", F.trunc("order_date", "month"))
-    counts = facet_counts(lines, columns, labels={"order_month": F.expr(month_label("order_month"))})
-    return counts.where("value IS NOT NULL")
+    Only sampled lines are joined and counted. Rare values may be missed.
+    """
+    star = open_star(spark, source)
+    sampled = star.with_feed("fact_sales", sample_file_rows(star.raw("fact_sales"), rate, seed))
+    estimate = F.round(F.col("order_lines") / rate).cast("bigint")
+    return value_dictionary(spark, sampled, columns).select("column_name", "value", estimate.alias("estimated_lines"))

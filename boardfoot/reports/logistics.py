@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boardfoot.operators.quantiles import FIVE_NUMBERS, approximate_quantiles, exact_quantiles
+from boardfoot.semantic.registry import open_metrics
 from boardfoot.star import Source, open_star
 
 _BOX = {f"lead_{name}": probability for name, probability in FIVE_NUMBERS.items()}
@@ -27,10 +27,5 @@ def lead_time_box_plot_approx(spark: SparkSession, source: Source, rank_error: f
 
 def logistics_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise shipments, lead time and freight cost by mill and carrier."""
-    shipments = open_star(spark, source).mill_fact("fact_logistics")
-    return shipments.groupBy("mill_name", "carrier").agg(
-        F.count("*").alias("shipments"),
-        F.avg("lead_time_days").alias("avg_lead_time_days"),
-        F.sum("ship_cost_usd").alias("total_ship_cost_usd"),
-        F.avg("ship_cost_usd").alias("avg_ship_cost_usd"),
-    )
+    measures = ["Shipments", "Average Lead Time", "Total Ship Cost", "Average Ship Cost"]
+    return open_metrics(spark, source, definition="logistics_metrics").query(["Mill", "Carrier"], measures)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from boardfoot.functions.numbers import ratio_or_zero
 from boardfoot.functions.periods import ALL_TIME, DEFAULT_AS_OF, YEAR, Period
 from boardfoot.operators.comparisons import months_earlier, total_of
-from boardfoot.semantic.query import open_metrics
+from boardfoot.semantic.registry import open_metrics
 from boardfoot.star import Source, open_star
 
 BRIDGE_CELLS = ("product_family", "region_name")
@@ -93,7 +93,8 @@ def margin_bridge(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, cells: Sequence[str] = BRIDGE_CELLS
 ) -> DataFrame:
     """Give the seven steps of the waterfall from one year's margin to the next, and mark the main cause."""
-    steps = {"margin_before": "margin_before", **{name: f"{name}_effect" for name in EFFECTS}, "margin_now": "margin_now"}
+    effects = {name: f"{name}_effect" for name in EFFECTS}
+    steps = {"margin_before": "margin_before", **effects, "margin_now": "margin_now"}
     totals = margin_bridge_by_cell(spark, source, as_of, cells).selectExpr(
         *(f"coalesce(sum({column}), 0) AS {column}" for column in steps.values())
     )
@@ -108,7 +109,7 @@ def margin_bridge(
 
 def net_sales_year_over_year(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each month's net sales by region with the same month a year earlier, in all dated years."""
-    dated = open_metrics(spark, source).during(ALL_TIME).where("`Order Date` IS NOT NULL")
+    dated = open_metrics(spark, source).during(ALL_TIME).knowing("Order Date")
     months = dated.query(["Region", "Order Month"], ["net_sales"])
     last_year = months_earlier("net_sales", ["region_name"], "order_month", YEAR)
     return months.withColumn("last_year_net_sales", last_year).selectExpr(

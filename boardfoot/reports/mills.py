@@ -11,35 +11,42 @@ from boardfoot.functions.periods import ALL_TIME, DEFAULT_AS_OF, QUARTER, YEAR,
 from boardfoot.operators.comparisons import before_and_now, total_of
 from boardfoot.operators.joins import side_by_side, stack
 from boardfoot.operators.ranking import rank_summary
-from boardfoot.semantic.definition import sales_metrics
-from boardfoot.semantic.query import open_metrics
+from boardfoot.semantic.registry import open_metrics
 from boardfoot.star import Source, Star, open_star
 
+# The scorecard's columns, and the measure that each one shows, per metric definition.
+SCORECARD = {
+    "sales_metrics": {"units_sold": "Units Sold", "net_sales": "Total Net Sales"},
+    "production_metrics": {"units_produced": "Units Produced"},
+    "inventory_metrics": {"avg_daily_stock": "Average Daily Stock"},
+    "logistics_metrics": {"ship_cost_usd": "Total Ship Cost", "avg_lead_time_days": "Average Lead Time"},
+}
 
-def _yields(star: Star, grain: str, period: Period = ALL_TIME) -> DataFrame:
-    """Finished over raw units per mill and month or quarter, from the dated runs that state both."""
-    runs = star.dated_mill_fact("fact_production", period=period)
-    measured = runs.where("qty_produced IS NOT NULL AND qty_input IS NOT NULL")
-    return measured.groupBy("mill_name", F.trunc("date", grain).alias(f"{grain}_start")).agg(
-        F.sum("qty_produced").alias("units_produced"),
-        F.sum("qty_input").alias("units_input"),
-        F.expr("try_divide(sum(qty_produced), sum(qty_input)) AS yield_pct"),
-    )
+
+def _per_mill(star: Star, definition: str, grain: str, period: Period = ALL_TIME, **measures: str) -> DataFrame:
+    """A definition's measures of the dated rows per ``mill_name`` and ``month_start`` or ``quarter_start``."""
+    metrics = open_metrics(star.spark, star, definition=definition).during(period).knowing("Date")
+    return metrics.query(["Mill", grain], list(measures.values())).toDF("mill_name", f"{grain}_start", *measures)
 
 
 def mill_yield_monthly(spark: SparkSession, source: Source) -> DataFrame:
-    """Track each mill's yield month by month, as a ratio of totals."""
-    return _yields(open_star(spark, source), "month")
+    """Track each mill's yield month by month, as a ratio of totals over the runs that state input and output."""
+    measures = {"units_produced": "Measured Output", "units_input": "Measured Input", "yield_pct": "Yield"}
+    months = _per_mill(open_star(spark, source), "production_metrics", "month", **measures)
+    return months.where("units_input IS NOT NULL")
 
 
 def mill_yield_margin_change(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Rank the mills by their gain in yield in the last full quarter, next to the change in their margin."""
-    star = open_star(spark, source)
-    both = Period.last_full(as_of, QUARTER, count=2)
-    margins = open_metrics(spark, star, as_of).during(both).query(["Mill", "Order Quarter"], ["gross_margin_pct"])
-    quarters = stack([_yields(star, "quarter", both), margins.withColumnRenamed("order_quarter", "quarter_start")])
-    is_now = Period.last_full(as_of, QUARTER).contains("quarter_start")
-    compared = before_and_now(quarters, ["mill_name"], is_now, {"yield": "yield_pct", "margin": "gross_margin_pct"})
+    star, both = open_star(spark, source), Period.last_full(as_of, QUARTER, count=2)
+    yields = _per_mill(star, "production_metrics", "quarter", both, yield_pct="Yield", units_input="Measured Input")
+    margins = _per_mill(star, "sales_metrics", "quarter", both, margin_pct="Gross Margin Percent")
+    compared = before_and_now(
+        stack([yields.where("units_input IS NOT NULL"), margins]),
+        keys=["mill_name"],
+        is_now=Period.last_full(as_of, QUARTER).contains("quarter_start"),
+        measures={"yield": "yield_pct", "margin": "margin_pct"},
+    )
     return rank_summary(compared, [F.desc_nulls_last("yield_change"), F.asc_nulls_last("mill_name")])
 
 
@@ -50,50 +57,45 @@ def yield_vs_baseline(spark: SparkSession, source: Source, as_of: date = DEFAULT
     production data. This report is per mill id, and includes mills without sales.
     """
     star = open_star(spark, source)
-    lines = star.sales("mill_id", "std_cost", "cogs_total", period=sales_metrics().default_period(as_of))
-    implied = lines.where("std_cost > 0").groupBy("mill_id").agg(
-        F.count("*").alias("order_lines"), F.expr("try_divide(sum(std_cost), sum(cogs_total)) AS implied_yield_pct")
+    lines = star.sales("mill_id", "std_cost", "cogs_total", period=open_metrics(spark, star, as_of).period)
+    implied = (
+        lines.where("std_cost > 0")
+        .groupBy("mill_id")
+        .agg(
+            F.count("*").alias("order_lines"),
+            F.try_divide(F.sum("std_cost"), F.sum("cogs_total")).alias("implied_yield_pct"),
+        )
     )
-    return star.silver("dim_mill").join(implied, "mill_id", "left").selectExpr(
-        "mill_id",
-        "mill_name",
-        "yield_baseline_pct",
-        "coalesce(order_lines, 0) AS order_lines",
-        "implied_yield_pct",
-        "implied_yield_pct - yield_baseline_pct AS yield_gap",
+    mills = star.silver("dim_mill").select("mill_id", "mill_name", "yield_baseline_pct")
+    return (
+        mills.join(implied, "mill_id", "left")
+        .fillna(0, "order_lines")
+        .withColumn("yield_gap", F.col("implied_yield_pct") - F.col("yield_baseline_pct"))
     )
 
 
 def production_by_shift(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise all production runs by mill and shift, with each shift's share of its mill's output."""
-    runs = open_star(spark, source).mill_fact("fact_production")
-    shifts = runs.groupBy("mill_name", "shift").agg(
-        F.count("*").alias("runs"), F.expr("coalesce(sum(qty_produced), 0) AS units_produced")
-    )
+    production = open_metrics(spark, source, definition="production_metrics")
+    shifts = production.query(["Mill", "Shift"], ["Runs", "Units Produced"]).fillna(0, "units_produced")
     return shifts.withColumn("share_of_mill", F.try_divide("units_produced", total_of("units_produced", "mill_name")))
 
 
 def inventory_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Give the stock counted per mill and day, in units and at standard cost. Nothing is carried forward."""
-    star = open_star(spark, source)
-    counts = star.with_attributes(star.mill_fact("fact_inventory"), "date", "base_cost")
-    return counts.groupBy("mill_name", F.col("date").alias("stock_date")).agg(
-        F.count_distinct("product_id").alias("products"),
-        F.sum("qty_on_hand").alias("units_on_hand"),
-        F.expr("sum(qty_on_hand * base_cost) AS stock_value"),
-    )
+    inventory = open_metrics(spark, source, definition="inventory_metrics")
+    days = inventory.query(["Mill", "Date"], ["Products", "Units On Hand", "Stock Value"])
+    return days.withColumnRenamed("date", "stock_date")
 
 
 def inventory_turns(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Give each mill's turns in the last full year: cost of goods sold over its mean stock value on count days."""
-    star = open_star(spark, source)
-    year = Period.last_full(as_of, YEAR)
-    sold = open_metrics(spark, star, as_of).during(year).query(["Mill"], ["cogs_total"])
-    counts = star.dated_mill_fact("fact_inventory", "base_cost", period=year)
-    stock = counts.where("qty_on_hand IS NOT NULL AND base_cost IS NOT NULL").groupBy("mill_name").agg(
-        F.count_distinct("date").alias("stock_days"),
-        F.expr("sum(qty_on_hand * base_cost) / count(DISTINCT date) AS avg_stock_value"),
-    )
+    star, year = open_star(spark, source), Period.last_full(as_of, YEAR)
+    sales = open_metrics(spark, star, as_of).during(year)
+    inventory = open_metrics(spark, star, as_of, "inventory_metrics").during(year).knowing("Date")
+
+    sold = sales.query(["Mill"], ["Total Cogs"])
+    stock = inventory.query(["Mill"], ["Valued Count Days", "Average Stock Value"]).where("stock_days > 0")
     mills = side_by_side([sold, stock], ["mill_name"]).fillna(0, ["cogs_total", "stock_days"])
     return mills.withColumn("turns", F.expr("if(avg_stock_value > 0, cogs_total / avg_stock_value, NULL)"))
 
@@ -104,18 +106,5 @@ def mill_monthly_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     Each fact table is summed on its own first, so none multiplies another's rows.
     """
     star = open_star(spark, source)
-
-    def monthly(name: str, *measures: str) -> DataFrame:
-        rows = star.dated_mill_fact(name).withColumn("month_start", F.trunc("date", "month"))
-        return rows.groupBy("mill_name", "month_start").agg(*map(F.expr, measures))
-
-    dated = open_metrics(spark, star).during(ALL_TIME).where("`Order Date` IS NOT NULL")
-    sales = dated.query(["Mill", "Order Month"], ["units", "net_sales"])
-    count_days = "count(DISTINCT if(qty_on_hand IS NULL, NULL, date))"
-    summaries = [
-        sales.withColumnsRenamed({"order_month": "month_start", "units": "units_sold"}),
-        monthly("fact_production", "sum(qty_produced) AS units_produced"),
-        monthly("fact_inventory", f"try_divide(sum(qty_on_hand), {count_days}) AS avg_daily_stock"),
-        monthly("fact_logistics", "sum(ship_cost_usd) AS ship_cost_usd", "avg(lead_time_days) AS avg_lead_time_days"),
-    ]
+    summaries = [_per_mill(star, definition, "month", **measures) for definition, measures in SCORECARD.items()]
     return side_by_side(summaries, ["mill_name", "month_start"])

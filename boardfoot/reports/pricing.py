@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from boardfoot.functions.numbers import ratio_or_zero
 from boardfoot.functions.periods import ALL_TIME, DEFAULT_AS_OF, Period
 from boardfoot.functions.text import rebuilt_sku
-from boardfoot.semantic.definition import sales_metrics
+from boardfoot.semantic.registry import open_metrics
 from boardfoot.sources.price_list import PriceListDatabase
 from boardfoot.star import Source, Star, open_star
 
@@ -74,7 +74,7 @@ def price_list_discount_by_region(
     """Show the governed period's discount against ERP list prices by region, and how many lines have one."""
     star = open_star(spark, source)
     products = star.silver("dim_product").select("product_id", "sku")
-    period = sales_metrics().default_period(as_of)
+    period = open_metrics(spark, star, as_of).period
     return _discounts(star, products, sku_prices(star, price_list), ["region_name"], period)
 
 
@@ -84,7 +84,7 @@ def realized_vs_list_discount(spark: SparkSession, source: Source, as_of: date =
     lines = star.to_gold(
         star.silver("fact_sales").where("list_price IS NOT NULL"),
         ["channel_name", "list_price", "qty", "net_sales"],
-        sales_metrics().default_period(as_of),
+        open_metrics(spark, star, as_of).period,
     )
     totals = lines.groupBy("channel_name").agg(
         F.expr("sum(list_price * qty) AS list_sales"), F.expr("sum(net_sales) AS net_sales")

@@ -12,8 +12,7 @@ from boardfoot.functions.periods import DEFAULT_AS_OF, MONTH, Period
 from boardfoot.operators.comparisons import before_and_now
 from boardfoot.operators.joins import star_join
 from boardfoot.operators.ranking import rank_all
-from boardfoot.semantic.definition import sales_metrics
-from boardfoot.semantic.query import open_metrics
+from boardfoot.semantic.registry import open_metrics
 from boardfoot.session import pin
 from boardfoot.star import Source, open_star
 
@@ -53,8 +52,9 @@ def region_fill_rate(
 
     It covers the governed period. A line without a real ship date counts as unfilled.
     """
-    period = sales_metrics().default_period(as_of)
-    lines = open_star(spark, source).sales("region_name", "order_date", "ship_date_key", "qty", period=period)
+    star = open_star(spark, source)
+    period = open_metrics(spark, star, as_of).period
+    lines = star.sales("region_name", "order_date", "ship_date_key", "qty", period=period)
     filled = F.expr(f"datediff({date_from_key('ship_date_key')}, order_date)") <= window_days
     totals = lines.groupBy("region_name").agg(
         F.sum("qty").alias("units_ordered"), F.sum(F.when(filled, F.col("qty")).otherwise(0)).alias("units_filled")

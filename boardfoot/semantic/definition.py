@@ -1,4 +1,4 @@
-"""Metric definitions and their YAML form; see ``sales_metrics.yaml`` for a complete one.
+"""Metric definitions and their YAML form; see ``definitions/sales_metrics.yaml`` for a complete one.
 
 All expressions are Spark SQL and are left to Spark. The one addition is ``measure(name)``, with which a
 measure is built from other measures instead of from the source's columns.
@@ -6,9 +6,10 @@ measure is built from other measures instead of from the source's columns.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import cache
 from pathlib import Path
@@ -18,6 +19,9 @@ import yaml
 
 from boardfoot.functions.periods import ALL_TIME, Period
 
+BUNDLED_DEFINITIONS = Path(__file__).with_name("definitions")
+SALES_METRICS = "sales_metrics"
+
 MEASURE_CALL = re.compile(r"\bmeasure\(\s*(?:`([^`]+)`|(\w+))\s*\)", re.IGNORECASE)
 
 # How the partial results of an aggregate combine into the result for a coarser group.
@@ -35,7 +39,7 @@ def snake_case(name: str) -> str:
 
 @dataclass(frozen=True)
 class Field:
-    """A dimension or a measure."""
+    """A dimension or a measure: its display ``name``, its SQL ``expr`` and its ``column`` in results."""
 
     name: str
     expr: str
@@ -71,7 +75,10 @@ class Join:
 
 @dataclass(frozen=True)
 class Filter:
-    """A ``condition`` that always applies, and the period that applies unless a request names another."""
+    """A ``condition`` that always applies, and the period that applies unless a request names another.
+
+    Periods are applied to ``date_column``, which holds dates or date keys.
+    """
 
     condition: str | None = None
     date_column: str | None = None
@@ -104,6 +111,7 @@ class MetricView:
             if item.rollup not in (None, *ROLLUPS):
                 raise MetricError(f"the rollup of {item.name!r} must be one of {', '.join(ROLLUPS)}")
             taken |= item.spellings
+        # Resolving every measure raises on unknown and circular calls.
         self.aggregates(self.measures)
 
     @classmethod
@@ -127,6 +135,10 @@ class MetricView:
         """The definition in a YAML file, named after the file unless it says otherwise."""
         return cls.from_dict(_read_spec(Path(path)))
 
+    def to_json(self) -> str:
+        """The whole definition as text, with everything that it extends included."""
+        return json.dumps(asdict(self))
+
     def dimension(self, name: str) -> Field:
         """A dimension by its name, column or alias, in any case."""
         return self._find(name, self.dimensions, "dimension")
@@ -173,12 +185,9 @@ def _read_spec(path: Path) -> dict[str, Any]:
 
 
 @cache
-def sales_metrics() -> MetricView:
-    """The governed sales metrics: nine dimensions and eight measures over the gold order lines."""
-    return MetricView.load(Path(__file__).with_name("sales_metrics.yaml"))
-
-
-@cache
-def customer_metrics() -> MetricView:
-    """The sales metrics extended with the customer's segment."""
-    return MetricView.load(Path(__file__).with_name("customer_metrics.yaml"))
+def bundled_metric_view(name: str) -> MetricView:
+    """One of the definitions that come with the library, such as ``sales_metrics``."""
+    files = {path.stem: path for path in BUNDLED_DEFINITIONS.glob("*_metrics.yaml")}
+    if name not in files:
+        raise MetricError(f"there is no metric definition {name!r}; the library has {', '.join(sorted(files))}")
+    return MetricView.load(files[name])

@@ -10,37 +10,37 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardfoot.functions.periods import DEFAULT_AS_OF, Period
-from boardfoot.semantic.definition import MetricView, customer_metrics, sales_metrics
-from boardfoot.semantic.query import Metrics, open_metrics
-from boardfoot.semantic.registry import register_metric_view, registered_metric_view
+from boardfoot.semantic.definition import SALES_METRICS
+from boardfoot.semantic.query import Metrics
+from boardfoot.semantic.registry import (
+    Definition,
+    find_metric_view,
+    open_metrics,
+    register_metric_view,
+    registered_metric_view,
+)
 from boardfoot.sources.lakehouse import Target, open_lakehouse
-from boardfoot.star import Source, open_star
+from boardfoot.star import Source
 
 BUSINESS_DIMENSIONS = ("region_name", "channel_name", "mill_name", "product_family", "grade")
 GRAINS = {"day": "order_date", "month": "order_month", "quarter": "order_quarter", "year": "order_year"}
 
 
-def _view(definition: MetricView | str | None) -> MetricView:
-    if definition is None:
-        return sales_metrics()
-    return definition if isinstance(definition, MetricView) else MetricView.load(definition)
-
-
 def metric_view_publish(
     spark: SparkSession,
     source: Source,
     target: Target = None,
     as_of: date = DEFAULT_AS_OF,
-    definition: MetricView | str | None = None,
+    definition: Definition = SALES_METRICS,
     dimensions: Sequence[str] = ("order_month", *BUSINESS_DIMENSIONS),
 ) -> DataFrame:
     """Publish a metric definition, by default the sales metrics, and compute all its measures from it.
 
     ``definition`` may be the path of a YAML file. The result is by month and every business dimension.
     """
-    view, lakehouse = _view(definition), open_lakehouse(spark, target)
+    view, lakehouse = find_metric_view(definition), open_lakehouse(spark, target)
     register_metric_view(lakehouse, view)
-    return Metrics(registered_metric_view(lakehouse, view.name), open_star(spark, source), as_of).query(dimensions)
+    return open_metrics(spark, source, as_of, registered_metric_view(lakehouse, view.name)).query(dimensions)
 
 
 def metric_view_adhoc_query(
@@ -55,15 +55,14 @@ def metric_view_adhoc_query(
     limit: int | None = None,
     period: Period | None = None,
     as_of: date = DEFAULT_AS_OF,
-    definition: MetricView | str | None = None,
+    definition: Definition = SALES_METRICS,
 ) -> DataFrame:
     """Answer an analyst's request against any metric definition, with fields given by name or alias.
 
     The arguments are those of ``Metrics``' methods. By default: all sales measures by quarter and region.
     """
-    metrics = Metrics(_view(definition), open_star(spark, source), as_of)
-    narrowed = metrics.during(period).selecting(selections).where(where)
-    return narrowed.query(dimensions, measures, having, order_by, limit)
+    metrics = open_metrics(spark, source, as_of, definition).during(period).selecting(selections).where(where)
+    return metrics.query(dimensions, measures, having, order_by, limit)
 
 
 def metrics_by_region(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -78,9 +77,7 @@ def metrics_by_period(spark: SparkSession, source: Source, as_of: date = DEFAULT
     return _merged(periods, list(GRAINS.values()), "period_start")
 
 
-def metrics_by_dimension(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
-) -> DataFrame:
+def metrics_by_dimension(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Give all sales measures by region, channel, mill, product family and grade, each taken alone."""
     groupings = {dimension: [dimension] for dimension in BUSINESS_DIMENSIONS}
     values = open_metrics(spark, source, as_of).breakdown(groupings, label="dimension")
@@ -103,10 +100,11 @@ def drill_down(metrics: Metrics, path: Sequence[str], share_of: str) -> DataFram
     levels = metrics.breakdown({depth: keys[:depth] for depth in range(len(keys) + 1)}, label="depth")
 
     def parent_amount(depth: int) -> Column:
-        of_parent = F.max(F.when(F.col("depth") == depth, amount)).over(Window.partitionBy(*keys[:depth]))
-        return F.when(F.col("depth") == depth + 1, of_parent)
+        at_depth = F.max(F.when(F.col("depth") == depth, amount)).over(Window.partitionBy(*keys[:depth]))
+        return F.when(F.col("depth") == depth + 1, at_depth)
 
-    return levels.withColumn("share_of_parent", F.try_divide(amount, F.coalesce(*map(parent_amount, range(len(keys))))))
+    of_parent = F.coalesce(*(parent_amount(depth) for depth in range(len(keys))))
+    return levels.withColumn("share_of_parent", F.try_divide(amount, of_parent))
 
 
 def metrics_drill_region_mill(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -116,4 +114,4 @@ def metrics_drill_region_mill(spark: SparkSession, source: Source, as_of: date =
 
 def metrics_by_customer_segment(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Give all sales measures by the customers' current segment, without exposing who they are."""
-    return Metrics(customer_metrics(), open_star(spark, source), as_of).query(["Customer Segment"])
+    return open_metrics(spark, source, as_of, "customer_metrics").query(["Customer Segment"])

@@ -4,80 +4,53 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from datetime import date
-from typing import Any, NamedTuple
+from dataclasses import replace
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardfoot.functions.periods import ALL_TIME, DEFAULT_AS_OF, Period
+from boardfoot.functions.periods import ALL_TIME, Period
 from boardfoot.functions.text import names_in
-from boardfoot.operators.changes import latest_per_key
 from boardfoot.operators.facets import is_selected
-from boardfoot.operators.joins import star_join
-from boardfoot.semantic.definition import (
-    MEASURE_CALL,
-    ROLLUPS,
-    Field,
-    Join,
-    MetricError,
-    MetricView,
-    sales_metrics,
-    snake_case,
-)
-from boardfoot.star import Source, Star, open_star
-
-_TODAY = re.compile(r"\bcurrent_date\b(\s*\(\s*\))?", re.IGNORECASE)
+from boardfoot.semantic.definition import MEASURE_CALL, Field, MetricError, snake_case
+from boardfoot.semantic.rows import Condition, MetricRows, working_name
+
 _QUOTED_NAME = re.compile(r"`([^`]+)`")
 _SORT_KEY = re.compile(r"(.+?)(?:\s+(asc|desc))?", re.IGNORECASE)
 
 
-class _Condition(NamedTuple):
-    """A test on rows, and the names it may read."""
-
-    test: Column
-    reads: set[str]
-
+class Metrics(MetricRows):
+    """A metric definition bound to data; ``open_metrics`` is the usual way to get one.
 
-@dataclass(frozen=True, eq=False)
-class Metrics:
-    """A metric definition bound to data and to an as-of date, which also stands in for ``current_date()``.
-
-    ``during``, ``selecting`` and ``where`` narrow the rows; ``query`` and ``breakdown`` aggregate them::
+    ``during``, ``selecting``, ``knowing`` and ``where`` narrow the rows; ``query`` and ``breakdown`` aggregate::
 
         metrics.selecting({"Region": "Southeast"}).query(["Mill"], ["Total Net Sales", "asp"])
     """
 
-    view: MetricView
-    star: Star
-    as_of: date = DEFAULT_AS_OF
-    period: Period | None = None
-    conditions: Sequence[_Condition] = ()
-
     def during(self, period: Period | None) -> Metrics:
         """Look at this period instead of the definition's default one."""
         if period not in (None, ALL_TIME) and not self.view.filter.date_column:
             raise MetricError(f"{self.view.name} has no date column to apply a period to")
-        return replace(self, period=period)
+        return replace(self, chosen_period=period)
 
     def selecting(self, selections: Mapping[str, Any] | None) -> Metrics:
         """Keep the rows in which each named dimension has the given value, or one in the given list."""
         conditions = list(self.conditions)
         for name, choice in (selections or {}).items():
             expression = self.view.dimension(name).expr
-            conditions.append(_Condition(is_selected(F.expr(self._dated(expression)), choice), names_in(expression)))
+            conditions.append(Condition(is_selected(F.expr(self._dated(expression)), choice), names_in(expression)))
         return replace(self, conditions=conditions)
 
+    def knowing(self, dimension: str) -> Metrics:
+        """Keep the rows in which a dimension is not null, such as those that have a calendar date."""
+        return self.where(f"`{self.view.dimension(dimension).name}` IS NOT NULL")
+
     def where(self, condition: str | None) -> Metrics:
         """Keep the rows that meet a SQL condition on source columns and on back-quoted dimension names."""
         meanings = {name: f"({item.expr})" for item in self.view.dimensions for name in item.spellings}
-        return self._where(_QUOTED_NAME.sub(lambda name: meanings.get(snake_case(name[1]), name[0]), condition or ""))
-
-    def rows(self, dimensions: Sequence[str]) -> DataFrame:
-        """The dimensions' values for each source row, not aggregated."""
-        keys = self._dimensions(dimensions)
-        return self._input(keys, [], summed=False).selectExpr(*self._outputs(keys, []))
+        spelled_out = _QUOTED_NAME.sub(lambda name: meanings.get(snake_case(name[1]), name[0]), condition or "")
+        return replace(self, conditions=[*self.conditions, *self._conditions_for(spelled_out)])
 
     def query(
         self,
@@ -95,13 +68,12 @@ class Metrics:
         keys, values = self._dimensions(dimensions), self._measures(measures)
         if not keys and not values:
             raise MetricError("a request needs at least one dimension or measure")
-        aggregates = self.view.aggregates([*values, *self.view.measures_in(having or "")])
-        summed = bool(self._joins(keys)) and self._can_sum_first(aggregates)
-        totals = self._totals(aggregates, summed) or [F.count("*")]
-        groups = self._input(keys, aggregates, summed).groupBy(*map(_working_name, keys)).agg(*totals)
+        rows, totals = self._groupable(keys, self.view.aggregates([*values, *self.view.measures_in(having or "")]))
+        names = _working_columns(keys)
+        groups = rows.groupBy(*names).agg(*totals) if totals else rows.select(*names).distinct()
         if having:
             groups = groups.where(self._from_totals(having))
-        result = groups.selectExpr(*self._outputs(keys, values))
+        result = groups.selectExpr(*self._outputs([*keys, *values]))
 
         order = [_sort_key(item, [*keys, *values]) for item in order_by]
         if keys and (order or limit is not None):
@@ -122,15 +94,11 @@ class Metrics:
         if len(labels) < len(sets):
             raise MetricError("two groupings have the same dimensions")
         values = self._measures(measures)
-        aggregates = self.view.aggregates(values)
-        summed = self._can_sum_first(aggregates)
 
-        grouped = self._input(keys, aggregates, summed).groupingSets(
-            [list(map(_working_name, fields)) for fields in sets.values()], *map(_working_name, keys)
-        )
-        which = F.coalesce(*(F.when(F.expr(f"grouping_id() = {number}"), name) for number, name in labels.items()))
-        groups = grouped.agg(which.alias(label), *self._totals(aggregates, summed))
-        return groups.selectExpr(f"`{label}`", *self._outputs(keys, values))
+        rows, totals = self._groupable(keys, self.view.aggregates(values), regrouped=True)
+        grouped = rows.groupingSets([_working_columns(fields) for fields in sets.values()], *_working_columns(keys))
+        which = F.coalesce(*(F.when(F.grouping_id() == number, name) for number, name in labels.items()))
+        return grouped.agg(which.alias(label), *totals).selectExpr(f"`{label}`", *self._outputs([*keys, *values]))
 
     def _dimensions(self, names: Sequence[str]) -> list[Field]:
         return list(dict.fromkeys(map(self.view.dimension, names)))
@@ -138,103 +106,20 @@ class Metrics:
     def _measures(self, names: Sequence[str] | None) -> list[Field]:
         return list(self.view.measures if names is None else dict.fromkeys(map(self.view.measure, names)))
 
-    def _where(self, condition: str | None) -> Metrics:
-        if not condition:
-            return self
-        added = _Condition(F.expr(self._dated(condition)), names_in(condition))
-        return replace(self, conditions=[*self.conditions, added])
-
-    def _all_conditions(self) -> Sequence[_Condition]:
-        return self._where(self.view.filter.condition).conditions
-
-    def _names_read(self, fields: Sequence[Field]) -> set[str]:
-        return names_in(*(item.expr for item in fields)).union(*(item.reads for item in self._all_conditions()))
-
-    def _joins(self, fields: Sequence[Field]) -> list[Join]:
-        """The declared joins that the fields or the conditions use. The others are never made."""
-        return [join for join in self.view.joins if join.name.lower() in self._names_read(fields)]
-
-    def _is_linked(self, names: set[str]) -> bool:
-        return any(join.name.lower() in names for join in self.view.joins)
-
-    def _can_sum_first(self, aggregates: Sequence[Field]) -> bool:
-        roll_up = all(item.rollup and not self._is_linked(names_in(item.expr)) for item in aggregates)
-        return bool(aggregates) and roll_up
-
-    def _input(self, keys: Sequence[Field], aggregates: Sequence[Field], summed: bool) -> DataFrame:
-        """The filtered and joined rows, with the keys under their working names.
-
-        If ``summed``, they are first aggregated by the source columns that are still needed. Joins and further
-        groupings then handle sums rather than order lines, and a customer with a third of all lines is one row.
-        """
-        joins = self._joins([*keys, *aggregates])
-        join_keys = names_in(*(join.using for join in joins))
-        conditions = self._all_conditions()
-        before_joins = [item for item in conditions if not self._is_linked(item.reads)]
-        after_joins = [item for item in conditions if self._is_linked(item.reads)]
-
-        rows = _filtered(self._source(self._names_read([*keys, *aggregates]) | join_keys), before_joins)
-        if summed:
-            needed = names_in(*(key.expr for key in keys)).union(join_keys, *(item.reads for item in after_joins))
-            grain = [f"`{column}`" for column in rows.columns if column.lower() in needed]
-            rows = rows.groupBy(*grain).agg(*self._totals(aggregates, summed=False))
-        for join in joins:
-            linked = self._linked_table(join)
-            rows = rows.join(linked, join.using, "left") if summed else star_join(rows, {join.using: linked})
-        computed = (f"{self._dated(key.expr)} AS {_working_name(key)}" for key in keys)
-        return _filtered(rows, after_joins).selectExpr("*", *computed)
-
-    def _source(self, columns: set[str]) -> DataFrame:
-        period = self.period or self.view.default_period(self.as_of)
-        if period == ALL_TIME:
-            return self.star.table(self.view.source, columns)
-        day = self.view.filter.date_column
-        rows = self.star.table(self.view.source, {*columns, day}, period if day == "order_date" else ALL_TIME)
-        return rows.where(period.contains(day))
-
-    def _linked_table(self, join: Join) -> DataFrame:
-        needed = [join.using, *join.columns, *([join.latest_by] if join.latest_by else [])]
-        rows = self.star.table(join.source, needed).select(*dict.fromkeys(needed))
-        if join.latest_by:
-            rows = latest_per_key(rows, [join.using], join.latest_by)
-        return rows.select(join.using, F.struct(*join.columns).alias(join.name))
-
-    def _totals(self, aggregates: Sequence[Field], summed: bool) -> list[Column]:
-        """The aggregates under their working names, computed from source rows or from earlier sums."""
-
-        def expression(item: Field) -> str:
-            return ROLLUPS[item.rollup].format(_working_name(item)) if summed else self._dated(item.expr)
-
-        return [F.expr(f"{expression(item)} AS {_working_name(item)}") for item in aggregates]
-
-    def _outputs(self, keys: Sequence[Field], values: Sequence[Field]) -> list[str]:
-        return [f"{self._value(item)} AS `{item.column}`" for item in (*keys, *values)]
+    def _outputs(self, fields: Sequence[Field]) -> list[str]:
+        return [f"{self._value(item)} AS `{item.column}`" for item in fields]
 
     def _value(self, item: Field) -> str:
-        return self._from_totals(item.expr) if self.view.measures_in(item.expr) else _working_name(item)
+        return self._from_totals(item.expr) if self.view.measures_in(item.expr) else f"`{working_name(item)}`"
 
     def _from_totals(self, expression: str) -> str:
+        """An expression with its ``measure(name)`` calls replaced by the aggregated columns they come down to."""
         spelled_out = MEASURE_CALL.sub(lambda call: self._value(self.view.measure(call[1] or call[2])), expression)
         return f"({self._dated(spelled_out)})"
 
-    def _dated(self, expression: str) -> str:
-        return _TODAY.sub(f"DATE '{self.as_of}'", expression)
-
-
-def open_metrics(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> Metrics:
-    """The governed sales metrics over a lakehouse or a folder of raw feeds."""
-    return Metrics(sales_metrics(), open_star(spark, source), as_of)
-
-
-def _working_name(item: Field) -> str:
-    """A field's quoted name during aggregation, when the source may still have a column of its final name."""
-    return f"`_{snake_case(item.column)}`"
-
 
-def _filtered(rows: DataFrame, conditions: Sequence[_Condition]) -> DataFrame:
-    for condition in conditions:
-        rows = rows.where(condition.test)
-    return rows
+def _working_columns(fields: Sequence[Field]) -> list[str]:
+    return [f"`{working_name(item)}`" for item in fields]
 
 
 def _grouping_id(grouping: Sequence[Field], keys: Sequence[Field]) -> int:

@@ -1,18 +1,53 @@
-"""Metric definitions published in a lakehouse, so that every job and analyst uses the same one."""
+"""Metric definitions published in a lakehouse, so that every job and analyst uses the same one.
+
+A definition may be published with a summary of its source. Requests then read the summary where they can, for
+as long as neither the source nor the definition changes; after that they read the source until it is renewed.
+"""
 
 from __future__ import annotations
 
 import json
-from dataclasses import asdict
+from datetime import date
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
 
-from boardfoot.semantic.definition import MetricView, snake_case
+from boardfoot.functions.periods import DEFAULT_AS_OF
+from boardfoot.semantic.definition import SALES_METRICS, MetricView, bundled_metric_view, snake_case
+from boardfoot.semantic.query import Metrics
 from boardfoot.sources.catalog import Docs
-from boardfoot.sources.lakehouse import Lakehouse
+from boardfoot.sources.lakehouse import Lakehouse, Table
 from boardfoot.sources.literals import literal_rows
+from boardfoot.star import Source, StoredStar, open_star
+
+# A definition itself, the path of its YAML file, or the name of a published or bundled one.
+Definition = MetricView | str
 
 _COLUMNS = "kind string, name string, column_name string, expression string, description string"
 
 
+def open_metrics(
+    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, definition: Definition = SALES_METRICS
+) -> Metrics:
+    """A definition, by default that of the sales metrics, over a lakehouse or a folder of raw feeds."""
+    star = open_star(spark, source)
+    if not isinstance(star, StoredStar):
+        return Metrics(find_metric_view(definition), star, as_of)
+    view = find_metric_view(definition, star.lakehouse)
+    return Metrics(view, star, as_of, _current_summary(star.lakehouse, view))
+
+
+def find_metric_view(definition: Definition, lakehouse: Lakehouse | None = None) -> MetricView:
+    """The definition meant. One that is published in the lakehouse goes before a bundled one of its name."""
+    if isinstance(definition, MetricView):
+        return definition
+    if definition.endswith((".yaml", ".yml")):
+        return MetricView.load(definition)
+    if lakehouse and _definition_table(lakehouse, definition).exists():
+        return registered_metric_view(lakehouse, definition)
+    return bundled_metric_view(definition)
+
+
 def register_metric_view(lakehouse: Lakehouse, view: MetricView) -> None:
     """Publish a definition as ``semantic.NAME``, with its description and tags, replacing an earlier one.
 
@@ -24,16 +59,43 @@ def register_metric_view(lakehouse: Lakehouse, view: MetricView) -> None:
         for item in fields
     ]
     entries += [("term", term, None, None, meaning) for term, meaning in view.glossary.items()]
-    lakehouse.table(f"semantic.{snake_case(view.name)}").replace(
+    _definition_table(lakehouse, view.name).replace(
         literal_rows(lakehouse.spark, entries, _COLUMNS).coalesce(1),
         Docs(view.description, view.tags),
-        {"definition": json.dumps(asdict(view))},
+        {"definition": view.to_json()},
     )
 
 
 def registered_metric_view(lakehouse: Lakehouse, name: str) -> MetricView:
     """The definition last published under a name."""
-    notes = lakehouse.table(f"semantic.{snake_case(name)}").current().notes
+    notes = _definition_table(lakehouse, name).current().notes
     if "definition" not in notes:
         raise FileNotFoundError(f"no metric definition {name!r} has been published in {lakehouse.root.url}")
     return MetricView.from_dict(json.loads(notes["definition"]))
+
+
+def publish_summary(lakehouse: Lakehouse, view: MetricView) -> None:
+    """Store the summary of a definition over a lakehouse table as ``semantic.NAME_summary``, unless it is current."""
+    table, basis = _summary_table(lakehouse, view), _summary_basis(lakehouse, view)
+    if table.current().notes != basis:
+        sums = Metrics(view, StoredStar(lakehouse)).summarize()
+        table.replace(sums, Docs(f"Partial sums of {view.source} for {view.name}"), basis)
+
+
+def _current_summary(lakehouse: Lakehouse, view: MetricView) -> DataFrame | None:
+    table = _summary_table(lakehouse, view)
+    stored = table.current()
+    is_current = stored.notes.get("summarizes") == view.to_json() and stored.notes == _summary_basis(lakehouse, view)
+    return table.read(stored.number) if is_current else None
+
+
+def _summary_basis(lakehouse: Lakehouse, view: MetricView) -> dict[str, Any]:
+    return {"summarizes": view.to_json(), "source_version": lakehouse.table(view.source).current().number}
+
+
+def _definition_table(lakehouse: Lakehouse, name: str) -> Table:
+    return lakehouse.table(f"semantic.{snake_case(name)}")
+
+
+def _summary_table(lakehouse: Lakehouse, view: MetricView) -> Table:
+    return lakehouse.table(f"semantic.{snake_case(view.name)}_summary")

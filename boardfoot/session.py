@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +30,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -38,13 +42,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
-    """A session like this one but for its number of shuffle partitions. The given one stays as it is."""
-    twin = spark.newSession()
-    for key, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": str(partitions)}.items():
-        if twin.conf.get(key, None) != value:
-            twin.conf.set(key, value)
-    return twin
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a session setting for a moment. Threads take turns, so the original value always comes back."""
+    with _SETTINGS_LOCK:
+        original = spark.conf.get(key, None)
+        spark.conf.set(key, str(value))
+        try:
+            yield
+        finally:
+            if original is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, original)
 
 
 def shared_folder(spark: SparkSession) -> str:

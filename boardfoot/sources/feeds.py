@@ -122,14 +122,21 @@ def read_landed(spark: SparkSession, source: str, name: str) -> DataFrame:
     return read_raw(spark, path, landed_schema(spark, path, name))
 
 
+def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
+    """The rows with exactly a schema's columns and types, as ``read_raw`` would give them: missing ones are null."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    values = {field: f"`{field.name}`" if field.name in rows.columns else "NULL" for field in fields}
+    return rows.selectExpr(
+        *(f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`" for field, value in values.items())
+    )
+
+
 def stream_files(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:
     """Stream the Parquet files at a path, however old their timestamps."""
     return spark.readStream.schema(schema).options(maxFileAge=_ANY_FILE_AGE, **options).parquet(path)
 
 
-def stream_feed(
-    spark: SparkSession, source: str, name: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def stream_feed(spark: SparkSession, source: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream a feed's files, those in subfolders included."""
     path = feed_path(spark, source, name)
     schema = landed_schema(spark, path, name)

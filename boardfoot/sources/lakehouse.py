@@ -148,6 +148,13 @@ class Table:
         numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         return self.version(max(numbers)) if numbers else UNPUBLISHED
 
+    def published(self) -> Version:
+        """The newest version, which must exist."""
+        version = self.current()
+        if version is UNPUBLISHED:
+            raise FileNotFoundError(f"{self.name} has not been published in {self.lakehouse.root.url}")
+        return version
+
     def version(self, number: int) -> Version:
         """An earlier or the current version."""
         stored = json.loads(self.lakehouse.root.read_text(self._version_file(number)))
@@ -156,9 +163,7 @@ class Table:
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the current version, or of the one with that number."""
-        version = self.current() if number is None else self.version(number)
-        if version is UNPUBLISHED:
-            raise FileNotFoundError(f"{self.name} has not been published in {self.lakehouse.root.url}")
+        version = self.published() if number is None else self.version(number)
         return self.read_folders(version.folders, version.schema)
 
     def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -178,9 +183,7 @@ class Table:
 
     def document(self, docs: Docs) -> None:
         """Add descriptions or tags. They outlive later refreshes."""
-        base = self.current()
-        if base is UNPUBLISHED:
-            raise FileNotFoundError(f"{self.name} has not been published in {self.lakehouse.root.url}")
+        base = self.published()
         self.publish(base.folders, base.schema, docs, base.notes, base)
 
     def stage(self, rows: DataFrame, split_by: str | None = None) -> list[str]:

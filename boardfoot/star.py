@@ -55,27 +55,24 @@ AMOUNTS = {
     "std_cost": "base_cost * qty",
 }
 
+REPORTED_SALES_COLUMNS = (
+    "order_line_id",
+    "order_date",
+    "region_name",
+    "channel_name",
+    "mill_name",
+    "product_family",
+    "grade",
+    "qty",
+    "net_sales",
+    "cogs_total",
+    "gross_margin_pct",
+    "on_time_flag",
+)
+DRILL_DOWN_COLUMNS = ("product_id", "customer_id", "region_id", "mill_id", "ship_date_key", "std_cost")
+
 GOLD_COLUMNS = {
-    "fact_sales": (
-        "order_line_id",
-        "order_date",
-        "region_name",
-        "channel_name",
-        "mill_name",
-        "product_family",
-        "grade",
-        "qty",
-        "net_sales",
-        "cogs_total",
-        "gross_margin_pct",
-        "on_time_flag",
-        "product_id",
-        "customer_id",
-        "region_id",
-        "mill_id",
-        "ship_date_key",
-        "std_cost",
-    ),
+    "fact_sales": (*REPORTED_SALES_COLUMNS, *DRILL_DOWN_COLUMNS),
     "fact_inventory": ("date_key", "mill_name", "product_id", "qty_on_hand"),
     "fact_production": ("date_key", "mill_name", "product_id", "shift", "qty_produced", "qty_input"),
     "fact_logistics": ("date_key", "mill_name", "product_id", "carrier", "lead_time_days", "ship_cost_usd"),
@@ -123,10 +120,9 @@ class Star(ABC):
         ``columns`` and ``period`` are hints: the caller reads no other columns and no other order dates.
         """
         layer, _, table = name.partition(".")
-        if name == "gold.fact_sales":
-            return self.sales(*(column for column in GOLD_COLUMNS[table] if column in columns), period=period)
-        if layer == "gold" and table in MILL_FACTS:
-            return self.mill_fact(table)
+        if layer == "gold" and table in GOLD_COLUMNS:
+            needed = [column for column in GOLD_COLUMNS[table] if column in columns]
+            return self.mill_fact(table, *needed) if table in MILL_FACTS else self.sales(*needed, period=period)
         if layer == "silver" or (layer == "gold" and table in DIMENSIONS):
             return self.silver(table)
         if layer == "bronze":
@@ -157,10 +153,9 @@ class Star(ABC):
             rows = self.with_attributes(scanned, "order_date", *attributes).where("order_date IS NOT NULL")
         return rows.selectExpr(*(f"{AMOUNTS[name]} AS {name}" if name in AMOUNTS else name for name in columns))
 
-    def dated_mill_fact(self, name: str, *attributes: str, period: Period = ALL_TIME) -> DataFrame:
-        """A gold mill table's rows that have a calendar ``date`` within a period, with further attributes."""
-        scanned = self.mill_fact(name).where(period.contains_key("date_key"))
-        return self.with_attributes(scanned, "date", *attributes).where("date IS NOT NULL")
+    def with_feed(self, feed: str, rows: DataFrame) -> DerivedStar:
+        """The star that results if one feed is replaced, for instance by its stream or by a sample."""
+        return DerivedStar(self.spark, lambda name: rows if name == feed else self.raw(name))
 
 
 class DerivedStar(Star):
@@ -175,10 +170,6 @@ class DerivedStar(Star):
         """The star over a folder of raw feeds."""
         return cls(spark, partial(read_feed, spark, source))
 
-    def with_feed(self, feed: str, rows: DataFrame) -> DerivedStar:
-        """The same star with one feed replaced, for instance by its stream."""
-        return DerivedStar(self.spark, lambda name: rows if name == feed else self.raw(name))
-
     def raw(self, name: str) -> DataFrame:
         return self._read(name)
 
@@ -197,6 +188,7 @@ class StoredStar(Star):
 
     def __init__(self, lakehouse: Lakehouse) -> None:
         super().__init__(lakehouse.spark)
+        self.lakehouse = lakehouse
         self._read = cache(lakehouse.read)
 
     def raw(self, name: str) -> DataFrame:

@@ -1 +1 @@
-"""Structured Streaming jobs. Each works off the files that are there, then ends; run it again to continue."""
+"""Structured Streaming into stored tables. A stream works off the files that are there, ends, and can be resumed."""

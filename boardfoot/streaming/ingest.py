@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from boardfoot.sources.catalog import Docs
 from boardfoot.sources.feeds import FILES_PER_BATCH, stream_feed
 from boardfoot.sources.lakehouse import Lakehouse, Target, open_lakehouse
-from boardfoot.streaming.tables import Growth, Stream, append_stream
+from boardfoot.streaming.progress import Stream
+from boardfoot.streaming.sinks import Growth, append_stream
 
 
 def ingest_feed(

@@ -1,4 +1,4 @@
-"""Stored tables as the source and the target of streams, with progress kept beside the data.
+"""Where a stream keeps its progress, and when it starts over.
 
 A stream that fills a table has an *origin*, a name for where its rows come from. While the origin stays the
 same, the stream resumes from its checkpoint. Under a new origin, or after a batch job has replaced the
@@ -9,25 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from boardfoot.sources.catalog import NO_DOCS, Docs
 from boardfoot.sources.feeds import stream_files
 from boardfoot.sources.lakehouse import Table
 
 _FIRST_ORIGIN = "feed"
 
 
-class Growth(NamedTuple):
-    """How many rows a run added to a table, and how many it holds now."""
-
-    added: int
-    total: int
-
-
 @dataclass(frozen=True)
 class Stream:
     """The stream that fills a table. ``resumed`` says whether the table's current rows came from it."""
@@ -51,16 +42,18 @@ class Stream:
         """What the stream must publish with the table's rows to be resumed."""
         return {"origin": self.origin, "stream": self.id}
 
-    def run(self, writer: DataStreamWriter) -> None:
-        """Process all the input that is available now."""
+    def has_published(self) -> bool:
+        """Whether the table's rows come from this stream by now. A stream without any input runs no batch."""
+        return self.table.current().notes.get("stream") == self.id
+
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start on the input that is available now. Monitoring shows the query under the table's catalog name."""
         checkpoint = self.table.lakehouse.root.url_of(f"{self.table.home}/_checkpoints/{self.id}")
-        writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+        return writer.trigger(availableNow=True).start(queryName=self.table.sql_name, checkpointLocation=checkpoint)
 
-    def for_each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
-    ) -> None:
-        """Pass each batch and its number to a function. After a failure the last batch may come again."""
-        self.run(rows.writeStream.outputMode(output_mode).foreachBatch(handle))
+    def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+        """Pass each available batch and its number to a function. After a failure the last batch may come again."""
+        self.start(rows.writeStream.foreachBatch(handle)).awaitTermination()
 
 
 def stream_id(table: Table) -> str:
@@ -73,17 +66,3 @@ def stream_table(table: Table) -> DataFrame:
     current = table.current()
     (folder,) = current.folders
     return stream_files(table.spark, table.lakehouse.root.url_of(folder), current.schema)
-
-
-def append_stream(rows: DataFrame, table: Table, origin: str | None = None, docs: Docs = NO_DOCS) -> Growth:
-    """Append a stream's available rows to a table, exactly once.
-
-    Spark's file sink keeps a log of complete batches, and readers see only the files in that log.
-    """
-    stream = Stream.into(table, origin)
-    earlier = table.current().notes["rows"] if stream.resumed else 0
-    folder = f"{table.home}/{stream.id}"
-    stream.run(rows.writeStream.format("parquet").option("path", table.lakehouse.root.url_of(folder)))
-    total = table.read_folders([folder], rows.schema).count()
-    table.publish([folder], rows.schema, docs, {**stream.notes, "rows": total})
-    return Growth(total - earlier, total)

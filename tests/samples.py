@@ -181,7 +181,8 @@ def write_awkward_feeds(folder: Path, seed: int = 7) -> Path:
 
     deliver(folder, "fact_inventory", mill_rows([0, 5, 80, 300, -20, None]))
     deliver(folder, "fact_production", mill_rows(["Early", "early ", None], [0, 90, 130, None], [0, 100, 120, None]))
-    shipments = mill_rows(["Röhl Freight", "RAIL", " rail", None], [0.0, -2.5, 1.5, 3.0, 3.0, 400.25, None], [9.5, None])
+    carriers = ["Röhl Freight", "RAIL", " rail", None]
+    shipments = mill_rows(carriers, [0.0, -2.5, 1.5, 3.0, 3.0, 400.25, None], [9.5, None])
     deliver(folder, "fact_logistics", [*shipments, (0, 1, 101, "Untimed", None, None), (0, 1, 101, "Once", 4.0, 1.0)])
 
     def event(event_id: int) -> tuple:

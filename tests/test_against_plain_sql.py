@@ -49,6 +49,9 @@ JOINING = [
     "sales_change_feed",
     "forecast_vs_inventory",
     "audit_usage_by_user",
+    "audit_thumbs_down_questions",
+    "missing_dimension_rows",
+    "mill_monthly_scorecard",
 ]
 
 

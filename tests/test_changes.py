@@ -1,17 +1,14 @@
 from __future__ import annotations
 
 import random
-from datetime import date
-from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from boardfoot import open_star
 from boardfoot.operators.changes import apply_change_feed, change_feed
 from boardfoot.operators.merge import KeyBuckets, upsert
-from boardfoot.plans.corrections import apply_feed_to_totals, changes_since, current_lines, merge_sales, store_totals
+from boardfoot.plans.corrections import merge_sales, sales_version_overstatement
 from boardfoot.sources.literals import literal_rows
 from tests.samples import LATE, line, write_dimensions
 from tests.support import assert_same_rows, deliver
@@ -30,9 +27,10 @@ def snapshot(spark, rows):
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(old=snapshots, new=snapshots)
 def test_a_feed_holds_exactly_the_differences_and_turns_old_into_new(spark, old, new):
+    sides = (old, new, "delete", "update_preimage"), (new, old, "insert", "update_postimage")
     expected = [
         (key, *rows[key], update if key in other else alone)
-        for rows, other, alone, update in ((old, new, "delete", "update_preimage"), (new, old, "insert", "update_postimage"))
+        for rows, other, alone, update in sides
         for key in rows
         if rows[key] != other.get(key)
     ]
@@ -41,8 +39,11 @@ def test_a_feed_holds_exactly_the_differences_and_turns_old_into_new(spark, old,
     assert_same_rows(apply_change_feed(snapshot(spark, old), feed, ["id"]), snapshot(spark, new))
 
 
+@pytest.mark.parametrize("batches_fit", [True, False])
 @pytest.mark.parametrize("buckets", [KeyBuckets(), KeyBuckets(run_length=5, count=7)])
-def test_merges_in_any_order_and_with_replays_give_the_latest_rows(spark, lakehouse, buckets):
+def test_merges_in_any_order_and_with_replays_give_the_latest_rows(request, spark, lakehouse, buckets, batches_fit):
+    if not batches_fit:
+        request.getfixturevalue("no_broadcasts")
     draw = random.Random(3)
     versions = [(key, sequence, draw.choice([None, "a", "b"])) for key in range(-10, 50) for sequence in range(3)]
     draw.shuffle(versions)
@@ -77,6 +78,21 @@ def test_a_table_written_in_batch_and_keyed_by_text_can_be_merged_into(spark, la
     assert_same_rows(table.read(), [("a", 2), ("b", 5), ("c", 0)])
 
 
+def test_rows_that_share_only_their_first_key_stay_apart(spark, lakehouse):
+    table, columns = lakehouse.table("silver.stock"), "product bigint, mill int, sequence int"
+    for batch in ([(1, 1, 0), (1, 2, 0), (2, 1, 0)], [(1, 2, 5), (1, 3, 5)]):
+        upsert(table, literal_rows(spark, batch, columns), ["product", "mill"], "sequence")
+    assert_same_rows(table.read(), [(1, 1, 0), (1, 2, 5), (1, 3, 5), (2, 1, 0)])
+
+
+@pytest.mark.parametrize("row", [(None, 1, "a"), (1, None, "a")])
+def test_a_batch_with_a_null_key_or_sequence_is_refused(spark, lakehouse, row):
+    table = lakehouse.table("silver.current")
+    with pytest.raises(ValueError, match="id and sequence"):
+        upsert(table, literal_rows(spark, [(2, 0, "b"), row], VERSIONS), ["id"], "sequence")
+    assert not table.exists()
+
+
 def test_an_interrupted_merge_leaves_the_earlier_table(spark, lakehouse):
     table = lakehouse.table("silver.current")
     upsert(table, literal_rows(spark, [(1, 0, "old")], VERSIONS), ["id"], "sequence")
@@ -89,7 +105,8 @@ def test_an_interrupted_merge_leaves_the_earlier_table(spark, lakehouse):
 def test_corrections_overwrite_with_nulls_and_invalid_ones_change_nothing(spark, lakehouse, landing, tmp_path):
     deliver(landing, "fact_sales", [line(1), line(2)])
     later = write_dimensions(tmp_path / "later")
-    deliver(later, "fact_sales", [line(1, mill_id=None, qty=3, landed_at=LATE), line(2, qty=0, landed_at=LATE), line(3)])
+    corrected, cancelled = line(1, mill_id=None, qty=3, landed_at=LATE), line(2, qty=0, landed_at=LATE)
+    deliver(later, "fact_sales", [corrected, cancelled, line(3)])
 
     merge_sales(spark, str(later), lakehouse)
     merged = merge_sales(spark, str(landing), lakehouse)
@@ -99,16 +116,8 @@ def test_corrections_overwrite_with_nulls_and_invalid_ones_change_nothing(spark,
     assert_same_rows(merged.select("order_line_id", "mill_name", "net_sales"), expected)
 
 
-def test_totals_follow_moves_and_cancellations_and_take_a_feed_once(spark, lakehouse, landing):
-    moved, cancelled = line(1, order_date_key=20250401, qty=1, landed_at=LATE), line(2, qty=0, landed_at=LATE)
-    deliver(landing, "fact_sales", [line(1), line(2, region_id=2), line(3)])
-    star = open_star(spark, str(landing))
-    for _ in range(2):
-        totals = store_totals(lakehouse, current_lines(star.raw("fact_sales")), star)
-    deliver(landing, "fact_sales", [moved, cancelled, line(3, landed_at=LATE)])
-    feed = changes_since(open_star(spark, str(landing)).raw("fact_sales"), LATE)
-
-    assert apply_feed_to_totals(totals, feed, star, "july")
-    assert not apply_feed_to_totals(totals, feed, star, "july")
-
-    assert_same_rows(totals.read(), [(date(2025, 3, 1), 1, 1, 10, Decimal(100)), (date(2025, 4, 1), 1, 1, 1, Decimal(10))])
+def test_repeats_and_cancelled_lines_show_as_overstatement(spark, landing):
+    april = {"order_date_key": 20250401}
+    deliver(landing, "fact_sales", [line(1), line(1), line(2), line(3, **april), line(3, qty=0, landed_at=LATE)])
+    report = sales_version_overstatement(spark, str(landing)).drop("order_month")
+    assert_same_rows(report, [(3, 300.0, 2, 200.0, 0.5), (1, 100.0, 0, 0.0, None)])

@@ -70,8 +70,10 @@ def test_gaps_are_filled_from_the_first_sale_to_the_last_closed_month(spark):
 
 def test_requests_start_in_the_next_month_and_unknown_series_get_zero(spark, trained):
     first, last = date(2025, 11, 1), date(2025, 11, 30)
-    rows = [(HUGE_ID, 1, first, 2), (HUGE_ID, 1, last, None), (HUGE_ID, 1, last, 0), (7, 1, last, 1), (None, 1, last, 1)]
-    answers = score_requests(literal_rows(spark, rows, "product_id bigint, region_id int, ds date, horizon int"), trained)
+    known = [(HUGE_ID, 1, first, 2), (HUGE_ID, 1, last, None), (HUGE_ID, 1, last, 0)]
+    unknown = [(7, 1, last, 1), (None, 1, last, 1)]
+    requests = literal_rows(spark, known + unknown, "product_id bigint, region_id int, ds date, horizon int")
+    answers = score_requests(requests, trained)
     december = date(2025, 12, 1)
     assert_same_rows(
         answers,
@@ -120,4 +122,5 @@ def test_a_steady_season_is_forecast_exactly_and_held_out_months_never_leak(spar
 
     errors = forecast_backtest(spark, str(tmp_path)).select("region_id", "forecast_units", "wape")
 
-    assert_same_rows(errors, [(region, units, wape) for region, wape in ((1, 0.0), (2, 0.5)) for units in (10.0, 11.0, 12.0)])
+    expected = [(region, units, wape) for region, wape in ((1, 0.0), (2, 0.5)) for units in (10.0, 11.0, 12.0)]
+    assert_same_rows(errors, expected)

@@ -92,7 +92,9 @@ def test_half_a_cent_goes_up_despite_summation_noise(spark, amount, cents):
     assert evaluate(spark, "amount double", [(amount,)], to_cents("amount")) == [cents]
 
 
-@pytest.mark.parametrize(("family", "number", "sku"), [("OSB", 7, "OSB-0007"), ("OSB", 12345, "OSB-12345"), (None, 7, None)])
+@pytest.mark.parametrize(
+    ("family", "number", "sku"), [("OSB", 7, "OSB-0007"), ("OSB", 12345, "OSB-12345"), (None, 7, None)]
+)
 def test_rebuilt_skus_are_padded_but_never_cut(spark, family, number, sku):
     assert evaluate(spark, "family string, id bigint", [(family, number)], rebuilt_sku("family", "id")) == [sku]
 

@@ -74,7 +74,11 @@ def test_a_repair_equals_a_rebuild_and_rewrites_no_settled_line(request, spark,
     assert before.where("order_line_id = 2").select("product_family", "std_cost").first() == (None, None)
     settled, _ = lakehouse.table("gold.fact_sales").current().folders
 
-    products = [(900, "X", "Glulam", "B", 2.0, LATE), (901, "Y", None, None, None, LATE), (902, None, "OSB", "A", 1.0, LATE)]
+    products = [
+        (900, "X", "Glulam", "B", 2.0, LATE),
+        (901, "Y", None, None, None, LATE),
+        (902, None, "OSB", "A", 1.0, LATE),
+    ]
     deliver(landing, "dim_product", products)
     deliver(landing, "dim_channel", [(4, "Storefront")])
     deliver(landing, "dim_calendar", [calendar_row(date(2025, 12, 24))])

@@ -1,13 +1,15 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from boardfoot import ALL_TIME, Metrics, MetricView, Period, open_metrics, open_star
-from boardfoot.semantic.definition import MetricError, customer_metrics, sales_metrics
-from boardfoot.semantic.jobs import metric_view_adhoc_query
+from boardfoot.plans.gold import gold_fact_sales
+from boardfoot.semantic.definition import BUNDLED_DEFINITIONS, Filter, MetricError, bundled_metric_view
+from boardfoot.semantic.jobs import metric_view_adhoc_query, metrics_by_region
 from boardfoot.semantic.registry import register_metric_view, registered_metric_view
 from tests.samples import line, write_dimensions
 from tests.support import assert_same_rows, catalog_entry, deliver, physical_plan, run_sql
@@ -38,7 +40,39 @@ def definition(*measures, **more):
 
 
 def test_the_sales_definition_is_complete():
-    assert (len(sales_metrics().dimensions), len(sales_metrics().measures)) == (9, 8)
+    view = bundled_metric_view("sales_metrics")
+    assert (len(view.dimensions), len(view.measures)) == (9, 8)
+
+
+@pytest.mark.parametrize("name", sorted(path.stem for path in BUNDLED_DEFINITIONS.glob("*_metrics.yaml")))
+def test_every_field_of_a_bundled_definition_can_be_asked_for(spark, awkward_feeds, name):
+    metrics = open_metrics(spark, awkward_feeds, definition=name)
+    answer = metrics.query([item.name for item in metrics.view.dimensions]).toArrow()
+    assert answer.column_names == [item.column for item in (*metrics.view.dimensions, *metrics.view.measures)]
+    assert all(column.null_count < answer.num_rows for column in answer.columns)
+
+
+def test_an_unknown_definition_is_refused_with_the_known_ones(spark, folder):
+    with pytest.raises(MetricError, match="inventory_metrics, logistics_metrics"):
+        open_metrics(spark, folder, definition="weather_metrics")
+
+
+@pytest.mark.parametrize("dimensions_fit", [True, False])
+def test_mill_metrics_reach_products_and_dates_through_their_joins(request, spark, awkward_feeds, dimensions_fit):
+    if not dimensions_fit:
+        request.getfixturevalue("no_broadcasts")
+    production = open_metrics(spark, awkward_feeds, definition="production_metrics")
+    recent = production.during(Period(date(2025, 1, 1))).selecting({"Grade": ["A", None]}).knowing("Shift")
+    sql = """
+        SELECT family, date_trunc('quarter', date)::DATE, count(*),
+            sum(qty_produced + 0 * qty_input) / nullif(sum(qty_input + 0 * qty_produced), 0)
+        FROM fact_production
+        LEFT JOIN dim_calendar USING (date_key)
+        LEFT JOIN (SELECT * FROM dim_product WHERE sku IS NOT NULL) USING (product_id)
+        WHERE date_key >= 20250101 AND coalesce(grade, 'A') = 'A' AND shift IS NOT NULL
+        GROUP BY 1, 2
+    """
+    assert_same_rows(recent.query(["family", "Quarter"], ["Runs", "yield"]), run_sql(awkward_feeds, sql))
 
 
 def test_ratios_come_from_totals_and_are_zero_on_a_zero_divisor(metrics):
@@ -136,20 +170,24 @@ def test_measures_that_dont_roll_up_are_computed_from_rows_in_every_grouping(met
         dimensions=[{"name": "Region", "expr": "region_name"}],
     )
     result = Metrics(view, metrics.star).breakdown({"all": [], "each": ["Region"]})
-    assert_same_rows(result, [("all", None, 2), ("each", "Southeast", 2), ("each", "Cañón Sur", 1), ("each", None, 1)])
+    regions = [("each", "Southeast", 2), ("each", "Cañón Sur", 1), ("each", None, 1)]
+    assert_same_rows(result, [("all", None, 2), *regions])
 
 
-def test_the_customer_link_uses_the_latest_version_and_only_when_needed(metrics):
-    customers = Metrics(customer_metrics(), metrics.star)
+@pytest.mark.parametrize("customers_fit", [True, False])
+def test_the_customer_link_uses_the_latest_version_and_only_when_needed(request, metrics, customers_fit):
+    if not customers_fit:
+        request.getfixturevalue("no_broadcasts")
+    customers = Metrics(bundled_metric_view("customer_metrics"), metrics.star)
     assert_same_rows(customers.query(["segment"], ["order_lines"]), [("Exporter", 3), (None, 1)])
     assert customers.selecting({"segment": "Exporter"}).query([], ["units"]).first() == (21,)
     assert customers.selecting({"segment": "Builder"}).query([], ["units", "order_lines"]).first() == (None, 0)
-    assert customers.rows(["segment"]).count() == 4
+    assert_same_rows(customers.query(["segment"], []), [("Exporter",), (None,)])
     assert "dim_customer" not in physical_plan(customers.query(["Region"]))
 
 
 def test_customer_names_cant_be_reached(metrics):
-    customers = Metrics(customer_metrics(), metrics.star)
+    customers = Metrics(bundled_metric_view("customer_metrics"), metrics.star)
     assert "customer_name" not in physical_plan(customers.query(["segment"]))
     with pytest.raises(AnalysisException):
         customers.where("customer.customer_name LIKE 'A%'").query()
@@ -172,7 +210,12 @@ def test_faulty_definitions_are_refused(measures, complaint):
 
 @pytest.mark.parametrize(
     "request_",
-    [{"dimensions": ["Planet"]}, {"measures": ["Region"]}, {"measures": []}, {"measures": ["asp"], "order_by": ["units"]}],
+    [
+        {"dimensions": ["Planet"]},
+        {"measures": ["Region"]},
+        {"measures": []},
+        {"measures": ["asp"], "order_by": ["units"]},
+    ],
 )
 def test_faulty_requests_are_refused(metrics, request_):
     with pytest.raises(MetricError):
@@ -180,13 +223,24 @@ def test_faulty_requests_are_refused(metrics, request_):
 
 
 def test_a_published_definition_is_documented_and_comes_back_unchanged(spark, lakehouse, folder):
-    register_metric_view(lakehouse, customer_metrics())
+    register_metric_view(lakehouse, bundled_metric_view("customer_metrics"))
 
     view = registered_metric_view(lakehouse, "customer_metrics")
-    assert view == customer_metrics()
+    assert view == bundled_metric_view("customer_metrics")
     assert Metrics(view, open_star(spark, folder)).query([], ["units"]).first() == (111,)
     table = lakehouse.table("semantic.customer_metrics")
     assert (catalog_entry(table).description, catalog_entry(table).tags) == (view.description, view.tags)
     assert_same_rows(table.read().groupBy("kind").count(), [("dimension", 10), ("measure", 8), ("term", 3)])
     with pytest.raises(FileNotFoundError):
         registered_metric_view(lakehouse, "unheard_of")
+
+
+def test_reports_on_a_lakehouse_follow_the_definition_published_there(spark, lakehouse, folder):
+    gold_fact_sales(spark, folder, lakehouse)
+    assert metrics_by_region(spark, lakehouse).count() == 3
+
+    one_year = Filter(condition="qty < 50", date_column="order_date", trailing_months=12)
+    register_metric_view(lakehouse, replace(bundled_metric_view("sales_metrics"), filter=one_year))
+
+    regions = metrics_by_region(spark, lakehouse).select("region_name", "units")
+    assert regions.collect() == [("Southeast", 10), ("Cañón Sur", 10)]

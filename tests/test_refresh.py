@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from boardfoot.plans.gold import gold_fact_inventory, gold_fact_sales
@@ -80,3 +81,16 @@ def test_the_third_failure_ends_the_run(spark, lakehouse, tmp_path):
         refresh(spark, str(tmp_path), lakehouse, feeds=["dim_mill"], retry_wait_seconds=0)
     outcomes = lakehouse.read(REFRESH_LOG).select("attempt", "outcome")
     assert_same_rows(outcomes, [(1, "failed"), (2, "failed"), (3, "failed")])
+
+
+def test_feeds_without_arrival_times_and_raw_input_can_be_refreshed(spark, lakehouse, landing):
+    sales = deliver(landing, "fact_sales", [line(1)])
+    runs = deliver(landing, "fact_production", [(20250101, 1, 101, "Early", 90, 100)])
+    for file, column in ((sales, "landed_at"), (runs, "qty_input")):
+        pq.write_table(pq.read_table(file).drop_columns(column), file)
+
+    refresh(spark, str(landing), lakehouse, feeds=[*SALES_FEEDS, "fact_production"], retries=0)
+
+    assert "qty_input" not in lakehouse.read("bronze.fact_production").columns
+    assert_same_rows(lakehouse.read("gold.fact_production"), [(20250101, "Aldermoss", 101, "Early", 90, None)])
+    assert lakehouse.read("gold.fact_sales").first().net_sales == 100

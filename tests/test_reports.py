@@ -60,7 +60,8 @@ def test_a_gap_never_shifts_the_comparison_with_last_year(spark, landing):
 
 
 def test_a_filter_ignores_its_own_selection(spark, landing):
-    source = with_lines(landing, line(1), line(2, region_id=2), line(3, region_id=2, channel_id=2), line(4, region_id=9))
+    elsewhere = [line(2, region_id=2), line(3, region_id=2, channel_id=2), line(4, region_id=9)]
+    source = with_lines(landing, line(1), *elsewhere)
     counts = dashboard_cross_filter(spark, source, {"Region": "Southeast", "channel_name": ["Contract"]})
     assert_same_rows(
         counts.where("filter_name IN ('region_name', 'channel_name', 'order_month')").drop("filter_name"),
@@ -70,7 +71,8 @@ def test_a_filter_ignores_its_own_selection(spark, landing):
 
 def test_selections_narrow_every_sales_tile(spark, landing):
     deliver(landing, "fact_logistics", [])
-    source = with_lines(landing, line(1), line(2, region_id=2, mill_id=2, qty=1), line(3, region_id=2, order_date_key=0))
+    selected, undated = line(2, region_id=2, mill_id=2, qty=1), line(3, region_id=2, order_date_key=0)
+    source = with_lines(landing, line(1), selected, undated)
     tiles = dashboard_refresh(spark, source, selections={"Region": "Cañón Sur", "Order Month": "2025-03"})
     assert_same_rows(
         tiles.where("tile LIKE 'sales%' OR label = 'net_sales'").drop("tile"),
@@ -81,7 +83,8 @@ def test_selections_narrow_every_sales_tile(spark, landing):
 def test_ties_go_to_the_smaller_key_with_null_last(spark, landing):
     source = with_lines(landing, *(line(1, mill_id=key, customer_id=key) for key in (None, 4, 5, 6)))
     mills = top_mills(spark, source, size=3).orderBy("position").collect()
-    assert [(row.mill_name, row.share) for row in mills] == [(name, 1 / 3) for name in ("Zellbrook", "du Saulaie", "Érablemont")]
+    by_code_point = ["Zellbrook", "du Saulaie", "Érablemont"]
+    assert [(row.mill_name, row.share) for row in mills] == [(name, 1 / 3) for name in by_code_point]
     customers = top_bottom_customers(spark, source).orderBy("side", "position").collect()
     assert [row.customer_id for row in customers] == [4, 5, 6, None] * 2
 

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from boardfoot.session import concurrently, pin, shared_folder, with_shuffle_partitions
+from boardfoot.session import concurrently, pin, shared_folder, temporary_setting
 
 
 def test_pinned_rows_lie_in_the_configured_shared_folder(spark):
@@ -20,12 +20,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_session_copy_differs_only_in_its_partitions(spark, configure):
-    configure("spark.sql.session.timeZone", "America/Chicago")
-    copy = with_shuffle_partitions(spark, 3)
-    assert copy.conf.get("spark.sql.shuffle.partitions") == "3"
-    assert copy.conf.get("spark.sql.session.timeZone") == "America/Chicago"
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+@pytest.mark.parametrize(("key", "original"), [("spark.sql.shuffle.partitions", "8"), ("spark.boardfoot.unset", None)])
+def test_a_temporary_setting_is_undone_even_by_a_failure(spark, key, original):
+    with pytest.raises(OSError, match="3"), temporary_setting(spark, key, 3):
+        raise OSError(spark.conf.get(key))
+    assert spark.conf.get(key, None) == original
 
 
 def test_concurrent_jobs_all_end_before_a_failure_is_raised(spark):
