@@ -34,14 +34,15 @@ def _instant(value: date) -> datetime:
 _CONVERSIONS: dict[str, Callable[[Any], Any]] = {
     "as_of": _day,
     "since": _instant,
+    "until": _instant,
     "period": lambda fields: Period(**fields),
     "expectation": lambda fields: Expectation(**fields),
     "buckets": lambda fields: KeyBuckets(**fields),
     "price_list": lambda fields: PriceListDatabase(**fields),
 }
 
-# SQL conditions are taken as they are.
-_VERBATIM = ("where", "having")
+# SQL and single names are taken as they are.
+_VERBATIM = ("sql", "where", "having", "definition", "family", "region")
 
 
 def _option_reader(name: str) -> Callable[[str], Any]:

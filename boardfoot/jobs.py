@@ -69,6 +69,7 @@ JOBS_BY_AREA = {
     "Governed metrics": (
         metrics.metric_view_publish,
         metrics.metric_view_adhoc_query,
+        metrics.metric_view_sql_query,
         metrics.metrics_by_region,
         metrics.metrics_by_period,
         metrics.metrics_by_dimension,

@@ -18,7 +18,7 @@ from boardfoot.sources.catalog import Docs
 from boardfoot.sources.lakehouse import Lakehouse, Version
 from boardfoot.sources.literals import literal_rows
 from boardfoot.star import AMOUNTS, ATTRIBUTES, GOLD_COLUMNS, Star
-from boardfoot.streaming.progress import Stream
+from boardfoot.streaming.progress import FEED_ORIGIN, Stream
 from boardfoot.streaming.sinks import Growth
 
 SALES_TABLE = "gold.fact_sales_gold"
@@ -59,7 +59,7 @@ class GoldSales:
         self._publish(folders, schema, {}, base)
 
     def append_stream(
-        self, lines: DataFrame, star: Star, origin: str | None = None, first_notes: Mapping[str, Any] | None = None
+        self, lines: DataFrame, star: Star, origin: str = FEED_ORIGIN, first_notes: Mapping[str, Any] | None = None
     ) -> Growth:
         """Append the available silver order lines of a stream, exactly once.
 

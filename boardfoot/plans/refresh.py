@@ -18,6 +18,7 @@ from boardfoot.operators.joins import side_by_side
 from boardfoot.plans.gold import mill_fact_docs
 from boardfoot.plans.gold_sales import REPORTING_TABLE, SALES_DIMENSIONS, SALES_TABLE, GoldSales
 from boardfoot.plans.silver import SILVER_TABLES, silver_docs
+from boardfoot.semantic.summaries import renew_summaries
 from boardfoot.session import concurrently, unique_id
 from boardfoot.sources.catalog import Docs
 from boardfoot.sources.feeds import FACTS, FEEDS, MILL_FACTS, SCHEMAS, conform
@@ -25,7 +26,7 @@ from boardfoot.sources.lakehouse import Lakehouse, Target, open_lakehouse
 from boardfoot.sources.literals import literal_rows
 from boardfoot.star import GOLD_COLUMNS, StoredStar, to_silver
 from boardfoot.streaming.ingest import ingest_feed
-from boardfoot.streaming.progress import stream_id, stream_table
+from boardfoot.streaming.progress import origin_of, stream_table
 from boardfoot.streaming.sinks import Growth, append_stream
 
 log = logging.getLogger(__name__)
@@ -60,7 +61,7 @@ class _Attempt:
         if name in SILVER_TABLES:
             rows = to_silver(name, stream_table(bronze))
             self._step(
-                silver.name, bronze.name, lambda: append_stream(rows, silver, stream_id(bronze), silver_docs(name))
+                silver.name, bronze.name, lambda: append_stream(rows, silver, origin_of(bronze), silver_docs(name))
             )
 
     def _gold(self, name: str) -> None:
@@ -72,24 +73,22 @@ class _Attempt:
 
     def _gold_mill_fact(self, name: str) -> Growth:
         """Append new rows. Mills change so seldom that the table is simply rebuilt when they do."""
-        bronze = self.lakehouse.table(f"bronze.{name}")
-        origin = f"{stream_id(bronze)}-mills{self._silver_version('dim_mill')}"
+        bronze, mills = self.lakehouse.table(f"bronze.{name}"), self.lakehouse.table("silver.dim_mill")
+        origin = f"{origin_of(bronze)}-mills{mills.current().number}"
         rows = StoredStar(self.lakehouse).to_gold(conform(stream_table(bronze), SCHEMAS[name]), GOLD_COLUMNS[name])
         return append_stream(rows, self.lakehouse.table(f"gold.{name}"), origin, mill_fact_docs(name))
 
     def _gold_sales(self) -> Growth:
         """Append new lines, and repair the old ones if a dimension has grown since they were looked up."""
         star, gold = StoredStar(self.lakehouse), GoldSales(self.lakehouse)
-        silver = self.lakehouse.table("silver.fact_sales")
-        looked_up = {"dimension_versions": [self._silver_version(name) for name in SALES_DIMENSIONS]}
-        growth = gold.append_stream(stream_table(silver), star, stream_id(silver), looked_up)
+        lines = self.lakehouse.table("silver.fact_sales")
+        dimensions = [self.lakehouse.table(f"silver.{name}") for name in SALES_DIMENSIONS]
+        looked_up = {"dimension_versions": [dimension.current().number for dimension in dimensions]}
+        growth = gold.append_stream(stream_table(lines), star, origin_of(lines, *dimensions), looked_up)
         if gold.table.current().notes["dimension_versions"] != looked_up["dimension_versions"]:
             gold.repair(star, looked_up)
         return growth
 
-    def _silver_version(self, name: str) -> int:
-        return self.lakehouse.table(f"silver.{name}").current().number
-
     def _step(self, table: str, upstream: str | None, update: Callable[[], Growth]) -> Growth:
         try:
             growth = update()
@@ -116,6 +115,7 @@ def refresh(
 
     A failed attempt is retried, and resumes where it stopped without doubling rows. Every table's outcome
     and counts are added to ``ops.refresh_log``; the entries of the successful attempt are returned.
+    Metric summaries that have been published are kept current too.
     ``feeds`` may also name ``price_list`` and ``audit_log``, which go no further than bronze.
     """
     lakehouse, run_id = open_lakehouse(spark, target), unique_id()
@@ -124,6 +124,7 @@ def refresh(
         work = _Attempt(lakehouse, source, origin=run_id if full else None)
         try:
             work.run(feeds)
+            renew_summaries(lakehouse)
         finally:
             entries = literal_rows(spark, [(run_id, number, *entry) for entry in work.entries], _LOG_COLUMNS)
             lakehouse.table(REFRESH_LOG).append(entries.coalesce(1), Docs("Each table's outcome in each refresh"))

@@ -15,7 +15,8 @@ from boardfoot.operators.joins import stack
 from boardfoot.plans.gold import gold_fact_sales
 from boardfoot.plans.gold_sales import REPORTING_TABLE
 from boardfoot.plans.silver import SILVER_TABLES, silver_docs, write_silver
-from boardfoot.semantic.registry import open_metrics, publish_summary
+from boardfoot.semantic.registry import open_metrics
+from boardfoot.semantic.summaries import publish_summary
 from boardfoot.session import together
 from boardfoot.sources.catalog import Docs
 from boardfoot.sources.feeds import DIMENSIONS
@@ -75,8 +76,8 @@ def metric_summary_publish(
 ) -> DataFrame:
     """Store the sums behind the sales metrics, so that dashboards and metric requests no longer scan the lines.
 
-    The summary has a row per day, region, channel, mill, family and grade, however many lines there are. Run this
-    after each refresh; from raw feeds, gold is built first. Returns the measures by year and channel from it.
+    The summary's grain is day, region, channel, mill, family and grade, however many lines there are. Later
+    refreshes keep it current. From raw feeds, gold is built first. Returns the measures by year and channel.
     """
     lakehouse = _with_gold_sales(spark, source, target)
     publish_summary(lakehouse, open_metrics(spark, lakehouse).view)

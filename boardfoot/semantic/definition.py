@@ -135,6 +135,11 @@ class MetricView:
         """The definition in a YAML file, named after the file unless it says otherwise."""
         return cls.from_dict(_read_spec(Path(path)))
 
+    @classmethod
+    def from_json(cls, text: str) -> MetricView:
+        """The definition that ``to_json`` wrote."""
+        return cls.from_dict(json.loads(text))
+
     def to_json(self) -> str:
         """The whole definition as text, with everything that it extends included."""
         return json.dumps(asdict(self))

@@ -25,6 +25,19 @@ from boardfoot.star import Source
 BUSINESS_DIMENSIONS = ("region_name", "channel_name", "mill_name", "product_family", "grade")
 GRAINS = {"day": "order_date", "month": "order_month", "quarter": "order_quarter", "year": "order_year"}
 
+FAMILY_SHARES_BY_QUARTER = """
+    SELECT *, try_divide(net_sales, sum(net_sales) OVER (PARTITION BY order_quarter)) AS sales_share
+    FROM (
+        SELECT
+            order_quarter,
+            product_family,
+            measure(`Total Net Sales`) AS net_sales,
+            measure(`Gross Margin Percent`) AS gross_margin_pct
+        FROM sales_metrics
+        GROUP BY ALL
+    )
+"""
+
 
 def metric_view_publish(
     spark: SparkSession,
@@ -65,6 +78,20 @@ def metric_view_adhoc_query(
     return metrics.query(dimensions, measures, having, order_by, limit)
 
 
+def metric_view_sql_query(
+    spark: SparkSession,
+    source: Source,
+    sql: str = FAMILY_SHARES_BY_QUARTER,
+    as_of: date = DEFAULT_AS_OF,
+    definition: Definition = SALES_METRICS,
+) -> DataFrame:
+    """Answer a SQL query that reads a metric definition as a table and calls its measures as ``measure(name)``.
+
+    By default: each product family's margin and share of net sales, quarter by quarter.
+    """
+    return open_metrics(spark, source, as_of, definition).sql(sql)
+
+
 def metrics_by_region(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Give all sales measures by region, the best-selling first."""
     return open_metrics(spark, source, as_of).query(["Region"], order_by=["Total Net Sales desc"])

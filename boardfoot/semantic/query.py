@@ -23,7 +23,8 @@ _SORT_KEY = re.compile(r"(.+?)(?:\s+(asc|desc))?", re.IGNORECASE)
 class Metrics(MetricRows):
     """A metric definition bound to data; ``open_metrics`` is the usual way to get one.
 
-    ``during``, ``selecting``, ``knowing`` and ``where`` narrow the rows; ``query`` and ``breakdown`` aggregate::
+    ``during``, ``selecting``, ``knowing`` and ``where`` narrow the rows; ``query``, ``breakdown`` and ``sql``
+    aggregate them::
 
         metrics.selecting({"Region": "Southeast"}).query(["Mill"], ["Total Net Sales", "asp"])
     """
@@ -68,9 +69,9 @@ class Metrics(MetricRows):
         keys, values = self._dimensions(dimensions), self._measures(measures)
         if not keys and not values:
             raise MetricError("a request needs at least one dimension or measure")
-        rows, totals = self._groupable(keys, self.view.aggregates([*values, *self.view.measures_in(having or "")]))
-        names = _working_columns(keys)
-        groups = rows.groupBy(*names).agg(*totals) if totals else rows.select(*names).distinct()
+        source = self._groupable(keys, self.view.aggregates([*values, *self.view.measures_in(having or "")]))
+        names, totals = _working_columns(keys), source.totals()
+        groups = source.rows.groupBy(*names).agg(*totals) if totals else source.rows.select(*names).distinct()
         if having:
             groups = groups.where(self._from_totals(having))
         result = groups.selectExpr(*self._outputs([*keys, *values]))
@@ -95,10 +96,38 @@ class Metrics(MetricRows):
             raise MetricError("two groupings have the same dimensions")
         values = self._measures(measures)
 
-        rows, totals = self._groupable(keys, self.view.aggregates(values), regrouped=True)
-        grouped = rows.groupingSets([_working_columns(fields) for fields in sets.values()], *_working_columns(keys))
+        source = self._groupable(keys, self.view.aggregates(values), regrouped=True)
+        grouped = source.rows.groupingSets(list(map(_working_columns, sets.values())), *_working_columns(keys))
         which = F.coalesce(*(F.when(F.grouping_id() == number, name) for number, name in labels.items()))
-        return grouped.agg(which.alias(label), *totals).selectExpr(f"`{label}`", *self._outputs([*keys, *values]))
+        groups = grouped.agg(which.alias(label), *source.totals())
+        return groups.selectExpr(f"`{label}`", *self._outputs([*keys, *values]))
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run a Spark SQL query in which the definition's name is a table and its measures are aggregates::
+
+            SELECT `Order Month`, measure(`Units Sold`) AS units FROM sales_metrics WHERE qty > 9 GROUP BY ALL
+
+        The table has the source's columns, and the dimensions by name and by column. As the query may read or
+        count single rows, it is never answered from a summary.
+        """
+        spelled_out = self._dated(self._from_source(statement))
+        read = names_in(spelled_out)
+        aliases = {
+            alias.lower(): item
+            for item in self.view.dimensions
+            for alias in (item.name, item.column, *item.aliases)
+            if alias.lower() in read
+        }
+        whole_query = Field(name="query", expr=spelled_out, column="query")
+        rows = self._groupable(list(dict.fromkeys(aliases.values())), [whole_query]).rows
+        table = rows.withColumns({alias: rows[f"`{working_name(item)}`"] for alias, item in aliases.items()})
+
+        # Spark fills in {table} with Python's format rules, so the query's own braces must be doubled.
+        escaped = spelled_out.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+        return self.star.spark.sql(
+            f"WITH `{self.view.name}` AS (SELECT * FROM {{table}}) (\n{escaped}\n)",
+            table=table.drop(*map(working_name, aliases.values())),
+        )
 
     def _dimensions(self, names: Sequence[str]) -> list[Field]:
         return list(dict.fromkeys(map(self.view.dimension, names)))
@@ -112,6 +141,14 @@ class Metrics(MetricRows):
     def _value(self, item: Field) -> str:
         return self._from_totals(item.expr) if self.view.measures_in(item.expr) else f"`{working_name(item)}`"
 
+    def _from_source(self, expression: str) -> str:
+        """An expression with its ``measure(name)`` calls replaced by aggregates of the source's columns."""
+
+        def definition(call: re.Match[str]) -> str:
+            return f"({self._from_source(self.view.measure(call[1] or call[2]).expr)})"
+
+        return MEASURE_CALL.sub(definition, expression)
+
     def _from_totals(self, expression: str) -> str:
         """An expression with its ``measure(name)`` calls replaced by the aggregated columns they come down to."""
         spelled_out = MEASURE_CALL.sub(lambda call: self._value(self.view.measure(call[1] or call[2])), expression)

@@ -1,20 +1,15 @@
-"""Metric definitions published in a lakehouse, so that every job and analyst uses the same one.
-
-A definition may be published with a summary of its source. Requests then read the summary where they can, for
-as long as neither the source nor the definition changes; after that they read the source until it is renewed.
-"""
+"""Metric definitions published in a lakehouse, so that every job and analyst uses the same one."""
 
 from __future__ import annotations
 
-import json
 from datetime import date
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from boardfoot.functions.periods import DEFAULT_AS_OF
 from boardfoot.semantic.definition import SALES_METRICS, MetricView, bundled_metric_view, snake_case
 from boardfoot.semantic.query import Metrics
+from boardfoot.semantic.summaries import current_summary
 from boardfoot.sources.catalog import Docs
 from boardfoot.sources.lakehouse import Lakehouse, Table
 from boardfoot.sources.literals import literal_rows
@@ -34,7 +29,7 @@ def open_metrics(
     if not isinstance(star, StoredStar):
         return Metrics(find_metric_view(definition), star, as_of)
     view = find_metric_view(definition, star.lakehouse)
-    return Metrics(view, star, as_of, _current_summary(star.lakehouse, view))
+    return Metrics(view, star, as_of, current_summary(star.lakehouse, view))
 
 
 def find_metric_view(definition: Definition, lakehouse: Lakehouse | None = None) -> MetricView:
@@ -71,31 +66,8 @@ def registered_metric_view(lakehouse: Lakehouse, name: str) -> MetricView:
     notes = _definition_table(lakehouse, name).current().notes
     if "definition" not in notes:
         raise FileNotFoundError(f"no metric definition {name!r} has been published in {lakehouse.root.url}")
-    return MetricView.from_dict(json.loads(notes["definition"]))
-
-
-def publish_summary(lakehouse: Lakehouse, view: MetricView) -> None:
-    """Store the summary of a definition over a lakehouse table as ``semantic.NAME_summary``, unless it is current."""
-    table, basis = _summary_table(lakehouse, view), _summary_basis(lakehouse, view)
-    if table.current().notes != basis:
-        sums = Metrics(view, StoredStar(lakehouse)).summarize()
-        table.replace(sums, Docs(f"Partial sums of {view.source} for {view.name}"), basis)
-
-
-def _current_summary(lakehouse: Lakehouse, view: MetricView) -> DataFrame | None:
-    table = _summary_table(lakehouse, view)
-    stored = table.current()
-    is_current = stored.notes.get("summarizes") == view.to_json() and stored.notes == _summary_basis(lakehouse, view)
-    return table.read(stored.number) if is_current else None
-
-
-def _summary_basis(lakehouse: Lakehouse, view: MetricView) -> dict[str, Any]:
-    return {"summarizes": view.to_json(), "source_version": lakehouse.table(view.source).current().number}
+    return MetricView.from_json(notes["definition"])
 
 
 def _definition_table(lakehouse: Lakehouse, name: str) -> Table:
     return lakehouse.table(f"semantic.{snake_case(name)}")
-
-
-def _summary_table(lakehouse: Lakehouse, view: MetricView) -> Table:
-    return lakehouse.table(f"semantic.{snake_case(view.name)}_summary")

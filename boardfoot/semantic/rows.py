@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -30,10 +30,14 @@ class Condition(NamedTuple):
 
 
 class Groupable(NamedTuple):
-    """Rows with a request's dimensions, and the aggregates to take over them, all under their working names."""
+    """Rows that have a request's dimensions under their working names, and the SQL of each aggregate over them."""
 
     rows: DataFrame
-    totals: list[Column]
+    aggregates: Mapping[Field, str]
+
+    def totals(self) -> list[Column]:
+        """The aggregates under their working names."""
+        return _named(self.aggregates)
 
 
 def working_name(item: Field) -> str:
@@ -61,17 +65,18 @@ class MetricRows:
         """The period that requests see."""
         return self.chosen_period or self.view.default_period(self.as_of)
 
-    def summarize(self, dimensions: Sequence[str] | None = None) -> DataFrame:
-        """The whole source, whatever the period and conditions, summed for some dimensions or by default for all.
+    def summarize(self, dimensions: Sequence[str] | None = None, part: DataFrame | None = None) -> DataFrame:
+        """The whole source, or a ``part`` of it, summed for some dimensions or by default for all.
 
-        The result has a row per combination of the columns that those dimensions read, however many rows the
-        source has. It holds the measures that roll up and don't depend on the as-of date.
+        The result has a row per combination of the columns that those dimensions read, whatever the period and
+        conditions. It holds the measures that roll up and don't depend on the as-of date.
         """
         keys = self.view.dimensions if dimensions is None else [self.view.dimension(name) for name in dimensions]
         grain = _names_of(keys) | names_in(self.view.filter.condition or "", self.view.filter.date_column or "")
         candidates = self.view.aggregates(self.view.measures)
         aggregates = [item for item in candidates if self._rolls_up(item) and not _TODAY.search(item.expr)]
-        return self._summed(self.star.table(self.view.source, grain | _names_of(aggregates)), grain, aggregates)
+        rows = self.star.table(self.view.source, grain | _names_of(aggregates)) if part is None else part
+        return self._summed(rows, grain, aggregates)
 
     def _groupable(self, keys: Sequence[Field], aggregates: Sequence[Field], regrouped: bool = False) -> Groupable:
         """The input of a request. Declared joins are made only if a field or a condition uses them.
@@ -98,7 +103,7 @@ class MetricRows:
         for key, table in links:
             rows = rows.join(table, key, "left") if summed else star_join(rows, {key: table})
         dimensions = (f"{self._dated(key.expr)} AS `{working_name(key)}`" for key in keys)
-        totals = [_rolled_up(item) if summed else self._aggregate(item) for item in aggregates]
+        totals = {item: _rolled_up(item) if summed else self._dated(item.expr) for item in aggregates}
         return Groupable(_filtered(rows, after_joins).selectExpr("*", *dimensions), totals)
 
     def _conditions_for(self, sql: str | None) -> list[Condition]:
@@ -141,18 +146,18 @@ class MetricRows:
         columns = [f"`{column}`" for column in rows.columns if column.lower() in grain]
         if not aggregates:
             return rows.select(*columns).distinct()
-        return rows.groupBy(*columns).agg(*map(self._aggregate, aggregates))
-
-    def _aggregate(self, item: Field) -> Column:
-        return F.expr(f"{self._dated(item.expr)} AS `{working_name(item)}`")
+        return rows.groupBy(*columns).agg(*_named({item: self._dated(item.expr) for item in aggregates}))
 
     def _dated(self, expression: str) -> str:
         return _TODAY.sub(f"DATE '{self.as_of}'", expression)
 
 
-def _rolled_up(item: Field) -> Column:
-    name = f"`{working_name(item)}`"
-    return F.expr(f"{ROLLUPS[item.rollup].format(name)} AS {name}")
+def _rolled_up(item: Field) -> str:
+    return ROLLUPS[item.rollup].format(f"`{working_name(item)}`")
+
+
+def _named(aggregates: Mapping[Field, str]) -> list[Column]:
+    return [F.expr(f"{sql} AS `{working_name(item)}`") for item, sql in aggregates.items()]
 
 
 def _names_of(fields: Iterable[Field]) -> set[str]:

@@ -28,6 +28,8 @@ SESSION_DEFAULTS = {
     # Every stream runs in a copy of the session. Isolated, each would compile the same generated code anew.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column operation is a sixth of the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _SETTINGS_LOCK = threading.RLock()

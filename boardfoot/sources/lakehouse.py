@@ -55,9 +55,9 @@ class Lakehouse:
         """The current rows of a table."""
         return self.table(name).read()
 
-    def tables(self) -> list[Table]:
-        """All published tables."""
-        found = (self.table(f"{layer}.{name}") for layer in LAYERS for name in self.root.list(layer))
+    def tables(self, layers: Sequence[str] = LAYERS) -> list[Table]:
+        """The published tables of some layers, by default of all."""
+        found = (self.table(f"{layer}.{name}") for layer in layers for name in self.root.list(layer))
         return [table for table in found if table.exists()]
 
     def sql_name(self, name: str) -> str:

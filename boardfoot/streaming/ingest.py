@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boardfoot.sources.catalog import Docs
 from boardfoot.sources.feeds import FILES_PER_BATCH, stream_feed
 from boardfoot.sources.lakehouse import Lakehouse, Target, open_lakehouse
-from boardfoot.streaming.progress import Stream
+from boardfoot.streaming.progress import Stream, present_origin
 from boardfoot.streaming.sinks import Growth, append_stream
 
 
@@ -27,6 +27,7 @@ def ingest_feed(
     name rather than by time, so a file that arrives later is ingested even if its timestamp is old.
     """
     table = lakehouse.table(f"bronze.{name}")
+    origin = origin or present_origin(table)
     rows = stream_feed(lakehouse.spark, source, name, files_per_batch)
     if not include_existing and not Stream.into(table, origin).resumed:
         rows = rows.where("false")

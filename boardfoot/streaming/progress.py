@@ -7,6 +7,7 @@ table, it starts over in new folders. That is how a full refresh discards progre
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,7 +17,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from boardfoot.sources.feeds import stream_files
 from boardfoot.sources.lakehouse import Table
 
-_FIRST_ORIGIN = "feed"
+# The origin of a stream that reads a raw feed itself.
+FEED_ORIGIN = "feed"
 
 
 @dataclass(frozen=True)
@@ -29,10 +31,9 @@ class Stream:
     resumed: bool
 
     @classmethod
-    def into(cls, table: Table, origin: str | None = None) -> Stream:
-        """The stream to resume or start. Without an origin, the table's present one is kept."""
+    def into(cls, table: Table, origin: str = FEED_ORIGIN) -> Stream:
+        """The stream to resume if the table was filled from that origin, or else a new one."""
         current = table.current()
-        origin = origin or current.notes.get("origin", _FIRST_ORIGIN)
         if current.notes.get("origin") == origin:
             return cls(table, origin, current.notes["stream"], resumed=True)
         return cls(table, origin, f"{origin}-{current.number}", resumed=False)
@@ -56,9 +57,16 @@ class Stream:
         self.start(rows.writeStream.foreachBatch(handle)).awaitTermination()
 
 
-def stream_id(table: Table) -> str:
-    """The name of the stream that filled a table; the origin of the streams that read it."""
-    return table.current().notes["stream"]
+def present_origin(table: Table) -> str:
+    """The origin under which a table's stream would resume."""
+    return table.current().notes.get("origin", FEED_ORIGIN)
+
+
+def origin_of(*tables: Table) -> str:
+    """The origin of a stream that reads or joins tables: the same while they grow, another once one is replaced."""
+    versions = [table.published() for table in tables]
+    writers = " ".join(str(version.notes.get("stream", version.number)) for version in versions)
+    return hashlib.sha256(writers.encode()).hexdigest()[:12]
 
 
 def stream_table(table: Table) -> DataFrame:
@@ -66,3 +74,8 @@ def stream_table(table: Table) -> DataFrame:
     current = table.current()
     (folder,) = current.folders
     return stream_files(table.spark, table.lakehouse.root.url_of(folder), current.schema)
+
+
+def is_stream_output(table: Table, folder: str) -> bool:
+    """Whether one of a table's folders belongs to Spark's file sink, and so may grow."""
+    return table.lakehouse.root.exists(f"{folder}/_spark_metadata")

@@ -12,7 +12,7 @@ from boardfoot.session import temporary_setting
 from boardfoot.sources.catalog import NO_DOCS, Docs
 from boardfoot.sources.lakehouse import Table
 from boardfoot.sources.literals import literal_rows
-from boardfoot.streaming.progress import Stream
+from boardfoot.streaming.progress import FEED_ORIGIN, Stream
 
 # The aggregates have a few thousand rows at any scale. With a large cluster's number of shuffle partitions,
 # every batch would checkpoint thousands of empty state files.
@@ -26,7 +26,7 @@ class Growth(NamedTuple):
     total: int
 
 
-def append_stream(rows: DataFrame, table: Table, origin: str | None = None, docs: Docs = NO_DOCS) -> Growth:
+def append_stream(rows: DataFrame, table: Table, origin: str = FEED_ORIGIN, docs: Docs = NO_DOCS) -> Growth:
     """Append a stream's available rows to a table.
 
     Spark's file sink keeps a log of complete batches, and readers see only the files in that log.

@@ -13,9 +13,9 @@ from tests import samples
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session far from UTC, so that any dependence on the time zone shows."""
+    """A session far from UTC, so that any dependence on the time zone shows. A failed task is run once more."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -11,10 +11,12 @@ from boardfoot import Lakehouse, open_metrics
 from boardfoot.jobs import JOBS
 from boardfoot.plain_sql import plain_sql
 from boardfoot.plans.gold import gold_fact_sales
+from boardfoot.plans.refresh import SALES_FEEDS, refresh
 from boardfoot.plans.views import metric_summary_publish
 from boardfoot.semantic.definition import Field, bundled_metric_view
-from boardfoot.semantic.registry import publish_summary, register_metric_view
-from tests.samples import line
+from boardfoot.semantic.registry import register_metric_view
+from boardfoot.semantic.summaries import publish_summary
+from tests.samples import LATE, line
 from tests.support import assert_matches_sql, assert_same_rows, deliver
 
 
@@ -79,6 +81,31 @@ def test_a_summary_is_passed_over_once_its_source_or_definition_has_changed(spar
     assert units() == (10, False)
 
 
+def test_a_refresh_renews_summaries_and_sums_only_what_it_wrote(spark, lakehouse, landing):
+    def refresh_after(sales, shipment):
+        deliver(landing, "fact_sales", sales)
+        deliver(landing, "fact_logistics", [shipment])
+        refresh(spark, str(landing), lakehouse, feeds=[*SALES_FEEDS, "fact_logistics"], retries=0)
+
+    refresh_after([line(1), line(2, product_id=900)], (20250101, 1, 101, "Rail", 2.0, 10.0))
+    for name in ("sales_metrics", "logistics_metrics"):
+        publish_summary(lakehouse, bundled_metric_view(name))
+    summary = lakehouse.table("semantic.sales_metrics_summary")
+    of_settled_lines, of_awaiting_lines = summary.current().folders
+
+    deliver(landing, "dim_product", [(900, "Glulam-0900", "Glulam", "B", 2.0, LATE)])
+    refresh_after([line(3)], (20250102, 1, 101, "Rail", 5.0, None))
+
+    families = open_metrics(spark, lakehouse).query(["family"], ["units"])
+    transit = open_metrics(spark, lakehouse, definition="logistics_metrics").query(["Carrier"], ["Average Lead Time"])
+    assert_same_rows(families, [("OSB", 20), ("Glulam", 10)])
+    assert_same_rows(transit, [("Rail", 3.5)])
+    assert reads_only_the_summary(families)
+    assert reads_only_the_summary(transit)
+    assert of_settled_lines in summary.current().folders
+    assert of_awaiting_lines not in summary.current().folders
+
+
 def test_measures_that_dont_roll_up_or_read_the_clock_are_never_stored(spark, lakehouse, landing):
     measures = [
         Field("Buyers", "count(DISTINCT customer_id)", "buyers"),

@@ -138,6 +138,28 @@ def test_an_adhoc_request_with_everything(spark, awkward_feeds):
     assert answer.collect() == [tuple(row.values()) for row in run_sql(awkward_feeds, sql).to_pylist()]
 
 
+def test_sql_can_mix_measures_dimensions_and_source_columns(metrics):
+    statement = """
+        WITH recent AS (
+            SELECT Region, MEASURE(`Average Selling Price`) AS price, count(*) AS lines, min(`Order Month`) AS first
+            FROM sales_metrics
+            WHERE order_date >= date_sub(current_date(), 400) AND qty >= 10
+            GROUP BY 1
+        )
+        SELECT *, '{braces}' AS text FROM recent ORDER BY price DESC;
+    """
+    assert metrics.sql(statement).collect() == [
+        ("Southeast", 19.0, 2, date(2025, 3, 1), "{braces}"),
+        ("Cañón Sur", 0.0, 1, date(2026, 1, 1), "{braces}"),
+    ]
+
+
+def test_sql_sees_the_governed_period_and_the_declared_joins(spark, folder):
+    customers = open_metrics(spark, folder, definition="customer_metrics")
+    answer = customers.sql("SELECT segment, measure(order_lines) FROM customer_metrics GROUP BY ALL -- by segment")
+    assert_same_rows(answer, [("Exporter", 3), (None, 1)])
+
+
 def test_a_definition_over_a_sql_source_with_a_clock_filter(spark, metrics, tmp_path):
     spark.sql(
         "SELECT * FROM VALUES ('Rail', DATE '2025-12-30', 2.0D), ('Rail', DATE '2025-12-31', 6.0D),"

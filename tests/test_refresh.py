@@ -5,6 +5,7 @@ import pytest
 
 from boardfoot.plans.gold import gold_fact_inventory, gold_fact_sales
 from boardfoot.plans.refresh import REFRESH_LOG, SALES_FEEDS, refresh, refresh_sales
+from boardfoot.plans.streams import stream_gold_sales, stream_silver_sales
 from tests.samples import LATE, line
 from tests.support import assert_same_rows, deliver, fail_publishing
 
@@ -60,6 +61,26 @@ def test_a_batch_rebuild_between_refreshes_doubles_nothing(spark, lakehouse, lan
     assert refresh_sales(spark, str(landing), lakehouse).first() == (1, 2, 2, 200.0, 0)
 
 
+def test_streams_from_the_raw_files_between_refreshes_double_nothing(spark, lakehouse, landing):
+    deliver(landing, "fact_sales", [line(1)])
+    for job in (refresh_sales, stream_silver_sales, stream_gold_sales, refresh_sales):
+        job(spark, str(landing), lakehouse)
+        assert lakehouse.read("silver.fact_sales").count() == lakehouse.read("gold.fact_sales").count() == 1
+
+
+def test_gold_starts_over_when_only_a_dimension_was_rebuilt(spark, lakehouse, landing):
+    deliver(landing, "fact_sales", [line(1, channel_id=4)])
+    misspelt = deliver(landing, "dim_channel", [(4, "Storfront")])
+    refresh_sales(spark, str(landing), lakehouse)
+
+    misspelt.unlink()
+    deliver(landing, "dim_channel", [(4, "Storefront")])
+    refresh(spark, str(landing), lakehouse, full=True, feeds=["dim_channel"], retries=0)
+    refresh_sales(spark, str(landing), lakehouse)
+
+    assert_same_rows(lakehouse.read("gold.fact_sales").select("channel_name"), [("Storefront",)])
+
+
 def test_failed_attempts_are_logged_and_retried_without_doubling(spark, lakehouse, landing, monkeypatch):
     deliver(landing, "fact_sales", [line(1), line(1), line(2, cogs=None)])
     fail_publishing(monkeypatch, "silver.fact_sales")
