@@ -8,37 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boardfoot.operators.sizes import estimated_bytes, fits_broadcast, shuffle_partitions
 from boardfoot.session import pin
 
-BROADCAST_LIMIT = "spark.boardfoot.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
-
-# About this much of the key column is counted to find the hot keys.
+# About this much of the key column is counted to find the hot keys; all of it if its size is unknown.
 _SAMPLE_BYTES = 64 * 1024 * 1024
 
 # Hot keys are cut into pieces well below a partition's fair share, as two pieces may hash to one partition.
 _PIECES_PER_PARTITION = 4
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Catalyst's size estimate, which comes from file sizes and is huge when it knows none."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.boardfoot.broadcastLimitBytes``."""
-    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
-
-
-def ids_fit_broadcast(spark: SparkSession, count: int) -> bool:
-    """Whether so many 64-bit ids are within that limit. Ids compress too well to be judged by their files."""
-    return count * 8 <= _broadcast_limit(spark)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
-
-
 def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Left-join facts with dimensions, each given under the name of the key column they share.
 
@@ -66,9 +45,9 @@ def hot_keys(facts: DataFrame, key: str) -> DataFrame:
     At most n keys can each hold more than an n-th of the rows, so the limit loses none and bounds the
     result by the number of partitions. It is pinned because both sides of a join must see the same sample.
     """
-    slots = _PIECES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = _PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     keys = facts.select(F.col(key).alias("_hot_key"))
-    sample = keys.sample(min(1.0, _SAMPLE_BYTES / max(1, estimated_bytes(keys))), seed=0)
+    sample = keys.sample(min(1.0, _SAMPLE_BYTES / (estimated_bytes(keys) or 1)), seed=0)
     counts = sample.rollup("_hot_key").agg(F.count("*").alias("rows"), F.grouping("_hot_key").alias("total"))
     largest = counts.orderBy(F.desc("rows")).limit(slots + 1)
     share = F.col("rows") / F.max("rows").over(Window.partitionBy())

@@ -5,12 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boardfoot.operators.sizes import estimated_bytes, shuffle_partitions
 
-def clustered(rows: DataFrame, *keys: str) -> DataFrame:
+FILE_BYTES = 256 * 1024 * 1024
+
+# Beyond this many, sampling the range bounds costs more than larger files do.
+_MAX_FILES = 100_000
+
+
+def clustered(rows: DataFrame, *keys: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Arrange rows so that each written file covers its own range of the keys.
 
     Parquet's min/max statistics then let a read of a range skip the other files. The input split breaks
-    ties, so a key too large for one task continues in the next file instead of piling up.
+    ties, so a key too large for one task continues in the next file instead of piling up. If the session's
+    shuffle partitions would give files above ``file_bytes``, the rows are cut into more ranges than that.
     """
-    ranged = rows.withColumn("_input_split", F.spark_partition_id()).repartitionByRange(*keys, "_input_split")
+    files = min((estimated_bytes(rows) or 0) // file_bytes, _MAX_FILES)
+    count = [files] if files > shuffle_partitions(rows.sparkSession) else []
+    ranged = rows.withColumn("_input_split", F.spark_partition_id()).repartitionByRange(*count, *keys, "_input_split")
     return ranged.drop("_input_split").sortWithinPartitions(*keys)

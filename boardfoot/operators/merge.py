@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, NamedTuple
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from boardfoot.operators.changes import latest_per_key
-from boardfoot.operators.joins import ids_fit_broadcast
+from boardfoot.operators.sizes import ids_fit_broadcast
 from boardfoot.sources.lakehouse import Table
 
 _BUCKET = "key_bucket"
@@ -56,12 +56,16 @@ def upsert(
     sequence: str,
     buckets: KeyBuckets = DEFAULT_BUCKETS,
     notes: Mapping[str, Any] | None = None,
+    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Merge rows into a table that keeps only each key's row with the greatest ``sequence``.
 
     Batches may come twice or in any order, and readers see the earlier table until the merge is complete. Only
     the buckets that a batch touches are rewritten. If its ids fit a broadcast, the stored rows that it doesn't
     concern are copied without a shuffle. The first merge fixes ``buckets``.
+
+    ``enrich`` gives each change the table's columns, keeping its keys and sequence. Joins belong there rather
+    than in ``changes``, whose keys are also read by themselves.
     """
     base = table.current()
     layout = base.notes.get("buckets")
@@ -72,19 +76,20 @@ def upsert(
     extent = _extent(changes, bucket, [*keys, sequence])
     touched = tuple(f"/{_BUCKET}={number}" for number in extent.buckets)
     affected = [folder for folder in base.folders if not layout or folder.endswith(touched)]
-    stored = table.read_folders(affected, changes.schema)
+    kept = [folder for folder in base.folders if layout and not folder.endswith(touched)]
 
+    incoming = enrich(changes)
+    stored = table.read_folders(affected, incoming.schema)
     if affected and _is_id(first_key) and ids_fit_broadcast(table.spark, extent.rows):
         ids = F.broadcast(changes.select(first_key.name))
         concerned, others = (stored.join(ids, first_key.name, how) for how in ("left_semi", "left_anti"))
-        merged = _newest(concerned, changes, keys, sequence, extent).unionByName(others)
+        merged = _newest(concerned, incoming, keys, sequence, extent).unionByName(others)
     else:
-        merged = _newest(stored, changes, keys, sequence, extent)
+        merged = _newest(stored, incoming, keys, sequence, extent)
     written = table.stage(merged.withColumn(_BUCKET, bucket), split_by=_BUCKET)
 
-    kept = [folder for folder in base.folders if folder not in affected]
     all_notes = {**base.notes, **(notes or {}), "buckets": asdict(buckets)}
-    table.publish([*kept, *written], changes.schema, notes=all_notes, base=base)
+    table.publish([*kept, *written], incoming.schema, notes=all_notes, base=base)
 
 
 def _is_id(key: StructField) -> bool:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from boardfoot.functions.periods import DEFAULT_AS_OF
 from boardfoot.operators.changes import change_feed, latest_per_key
-from boardfoot.operators.joins import ids_fit_broadcast, side_by_side
+from boardfoot.operators.joins import side_by_side
 from boardfoot.operators.merge import DEFAULT_BUCKETS, KeyBuckets, upsert
+from boardfoot.operators.sizes import ids_fit_broadcast
 from boardfoot.semantic.registry import open_metrics
 from boardfoot.sources.catalog import Docs
 from boardfoot.sources.lakehouse import Target, open_lakehouse
@@ -38,8 +39,8 @@ def merge_sales(
     No history is kept. Invalid rows change nothing, and deliveries may be merged twice or in any order.
     """
     star, table = open_star(spark, source), open_lakehouse(spark, target).table(CURRENT_SALES)
-    lines = star.to_gold(VALID_SALES.passing(star.raw("fact_sales")), _CURRENT_COLUMNS)
-    upsert(table, lines, LINE_KEY, "landed_at", buckets)
+    lines = VALID_SALES.passing(star.raw("fact_sales"))
+    upsert(table, lines, LINE_KEY, "landed_at", buckets, enrich=lambda rows: star.to_gold(rows, _CURRENT_COLUMNS))
     return table.read()
 
 

@@ -15,7 +15,8 @@ from pyspark.sql.types import IntegralType
 from boardfoot.functions.periods import ALL_TIME, DEFAULT_AS_OF, Period
 from boardfoot.functions.text import names_in
 from boardfoot.operators.changes import latest_per_key
-from boardfoot.operators.joins import fits_broadcast, star_join
+from boardfoot.operators.joins import star_join
+from boardfoot.operators.sizes import fits_broadcast
 from boardfoot.semantic.definition import ROLLUPS, Field, Join, MetricView, snake_case
 from boardfoot.star import Star
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from boardfoot import Lakehouse, build_session
-from boardfoot.operators.joins import BROADCAST_LIMIT
+from boardfoot.operators.sizes import BROADCAST_LIMIT
 from tests import samples
 
 
@@ -22,6 +22,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "2g",
+            # The tests run thousands of tiny jobs, for which the JVM's optimising compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -70,8 +70,18 @@ def _close(left: object, right: object) -> bool:
     return left == right
 
 
+def _identical(left: pa.Table, right: pa.Table) -> bool:
+    """A shortcut for large results, most of which agree to the last bit."""
+    if any(pa.types.is_nested(field.type) for field in left.schema):
+        return False
+    first, second = (table.sort_by([(name, "ascending") for name in table.column_names]) for table in (left, right))
+    return first.columns == second.columns
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Sequence[tuple]) -> None:
     """The same rows, each as often, in any order, with doubles equal up to the order of summation."""
+    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table) and _identical(actual, expected):
+        return
     got = rows_of(actual)
     wanted = sorted(expected, key=_sort_key) if isinstance(expected, Sequence) else rows_of(expected)
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}: {got[:5]} against {wanted[:5]}"

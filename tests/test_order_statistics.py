@@ -113,6 +113,10 @@ def test_clustering_splits_a_key_too_large_for_one_file(spark, configure):
     assert largest_share(clustered(rows, "key")) < 0.25
 
 
+def test_clustering_cuts_a_large_table_into_more_files_than_the_session_has_partitions(spark):
+    assert clustered(spark.range(40_000), "id", file_bytes=16_000).rdd.getNumPartitions() == 20
+
+
 def test_sampled_frequencies_are_close_and_repeatable(spark, configure):
     folder = data_folder("sf0.1")
     exact = {(column, value): count for column, value, count in value_dictionary(spark, folder).collect()}
