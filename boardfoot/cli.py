@@ -30,6 +30,11 @@ def _instant(value: date) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 # Options are read as YAML. These need to become something richer than YAML's own types.
 _CONVERSIONS: dict[str, Callable[[Any], Any]] = {
     "as_of": _day,
@@ -63,41 +68,48 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="boardfoot", epilog=overview, formatter_class=layout)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB", help="one of the jobs below")
     for name, job in JOBS.items():
-        command = commands.add_parser(name, description=inspect.getdoc(job), formatter_class=layout)
-        parameters = inspect.signature(job).parameters
-        needs_files = parameters["source"].annotation == "str"
-        command.add_argument("--source", required=needs_files, help="the folder with the input files")
-        command.add_argument(
-            "--lakehouse",
-            required="target" in parameters,
-            help="the root of the stored tables; also what is read if there is no --source",
-        )
-        command.add_argument("--name", help="the prefix of the lakehouse's catalog namespaces")
-        command.add_argument("--output", help="a new folder for the result as Parquet; else its start is shown")
-        for option, parameter in parameters.items():
-            if option not in ("spark", "source", "target"):
-                default = f"{DEFAULT_AS_OF}; may be 'today'" if option == "as_of" else parameter.default
-                command.add_argument(
-                    f"--{option.replace('_', '-')}",
-                    type=_option_reader(option),
-                    default=argparse.SUPPRESS,
-                    help=f"default: {default}",
-                )
+        _add_options(commands.add_parser(name, description=inspect.getdoc(job), formatter_class=layout), job)
     return parser
 
 
+def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    parameters = inspect.signature(job).parameters
+    needs_files = parameters["source"].annotation == "str"
+    command.add_argument("--source", required=needs_files, help="the folder with the input files")
+    command.add_argument(
+        "--lakehouse",
+        required="target" in parameters,
+        help="the root of the stored tables; also what is read if there is no --source",
+    )
+    command.add_argument("--name", help="the prefix of the lakehouse's catalog namespaces")
+    command.add_argument("--output", help="a new folder for the result as Parquet; else its start is shown")
+    command.add_argument(
+        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting; repeatable"
+    )
+    for option, parameter in parameters.items():
+        if option not in ("spark", "source", "target"):
+            default = f"{DEFAULT_AS_OF}; may be 'today'" if option == "as_of" else parameter.default
+            command.add_argument(
+                f"--{option.replace('_', '-')}",
+                type=_option_reader(option),
+                default=argparse.SUPPRESS,
+                help=f"default: {default}",
+            )
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and show or store its result."""
+    """Run one job, in the active session or else a new one, and show or store its result."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     job = JOBS[options.pop("job")]
     source, root, name, output = (options.pop(key) for key in ("source", "lakehouse", "name", "output"))
+    settings = dict(options.pop("conf"))
     if not (source or root):
         parser.error("give --source or --lakehouse")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("boardfoot").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session(settings=settings)
     lakehouse = Lakehouse(spark, root, name) if root else None
     if "target" in inspect.signature(job).parameters:
         options["target"] = lakehouse

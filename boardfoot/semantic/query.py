@@ -118,7 +118,8 @@ class Metrics(MetricRows):
             for alias in (item.name, item.column, *item.aliases)
             if alias.lower() in read
         }
-        whole_query = Field(name="query", expr=spelled_out, column="query")
+        # Taken as one measure that doesn't roll up, the query gets the unsummed rows and the joins that it reads.
+        whole_query = Field(name="the whole query", expr=spelled_out, column="the_whole_query")
         rows = self._groupable(list(dict.fromkeys(aliases.values())), [whole_query]).rows
         table = rows.withColumns({alias: rows[f"`{working_name(item)}`"] for alias, item in aliases.items()})
 

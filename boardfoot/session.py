@@ -46,7 +46,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Change a session setting for a moment. Threads take turns, so the original value always comes back."""
+    """Change a session setting for a moment; keep it short, as queries that other threads start meanwhile see it.
+
+    Threads that change settings take turns, so the original value always comes back.
+    """
     with _SETTINGS_LOCK:
         original = spark.conf.get(key, None)
         spark.conf.set(key, str(value))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from boardfoot.sources.catalog import Docs
 from boardfoot.sources.feeds import FILES_PER_BATCH, stream_feed
 from boardfoot.sources.lakehouse import Lakehouse, Target, open_lakehouse
-from boardfoot.streaming.progress import Stream, present_origin
-from boardfoot.streaming.sinks import Growth, append_stream
+from boardfoot.streaming.progress import present_origin
+from boardfoot.streaming.sinks import Growth, append_stream, skip_backlog
 
 
 def ingest_feed(
@@ -29,8 +29,8 @@ def ingest_feed(
     table = lakehouse.table(f"bronze.{name}")
     origin = origin or present_origin(table)
     rows = stream_feed(lakehouse.spark, source, name, files_per_batch)
-    if not include_existing and not Stream.into(table, origin).resumed:
-        rows = rows.where("false")
+    if not include_existing:
+        skip_backlog(rows, table, origin)
     return append_stream(rows, table, origin, Docs(f"The {name} feed as it landed"))
 
 

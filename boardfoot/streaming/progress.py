@@ -47,15 +47,27 @@ class Stream:
         """Whether the table's rows come from this stream by now. A stream without any input runs no batch."""
         return self.table.current().notes.get("stream") == self.id
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start on the input that is available now. Monitoring shows the query under the table's catalog name."""
-        checkpoint = self.table.lakehouse.root.url_of(f"{self.table.home}/_checkpoints/{self.id}")
-        return writer.trigger(availableNow=True).start(queryName=self.table.sql_name, checkpointLocation=checkpoint)
+    def has_completed_a_batch(self) -> bool:
+        """Whether the checkpoint records a finished batch, which the table doesn't show if the run then crashed."""
+        return any(name.isdigit() for name in self.table.lakehouse.root.list(f"{self._checkpoint}/commits"))
+
+    def start(self, writer: DataStreamWriter, single_batch: bool = False) -> StreamingQuery:
+        """Start on the input that is available now. Monitoring shows the query under the table's catalog name.
+
+        A ``single_batch`` takes all that input at once, unless an unfinished batch is left; then it is that one.
+        """
+        triggered = writer.trigger(once=True) if single_batch else writer.trigger(availableNow=True)
+        checkpoint = self.table.lakehouse.root.url_of(self._checkpoint)
+        return triggered.start(queryName=self.table.sql_name, checkpointLocation=checkpoint)
 
     def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Pass each available batch and its number to a function. After a failure the last batch may come again."""
         self.start(rows.writeStream.foreachBatch(handle)).awaitTermination()
 
+    @property
+    def _checkpoint(self) -> str:
+        return f"{self.table.home}/_checkpoints/{self.id}"
+
 
 def present_origin(table: Table) -> str:
     """The origin under which a table's stream would resume."""

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from boardfoot.operators.merge import DEFAULT_BUCKETS, KeyBuckets, upsert
 from boardfoot.session import temporary_setting
@@ -33,15 +34,32 @@ def append_stream(rows: DataFrame, table: Table, origin: str = FEED_ORIGIN, docs
     """
     stream = Stream.into(table, origin)
     earlier = table.current().notes["rows"] if stream.resumed else 0
-    folder = f"{table.home}/{stream.id}"
-    writer = rows.writeStream.format("parquet").option("path", table.lakehouse.root.url_of(folder))
-    stream.start(writer).awaitTermination()
+    stream.start(_file_sink(rows, stream)).awaitTermination()
+    folder = _output_folder(stream)
     # A count reads only the files' footers. Unlike the run's progress, it includes the batches of a crashed run.
     total = table.read_folders([folder], rows.schema).count()
     table.publish([folder], rows.schema, docs, {**stream.notes, "rows": total})
     return Growth(total - earlier, total)
 
 
+def skip_backlog(rows: DataFrame, table: Table, origin: str = FEED_ORIGIN) -> None:
+    """Have a new ``append_stream`` pass over the input that is there now. A stream that has begun is left alone.
+
+    The backlog is exactly the stream's first batch, so even after a crash nothing that arrives later is skipped.
+    """
+    stream = Stream.into(table, origin)
+    if not stream.resumed and not stream.has_completed_a_batch():
+        stream.start(_file_sink(rows.where("false"), stream), single_batch=True).awaitTermination()
+
+
+def _output_folder(stream: Stream) -> str:
+    return f"{stream.table.home}/{stream.id}"
+
+
+def _file_sink(rows: DataFrame, stream: Stream) -> DataStreamWriter:
+    return rows.writeStream.format("parquet").option("path", stream.table.lakehouse.root.url_of(_output_folder(stream)))
+
+
 def keep_aggregate(
     aggregate: DataFrame,
     table: Table,

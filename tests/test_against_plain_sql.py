@@ -2,38 +2,27 @@
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
 from boardfoot import Lakehouse
 from boardfoot.jobs import JOBS
 from boardfoot.plain_sql import plain_sql
 from boardfoot.plans.refresh import refresh
+from boardfoot.session import concurrently
 from boardfoot.sources.feeds import SCHEMAS
 from tests.support import assert_matches_sql, data_folder
 
 STATED = [name for name, job in JOBS.items() if plain_sql(job)]
 
-# Jobs that must still return rows, or still publish their tables, when there is no data at all.
-DEFINED_WHEN_EMPTY = [
-    "lakehouse_full_refresh",
-    "gold_fact_sales",
-    "calendar_build",
-    "sales_expectation_metrics",
-    "sales_expectation_modes",
-    "fact_orphan_keys",
-    "sales_row_reconciliation",
-    "metrics_from_change_feed",
-    "stream_sales_upsert",
-    "stream_monthly_metrics",
-    "metrics_drill_region_mill",
-    "dashboard_refresh",
-    "kpi_counters_filtered",
-    "margin_bridge",
-    "on_time_slip_customers",
-    "forecast_next_months",
-]
+# Without data, training is refused instead.
+NEEDING_ROWS = ["forecast_train"]
+
+# Given a lakehouse as their source, these add to it, so they can't share one with the other jobs.
+ADDING_TO_THEIR_SOURCE = ["gold_views_publish", "metric_summary_publish"]
 
-# Between them, these use every way of reaching a dimension or a stored table.
+# Between them, these use every way of reaching a dimension.
 JOINING = [
     "gold_fact_sales",
     "metrics_by_dimension",
@@ -52,41 +41,37 @@ JOINING = [
     "audit_thumbs_down_questions",
     "missing_dimension_rows",
     "mill_monthly_scorecard",
+    "stream_gold_sales",
+    "stream_monthly_metrics",
 ]
 
 
-def check(spark, name, folder, source=None):
-    assert_matches_sql(JOBS[name](spark, source or folder), folder, plain_sql(JOBS[name]))
+@pytest.fixture(scope="module")
+def refreshed(spark, awkward_feeds, tmp_path_factory):
+    lakehouse = Lakehouse(spark, str(tmp_path_factory.mktemp("refreshed")))
+    refresh(spark, awkward_feeds, lakehouse, feeds=list(SCHEMAS), retries=0)
+    return lakehouse
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_shared_tables(spark, name):
-    check(spark, name, data_folder("sf0.01"))
+def check(spark, name, source, feeds):
+    """Compare a job on a source with its statement over the feeds that the source holds or was built from."""
+    try:
+        assert_matches_sql(JOBS[name](spark, source), feeds, plain_sql(JOBS[name]))
+    except Exception as failure:
+        failure.add_note(f"{name} was run on {source}")
+        raise
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_feeds, name):
-    check(spark, name, awkward_feeds)
-
-
-@pytest.mark.parametrize("name", DEFINED_WHEN_EMPTY)
-def test_without_rows(spark, empty_feeds, name):
-    check(spark, name, empty_feeds)
+def test_on_realistic_awkward_empty_and_stored_tables(spark, awkward_feeds, empty_feeds, refreshed, name):
+    folders = [data_folder("sf0.01"), awkward_feeds, *([] if name in NEEDING_ROWS else [empty_feeds])]
+    cases = [(folder, folder) for folder in folders]
+    reads_lakehouses = inspect.signature(JOBS[name]).parameters["source"].annotation == "Source"
+    if reads_lakehouses and name not in ADDING_TO_THEIR_SOURCE:
+        cases.append((refreshed, awkward_feeds))
+    concurrently(spark, lambda case: check(spark, name, *case), cases)
 
 
 @pytest.mark.usefixtures("no_broadcasts")
-@pytest.mark.parametrize("name", [*JOINING, "stream_gold_sales", "stream_monthly_metrics"])
-def test_when_no_dimension_fits_a_broadcast(spark, awkward_feeds, name):
-    check(spark, name, awkward_feeds)
-
-
-@pytest.fixture(scope="module")
-def refreshed(spark, awkward_feeds, tmp_path_factory):
-    lakehouse = Lakehouse(spark, str(tmp_path_factory.mktemp("refreshed")))
-    refresh(spark, awkward_feeds, lakehouse, feeds=list(SCHEMAS), retries=0)
-    return lakehouse
-
-
-@pytest.mark.parametrize("name", JOINING)
-def test_from_a_refreshed_lakehouse(spark, awkward_feeds, refreshed, name):
-    check(spark, name, awkward_feeds, source=refreshed)
+def test_when_no_dimension_fits_a_broadcast(spark, awkward_feeds):
+    concurrently(spark, lambda name: check(spark, name, awkward_feeds, awkward_feeds), JOINING)

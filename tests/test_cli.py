@@ -58,7 +58,12 @@ def test_training_and_then_scoring_request_files(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "arguments",
-    [["top_mills"], ["refresh", "--source", "feeds"], ["on_time_slip", "--source", "feeds", "--as-of", "soon"]],
+    [
+        ["top_mills"],
+        ["refresh", "--source", "feeds"],
+        ["on_time_slip", "--source", "feeds", "--as-of", "soon"],
+        ["top_mills", "--source", "feeds", "--conf", "no.value"],
+    ],
 )
 def test_incomplete_commands_are_refused(arguments):
     with pytest.raises(SystemExit) as stop:
