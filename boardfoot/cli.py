@@ -16,6 +16,7 @@ from boardfoot.functions.periods import DEFAULT_AS_OF, Period
 from boardfoot.jobs import JOBS, JOBS_BY_AREA
 from boardfoot.operators.expectations import Expectation
 from boardfoot.operators.merge import KeyBuckets
+from boardfoot.semantic.definition import MetricError
 from boardfoot.session import build_session
 from boardfoot.sources.lakehouse import Lakehouse
 from boardfoot.sources.price_list import PriceListDatabase
@@ -50,10 +51,12 @@ _CONVERSIONS: dict[str, Callable[[Any], Any]] = {
 _VERBATIM = ("sql", "where", "having", "definition", "family", "region")
 
 
-def _option_reader(name: str) -> Callable[[str], Any]:
+def _option_reader(parameter: inspect.Parameter) -> Callable[[str], Any]:
     def value(text: str) -> Any:
-        parsed = text if name in _VERBATIM else yaml.safe_load(text)
-        return _CONVERSIONS[name](parsed) if name in _CONVERSIONS else parsed
+        parsed = text if parameter.name in _VERBATIM else yaml.safe_load(text)
+        if parameter.annotation.startswith("Sequence") and isinstance(parsed, str):
+            return [parsed]
+        return _CONVERSIONS[parameter.name](parsed) if parameter.name in _CONVERSIONS else parsed
 
     return value
 
@@ -91,7 +94,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             default = f"{DEFAULT_AS_OF}; may be 'today'" if option == "as_of" else parameter.default
             command.add_argument(
                 f"--{option.replace('_', '-')}",
-                type=_option_reader(option),
+                type=_option_reader(parameter),
                 default=argparse.SUPPRESS,
                 help=f"default: {default}",
             )
@@ -114,7 +117,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "target" in inspect.signature(job).parameters:
         options["target"] = lakehouse
 
-    result = job(spark, source or lakehouse, **options)
+    try:
+        result = job(spark, source or lakehouse, **options)
+    except (MetricError, FileNotFoundError) as mistake:
+        parser.error(str(mistake))
     if output:
         result.write.parquet(output)
     else:

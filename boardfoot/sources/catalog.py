@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -31,39 +32,53 @@ class Docs:
 
 NO_DOCS = Docs()
 
+_FOLDER = "stored_folder"
+_INDEX_DOCS = Docs("Current and superseded folders together; query the view without the suffix __folders instead")
+
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     """Create a namespace unless it exists."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {_text(location)}")
 
 
-def create_view(spark: SparkSession, name: str, query: str, docs: Docs = NO_DOCS, columns: str = "") -> None:
-    """Create or replace a view in one step."""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} {columns} {_clauses(docs)} AS {query}")
+def create_view(spark: SparkSession, name: str, query: str, docs: Docs = NO_DOCS, columns: Sequence[str] = ()) -> None:
+    """Create or replace a view in one step. Its ``columns`` must be listed if the docs describe any."""
+    comments = {column: f" COMMENT {_text(comment)}" for column, comment in docs.columns.items()}
+    listed = ", ".join(f"`{column}`{comments.get(column, '')}" for column in columns)
+    heading = f"{name} ({listed})" if listed else name
+    spark.sql(f"CREATE OR REPLACE VIEW {heading} {_clauses(docs)} AS {query}")
 
 
-def register(spark: SparkSession, name: str, folders: Sequence[str], schema: StructType, docs: Docs) -> None:
+def register(spark: SparkSession, name: str, home: str, folders: Sequence[str], schema: StructType, docs: Docs) -> None:
     """Point a catalog name at Parquet folders: an external table for one folder, a view for several.
 
     Neither kind owns its files, so replacing the entry never removes data. An entry that keeps its shape
-    is repointed in one step.
+    is repointed in one step. ``home`` is the folder that the table's own folders are written below.
     """
-    existing = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
-    if existing not in (None, "EXTERNAL", "VIEW"):
-        raise ValueError(f"{name} is a table that this lakehouse doesn't own")
+    kind = _kind_of(spark, name)
     described = StructType([_described(column, docs) for column in schema])
-    if existing == "EXTERNAL" and len(folders) == 1 and spark.table(name).schema == described:
-        _repoint_table(spark, name, folders[0], docs)
-        return
-    if existing == "EXTERNAL":
-        spark.sql(f"DROP TABLE {name}")
     if len(folders) > 1:
-        _create_folder_view(spark, name, folders, schema, docs)
-        return
-    if existing == "VIEW":
-        spark.sql(f"DROP VIEW {name}")
-    location = _text(folders[0])
-    spark.sql(f"CREATE TABLE {name} ({described.toDDL()}) USING parquet LOCATION {location} {_clauses(docs)}")
+        query = _select_from_folders(spark, f"{name}__folders", home, folders, schema)
+        if kind == "TABLE":
+            spark.sql(f"DROP TABLE {name}")
+        create_view(spark, name, query, docs, schema.names)
+    elif kind == "TABLE" and spark.table(name).schema == described:
+        _repoint_table(spark, name, folders[0], docs)
+    else:
+        if kind:
+            spark.sql(f"DROP {kind} {name}")
+        location = _text(folders[0])
+        spark.sql(f"CREATE TABLE {name} ({described.toDDL()}) USING parquet LOCATION {location} {_clauses(docs)}")
+
+
+def _kind_of(spark: SparkSession, name: str) -> str | None:
+    """TABLE, VIEW or None. A managed table is refused, as dropping it would delete somebody's data."""
+    if not spark.catalog.tableExists(name):
+        return None
+    kind = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}.get(spark.catalog.getTable(name).tableType)
+    if kind is None:
+        raise ValueError(f"{name} is a table that this lakehouse doesn't own")
+    return kind
 
 
 def _repoint_table(spark: SparkSession, name: str, folder: str, docs: Docs) -> None:
@@ -74,19 +89,18 @@ def _repoint_table(spark: SparkSession, name: str, folder: str, docs: Docs) -> N
         spark.sql(f"ALTER TABLE {name} SET {_clauses(Docs(tags=docs.tags))}")
 
 
-def _create_folder_view(
-    spark: SparkSession, name: str, folders: Sequence[str], schema: StructType, docs: Docs
-) -> None:
-    parent = folders[0].rpartition("/")[0]
-    while not all(folder.startswith(f"{parent}/") for folder in folders):
-        parent = parent.rpartition("/")[0]
-    pattern = f"{parent}/{{{','.join(folder.removeprefix(f'{parent}/') for folder in folders)}}}"
-    columns = ", ".join(
-        f"`{column}` COMMENT {_text(docs.columns[column])}" if column in docs.columns else f"`{column}`"
-        for column in schema.names
+def _select_from_folders(spark: SparkSession, index: str, home: str, folders: Sequence[str], schema: StructType) -> str:
+    """Add the folders as partitions of the external table ``index``, and return a query of just these."""
+    if _kind_of(spark, index) and spark.table(index).drop(_FOLDER).schema != schema:
+        spark.sql(f"DROP TABLE {index}")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {index} ({schema.toDDL()}, {_FOLDER} string) USING parquet"
+        f" PARTITIONED BY ({_FOLDER}) LOCATION {_text(home)} {_clauses(_INDEX_DOCS)}"
     )
-    selected = ", ".join(f"`{column}`" for column in schema.names)
-    create_view(spark, name, f"SELECT {selected} FROM parquet.`{pattern}`", docs, f"({columns})")
+    labels = {folder: _text(hashlib.sha256(folder.encode()).hexdigest()[:16]) for folder in folders}
+    partitions = (f"PARTITION ({_FOLDER} = {label}) LOCATION {_text(folder)}" for folder, label in labels.items())
+    spark.sql(f"ALTER TABLE {index} ADD IF NOT EXISTS {' '.join(partitions)}")
+    return f"SELECT * EXCEPT ({_FOLDER}) FROM {index} WHERE {_FOLDER} IN ({', '.join(labels.values())})"
 
 
 def _described(column: StructField, docs: Docs) -> StructField:

@@ -226,8 +226,8 @@ class Table:
     def register(self, version: Version) -> None:
         """Point the table's catalog entry at a version."""
         self.lakehouse.create_namespace(self.layer)
-        urls = [self.lakehouse.root.url_of(folder) for folder in version.folders]
-        catalog.register(self.spark, self.sql_name, urls, version.schema, version.docs)
+        home, *folders = map(self.lakehouse.root.url_of, (self.home, *version.folders))
+        catalog.register(self.spark, self.sql_name, home, folders, version.schema, version.docs)
 
     def _version_file(self, number: int) -> str:
         return f"{self.home}/_versions/{number:08d}.json"

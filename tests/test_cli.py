@@ -28,7 +28,7 @@ def test_building_a_table_and_asking_it_a_question(spark, landing, tmp_path, cap
     assert spark.table("shell_gold.fact_sales").count() == 3
 
     question = {
-        "--dimensions": "[Mill]",
+        "--dimensions": "Mill",
         "--measures": "[Units Sold]",
         "--selections": "{Region: Southeast}",
         "--where": "`Mill` != 'a: b'",
@@ -63,9 +63,11 @@ def test_training_and_then_scoring_request_files(spark, tmp_path):
         ["refresh", "--source", "feeds"],
         ["on_time_slip", "--source", "feeds", "--as-of", "soon"],
         ["top_mills", "--source", "feeds", "--conf", "no.value"],
+        ["top_mills", "--source", "no/such/folder"],
+        ["metric_view_adhoc_query", "--source", "feeds", "--dimensions", "Planet"],
     ],
 )
-def test_incomplete_commands_are_refused(arguments):
+def test_incomplete_and_mistaken_commands_are_refused(arguments):
     with pytest.raises(SystemExit) as stop:
         main(arguments)
     assert stop.value.code == 2

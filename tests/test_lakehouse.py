@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from boardfoot import Lakehouse
@@ -62,6 +64,23 @@ def test_the_catalog_follows_appends_replacements_and_new_columns(spark, lakehou
     assert catalog_entry(table) == docs
 
 
+def test_a_table_of_several_folders_shows_only_its_current_ones(spark, lakehouse):
+    table = lakehouse.table("gold.numbers")
+
+    def publish_split(rows):
+        table.publish(table.stage(rows.withColumn("odd", rows.id % 2), split_by="odd"), rows.schema)
+        return spark.table(table.sql_name)
+
+    running_query = publish_split(spark.range(2))
+    assert ids(publish_split(spark.range(2, 5))) == [2, 3, 4]
+    assert ids(running_query) == [0, 1]
+
+    for folder in lakehouse.superseded_folders(keep_versions=1):
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert ids(spark.table(table.sql_name)) == [2, 3, 4]
+    assert_same_rows(publish_split(spark.range(2).selectExpr("id", "'new' AS note")), [(0, "new"), (1, "new")])
+
+
 def test_documenting_again_adds_no_version(spark, lakehouse):
     table = lakehouse.table("gold.numbers")
     table.replace(spark.range(1), Docs(tags={"quality": "gold"}))
