@@ -52,12 +52,19 @@ def score_request_files(spark: SparkSession, source: str, target: Lakehouse | st
 
 
 def forecast_series_monthly(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the monthly demand per product and region that the forecaster trains on."""
+    """Give the monthly demand per product and region that the forecaster trains on.
+
+    ``ds`` is the month's first day and ``y`` its units. Months without lines have no row.
+    """
     return monthly_demand(open_star(spark, source).silver("fact_sales"))
 
 
 def forecast_train(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Fit and store the model of every product and region; return it with one row per month of the year."""
+    """Fit and store the model of every product and region; return it with one row per month of the year.
+
+    A series' forecast for a month is its ``level`` times that month's ``seasonal`` factor. Series with fewer than
+    18 observed months get no seasonality. Without any training data the job fails and the earlier model stays.
+    """
     model = train(forecast_series_monthly(spark, source), open_lakehouse(spark, target))
     months = model.selectExpr("*", "posexplode(seasonal) AS (place, factor)")
     return months.selectExpr(*SERIES_KEYS, "place + 1 AS month_of_year", "observations", "level", "factor AS seasonal")

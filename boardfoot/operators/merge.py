@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from boardfoot.operators.changes import latest_per_key
-from boardfoot.operators.sizes import ids_fit_broadcast
+from boardfoot.operators.sizes import count_fits_broadcast
 from boardfoot.sources.lakehouse import Table
 
 _BUCKET = "key_bucket"
@@ -80,7 +80,7 @@ def upsert(
 
     incoming = enrich(changes)
     stored = table.read_folders(affected, incoming.schema)
-    if affected and _is_id(first_key) and ids_fit_broadcast(table.spark, extent.rows):
+    if affected and _is_id(first_key) and count_fits_broadcast(table.spark, extent.rows):
         ids = F.broadcast(changes.select(first_key.name))
         concerned, others = (stored.join(ids, first_key.name, how) for how in ("left_semi", "left_anti"))
         merged = _newest(concerned, incoming, keys, sequence, extent).unionByName(others)

@@ -3,6 +3,9 @@
 Spark's exact ``percentile`` gathers all distinct values of a group in one task's memory. Here a histogram
 shows which few buckets hold the wanted ranks, and only those are looked at again. Values are never sorted
 or shuffled as a whole: each pass is a scan with map-side counts.
+
+A bucket is a row with its ``_group`` and that group's ``total`` of values, its own ``size``, the rank of its first
+value (``start``, counted from 0), and its ``low`` and ``high`` value.
 """
 
 from __future__ import annotations
@@ -87,6 +90,7 @@ def _placed(buckets: DataFrame, parent: str) -> DataFrame:
 
 
 def _subdivided(values: DataFrame, buckets: DataFrame, part: str) -> DataFrame:
+    """The buckets cut into smaller ones, by an expression that says which part a value falls into."""
     inside = star_join(values, {"_group": buckets}).where("_value >= low AND _value <= high")
     parts = inside.groupBy("_group", "total", "start", F.expr(part)).agg(*map(F.expr, _BUCKET_STATISTICS))
     return _placed(parts, "_group, start")
@@ -106,6 +110,7 @@ def _holds_a_wanted_rank(probabilities: Iterable[float]) -> str:
 
 
 def _interpolated(probability: float) -> Column:
+    """A quantile, as an aggregate over a group's buckets once each holds a single distinct value."""
     position = _position(probability)
     below, above = (f"max(if({_holds(side + position)}, low, NULL))" for side in ("floor", "ceil"))
     weight = f"({position} - floor{position})"

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 BROADCAST_LIMIT = "spark.boardfoot.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
+_TINY = 1024 * 1024
+
 # For a source without statistics Catalyst starts from 2**63 bytes, and projections scale that down a little.
 _NO_ESTIMATE = 2**53
 
@@ -18,13 +20,18 @@ def estimated_bytes(rows: DataFrame) -> int | None:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are known to be within the session's ``spark.boardfoot.broadcastLimitBytes``."""
+    """Whether the rows are known to be within the session's ``spark.boardfoot.broadcastLimitBytes``.
+
+    Compressed files may hold far more rows than their size suggests, so all but tiny tables are also counted.
+    """
     size = estimated_bytes(rows)
-    return size is not None and size <= _broadcast_limit(rows.sparkSession)
+    if size is None or size > _broadcast_limit(rows.sparkSession):
+        return False
+    return size <= _TINY or count_fits_broadcast(rows.sparkSession, rows.count())
 
 
-def ids_fit_broadcast(spark: SparkSession, count: int) -> bool:
-    """Whether so many 64-bit ids are within that limit. Ids compress too well to be judged by their files."""
+def count_fits_broadcast(spark: SparkSession, count: int) -> bool:
+    """Whether the 64-bit keys of so many rows are within that limit; by default, up to four million are."""
     return count * 8 <= _broadcast_limit(spark)
 
 

@@ -11,7 +11,7 @@ from boardfoot.functions.periods import DEFAULT_AS_OF
 from boardfoot.operators.changes import change_feed, latest_per_key
 from boardfoot.operators.joins import side_by_side
 from boardfoot.operators.merge import DEFAULT_BUCKETS, KeyBuckets, upsert
-from boardfoot.operators.sizes import ids_fit_broadcast
+from boardfoot.operators.sizes import count_fits_broadcast
 from boardfoot.semantic.registry import open_metrics
 from boardfoot.sources.catalog import Docs
 from boardfoot.sources.lakehouse import Target, open_lakehouse
@@ -58,7 +58,7 @@ def changes_since(versions: DataFrame, since: datetime) -> DataFrame:
     is_recent = F.col("landed_at") >= since
     history, recent = versions.where(~is_recent), versions.where(is_recent)
     touched = recent.select(*LINE_KEY)
-    if ids_fit_broadcast(versions.sparkSession, recent.count()):
+    if count_fits_broadcast(versions.sparkSession, recent.count()):
         before = current_lines(history.join(F.broadcast(touched), LINE_KEY, "left_semi"))
     else:
         before = current_lines(history).join(touched.distinct(), LINE_KEY, "left_semi")

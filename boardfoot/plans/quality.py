@@ -34,14 +34,20 @@ LINKS = {
 def sales_expectation_metrics(
     spark: SparkSession, source: Source, expectation: Expectation = VALID_SALES
 ) -> DataFrame:
-    """Count the raw order lines that pass and fail each rule, and all rules together."""
+    """Count the raw order lines that pass and fail each rule, and all rules together.
+
+    A line may fail several rules. ``null_rows`` tells missing values from wrong ones, which have other causes.
+    """
     return expectation.metrics(open_star(spark, source).raw("fact_sales"))
 
 
 def sales_quarantine(
     spark: SparkSession, source: Source, target: Target = None, expectation: Expectation = VALID_SALES
 ) -> DataFrame:
-    """Split the raw order lines into a clean table and a quarantine; return the latter, with the reasons."""
+    """Split the raw order lines into a clean table and a quarantine; return the latter, with the reasons.
+
+    Together the two tables are exactly the input, so rejected lines can be repaired and delivered again.
+    """
     lakehouse = open_lakehouse(spark, target)
     clean, quarantine = lakehouse.table("silver.fact_sales_clean"), lakehouse.table("ops.fact_sales_quarantine")
     expectation.load(open_star(spark, source).raw("fact_sales"), clean, "quarantine", quarantine)
@@ -82,7 +88,10 @@ def sales_expectation_modes(
 
 
 def dimension_key_duplicates(spark: SparkSession, source: Source) -> DataFrame:
-    """List the dimension and price list keys that occur more than once, as a join would multiply facts."""
+    """List the dimension and price list keys that occur more than once, as a join would multiply facts.
+
+    ``distinct_rows`` is 1 for mere repeats, and greater where the rows contradict each other.
+    """
     star = open_star(spark, source)
     return stack(
         duplicate_keys(star.raw(name), key).selectExpr(
@@ -142,7 +151,11 @@ def missing_dimension_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def sales_row_reconciliation(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Account for every raw order line and its money: dropped, undated, too old, or in the governed metrics."""
+    """Account for every raw order line and its money: dropped, undated, too old, or in the governed metrics.
+
+    It explains why the dashboard's totals are below those of the source system. A line counts under the first
+    outcome that applies, so the four rows add up to the raw table.
+    """
     star = open_star(spark, source)
     outcomes = {
         "failed_expectation": ~VALID_SALES.holds(),
@@ -161,7 +174,10 @@ def sales_row_reconciliation(spark: SparkSession, source: Source, as_of: date =
 
 
 def on_time_flag_check(spark: SparkSession, source: Source) -> DataFrame:
-    """Count, per mill, the valid order lines whose on-time flag agrees with their dates, and those that don't."""
+    """Count, per mill, the valid order lines whose on-time flag agrees with their dates, and those that don't.
+
+    The on-time measure trusts the flag, so this says how far it can be trusted at each mill.
+    """
     # A line gets the first finding that applies. Real date keys compare as their dates do.
     findings = {
         "undated": f"({is_date_key('order_date_key')} AND {is_date_key('ship_date_key')}) IS NOT TRUE",

@@ -114,9 +114,9 @@ def refresh(
     """Bring the lakehouse up to date with the files that are new, or with ``full`` rebuild it from all files.
 
     A failed attempt is retried, and resumes where it stopped without doubling rows. Every table's outcome
-    and counts are added to ``ops.refresh_log``; the entries of the successful attempt are returned.
-    Metric summaries that have been published are kept current too.
-    ``feeds`` may also name ``price_list`` and ``audit_log``, which go no further than bronze.
+    and counts are added to ``ops.refresh_log``; the entries of the successful attempt are returned. Metric
+    summaries that have been published are kept current too. ``feeds`` may also name ``price_list`` and
+    ``audit_log``, which go no further than bronze.
     """
     lakehouse, run_id = open_lakehouse(spark, target), unique_id()
 

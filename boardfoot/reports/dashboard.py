@@ -92,7 +92,10 @@ def kpi_counters_filtered(
     as_of: date = DEFAULT_AS_OF,
     days: int = DEFAULT_DAYS,
 ) -> DataFrame:
-    """Give the five headline figures of the last ``days`` under a viewer's selections; always one row."""
+    """Give the five headline figures of the last ``days`` under a viewer's selections; always one row.
+
+    ``selections`` maps dimensions to one value or to a list of them; an empty mapping selects everything.
+    """
     metrics = open_metrics(spark, source, as_of).during(Period.trailing_days(as_of, days))
     return metrics.selecting(selections).query([], KPIS)
 

@@ -12,7 +12,10 @@ _BOX = {f"lead_{name}": probability for name, probability in FIVE_NUMBERS.items(
 
 
 def lead_time_box_plot(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the exact minimum, quartiles and maximum of each carrier's lead times."""
+    """Give the exact minimum, quartiles and maximum of each carrier's lead times.
+
+    These are the dashboard's box plots. A carrier without any lead time stays, with null figures.
+    """
     shipments = open_star(spark, source).mill_fact("fact_logistics", "carrier", "lead_time_days")
     summary = exact_quantiles(shipments, ["carrier"], "lead_time_days", _BOX)
     return summary.withColumnRenamed("count", "timed_shipments")

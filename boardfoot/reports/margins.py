@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardfoot.functions.numbers import ratio_or_zero
@@ -83,7 +83,11 @@ def bridge_cells(lines: DataFrame, cells: Sequence[str], is_now: Column) -> Data
 def margin_bridge_by_cell(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, cells: Sequence[str] = BRIDGE_CELLS
 ) -> DataFrame:
-    """Attribute the last full year's change in margin to volume, mix, price, cost and yield, cell by cell."""
+    """Attribute the last full year's change in margin to volume, mix, price, cost and yield, cell by cell.
+
+    Volume is the growth of all units, and mix a cell's growth beyond that. Price and cost are the changes per unit
+    in net price and in standard cost. Yield is the change in actual cost per dollar of standard cost.
+    """
     columns = (*cells, "order_date", "qty", "net_sales", "cogs_total", "std_cost")
     lines = open_star(spark, source).sales(*columns, period=Period.last_full(as_of, YEAR, count=2))
     return bridge_cells(lines, cells, Period.last_full(as_of, YEAR).contains("order_date"))
@@ -92,23 +96,33 @@ def margin_bridge_by_cell(
 def margin_bridge(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, cells: Sequence[str] = BRIDGE_CELLS
 ) -> DataFrame:
-    """Give the seven steps of the waterfall from one year's margin to the next, and mark the main cause."""
+    """Give the seven steps of the waterfall from one year's margin to the next, and mark the main cause.
+
+    The steps are the earlier margin, the five effects summed over all cells, and the later margin, which the first
+    six add up to. The main cause is the effect of the greatest size.
+    """
     effects = {name: f"{name}_effect" for name in EFFECTS}
     steps = {"margin_before": "margin_before", **effects, "margin_now": "margin_now"}
     totals = margin_bridge_by_cell(spark, source, as_of, cells).selectExpr(
         *(f"coalesce(sum({column}), 0) AS {column}" for column in steps.values())
     )
-    rows = ", ".join(f"{position}, '{step}', {column}" for position, (step, column) in enumerate(steps.items(), 1))
-    largest_effect = f"ORDER BY position IN (1, {len(steps)}), abs(amount) DESC, position"
-    return totals.selectExpr(f"stack({len(steps)}, {rows}) AS (position, step, amount)").selectExpr(
+    entries = ", ".join(f"{position}, '{step}', {column}" for position, (step, column) in enumerate(steps.items(), 1))
+    waterfall = totals.selectExpr(f"stack({len(steps)}, {entries}) AS (position, step, amount)")
+
+    so_far = F.sum("amount").over(Window.orderBy("position"))
+    effects_by_size = Window.orderBy(~F.col("step").isin(*EFFECTS), F.abs("amount").desc(), "position")
+    return waterfall.select(
         "*",
-        "if(step = 'margin_now', amount, sum(amount) OVER (ORDER BY position)) AS running_total",
-        f"row_number() OVER ({largest_effect}) = 1 AS main_cause",
+        F.when(F.col("step") == "margin_now", F.col("amount")).otherwise(so_far).alias("running_total"),
+        (F.row_number().over(effects_by_size) == 1).alias("main_cause"),
     ).orderBy("position")
 
 
 def net_sales_year_over_year(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare each month's net sales by region with the same month a year earlier, in all dated years."""
+    """Compare each month's net sales by region with the same month a year earlier, in all dated years.
+
+    If that month had no lines there is no comparison; the month before it never stands in.
+    """
     dated = open_metrics(spark, source).during(ALL_TIME).knowing("Order Date")
     months = dated.query(["Region", "Order Month"], ["net_sales"])
     last_year = months_earlier("net_sales", ["region_name"], "order_month", YEAR)

@@ -71,7 +71,11 @@ def federated_price_discount(spark: SparkSession, source: Source, price_list: Pr
 def price_list_discount_by_region(
     spark: SparkSession, source: Source, price_list: PriceList = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Show the governed period's discount against ERP list prices by region, and how many lines have one."""
+    """Show the governed period's discount against ERP list prices by region, and how many lines have one.
+
+    The discount is how far net sales per unit fall below the mean list price of the priced lines. It says little
+    about a region in which few lines are priced.
+    """
     star = open_star(spark, source)
     products = star.silver("dim_product").select("product_id", "sku")
     period = open_metrics(spark, star, as_of).period
@@ -79,7 +83,10 @@ def price_list_discount_by_region(
 
 
 def realized_vs_list_discount(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Measure per channel the discount actually given, over the governed period's lines with a list price."""
+    """Measure per channel the discount actually given, over the governed period's lines with a list price.
+
+    It is net sales against the same units at list price, whatever the lines' own ``discount_pct`` claims.
+    """
     star = open_star(spark, source)
     lines = star.to_gold(
         star.silver("fact_sales").where("list_price IS NOT NULL"),

@@ -20,7 +20,10 @@ _LANE = ["region_name", "mill_name"]
 
 
 def on_time_slip(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Find the pairs of region and mill whose on-time rate was lower in the last full month than the one before."""
+    """Find the pairs of region and mill whose on-time rate was lower in the last full month than the one before.
+
+    A pair needs lines in both months, however few. Only a flag of 1 is on time; a missing flag is late.
+    """
     metrics = open_metrics(spark, source, as_of).during(Period.last_full(as_of, MONTH, count=2))
     months = metrics.query([*_LANE, "order_month"], ["order_lines", "on_time_pct"])
     is_now = Period.last_full(as_of, MONTH).contains("order_month")
@@ -29,7 +32,10 @@ def on_time_slip(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_O
 
 
 def on_time_slip_customers(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Rank all customers by their late lines of the last full month in the pairs that slipped."""
+    """Rank all customers by their late lines of the last full month in the pairs that slipped.
+
+    It is the call list that follows from ``on_time_slip``. Ties go to more late units, then to the smaller id.
+    """
     star = open_star(spark, source)
     lane = F.struct(*_LANE).alias("lane")
     slipped = pin(on_time_slip(spark, star, as_of).select(lane, F.lit(True).alias("slipped")), "slipped-lanes")

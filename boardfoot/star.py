@@ -47,7 +47,7 @@ ATTRIBUTES = {
     "product_known": Attribute("product_id", "dim_product", "true"),
 }
 
-# Prices and costs arrive per unit; gold holds them per line.
+# Prices and costs arrive per unit; gold holds them per line. The margin is null for a line without sales.
 AMOUNTS = {
     "net_sales": "net_price * qty",
     "cogs_total": "cogs * qty",
@@ -142,7 +142,10 @@ class Star(ABC):
         return star_join(facts, dimensions)
 
     def to_gold(self, facts: DataFrame, columns: Sequence[str], period: Period = ALL_TIME) -> DataFrame:
-        """Compute gold columns from silver order lines or a raw mill feed. Other columns pass through."""
+        """Compute gold columns from silver order lines or a raw mill feed. Other columns pass through.
+
+        A period is applied to the order date's key, which reaches the scan; the calendar then drops the bad keys.
+        """
         attributes = [name for name in columns if name in ATTRIBUTES]
         if "std_cost" in columns:
             attributes.append("base_cost")

@@ -1,3 +1,5 @@
+"""The Spark session, and the feeds and lakehouses that the tests work on."""
+
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator

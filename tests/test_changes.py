@@ -1,3 +1,5 @@
+"""Change feeds, and merges into tables that keep one current row per key."""
+
 from __future__ import annotations
 
 import random

@@ -1,3 +1,5 @@
+"""Row-level rules, their counts, and the four policies for rows that break them."""
+
 from __future__ import annotations
 
 import pytest

@@ -1,3 +1,5 @@
+"""Finding and reading raw files, whatever their folders and column widths."""
+
 from __future__ import annotations
 
 from datetime import date

@@ -1,3 +1,5 @@
+"""The seasonal model against a fit by hand, and the jobs that store, score and test it."""
+
 from __future__ import annotations
 
 import random

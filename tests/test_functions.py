@@ -1,3 +1,5 @@
+"""Column expressions and reporting periods."""
+
 from __future__ import annotations
 
 from datetime import date

@@ -1,3 +1,5 @@
+"""Stored tables are replaced whole or not at all, and the catalog follows them."""
+
 from __future__ import annotations
 
 import shutil

@@ -1,3 +1,5 @@
+"""Metric definitions, and the requests that are answered from them."""
+
 from __future__ import annotations
 
 from dataclasses import replace

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from boardfoot import open_star
 from boardfoot.forecasting import seasonal
 from boardfoot.forecasting.jobs import SERIES_KEYS, forecast_series_monthly
+from boardfoot.operators.integrity import unmatched_keys
+from boardfoot.operators.merge import upsert
 from boardfoot.plans.corrections import changes_since
 from boardfoot.plans.gold import gold_fact_sales
 from boardfoot.reports.dashboard import dashboard_cross_filter, family_kpis_last_90_days, top_bottom_customers
@@ -93,3 +97,27 @@ def test_a_small_change_feed_drops_untouched_history_before_the_shuffle(spark, a
     above, below = tree.split("BroadcastHashJoin LeftSemi")
     assert "Exchange" in above
     assert "Exchange" not in below.split("Scan parquet")[0]
+
+
+@pytest.mark.parametrize("batch_fits", [True, False])
+def test_a_small_merge_copies_the_rows_it_doesnt_concern_without_a_shuffle(
+    request, spark, lakehouse, monkeypatch, batch_fits
+):
+    table = lakehouse.table("silver.current")
+    upsert(table, spark.range(100).selectExpr("id", "0 AS sequence"), ["id"], "sequence")
+    if not batch_fits:
+        request.getfixturevalue("no_broadcasts")
+    stage = Mock(wraps=table.stage)
+    monkeypatch.setattr(table, "stage", stage)
+
+    upsert(table, spark.range(3).selectExpr("id", "1 AS sequence"), ["id"], "sequence")
+
+    tree = physical_plan(stage.call_args.args[0]).split("\n\n")[0]
+    assert ("BroadcastHashJoin LeftAnti" in tree) == batch_fits
+    assert (tree.index("Union") < tree.index("Exchange")) == batch_fits
+
+
+def test_known_keys_are_dropped_before_the_shuffle_where_they_are_few(spark):
+    unmatched = unmatched_keys(spark.range(1000).selectExpr("id % 7 AS key"), "key", spark.range(5), F.count("*"))
+    tree = physical_plan(unmatched).split("\n\n")[0]
+    assert tree.index(" Exchange") < tree.index("BroadcastHashJoin LeftAnti")

@@ -1,3 +1,5 @@
+"""A refresh equals a rebuild, whatever ran or failed before it."""
+
 from __future__ import annotations
 
 import pyarrow.parquet as pq

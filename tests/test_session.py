@@ -1,3 +1,5 @@
+"""The shared folder, temporary settings and concurrent jobs."""
+
 from __future__ import annotations
 
 import time
