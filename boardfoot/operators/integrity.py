@@ -28,7 +28,7 @@ def unmatched_keys(facts: DataFrame, column: str, known: DataFrame, *totals: Col
     The facts are reduced to a row per value before the join, so a hot value is a single row by then. Where the
     known keys are small enough to broadcast, Spark drops the matching facts even before that.
     """
-    used = facts.groupBy(F.col(column).alias("key_value")).agg(*totals)
+    used = facts.withColumnRenamed(column, "key_value").groupBy("key_value").agg(*totals)
     return used.join(known.toDF("key_value"), "key_value", "left_anti")
 
 

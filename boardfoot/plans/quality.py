@@ -113,23 +113,23 @@ def fact_orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
     Each check reads only its own column, so together they cost one scan of the key columns.
     """
     star = open_star(spark, source)
-    known = _known_keys(star)
+    known, rows = _known_keys(star), F.count("*").alias("rows")
     sizes, findings = [], []
     for table in FACTS:
         facts = star.raw(table)
-        name, columns = F.lit(table).alias("table_name"), [column for column in facts.columns if column in LINKS]
-        size = facts.agg(F.count("*").alias("row_count"))
-        sizes.append(size.select(name, F.explode(F.lit(columns)).alias("column_name"), "row_count"))
+        columns = [column for column in facts.columns if column in LINKS]
+        size = facts.selectExpr(f"'{table}' AS table_name", "count(*) AS row_count")
+        sizes.append(size.withColumn("column_name", F.explode(F.lit(columns))))
         for column in columns:
-            unmatched = unmatched_keys(facts, column, known[column], F.count("*").alias("rows"))
-            findings.append(unmatched.select(name, F.lit(column).alias("column_name"), "key_value", "rows"))
+            unmatched = unmatched_keys(facts, column, known[column], rows)
+            findings.append(unmatched.selectExpr(f"'{table}' AS table_name", f"'{column}' AS column_name", "*"))
 
     checks = stack([stack(sizes), stack(findings)]).groupBy("table_name", "column_name")
     return checks.agg(
-        F.max("row_count").alias("row_count"),
-        F.expr("sum(rows) FILTER (WHERE key_value IS NULL)").alias("null_rows"),
-        F.expr("sum(rows) FILTER (WHERE key_value IS NOT NULL)").alias("orphan_rows"),
-        F.count("key_value").alias("orphan_keys"),
+        F.expr("max(row_count) AS row_count"),
+        F.expr("sum(rows) FILTER (WHERE key_value IS NULL) AS null_rows"),
+        F.expr("sum(rows) FILTER (WHERE key_value IS NOT NULL) AS orphan_rows"),
+        F.expr("count(key_value) AS orphan_keys"),
     ).fillna(0)
 
 

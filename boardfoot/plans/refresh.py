@@ -39,6 +39,9 @@ _LOG_COLUMNS = (
     " new_rows bigint, row_count bigint, dropped_rows bigint, error string"
 )
 
+# Each attempt adds a folder with a row per table. Beyond this many, they are gathered into one.
+MAX_LOG_FOLDERS = 50
+
 
 class _Attempt:
     """One pass over the tables, in the order of their dependencies, with a log entry for each."""
@@ -127,7 +130,7 @@ def refresh(
             renew_summaries(lakehouse)
         finally:
             entries = literal_rows(spark, [(run_id, number, *entry) for entry in work.entries], _LOG_COLUMNS)
-            lakehouse.table(REFRESH_LOG).append(entries.coalesce(1), Docs("Each table's outcome in each refresh"))
+            _add_to_log(lakehouse, entries)
         return entries
 
     for number in range(1, retries + 1):
@@ -139,6 +142,13 @@ def refresh(
     return attempt(retries + 1)
 
 
+def _add_to_log(lakehouse: Lakehouse, entries: DataFrame) -> None:
+    table = lakehouse.table(REFRESH_LOG)
+    table.append(entries.coalesce(1), Docs("Each table's outcome in each refresh"))
+    if len(table.current().folders) > MAX_LOG_FOLDERS:
+        table.replace(table.read().coalesce(1))
+
+
 def lakehouse_full_refresh(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
     """Rebuild all 22 tables from the ten raw feeds, and return control totals of what was written.
 

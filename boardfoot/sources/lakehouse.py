@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -57,7 +58,8 @@ class Lakehouse:
 
     def tables(self, layers: Sequence[str] = LAYERS) -> list[Table]:
         """The published tables of some layers, by default of all."""
-        found = (self.table(f"{layer}.{name}") for layer in layers for name in self.root.list(layer))
+        names = (f"{layer}.{name}" for layer in layers for name in self.root.list(layer))
+        found = (self.table(name) for name in names if _TABLE_NAME.fullmatch(name))
         return [table for table in found if table.exists()]
 
     def sql_name(self, name: str) -> str:
@@ -140,13 +142,16 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any version has been published. Folders of an unfinished write don't count."""
-        return self.lakehouse.root.exists(self._version_file(1))
+        return self._has_version(1)
 
     def current(self) -> Version:
         """The newest version, or ``UNPUBLISHED``."""
-        names = self.lakehouse.root.list(f"{self.home}/_versions")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return self.version(max(numbers)) if numbers else UNPUBLISHED
+        # Versions are numbered without gaps, so a few probes find the newest among any number of them.
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        unused = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not self._has_version(number))
+        return self.version(unused - 1) if unused > 1 else UNPUBLISHED
 
     def published(self) -> Version:
         """The newest version, which must exist."""
@@ -229,5 +234,8 @@ class Table:
         home, *folders = map(self.lakehouse.root.url_of, (self.home, *version.folders))
         catalog.register(self.spark, self.sql_name, home, folders, version.schema, version.docs)
 
+    def _has_version(self, number: int) -> bool:
+        return self.lakehouse.root.exists(self._version_file(number))
+
     def _version_file(self, number: int) -> str:
         return f"{self.home}/_versions/{number:08d}.json"

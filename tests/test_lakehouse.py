@@ -25,6 +25,14 @@ def test_replacing_switches_readers_and_keeps_earlier_versions_readable(spark, l
     assert ids(running_query) == ids(table.read(1)) == [0, 1]
 
 
+def test_the_newest_version_is_found_among_many(spark, lakehouse):
+    table = lakehouse.table("gold.numbers")
+    folders = table.stage(spark.range(1))
+    for number in range(1, 19):
+        table.publish(folders, spark.range(1).schema, notes={"run": number})
+        assert (table.current().number, table.current().notes) == (number, {"run": number})
+
+
 def test_a_failed_write_leaves_the_earlier_table(spark, lakehouse):
     table = lakehouse.table("gold.numbers")
     table.replace(spark.range(2))
@@ -36,6 +44,7 @@ def test_a_failed_write_leaves_the_earlier_table(spark, lakehouse):
 def test_unpublished_files_are_not_a_table(spark, lakehouse):
     table = lakehouse.table("gold.numbers")
     table.stage(spark.range(2))
+    lakehouse.root.create_text("gold/read me.txt", "A stray file")
     assert not table.exists()
     assert lakehouse.tables() == []
     with pytest.raises(FileNotFoundError, match="gold.numbers"):

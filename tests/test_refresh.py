@@ -99,11 +99,14 @@ def test_failed_attempts_are_logged_and_retried_without_doubling(spark, lakehous
     )
 
 
-def test_the_third_failure_ends_the_run(spark, lakehouse, tmp_path):
+@pytest.mark.parametrize("log_folders", [1, 3])
+def test_the_third_failure_ends_the_run(spark, lakehouse, tmp_path, monkeypatch, log_folders):
+    monkeypatch.setattr("boardfoot.plans.refresh.MAX_LOG_FOLDERS", log_folders)
     with pytest.raises(FileNotFoundError, match="dim_mill"):
         refresh(spark, str(tmp_path), lakehouse, feeds=["dim_mill"], retry_wait_seconds=0)
     outcomes = lakehouse.read(REFRESH_LOG).select("attempt", "outcome")
     assert_same_rows(outcomes, [(1, "failed"), (2, "failed"), (3, "failed")])
+    assert len(lakehouse.table(REFRESH_LOG).current().folders) == log_folders
 
 
 def test_feeds_without_arrival_times_and_raw_input_can_be_refreshed(spark, lakehouse, landing):
