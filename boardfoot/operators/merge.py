@@ -19,6 +19,9 @@ _BUCKET = "key_bucket"
 # Up to this many buckets, every task may write a file into each without the files becoming too small.
 _FEW_BUCKETS = 4
 
+# A bucket is worth a folder of its own from about this many rows.
+_MIN_BUCKET_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class KeyBuckets:
@@ -39,22 +42,23 @@ class KeyBuckets:
         return F.expr(f"pmod(`{key.name}` div {self.run_length}, {self.count})")
 
 
-DEFAULT_BUCKETS = KeyBuckets()
-
-
 class _Extent(NamedTuple):
     """How many rows a batch has, and which buckets they fall into."""
 
     rows: int
     buckets: list[int]
 
+    @property
+    def is_scattered(self) -> bool:
+        return len(self.buckets) > max(_FEW_BUCKETS, self.rows // _MIN_BUCKET_ROWS)
+
 
 def upsert(
     table: Table,
     changes: DataFrame,
     keys: Sequence[str],
     sequence: str,
-    buckets: KeyBuckets = DEFAULT_BUCKETS,
+    buckets: KeyBuckets | None = None,
     notes: Mapping[str, Any] | None = None,
     enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
@@ -62,18 +66,22 @@ def upsert(
 
     Batches may come twice or in any order, and readers see the earlier table until the merge is complete. Only
     the buckets that a batch touches are rewritten. If its ids fit a broadcast, the stored rows that it doesn't
-    concern are copied without a shuffle. The first merge fixes ``buckets``.
+    concern are copied without a shuffle.
+
+    The first merge fixes ``buckets``. If it names none and its ids are thinly scattered, as hashes are, the table
+    gets a single bucket: every batch would touch all of them anyway.
 
     ``enrich`` gives each change the table's columns, keeping its keys and sequence. Joins belong there rather
     than in ``changes``, whose keys are also read by themselves.
     """
     base = table.current()
     layout = base.notes.get("buckets")
-    buckets = KeyBuckets(**layout) if layout else buckets
     first_key = changes.schema[keys[0]]
-    bucket = buckets.of(first_key)
+    chosen = KeyBuckets(**layout) if layout else buckets or KeyBuckets()
+    extent = _extent(changes, chosen.of(first_key), [*keys, sequence])
+    if not layout and not buckets and extent.is_scattered:
+        chosen, extent = KeyBuckets(count=1), _Extent(extent.rows, [0])
 
-    extent = _extent(changes, bucket, [*keys, sequence])
     touched = tuple(f"/{_BUCKET}={number}" for number in extent.buckets)
     affected = [folder for folder in base.folders if not layout or folder.endswith(touched)]
     kept = [folder for folder in base.folders if layout and not folder.endswith(touched)]
@@ -86,9 +94,9 @@ def upsert(
         merged = _newest(concerned, incoming, keys, sequence, extent).unionByName(others)
     else:
         merged = _newest(stored, incoming, keys, sequence, extent)
-    written = table.stage(merged.withColumn(_BUCKET, bucket), split_by=_BUCKET)
+    written = table.stage(merged.withColumn(_BUCKET, chosen.of(first_key)), split_by=_BUCKET)
 
-    all_notes = {**base.notes, **(notes or {}), "buckets": asdict(buckets)}
+    all_notes = {**base.notes, **(notes or {}), "buckets": asdict(chosen)}
     table.publish([*kept, *written], incoming.schema, notes=all_notes, base=base)
 
 

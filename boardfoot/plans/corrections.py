@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boardfoot.functions.periods import DEFAULT_AS_OF
 from boardfoot.operators.changes import change_feed, latest_per_key
 from boardfoot.operators.joins import side_by_side
-from boardfoot.operators.merge import DEFAULT_BUCKETS, KeyBuckets, upsert
+from boardfoot.operators.merge import KeyBuckets, upsert
 from boardfoot.operators.sizes import count_fits_broadcast
 from boardfoot.semantic.registry import open_metrics
 from boardfoot.sources.catalog import Docs
@@ -32,7 +32,7 @@ _CURRENT_COLUMNS = (*(column for column in REPORTED_SALES_COLUMNS if column != "
 
 
 def merge_sales(
-    spark: SparkSession, source: Source, target: Target = None, buckets: KeyBuckets = DEFAULT_BUCKETS
+    spark: SparkSession, source: Source, target: Target = None, buckets: KeyBuckets | None = None
 ) -> DataFrame:
     """Merge a source's valid order lines into the gold table with one current row per line, and return it.
 

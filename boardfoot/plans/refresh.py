@@ -11,6 +11,8 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +45,19 @@ _LOG_COLUMNS = (
 MAX_LOG_FOLDERS = 50
 
 
+class _LogEntry(NamedTuple):
+    """What became of one table in one attempt."""
+
+    logged_at: datetime
+    layer: str
+    table_name: str
+    outcome: str
+    new_rows: int | None = None
+    row_count: int | None = None
+    dropped_rows: int | None = None
+    error: str | None = None
+
+
 class _Attempt:
     """One pass over the tables, in the order of their dependencies, with a log entry for each."""
 
@@ -50,7 +65,7 @@ class _Attempt:
         self.lakehouse = lakehouse
         self.source = source
         self.origin = origin
-        self.entries: list[tuple] = []
+        self.entries: list[_LogEntry] = []
         self._row_counts: dict[str, int] = {}
 
     def run(self, feeds: Sequence[str]) -> None:
@@ -60,18 +75,17 @@ class _Attempt:
 
     def _bronze_and_silver(self, name: str) -> None:
         bronze, silver = self.lakehouse.table(f"bronze.{name}"), self.lakehouse.table(f"silver.{name}")
-        self._step(bronze.name, None, lambda: ingest_feed(self.lakehouse, self.source, name, self.origin))
+        self._step(bronze.name, None, partial(ingest_feed, self.lakehouse, self.source, name, self.origin))
         if name in SILVER_TABLES:
-            rows = to_silver(name, stream_table(bronze))
-            self._step(
-                silver.name, bronze.name, lambda: append_stream(rows, silver, origin_of(bronze), silver_docs(name))
-            )
+            rows, origin = to_silver(name, stream_table(bronze)), origin_of(bronze)
+            self._step(silver.name, bronze.name, partial(append_stream, rows, silver, origin, silver_docs(name)))
 
     def _gold(self, name: str) -> None:
         if name in MILL_FACTS:
-            self._step(f"gold.{name}", f"bronze.{name}", lambda: self._gold_mill_fact(name))
+            self._step(f"gold.{name}", f"bronze.{name}", partial(self._gold_mill_fact, name))
         else:
             growth = self._step(SALES_TABLE, "silver.fact_sales", self._gold_sales)
+            # The reporting table shares those files and was published with them.
             self._step(REPORTING_TABLE, "silver.fact_sales", lambda: growth)
 
     def _gold_mill_fact(self, name: str) -> Growth:
@@ -93,15 +107,17 @@ class _Attempt:
         return growth
 
     def _step(self, table: str, upstream: str | None, update: Callable[[], Growth]) -> Growth:
+        """Update a table and log the outcome. Its dropped rows are those of ``upstream`` that it lacks."""
+        layer, name = table.split(".")
         try:
             growth = update()
         except Exception as error:
-            self.entries.append((datetime.now(UTC), *table.split("."), "failed", None, None, None, str(error)))
+            self.entries.append(_LogEntry(datetime.now(UTC), layer, name, "failed", error=str(error)))
             raise
         self._row_counts[table] = growth.total
         dropped = self._row_counts[upstream] - growth.total if upstream else 0
         log.info("%s: %d rows, %d of them new; %d dropped", table, growth.total, growth.added, dropped)
-        self.entries.append((datetime.now(UTC), *table.split("."), "refreshed", *growth, dropped, None))
+        self.entries.append(_LogEntry(datetime.now(UTC), layer, name, "refreshed", growth.added, growth.total, dropped))
         return growth
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from boardfoot.functions.dates import utc_date
 from boardfoot.functions.periods import DEFAULT_AS_OF
-from boardfoot.operators.merge import DEFAULT_BUCKETS, KeyBuckets
+from boardfoot.operators.merge import KeyBuckets
 from boardfoot.plans.gold_sales import GoldSales
 from boardfoot.plans.silver import silver_docs
 from boardfoot.semantic.registry import open_metrics
@@ -88,7 +88,7 @@ def stream_sales_upsert(
     source: str,
     target: Target = None,
     files_per_batch: int = FILES_PER_BATCH,
-    buckets: KeyBuckets = DEFAULT_BUCKETS,
+    buckets: KeyBuckets | None = None,
 ) -> DataFrame:
     """Keep the current version of every order line, from new lines, corrections and cancellations.
 
@@ -112,7 +112,7 @@ def stream_customer_upsert(
     source: str,
     target: Target = None,
     files_per_batch: int = FILES_PER_BATCH,
-    buckets: KeyBuckets = DEFAULT_BUCKETS,
+    buckets: KeyBuckets | None = None,
 ) -> DataFrame:
     """Keep a customer dimension with each customer's latest name and segment, and no history."""
     table = open_lakehouse(spark, target).table("silver.dim_customer_current")

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from boardfoot.operators.merge import DEFAULT_BUCKETS, KeyBuckets, upsert
+from boardfoot.operators.merge import KeyBuckets, upsert
 from boardfoot.session import temporary_setting
 from boardfoot.sources.catalog import NO_DOCS, Docs
 from boardfoot.sources.lakehouse import Table
@@ -84,7 +84,7 @@ def keep_aggregate(
 
 
 def upsert_stream(
-    versions: DataFrame, table: Table, keys: Sequence[str], sequence: str, buckets: KeyBuckets = DEFAULT_BUCKETS
+    versions: DataFrame, table: Table, keys: Sequence[str], sequence: str, buckets: KeyBuckets | None = None
 ) -> None:
     """Merge each batch of versions into a table. The table is the only state, so no version is too late."""
     stream = Stream.into(table)

@@ -73,6 +73,14 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, lakehouse):
     assert_same_rows(table.read().where("value = 'new'"), [(25, 1, "new")])
 
 
+def test_hashed_ids_dont_split_a_table_into_thousands_of_folders(spark, lakehouse):
+    table = lakehouse.table("silver.current")
+    for sequence in (0, 1):
+        upsert(table, spark.range(5000).selectExpr("xxhash64(id) AS id", f"{sequence} AS sequence"), ["id"], "sequence")
+    assert len(table.current().folders) == 1
+    assert_same_rows(table.read().groupBy("sequence").count(), [(1, 5000)])
+
+
 def test_a_table_written_in_batch_and_keyed_by_text_can_be_merged_into(spark, lakehouse):
     table, columns = lakehouse.table("silver.prices"), "sku string, sequence int"
     table.replace(literal_rows(spark, [("a", 1), ("b", 5)], columns))
