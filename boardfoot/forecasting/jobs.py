@@ -115,7 +115,7 @@ def forecast_gap_filled(spark: SparkSession, source: Source, as_of: date = DEFAU
     """Forecast next month with idle months counted as zero demand, so that slow sellers aren't overstated."""
     series = _closed_months(open_star(spark, source), SERIES_KEYS, as_of)
     model = seasonal.fit(seasonal.fill_gaps(series, SERIES_KEYS, as_of), SERIES_KEYS)
-    factor = F.element_at("seasonal", add_months(as_of, 1).month)
+    factor = F.col("seasonal")[add_months(as_of, 1).month - 1]
     return model.withColumn("seasonal", factor).withColumn("yhat", F.expr("level * seasonal"))
 
 
