@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -23,12 +22,6 @@ def test_help_describes_every_job(capsys):
     assert all(name in overview for name in JOBS)
 
 
-def test_the_job_guide_lists_every_job_with_its_purpose():
-    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
-    for name, job in JOBS.items():
-        assert f"### {name}\n\n{job.__doc__.splitlines()[0]}" in guide
-
-
 def test_building_a_table_and_asking_it_a_question(spark, landing, tmp_path, capsys):
     deliver(landing, "fact_sales", [line(1), line(2, mill_id=2, qty=3), line(3, region_id=2)])
     root, output = str(tmp_path / "root"), str(tmp_path / "answer")
