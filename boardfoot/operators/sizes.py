@@ -1,17 +1,23 @@
-"""How large things are, and what is small enough to broadcast. Every broadcast of data is checked here first."""
+"""How large things are, and what is small enough to broadcast. Every broadcast of a table is checked here first."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 BROADCAST_LIMIT = "spark.boardfoot.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
-_TINY = 1024 * 1024
-
 # For a source without statistics Catalyst starts from 2**63 bytes, and projections scale that down a little.
 _NO_ESTIMATE = 2**53
 
+_FIELD_BYTES = 8
+
+# Decoded sizes by plan, files and file size, so that a job's dimensions are measured once and not for each join.
+_MEASURED: dict[tuple, int] = {}
+_MAX_MEASURED = 1000
+
 
 def estimated_bytes(rows: DataFrame) -> int | None:
     """The size that ``explain("cost")`` shows, which comes from file sizes; None if Spark knows none."""
@@ -19,20 +25,41 @@ def estimated_bytes(rows: DataFrame) -> int | None:
     return size if size < _NO_ESTIMATE else None
 
 
+def decoded_bytes(rows: DataFrame) -> int:
+    """What the rows take in memory: eight bytes for each value, plus the contents of texts, arrays and maps."""
+    numbered = rows.toDF(*[f"column{position}" for position in range(len(rows.columns))])
+    widths = [_width(F.col(field.name), field.dataType) for field in numbered.schema]
+    return numbered.coalesce(1).agg(F.sum(sum(widths, F.lit(0)))).collect()[0][0] or 0
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are known to be within the session's ``spark.boardfoot.broadcastLimitBytes``.
 
-    Compressed files may hold far more rows than their size suggests, so all but tiny tables are also counted.
+    Compressed files may hold far more than their size suggests, so a table that looks small is also measured.
     """
-    size = estimated_bytes(rows)
-    if size is None or size > _broadcast_limit(rows.sparkSession):
+    size, limit = estimated_bytes(rows), _broadcast_limit(rows.sparkSession)
+    if size is None or size > limit:
         return False
-    return size <= _TINY or count_fits_broadcast(rows.sparkSession, rows.count())
+    files = tuple(rows.inputFiles())
+    if not files:
+        return decoded_bytes(rows) <= limit
+    identity = rows.semanticHash(), tuple(rows.columns), files, size
+    measured = _MEASURED.get(identity)
+    if measured is None:
+        if len(_MEASURED) >= _MAX_MEASURED:
+            _MEASURED.clear()
+        measured = _MEASURED[identity] = decoded_bytes(rows)
+    return measured <= limit
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows, marked for a broadcast if they fit one; otherwise a join will shuffle them."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def count_fits_broadcast(spark: SparkSession, count: int) -> bool:
-    """Whether the 64-bit keys of so many rows are within that limit; by default, up to four million are."""
-    return count * 8 <= _broadcast_limit(spark)
+    """Whether so many 64-bit keys, without other columns, are within that limit; by default, four million are."""
+    return count * _FIELD_BYTES <= _broadcast_limit(spark)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -42,3 +69,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _width(value: Column, kind: DataType) -> Column:
+    field = F.lit(_FIELD_BYTES).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        contents = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        contents = F.aggregate(value, field, lambda total, item: total + _width(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        keys = _width(F.map_keys(value), ArrayType(kind.keyType))
+        contents = keys + _width(F.map_values(value), ArrayType(kind.valueType))
+    elif isinstance(kind, StructType):
+        contents = sum((_width(value[member.name], member.dataType) for member in kind), field)
+    else:
+        return field
+    return field + F.coalesce(contents, F.lit(0))
