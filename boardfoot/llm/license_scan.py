@@ -33,6 +33,9 @@ LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_][^/.]*)?(\.(tx
 # The templates' weights are broadcast, so their size is bounded.
 MAX_TEMPLATE_TERMS = 500_000
 
+# A match must also have this share of its template's terms, or one rare word, such as the German "mit", would do.
+_MIN_COVERAGE = 0.6
+
 # A directory's files are joined in so many parts, as one directory may hold most of a corpus.
 _DIRECTORY_PARTS = 1024
 
@@ -62,7 +65,8 @@ def scan_licenses(
     stated = pin(_best_matches(_passages(rows, index.anchors(min_cosine)), index, min_cosine), "licenses")
 
     part = F.pmod(F.xxhash64("file"), F.lit(_DIRECTORY_PARTS))
-    located = rows.select("file", F.struct(_directory("file.path").alias("directory"), part.alias("part")).alias("place"))
+    place = F.struct(_directory("file.path").alias("directory"), part.alias("part"))
+    located = rows.select("file", place.alias("place"))
     inherited = _nearest_licenses(located.select("place").distinct(), stated)
     found = located.join(broadcast_if_small(stated), "file", "left").join(inherited, "place", "left")
     chosen = F.coalesce("match", "inherited")
@@ -117,8 +121,9 @@ class _TemplateIndex:
         entries = {term: {"term": term, "rarity": rarity, "templates": []} for term, rarity in self.rarity.items()}
         for number, (_, vector) in enumerate(self.vectors):
             for term, weight in vector.items():
-                entries[term]["templates"].append({"template": number, "share": weight})
-        schema = "array<struct<term: string, rarity: double, templates: array<struct<template: int, share: double>>>>"
+                entries[term]["templates"].append({"template": number, "size": len(vector), "share": weight})
+        posting = "struct<template: int, size: int, share: double>"
+        schema = f"array<struct<term: string, rarity: double, templates: array<{posting}>>>"
         literal = F.from_json(F.lit(json.dumps([entries[term] for term in sorted(entries)])), schema)
         return spark.range(1, numPartitions=1).select(F.inline(literal))
 
@@ -144,18 +149,23 @@ def _best_matches(passages: DataFrame, index: _TemplateIndex, min_cosine: float)
     wordings = worded.select("wording", "terms").dropDuplicates(["wording"])
     counts = wordings.select("wording", F.explode("terms").alias("term")).groupBy("wording", "term").count()
     weight = (1 + F.log("count")) * F.coalesce("rarity", F.lit(index.unknown_rarity))
-    vectors = counts.join(F.broadcast(index.postings(passages.sparkSession)), "term", "left").withColumn("weight", weight)
+    postings = F.broadcast(index.postings(passages.sparkSession))
+    vectors = counts.join(postings, "term", "left").withColumn("weight", weight)
 
     lengths = vectors.groupBy("wording").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     shared_terms = vectors.select("wording", "weight", F.inline("templates"))
-    products = shared_terms.groupBy("wording", "template").agg(F.sum(F.col("weight") * F.col("share")).alias("product"))
+    products = (
+        shared_terms.groupBy("wording", "template", "size")
+        .agg(F.sum(F.col("weight") * F.col("share")).alias("product"), F.count("*").alias("shared"))
+        .where(F.col("shared") >= F.col("size") * _MIN_COVERAGE)
+    )
     # Rounded, so that the order of summation can't break a tie.
     cosines = products.join(lengths, "wording").withColumn("score", F.round(F.col("product") / F.col("length"), 9))
 
     names = F.from_json(F.lit(json.dumps([name for name, _ in index.vectors])), "array<string>")
     matches = cosines.where(F.col("score") >= min_cosine).withColumn("license", F.get(names, "template"))
-    preference = [F.array_position(F.lit(FALLBACKS), F.col("license")).alias("weakness"), (-F.col("score")).alias("loss")]
-    match = F.struct(*preference, "passage", "license", "score", F.col("file.path").alias("path"))
+    weakness = F.array_position(F.lit(FALLBACKS), F.col("license")).alias("weakness")
+    match = F.struct(weakness, F.negative("score").alias("loss"), "passage", "license", "score", "file.path")
     return worded.drop("terms").join(matches, "wording").groupBy("file").agg(F.min(match).alias("match"))
 
 
