@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardfoot.llm.columns import free_name, text_of
+from boardfoot.operators.sizes import broadcast_if_small
 from boardfoot.session import pin
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -27,6 +28,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A source's line is added up in 2**12 stretches, so that no task sees much of even the largest source.
 _STRETCH_BITS = 12
 
+# The line is a circle, and is entered at whichever of so many points brings the source closest to its target.
+_ENTRY_POINTS = 32
+
 # A prime above any number of blocks: multiplying by it permutes them.
 _PRIME = 2**61 - 1
 
@@ -192,14 +196,24 @@ def _cut_blocks(documents: DataFrame, sources: DataFrame, block_words: int) -> D
     starts = stretches.select("source_key", "stretch", words_before("source_key", order="stretch").alias("start"))
     starts = starts.join(sources.where("blocks > 0").select(_source_key(), "source_size", "target"), "source_key")
     middle = F.col("start") + words_before("source_key", "stretch", order="key") + F.shiftright("words", 1)
-    placed = lined_up.join(starts, ["source_key", "stretch"]).withColumn("middle", middle % F.col("source_size"))
+    placed = pin(lined_up.join(starts, ["source_key", "stretch"]).withColumn("middle", middle), "mix-lines")
 
     epochs = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1)
-    position = F.col("epoch") * F.col("source_size") + F.col("middle")
-    taken = placed.withColumn("epoch", F.explode(epochs)).where(position < F.col("target"))
+    position = F.expr("epoch * source_size + pmod(middle - entry, source_size)")
+    entered = placed.join(broadcast_if_small(_best_entries(placed)), "source_key")
+    taken = entered.withColumn("epoch", F.explode(epochs)).where(position < F.col("target"))
     return taken.select("key", "source_key", "epoch", F.floor(position / block_words).alias("block"))
 
 
+def _best_entries(placed: DataFrame) -> DataFrame:
+    """Each source's ``entry``: the point from which its last, partial epoch has most nearly the words it should."""
+    entries = F.expr(f"transform(sequence(0, {_ENTRY_POINTS - 1}), point -> source_size * point div {_ENTRY_POINTS})")
+    last_epoch = "sum(if(pmod(middle - entry, source_size) < target % source_size, words, 0))"
+    tried = placed.withColumn("entry", F.explode(F.array_distinct(entries))).groupBy("source_key", "entry")
+    misses = tried.agg(F.expr(f"abs({last_epoch} - max(target % source_size)) AS miss"))
+    return pin(misses.groupBy("source_key").agg(F.expr("min(struct(miss, entry)).entry AS entry")), "mix-entries")
+
+
 def _targets(documents: DataFrame, weight: Column, total_words: int | None, max_repeats: int) -> DataFrame:
     """Sources reach their caps in the order of cap per weight, and the others then share the rest.
 
