@@ -87,7 +87,8 @@ def build_pivot_index(
     """
     vectors = _quantised(rows, scale, id_column, vector_column)
     count, width, length = _extent(vectors)
-    geometry = _fit_pivots(sample_matrix(vectors, count, width, sample_rows), length, min(max_pivots, math.isqrt(count)))
+    sample = sample_matrix(vectors, count, width, sample_rows)
+    geometry = _fit_pivots(sample, length, min(max_pivots, math.isqrt(count)))
     ordered = _in_key_order(vectors, geometry, indexed=True)
     annulus = F.expr(f"position div {annulus_rows}").alias("annulus")
     page = F.expr(f"position div {annulus_rows * _ANNULI_PER_PAGE}").alias("page")
@@ -110,7 +111,7 @@ def search_exact(
 
     Ties go to the smaller id, and rows with the query's own id are no candidates. Queries are cleaned and scaled as
     the index is, and those that share an id are asked once. An empty index or no queries give no rows. Scores that
-    might not fit 64 bits are refused. Queries travel in blocks of ``block_rows`` neighbours, so there may be any number.
+    might not fit 64 bits are refused. Queries travel in blocks of ``block_rows`` neighbours, so any number will do.
     """
     geometry = index.geometry
     asked = one_per_id(_quantised(queries, index.scale, id_column, vector_column))
@@ -200,7 +201,8 @@ def _in_key_order(vectors: DataFrame, geometry: Geometry, indexed: bool) -> Data
 
     keyed = map_batches(vectors, assign, "pivot int, distance double, id long, vector array<long>")
     key = "pivot", "distance", "id"
-    return keyed.repartitionByRange(*key).sortWithinPartitions(*key).withColumn("position", F.monotonically_increasing_id())
+    ordered = keyed.repartitionByRange(*key).sortWithinPartitions(*key)
+    return ordered.withColumn("position", F.monotonically_increasing_id())
 
 
 def _fit_pivots(sample: np.ndarray, length: float, count: int) -> Geometry:
@@ -210,7 +212,8 @@ def _fit_pivots(sample: np.ndarray, length: float, count: int) -> Geometry:
     points = geometry.extended(sample, indexed=True)
     geometry = Geometry(points[:count], length)
     for _ in range(_FITTING_ROUNDS):
-        _, nearest, sizes = np.unique(geometry.distances(points).argmin(axis=1), return_inverse=True, return_counts=True)
+        assigned = geometry.distances(points).argmin(axis=1)
+        _, nearest, sizes = np.unique(assigned, return_inverse=True, return_counts=True)
         sums = np.zeros((len(sizes), points.shape[1]))
         np.add.at(sums, nearest, points)
         geometry = Geometry(sums / sizes[:, None], length)

@@ -78,8 +78,8 @@ def top_inner_products(spark: SparkSession, source: str, k: int = 5, query_every
 
 def license_report(spark: SparkSession, source: str) -> DataFrame:
     """Give each document's licence. Where documents have no ``path``, each lies in the directory of its source."""
-    docs = read_documents(spark, source)
-    return scan_licenses(docs if "path" in docs.columns else docs.withColumn("path", F.concat_ws("/", "source", "doc_id")))
+    docs, below_source = read_documents(spark, source), F.concat_ws("/", "source", "doc_id")
+    return scan_licenses(docs if "path" in docs.columns else docs.withColumn("path", below_source))
 
 
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:

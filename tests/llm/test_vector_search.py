@@ -8,7 +8,6 @@ from itertools import zip_longest
 import duckdb
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from boardfoot.llm.exact_search import build_pivot_index, pages_in_reach, search_exact
 from boardfoot.llm.hamming_search import SUBSTRING_BITS, MultiIndex, build_hamming_index, learn_hasher, search_nearest
@@ -80,7 +79,9 @@ def test_exact_search_refuses_scores_that_overflow(spark):
         search_exact(build_pivot_index(table), table)
 
 
-@pytest.mark.parametrize(("build", "search"), [(build_pivot_index, search_exact), (build_hamming_index, search_nearest)])
+@pytest.mark.parametrize(
+    ("build", "search"), [(build_pivot_index, search_exact), (build_hamming_index, search_nearest)]
+)
 def test_an_index_without_vectors_finds_nothing(spark, build, search):
     assert search(build(vectors(spark, [])), vectors(spark, ODD)).collect() == []
 
