@@ -12,10 +12,9 @@ from typing import Any
 import yaml
 from pyspark.sql import SparkSession
 
-from boardfoot.functions.periods import DEFAULT_AS_OF, Period
+from boardfoot.functions.periods import Period
 from boardfoot.jobs import JOBS, JOBS_BY_AREA
 from boardfoot.operators.expectations import Expectation
-from boardfoot.operators.merge import KeyBuckets
 from boardfoot.semantic.definition import MetricError
 from boardfoot.session import build_session
 from boardfoot.sources.lakehouse import Lakehouse
@@ -40,10 +39,8 @@ def _setting(text: str) -> tuple[str, str]:
 _CONVERSIONS: dict[str, Callable[[Any], Any]] = {
     "as_of": _day,
     "since": _instant,
-    "until": _instant,
     "period": lambda fields: Period(**fields),
     "expectation": lambda fields: Expectation(**fields),
-    "buckets": lambda fields: KeyBuckets(**fields),
     "price_list": lambda fields: PriceListDatabase(**fields),
 }
 
@@ -91,7 +88,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     )
     for option, parameter in parameters.items():
         if option not in ("spark", "source", "target"):
-            default = f"{DEFAULT_AS_OF}; may be 'today'" if option == "as_of" else parameter.default
+            default = "today" if option == "as_of" else parameter.default
             command.add_argument(
                 f"--{option.replace('_', '-')}",
                 type=_option_reader(parameter),

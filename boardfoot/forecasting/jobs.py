@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from boardfoot.forecasting import seasonal
 from boardfoot.functions.dates import month_from_key
-from boardfoot.functions.periods import DEFAULT_AS_OF, MONTH, Period, add_months
+from boardfoot.functions.periods import MONTH, Period, add_months, or_today
 from boardfoot.operators.joins import side_by_side
 from boardfoot.sources.catalog import Docs
 from boardfoot.sources.feeds import read_raw
@@ -30,7 +30,7 @@ def monthly_demand(lines: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataF
 
 
 def train(series: DataFrame, lakehouse: Lakehouse, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Fit a model and store it for other jobs. The earlier model stays unless the new one is complete."""
+    """Fit a model and store it, whole or not at all, as the next version. Earlier versions stay as they are."""
     model = seasonal.fit(series, keys)
     table = lakehouse.table(MODEL_TABLE)
     folders = table.stage(model)
@@ -40,15 +40,30 @@ def train(series: DataFrame, lakehouse: Lakehouse, keys: Sequence[str] = SERIES_
     return table.read()
 
 
-def score_requests(requests: DataFrame, lakehouse: Lakehouse) -> DataFrame:
-    """Answer a batch of forecast requests from the stored model; see ``seasonal.score``."""
+def score_requests(requests: DataFrame, lakehouse: Lakehouse, version: int | None = None) -> DataFrame:
+    """Answer a batch of forecast requests from a stored model, by default the newest; see ``seasonal.score``."""
+    return score_traceably(requests, lakehouse, version).drop("known_series", "model_version")
+
+
+def score_traceably(requests: DataFrame, lakehouse: Lakehouse, version: int | None = None) -> DataFrame:
+    """The same answers with the ``model_version`` that gave them, counted from 1, and ``known_series``."""
     table = lakehouse.table(MODEL_TABLE)
-    return seasonal.score(requests, table.read(), table.current().notes["keys"])
+    newest = table.published().number
+    if version is not None and not 1 <= version <= newest:
+        raise FileNotFoundError(f"{MODEL_TABLE} has no version {version}; its newest is {newest}")
+    stored = table.version(version or newest)
+    answers = seasonal.score(requests, table.read(stored.number), stored.notes["keys"])
+    return answers.withColumn("model_version", F.lit(stored.number))
 
 
-def score_request_files(spark: SparkSession, source: str, target: Lakehouse | str) -> DataFrame:
-    """Answer the forecast requests in a folder of Parquet files from a lakehouse's stored model."""
-    return score_requests(read_raw(spark, source), open_lakehouse(spark, target))
+def score_request_files(
+    spark: SparkSession, source: str, target: Lakehouse | str, version: int | None = None
+) -> DataFrame:
+    """Answer the forecast requests in a folder of Parquet files from a lakehouse's stored model.
+
+    A consumer that names a ``version`` keeps getting its forecasts, however often the model is retrained.
+    """
+    return score_requests(read_raw(spark, source), open_lakehouse(spark, target), version)
 
 
 def forecast_series_monthly(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,10 +86,10 @@ def forecast_train(spark: SparkSession, source: Source, target: Target = None) -
 
 
 def forecast_next_months(
-    spark: SparkSession, source: Source, target: Target = None, as_of: date = DEFAULT_AS_OF, horizon: int = 3
+    spark: SparkSession, source: Source, target: Target = None, as_of: date | None = None, horizon: int = 3
 ) -> DataFrame:
     """Publish every product and region's demand forecast for the months after that of ``as_of``."""
-    model = seasonal.fit(forecast_series_monthly(spark, source), SERIES_KEYS)
+    model, as_of = seasonal.fit(forecast_series_monthly(spark, source), SERIES_KEYS), or_today(as_of)
     table = open_lakehouse(spark, target).table(FORECAST_TABLE)
     table.replace(
         seasonal.forecast(model, SERIES_KEYS, as_of, horizon),
@@ -84,7 +99,7 @@ def forecast_next_months(
     return table.read()
 
 
-def forecast_backtest(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, months: int = 3) -> DataFrame:
+def forecast_backtest(spark: SparkSession, source: Source, as_of: date | None = None, months: int = 3) -> DataFrame:
     """Measure the forecaster's error per region and month on the last full months, held out from training.
 
     ``wape`` is the absolute error over all units, ``mape`` the mean relative error of the single series.
@@ -111,8 +126,9 @@ def _closed_months(star: Star, keys: Sequence[str], as_of: date) -> DataFrame:
     return lines.groupBy(*keys, F.trunc("order_date", "month").alias("ds")).agg(F.sum("qty").alias("y"))
 
 
-def forecast_gap_filled(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def forecast_gap_filled(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Forecast next month with idle months counted as zero demand, so that slow sellers aren't overstated."""
+    as_of = or_today(as_of)
     series = _closed_months(open_star(spark, source), SERIES_KEYS, as_of)
     model = seasonal.fit(seasonal.fill_gaps(series, SERIES_KEYS, as_of), SERIES_KEYS)
     factor = F.col("seasonal")[add_months(as_of, 1).month - 1]
@@ -123,10 +139,11 @@ def forecast_family_region(
     spark: SparkSession,
     source: Source,
     keys: Sequence[str] = ("product_family", "region_name"),
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     horizon: int = 12,
 ) -> DataFrame:
     """Forecast demand at a planning grain, given as gold columns, from the month of ``as_of`` on."""
+    as_of = or_today(as_of)
     model = seasonal.fit(_closed_months(open_star(spark, source), keys, as_of), keys)
     return seasonal.forecast(model, keys, add_months(as_of, -1), horizon)
 
@@ -141,14 +158,14 @@ def stock_on_hand(star: Star, products: DataFrame, as_of: date) -> DataFrame:
 
 
 def forecast_vs_inventory(
-    spark: SparkSession, source: Source, family: str = "OSB", region: str = "Southeast", as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, family: str = "OSB", region: str = "Southeast", as_of: date | None = None
 ) -> DataFrame:
     """Set next month's forecast for a family's products in a region against the stock at all mills.
 
     ``cover_months`` below 1 means a shortfall. The family is selected from sums rather than from single rows, which
     is safe for any number of products; where they are few, Spark moves the selection ahead of the shuffle.
     """
-    star = open_star(spark, source)
+    star, as_of = open_star(spark, source), or_today(as_of)
     products = star.silver("dim_product").where(F.col("family") == family).select("product_id")
     lines = star.with_attributes(star.silver("fact_sales"), "region_name").where(F.col("region_name") == region)
     model = seasonal.fit(monthly_demand(lines).join(products, "product_id", "left_semi"), SERIES_KEYS)

@@ -78,14 +78,16 @@ def forecast(model: DataFrame, keys: Sequence[str], after: date, horizon: int) -
 def score(requests: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Answer requests that have the keys, a day ``ds`` and optionally a ``horizon``, by default 1.
 
-    Each request gives one row per ``step``, for the months after its own. An unknown series gets 0.
+    Each request gives one row per ``step``, for the months after its own. An unknown series gets 0, and
+    ``known_series`` tells that from a forecast of 0.
     """
     require_columns(requests, [*keys, "ds"], "forecast requests")
     horizon = "coalesce(int(horizon), 1)" if "horizon" in requests.columns else "1"
     series = F.struct(*(F.col(key).cast(model.schema[key].dataType).alias(key) for key in keys)).alias("_series")
     asked = requests.select(series, F.expr("date(ds) AS request_ds"), F.expr(f"{horizon} AS horizon"))
     matched = star_join(asked, {"_series": model.select(series, "level", "seasonal")})
-    return _steps(matched).selectExpr("_series.*", "request_ds", "step", "ds", _YHAT)
+    known = "level IS NOT NULL AS known_series"
+    return _steps(matched).selectExpr("_series.*", "request_ds", "step", "ds", _YHAT, known)
 
 
 def against_actuals(model: DataFrame, actuals: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,19 +1,27 @@
-"""Reporting periods. Jobs never read the clock: they take an as-of date, so a rerun gives the same rows."""
+"""Reporting periods. They count from an as-of date, which is today unless a job is given another."""
 
 from __future__ import annotations
 
 import calendar
+import os
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DEFAULT_AS_OF = date(2026, 1, 1)
+# The environment variable that replaces today for all jobs, as YYYY-MM-DD: for reruns, backfills and tests.
+AS_OF_VARIABLE = "BOARDFOOT_AS_OF"
 
 MONTH, QUARTER, YEAR = 1, 3, 12
 
 
+def or_today(as_of: date | None) -> date:
+    """The given day; without one, the day that ``BOARDFOOT_AS_OF`` names, or else today in UTC."""
+    fixed = os.environ.get(AS_OF_VARIABLE)
+    return as_of or (date.fromisoformat(fixed) if fixed else datetime.now(UTC).date())
+
+
 def add_months(day: date, months: int) -> date:
     """The same day some months later or earlier, or that month's last day if it is shorter."""
     year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
@@ -31,33 +39,42 @@ class Period:
     end: date | None = None
 
     @classmethod
-    def trailing_days(cls, as_of: date, days: int) -> Period:
+    def trailing_days(cls, as_of: date | None, days: int) -> Period:
         """From some days before ``as_of`` on, orders dated after it included."""
-        return cls(as_of - timedelta(days=days))
+        return cls(or_today(as_of) - timedelta(days=days))
 
     @classmethod
-    def trailing_months(cls, as_of: date, months: int) -> Period:
+    def trailing_months(cls, as_of: date | None, months: int) -> Period:
         """From some months before ``as_of`` on, orders dated after it included."""
-        return cls(add_months(as_of, -months))
+        return cls(add_months(or_today(as_of), -months))
 
     @classmethod
-    def last_full(cls, as_of: date, length: int, count: int = 1) -> Period:
+    def last_full(cls, as_of: date | None, length: int, count: int = 1) -> Period:
         """The last ``count`` calendar ``MONTH``s, ``QUARTER``s or ``YEAR``s that ended before ``as_of``."""
-        end = date(as_of.year, (as_of.month - 1) // length * length + 1, 1)
+        day = or_today(as_of)
+        end = date(day.year, (day.month - 1) // length * length + 1, 1)
         return cls(add_months(end, -length * count), end)
 
+    def meets_month(self, first_day: date) -> bool:
+        """Whether the period has a day of the month that begins then."""
+        return (not self.start or self.start.replace(day=1) <= first_day) and (not self.end or first_day < self.end)
+
     def contains(self, day: str) -> Column:
         """The condition on a date column."""
+        return F.expr(self.sql(day))
+
+    def sql(self, day: str) -> str:
+        """The condition on a date column, as SQL."""
         return self._condition(day, "DATE '{}'")
 
     def contains_key(self, key: str) -> Column:
         """The same condition on a date key, which a scan can apply before any calendar is joined."""
-        return self._condition(key, "{:%Y%m%d}")
+        return F.expr(self._condition(key, "{:%Y%m%d}"))
 
-    def _condition(self, column: str, literal: str) -> Column:
+    def _condition(self, column: str, literal: str) -> str:
         bounds = ((">=", self.start), ("<", self.end))
         tests = [f"`{column}` {operator} {literal.format(day)}" for operator, day in bounds if day]
-        return F.expr(" AND ".join(tests) or "true")
+        return " AND ".join(tests) or "true"
 
 
 ALL_TIME = Period()

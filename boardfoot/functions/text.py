@@ -24,14 +24,15 @@ def month_label(day: str) -> Column:
 
 
 def json_fields(text: str, *fields: str) -> Column:
-    """A struct of top-level fields as strings, null unless the text is exactly one complete JSON object.
+    """A struct with top-level fields as strings, null unless the text is exactly one complete JSON object.
 
-    Spark stops reading after the first value, so the text is parsed as the first of two array elements.
-    The second is reached only if nothing is cut off and nothing trails.
+    Spark stops reading after the first value, so the text is parsed as the first of two array elements. The second is
+    reached only if nothing is cut off and nothing trails, and holds the text's digest, which no text can supply.
     """
-    element = ", ".join(f"`{field}`: string" for field in fields)
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<struct<{element}>>", _STRICT_JSON)
-    return F.when(F.size(pair) == 2, F.get(pair, 0))
+    element, digest = ", ".join(f"`{field}`: string" for field in (*fields, "_digest")), F.md5(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_digest": "'), digest, F.lit('"}]'))
+    pair = F.from_json(wrapped, f"array<struct<{element}>>", _STRICT_JSON)
+    return F.when((F.size(pair) == 2) & (F.get(pair, 1)["_digest"] == digest), F.get(pair, 0))
 
 
 def names_in(*expressions: str) -> set[str]:

@@ -36,6 +36,7 @@ JOBS_BY_AREA = {
         gold.gold_fact_inventory,
         gold.gold_fact_production,
         gold.gold_fact_logistics,
+        gold.gold_layout_by_month,
         views.gold_views_publish,
         views.metric_summary_publish,
         calendar.calendar_build,
@@ -68,6 +69,8 @@ JOBS_BY_AREA = {
     ),
     "Governed metrics": (
         metrics.metric_view_publish,
+        metrics.operations_metrics_publish,
+        views.metric_catalog_publish,
         metrics.metric_view_adhoc_query,
         metrics.metric_view_sql_query,
         metrics.metrics_by_region,

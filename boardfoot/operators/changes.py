@@ -22,29 +22,28 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataF
     return newest.selectExpr(*(f"`{column}`" if column in keys else f"_newest.`{column}`" for column in rows.columns))
 
 
-def change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What turns one snapshot into another; each has one row per non-null key.
-
-    ``change_type`` is ``insert``, ``delete`` with the old values, or a pair of ``update_preimage`` and
-    ``update_postimage``. Null equals null, and unchanged rows give nothing.
+def change_feed(
+    earlier: DataFrame, later: DataFrame, keys: Sequence[str], sequence: str, is_live: Column | None = None
+) -> DataFrame:
+    """How each key's latest row changes when ``later`` versions join the ``earlier`` ones, without its ``sequence``.
+
+    A key whose latest row fails ``is_live`` counts as absent. ``change_type`` is ``insert``, ``delete`` with the old
+    values, or a pair of ``update_preimage`` and ``update_postimage``. Null equals null, and unchanged rows give
+    nothing. Both images come from one aggregation, so each row is shuffled at most once.
     """
-    values = [column for column in new.columns if column not in keys]
-    before = old.select(*keys, F.struct(*values).alias("before"))
-    after = new.select(*keys, F.struct(*values).alias("after"))
-    changed = before.join(after, list(keys), "full").where("NOT before <=> after")
-    images = changed.selectExpr(
+    columns = [column for column in later.columns if column != sequence]
+    values = F.struct(*(column for column in columns if column not in keys))
+    image = values if is_live is None else F.when(is_live, values)
+    versions = earlier.withColumn("_earlier", F.col(sequence)).unionByName(later, allowMissingColumns=True)
+    both = versions.groupBy(*keys).agg(
+        F.max_by(image, "_earlier").alias("before"), F.max_by(image, sequence).alias("after")
+    )
+    images = both.where("NOT before <=> after").selectExpr(
         *[f"`{key}`" for key in keys],
         "stack(2, if(after IS NULL, 'delete', 'update_preimage'), before,"
         f" if(before IS NULL, 'insert', 'update_postimage'), after) AS ({CHANGE_TYPE}, image)",
     )
-    flat = images.where("image IS NOT NULL").select(*keys, "image.*", CHANGE_TYPE)
-    return flat.select(*new.columns, CHANGE_TYPE)
-
-
-def apply_change_feed(snapshot: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The snapshot after the feed's changes."""
-    untouched = snapshot.join(feed.select(*keys), list(keys), "left_anti")
-    return untouched.unionByName(feed.where(change_sign() > 0).drop(CHANGE_TYPE)).select(*snapshot.columns)
+    return images.where("image IS NOT NULL").select(*keys, "image.*", CHANGE_TYPE).select(*columns, CHANGE_TYPE)
 
 
 def change_sign() -> Column:

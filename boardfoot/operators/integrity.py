@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+class ConflictingRows(ValueError):
+    """Rows of one key differ, and none of them is the latest."""
+
+
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
     """Raise a ``ValueError`` that names the missing columns, if any."""
     missing = [column for column in columns if column not in rows.columns]
@@ -22,6 +26,25 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     return counts.where("row_count > 1")
 
 
+def one_row_per_key(rows: DataFrame, key: str, sequence: str, what: str) -> tuple[DataFrame, int]:
+    """The rows with each key once, and how many keys were repeated. Rows without a key all stay.
+
+    Copies count once, and the greatest ``sequence`` wins if the rows have that column. Where that leaves different
+    rows of one key, ``ConflictingRows`` names a few such keys.
+    """
+    keyed = rows.where(F.col(key).isNotNull())
+    repeated = keyed.groupBy(key).count().where("count > 1").count()
+    if not repeated:
+        return rows, 0
+    row, order = F.struct(*rows.columns), F.struct(sequence if sequence in rows.columns else key).alias("order")
+    versions = keyed.groupBy(key, order).agg(F.struct(F.min(row).alias("one"), F.max(row).alias("other")).alias("pair"))
+    latest = versions.groupBy(key).agg(F.max_by("pair", "order").alias("pair"))
+    if conflicts := latest.where("NOT pair.one <=> pair.other").select(key).orderBy(key).take(5):
+        listed = ", ".join(str(value) for (value,) in conflicts)
+        raise ConflictingRows(f"{what} has different rows, none of them the latest, for {key} {listed}")
+    return latest.select("pair.one.*").unionByName(rows.where(F.col(key).isNull())), repeated
+
+
 def unmatched_keys(facts: DataFrame, column: str, known: DataFrame, *totals: Column) -> DataFrame:
     """Each ``key_value`` of a column, null included, that the one-column table ``known`` lacks, with its totals.
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardfoot.operators.sizes import estimated_bytes, fits_broadcast, shuffle_partitions
-from boardfoot.session import pin
+from boardfoot.session import concurrently, pin
 
 # About this much of the key column is counted to find the hot keys; all of it if its size is unknown.
 _SAMPLE_BYTES = 64 * 1024 * 1024
@@ -18,25 +18,31 @@ _SAMPLE_BYTES = 64 * 1024 * 1024
 _PIECES_PER_PARTITION = 4
 
 
-def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def star_join(
+    facts: DataFrame, dimensions: Mapping[str, DataFrame], narrow: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Left-join facts with dimensions, each given under the name of the key column they share.
 
-    A dimension that fits is broadcast, so the facts stay where they are. A larger one is joined by a
-    shuffle, after the small ones have had their chance to filter, with the facts' hot keys salted.
-    A stream can't be sampled for hot keys; join its micro-batches instead where a dimension is large.
+    A dimension that fits is broadcast, so the facts stay where they are. A larger one is joined by a shuffle, with
+    the facts' hot keys salted. Spark moves no filter past the salt, so ``narrow`` is then applied just before it, to
+    the facts with their small dimensions. A stream can't be sampled for hot keys; join its micro-batches instead
+    where a dimension is large.
     """
-    large = {key: rows for key, rows in dimensions.items() if not fits_broadcast(rows)}
-    salting = bool(large) and not facts.isStreaming
-    joined = facts.withColumn("_input_split", F.spark_partition_id()) if salting else facts
-    for key, rows in dimensions.items():
-        if key not in large:
+    fits = concurrently(facts.sparkSession, fits_broadcast, dimensions.values())
+    joined, large = facts, {}
+    for (key, rows), is_small in zip(dimensions.items(), fits, strict=True):
+        if is_small:
             joined = joined.join(F.broadcast(rows), key, "left")
-    for key, rows in large.items():
-        if salting:
-            joined = _salted_join(joined, rows, key, hot_keys(facts, key))
         else:
-            joined = joined.join(rows, key, "left")
-    return joined.drop("_input_split") if salting else joined
+            large[key] = rows
+    if facts.isStreaming or not large:
+        return reduce(lambda left, key: left.join(large[key], key, "left"), large, joined)
+
+    narrowed = narrow(joined) if narrow else joined
+    salted = narrowed.withColumn("_input_split", F.spark_partition_id())
+    for key, rows in large.items():
+        salted = _salted_join(salted, rows, key, hot_keys(narrowed if narrow else facts, key))
+    return salted.drop("_input_split")
 
 
 def hot_keys(facts: DataFrame, key: str) -> DataFrame:
@@ -68,7 +74,8 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, hot: DataFram
 
     spread = salted(facts, "_input_split % coalesce(_pieces, 1)")
     repeated = salted(dimension, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
-    return spread.join(repeated, [key, "_salt"], "left").drop("_salt")
+    # Without the hint Spark might still broadcast the dimension, judging by its compressed files.
+    return spread.join(repeated.hint("merge"), [key, "_salt"], "left").drop("_salt")
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

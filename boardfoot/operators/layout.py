@@ -1,17 +1,26 @@
-"""Physical layout of rows before they are written."""
+"""How rows are arranged in files and folders, and which of those a reader needs."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boardfoot.functions.periods import ALL_TIME, Period
 from boardfoot.operators.sizes import estimated_bytes, shuffle_partitions
+from boardfoot.sources.lakehouse import Table
 
 FILE_BYTES = 256 * 1024 * 1024
 
 # Beyond this many, sampling the range bounds costs more than larger files do.
 _MAX_FILES = 100_000
 
+# Folders are named after their month as YYYYMM, and 0 holds the rows without a date.
+STORED_MONTH = "stored_month"
+
 
 def clustered(rows: DataFrame, *keys: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Arrange rows so that each written file covers its own range of the keys.
@@ -24,3 +33,27 @@ def clustered(rows: DataFrame, *keys: str, file_bytes: int = FILE_BYTES) -> Data
     count = [files] if files > shuffle_partitions(rows.sparkSession) else []
     ranged = rows.withColumn("_input_split", F.spark_partition_id()).repartitionByRange(*count, *keys, "_input_split")
     return ranged.drop("_input_split").sortWithinPartitions(*keys)
+
+
+def stage_by_month(table: Table, rows: DataFrame, day: str, *outer_splits: str) -> list[str]:
+    """Write rows into one folder per month of the SQL expression ``day``, sorted by it, and return the folders.
+
+    The rebalance gathers a month's rows into few files, and splits a month that is too large for one task.
+    """
+    splits = [*outer_splits, STORED_MONTH]
+    dated = rows.withColumn("_day", F.expr(day))
+    labelled = dated.withColumn(STORED_MONTH, F.expr("coalesce(year(_day) * 100 + month(_day), 0)"))
+    return table.stage(labelled.hint("rebalance", *splits).sortWithinPartitions(*splits, "_day").drop("_day"), splits)
+
+
+def folders_in(folders: Sequence[str], period: Period) -> list[str]:
+    """The folders that may hold rows of a period. The others are then not even listed."""
+
+    def may_hold(folder: str) -> bool:
+        named = re.search(rf"/{STORED_MONTH}=(\d+)$", folder)
+        if period == ALL_TIME or not named:
+            return True
+        year, month = divmod(int(named[1]), 100)
+        return month > 0 and period.meets_month(date(year, month, 1))
+
+    return list(filter(may_hold, folders))

@@ -1,56 +1,38 @@
-"""Merging versions of rows into a stored table that keeps the current one per key."""
+"""Merging versions of rows into a stored table that keeps the current one per key.
+
+The table consists of parts, each a folder whose range of keys is recorded with the table's version. A merge rewrites
+only the parts that hold one of its keys, and adds new keys as new parts.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField
+from pyspark.sql.types import StructType
 
 from boardfoot.operators.changes import latest_per_key
-from boardfoot.operators.sizes import count_fits_broadcast
-from boardfoot.sources.lakehouse import Table
-
-_BUCKET = "key_bucket"
-
-# Up to this many buckets, every task may write a file into each without the files becoming too small.
-_FEW_BUCKETS = 4
+from boardfoot.operators.key_ranges import KeyExtent
+from boardfoot.sources.lakehouse import FILE, Table, Version
 
-# A bucket is worth a folder of its own from about this many rows.
-_MIN_BUCKET_ROWS = 1_000_000
+PART_ROWS = 16_000_000
 
+# Rows too few for this many full parts are still divided so often, as long as each part gets the least number.
+_LEAST_PARTS, _LEAST_PART_ROWS = 8, 100_000
 
-@dataclass(frozen=True)
-class KeyBuckets:
-    """How a merged table is divided into folders, by its first key column.
-
-    Runs of ``run_length`` consecutive ids share a folder, so new and recently corrected rows touch few of
-    them. Choose ``run_length * count`` above the expected number of ids; beyond it, the folders are reused.
-    Keys that aren't integers have no such runs, and all go into one folder.
-    """
+# Every small batch adds a small part. Once there are twice this many, the next merge gathers the smallest of them.
+GATHERED_PARTS = 16
 
-    run_length: int = 100_000_000
-    count: int = 4096
+_PART = "key_range"
 
-    def of(self, key: StructField) -> Column:
-        """The bucket of a row, from 0 to ``count`` - 1."""
-        if not _is_id(key):
-            return F.lit(0)
-        return F.expr(f"pmod(`{key.name}` div {self.run_length}, {self.count})")
-
-
-class _Extent(NamedTuple):
-    """How many rows a batch has, and which buckets they fall into."""
 
+class _Part(NamedTuple):
+    lowest: int
+    highest: int
     rows: int
-    buckets: list[int]
-
-    @property
-    def is_scattered(self) -> bool:
-        return len(self.buckets) > max(_FEW_BUCKETS, self.rows // _MIN_BUCKET_ROWS)
 
 
 def upsert(
@@ -58,65 +40,73 @@ def upsert(
     changes: DataFrame,
     keys: Sequence[str],
     sequence: str,
-    buckets: KeyBuckets | None = None,
+    part_rows: int = PART_ROWS,
     notes: Mapping[str, Any] | None = None,
     enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Merge rows into a table that keeps only each key's row with the greatest ``sequence``.
 
-    Batches may come twice or in any order, and readers see the earlier table until the merge is complete. Only
-    the buckets that a batch touches are rewritten. If its ids fit a broadcast, the stored rows that it doesn't
-    concern are copied without a shuffle.
-
-    The first merge fixes ``buckets``. If it names none and its ids are thinly scattered, as hashes are, the table
-    gets a single bucket: every batch would touch all of them anyway.
+    Batches may come twice or in any order, and readers see the earlier table until the merge is complete. No batch
+    fixes anything for later ones. If its keys fit a broadcast, the other rows of the parts that it touches are copied
+    without a shuffle. A part has up to about ``part_rows`` rows.
 
     ``enrich`` gives each change the table's columns, keeping its keys and sequence. Joins belong there rather
     than in ``changes``, whose keys are also read by themselves.
     """
-    base = table.current()
-    layout = base.notes.get("buckets")
-    first_key = changes.schema[keys[0]]
-    chosen = KeyBuckets(**layout) if layout else buckets or KeyBuckets()
-    extent = _extent(changes, chosen.of(first_key), [*keys, sequence])
-    if not layout and not buckets and extent.is_scattered:
-        chosen, extent = KeyBuckets(count=1), _Extent(extent.rows, [0])
-
-    touched = tuple(f"/{_BUCKET}={number}" for number in extent.buckets)
-    affected = [folder for folder in base.folders if not layout or folder.endswith(touched)]
-    kept = [folder for folder in base.folders if layout and not folder.endswith(touched)]
-
-    incoming = enrich(changes)
-    stored = table.read_folders(affected, incoming.schema)
-    if affected and _is_id(first_key) and count_fits_broadcast(table.spark, extent.rows):
-        ids = F.broadcast(changes.select(first_key.name))
-        concerned, others = (stored.join(ids, first_key.name, how) for how in ("left_semi", "left_anti"))
-        merged = _newest(concerned, incoming, keys, sequence, extent).unionByName(others)
-    else:
-        merged = _newest(stored, incoming, keys, sequence, extent)
-    written = table.stage(merged.withColumn(_BUCKET, chosen.of(first_key)), split_by=_BUCKET)
-
-    all_notes = {**base.notes, **(notes or {}), "buckets": asdict(chosen)}
-    table.publish([*kept, *written], incoming.schema, notes=all_notes, base=base)
-
-
-def _is_id(key: StructField) -> bool:
-    return isinstance(key.dataType, IntegralType)
-
-
-def _extent(changes: DataFrame, bucket: Column, required: Sequence[str]) -> _Extent:
-    """Measure a batch, and refuse it if a row has a null where a merge can't do without a value."""
-    incomplete = F.expr(" OR ".join(f"`{column}` IS NULL" for column in required))
-    per_bucket = changes.groupBy(bucket.alias(_BUCKET))
-    sizes = per_bucket.agg(F.count("*").alias("rows"), F.count_if(incomplete).alias("incomplete")).collect()
-    if any(size.incomplete for size in sizes):
-        raise ValueError(f"every row to be merged needs a value in {' and '.join(required)}")
-    return _Extent(sum(size.rows for size in sizes), [size[_BUCKET] for size in sizes])
-
-
-def _newest(stored: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str, extent: _Extent) -> DataFrame:
-    if len(extent.buckets) <= _FEW_BUCKETS:
-        return latest_per_key(changes.unionByName(stored), keys, sequence)
-    # Ranges keep each task within a bucket or two. A hot key is reduced first, or it would overload its range.
-    ranged = latest_per_key(changes, keys, sequence).unionByName(stored).repartitionByRange(*keys)
-    return latest_per_key(ranged, keys, sequence)
+    base, extent, incoming = table.current(), KeyExtent.of(changes, keys[0], [*keys, sequence]), enrich(changes)
+    parts, schema = _parts(base), incoming.schema
+    nearby = [folder for folder in _nearby_folders(base, extent) if folder in parts]
+    touched = table.folders_holding(nearby, schema, lambda stored: extent.matched(stored, "left_semi"))
+
+    small = sorted((part.rows, folder) for folder, part in parts.items() if part.rows < part_rows // GATHERED_PARTS)
+    gathered = [folder for _, folder in small[:GATHERED_PARTS]] if len(small) >= 2 * GATHERED_PARTS else []
+    copied = [folder for folder in touched if extent.is_small and folder not in gathered]
+    kept = {folder: parts[folder] for folder in sorted(parts.keys() - {*touched, *gathered})}
+    dissolved = sorted(set(base.folders) - {*kept, *copied})
+
+    reshuffled = table.read_folders(dissolved, schema)
+    rows = extent.rows + (reshuffled.count() if dissolved else 0)
+    count = max(math.ceil(rows / part_rows), min(_LEAST_PARTS, rows // _LEAST_PART_ROWS), 1)
+    own_part = F.hex(F.xxhash64(F.substring_index(F.substring_index(FILE, "/", -3), "/", 2)))
+    originals = table.read_with_files(copied, schema).withColumn(_PART, own_part).drop(FILE)
+    concerned = extent.matched(originals, "left_semi").drop(_PART).unionByName(reshuffled)
+    merged = _in_parts(concerned, incoming, keys, sequence, extent.position, count)
+    written = table.stage(merged.unionByName(extent.matched(originals, "left_anti")), split_by=_PART)
+
+    described = {folder: list(part) for folder, part in (kept | _measure(table, written, schema, extent)).items()}
+    table.publish(list(described), schema, notes={**base.notes, **(notes or {}), "parts": described}, base=base)
+
+
+def stored_rows(table: Table, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a merged table that share an integer key with a batch, read from the nearby parts only."""
+    version, extent = table.published(), KeyExtent.of(batch, key)
+    return extent.matched(table.read_folders(_nearby_folders(version, extent), version.schema), "left_semi")
+
+
+def _parts(version: Version) -> dict[str, _Part]:
+    """A folder that a batch job wrote is no part. The next merge divides it up."""
+    return {folder: _Part(*figures) for folder, figures in version.notes.get("parts", {}).items()}
+
+
+def _nearby_folders(version: Version, extent: KeyExtent) -> list[str]:
+    parts = _parts(version)
+    return [folder for folder in version.folders if folder not in parts or extent.overlaps(*parts[folder][:2])]
+
+
+def _in_parts(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str, position: str, count: int
+) -> DataFrame:
+    """The newest rows, labelled with one of ``count`` ranges of keys."""
+    if count == 1:
+        return latest_per_key(changes.unionByName(stored), keys, sequence).withColumn(_PART, F.lit("0"))
+    # A hot key is reduced first, or it would overload its range.
+    both = latest_per_key(changes, keys, sequence).unionByName(stored).withColumn("_position", F.expr(position))
+    newest = latest_per_key(both.repartitionByRange(count, "_position", *keys[1:]), ["_position", *keys], sequence)
+    return newest.drop("_position").withColumn(_PART, F.spark_partition_id().cast("string"))
+
+
+def _measure(table: Table, folders: Sequence[str], schema: StructType, extent: KeyExtent) -> dict[str, _Part]:
+    position, name = F.expr(extent.position), F.substring_index(F.substring_index(FILE, "/", -2), "/", 1)
+    figures = table.read_with_files(folders, schema).groupBy(name).agg(F.min(position), F.max(position), F.count("*"))
+    measured = {label: _Part(*values) for label, *values in figures.collect()}
+    return {folder: measured[folder.rpartition("/")[2]] for folder in folders}

@@ -13,16 +13,23 @@ SLICE_SECONDS = 3600
 
 
 def with_latest_event(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str, slice_seconds: int = SLICE_SECONDS
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    name: str,
+    slice_seconds: int = SLICE_SECONDS,
+    then_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add to each row the struct ``name``: the latest of its key's events at or before its time, null if none.
 
-    The struct has the event's time and its other columns, the greatest of which win a tie. No pairs of rows and
-    events are formed, and no task gets a key's whole history: time is cut into slices, and each slice is sorted
-    by itself after receiving the one latest event of the slices before it.
+    ``then_by`` names columns of both tables that order what happens at the same time. The struct has the event's time
+    and its other columns, the greatest of which win a tie. No pairs of rows and events are formed, and no task gets
+    a key's whole history: time is cut into slices, and each slice is sorted by itself after receiving the one latest
+    event of the slices before it.
     """
-    details = [column for column in events.columns if column not in (*keys, time)]
-    marks = events.select(*keys, time, F.struct(time, *details).alias(name))
+    details = [column for column in events.columns if column not in (*keys, time, *then_by)]
+    marks = events.select(*keys, time, *then_by, F.struct(time, *then_by, *details).alias(name))
     timeline = stack([rows.withColumn("_is_row", F.lit(True)), marks])
     sliced = timeline.withColumn("_slice", F.floor(F.unix_seconds(time) / slice_seconds))
 
@@ -31,6 +38,6 @@ def with_latest_event(
     carried = latest_per_slice.withColumn(name, F.max(name).over(earlier_slices))
 
     # The carried events have no time of their own here, which puts them first in their slices.
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(F.asc_nulls_first(time))
+    so_far = Window.partitionBy(*keys, "_slice").orderBy(F.asc_nulls_first(time), *then_by)
     matched = stack([sliced, carried]).withColumn(name, F.max(name).over(so_far))
     return matched.where("_is_row").select(*rows.columns, name)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame
 
 _RESOLUTION = 2**32
@@ -10,10 +12,13 @@ _RESOLUTION = 2**32
 def sample_file_rows(rows: DataFrame, rate: float, seed: int) -> DataFrame:
     """Keep each row of a Parquet scan, which may be filtered or projected, with probability ``rate``.
 
-    The draw is a hash of the row's place in its file. So identical copies are drawn independently, and,
-    unlike with ``DataFrame.sample``, the same files give the same sample on a cluster of any size.
+    The draw is a hash of the row's place in its file, and of the file's path below the folder that all the files
+    share. So identical copies are drawn independently, and, unlike with ``DataFrame.sample``, the same files give
+    the same sample wherever they lie and on a cluster of any size.
     """
     if not 0 < rate <= 1:
         raise ValueError(f"the sampling rate must be above 0 and at most 1, not {rate}")
-    draw = f"xxhash64({int(seed)}L, _metadata.file_name, _metadata.file_size, _metadata.row_index)"
+    root = posixpath.commonpath([posixpath.dirname(file) for file in rows.inputFiles()] or [""])
+    below_root = f"substring(replace(replace(_metadata.file_path, ':///', ':/'), '://', ':/'), {len(root) + 1})"
+    draw = f"xxhash64({int(seed)}L, {below_root}, _metadata.row_index)"
     return rows.where(f"pmod({draw}, {_RESOLUTION}) < {round(rate * _RESOLUTION)}")

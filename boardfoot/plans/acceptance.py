@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardfoot.operators.integrity import fingerprint
 from boardfoot.operators.joins import side_by_side
-from boardfoot.plans.gold_sales import REPORTING_TABLE
+from boardfoot.plans.gold_sales import REPORTING_TABLE, SALES_TABLE
 from boardfoot.plans.refresh import refresh
 from boardfoot.plans.silver import SILVER_TABLES
-from boardfoot.sources.feeds import FEEDS, MILL_FACTS, conform
+from boardfoot.sources.feeds import FEEDS, MILL_FACTS, conform, read_landed
 from boardfoot.sources.lakehouse import Target, open_lakehouse
-from boardfoot.star import GOLD_COLUMNS, Star, open_star
+from boardfoot.star import GOLD_COLUMNS, DerivedStar, open_star
 
 
-def expected_tables(star: Star) -> dict[str, DataFrame]:
-    """What a rebuild from the star's raw feeds would store, by table name."""
+def expected_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """What a rebuild from the raw feeds would store, by table name. Bronze and silver have every landed column."""
+    landed = DerivedStar(spark, partial(read_landed, spark, source))
+    curated, star = landed.guarded(), open_star(spark, source).guarded()
     return {
-        **{f"bronze.{name}": star.raw(name) for name in FEEDS},
-        **{f"silver.{name}": star.silver(name) for name in SILVER_TABLES},
+        **{f"bronze.{name}": landed.raw(name) for name in FEEDS},
+        **{f"silver.{name}": curated.silver(name) for name in SILVER_TABLES},
         **{f"gold.{name}": star.mill_fact(name) for name in MILL_FACTS},
-        REPORTING_TABLE: star.sales(*GOLD_COLUMNS["fact_sales"]),
+        **dict.fromkeys([SALES_TABLE, REPORTING_TABLE], star.sales(*GOLD_COLUMNS["fact_sales"])),
     }
 
 
@@ -40,7 +44,7 @@ def lakehouse_acceptance(spark: SparkSession, source: str, target: Target = None
         return fingerprint(rows).toDF(f"{label}_rows", f"{label}_checksum").withColumn("table_name", F.lit(name))
 
     sides = []
-    for name, expected in expected_tables(open_star(spark, source)).items():
+    for name, expected in expected_tables(spark, source).items():
         sides.append(side(name, expected, "expected"))
         if lakehouse.table(name).exists():
             sides.append(side(name, conform(lakehouse.read(name), expected.schema), "stored"))

@@ -7,11 +7,10 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardfoot.functions.periods import DEFAULT_AS_OF
 from boardfoot.operators.changes import change_feed, latest_per_key
 from boardfoot.operators.joins import side_by_side
-from boardfoot.operators.merge import KeyBuckets, upsert
-from boardfoot.operators.sizes import count_fits_broadcast
+from boardfoot.operators.key_ranges import KeyExtent
+from boardfoot.operators.merge import PART_ROWS, upsert
 from boardfoot.semantic.registry import open_metrics
 from boardfoot.sources.catalog import Docs
 from boardfoot.sources.lakehouse import Target, open_lakehouse
@@ -31,16 +30,14 @@ TOTALS_INPUT = ("order_line_id", "landed_at", "order_date_key", "region_id", "qt
 _CURRENT_COLUMNS = (*(column for column in REPORTED_SALES_COLUMNS if column != "gross_margin_pct"), "landed_at")
 
 
-def merge_sales(
-    spark: SparkSession, source: Source, target: Target = None, buckets: KeyBuckets | None = None
-) -> DataFrame:
+def merge_sales(spark: SparkSession, source: Source, target: Target = None, part_rows: int = PART_ROWS) -> DataFrame:
     """Merge a source's valid order lines into the gold table with one current row per line, and return it.
 
     No history is kept. Invalid rows change nothing, and deliveries may be merged twice or in any order.
     """
-    star, table = open_star(spark, source), open_lakehouse(spark, target).table(CURRENT_SALES)
+    star, table = open_star(spark, source).guarded(), open_lakehouse(spark, target).table(CURRENT_SALES)
     lines = VALID_SALES.passing(star.raw("fact_sales"))
-    upsert(table, lines, LINE_KEY, "landed_at", buckets, enrich=lambda rows: star.to_gold(rows, _CURRENT_COLUMNS))
+    upsert(table, lines, LINE_KEY, "landed_at", part_rows, enrich=lambda rows: star.to_gold(rows, _CURRENT_COLUMNS))
     return table.read()
 
 
@@ -49,20 +46,20 @@ def current_lines(versions: DataFrame) -> DataFrame:
     return VALID_SALES.passing(latest_per_key(versions, LINE_KEY, "landed_at")).drop("landed_at")
 
 
+def changes_from(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The change feed of the current lines when further versions join the earlier ones."""
+    return change_feed(earlier, later, LINE_KEY, "landed_at", is_live=VALID_SALES.holds())
+
+
 def changes_since(versions: DataFrame, since: datetime) -> DataFrame:
     """The change feed from the current lines as they were just before ``since`` to what they are now.
 
-    Only lines with a recent version can have changed. If their ids fit a broadcast, the rest of the history
-    is dropped before any shuffle; otherwise each row is shuffled once.
+    Only lines with a recent version can have changed. So before the one shuffle the history is cut to the ranges of
+    their ids, and to those very ids if they fit a broadcast.
     """
     is_recent = F.col("landed_at") >= since
     history, recent = versions.where(~is_recent), versions.where(is_recent)
-    touched = recent.select(*LINE_KEY)
-    if count_fits_broadcast(versions.sparkSession, recent.count()):
-        before = current_lines(history.join(F.broadcast(touched), LINE_KEY, "left_semi"))
-    else:
-        before = current_lines(history).join(touched.distinct(), LINE_KEY, "left_semi")
-    return change_feed(before, current_lines(recent), LINE_KEY)
+    return changes_from(KeyExtent.of(recent, *LINE_KEY).narrow(history), recent)
 
 
 def sales_change_feed(
@@ -75,7 +72,7 @@ def sales_change_feed(
     return table.read()
 
 
-def sales_version_overstatement(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def sales_version_overstatement(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Show per order month how far repeated, corrected and cancelled lines inflate the governed net sales.
 
     The governed metrics count every valid version of a line; the ``current_`` columns count only its latest.

@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from boardfoot.functions.periods import Period
+from boardfoot.operators.joins import side_by_side
+from boardfoot.operators.layout import stage_by_month
 from boardfoot.plans.gold_sales import GoldSales
+from boardfoot.session import together
 from boardfoot.sources.catalog import Docs
-from boardfoot.sources.lakehouse import Lakehouse, Target, open_lakehouse
-from boardfoot.star import GOLD_COLUMNS, Source, Star, open_star
+from boardfoot.sources.feeds import MILL_FACTS
+from boardfoot.sources.lakehouse import Lakehouse, Table, Target, open_lakehouse
+from boardfoot.star import GOLD_COLUMNS, GOLD_DATES, Source, Star, StoredStar, open_star
+from boardfoot.streaming.sinks import Contents
+
+RECENT_DAYS = 90
+
+_CONTROL_TOTALS = {
+    "fact_sales": "net_sales",
+    "fact_inventory": "qty_on_hand",
+    "fact_production": "qty_produced",
+    "fact_logistics": "ship_cost_usd",
+}
 
 _DESCRIPTIONS = {
     "fact_inventory": "Stock counts by day, mill and product",
@@ -18,14 +37,14 @@ _DESCRIPTIONS = {
 
 def gold_fact_sales(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Rebuild the order lines that all reports read. A missing dimension row never drops a line."""
-    star, gold = open_star(spark, source), GoldSales(open_lakehouse(spark, target))
+    star, gold = open_star(spark, source).guarded(), GoldSales(open_lakehouse(spark, target))
     gold.replace(star.silver("fact_sales"), star)
     return gold.twin.read()
 
 
 def repair_gold_sales(spark: SparkSession, source: Source, target: Lakehouse | str) -> DataFrame:
     """Fill in the attributes of stored gold lines whose dimension rows have since arrived; return those lines."""
-    return GoldSales(open_lakehouse(spark, target)).repair(open_star(spark, source))
+    return GoldSales(open_lakehouse(spark, target)).repair(open_star(spark, source).guarded())
 
 
 def mill_fact_docs(name: str) -> Docs:
@@ -33,10 +52,17 @@ def mill_fact_docs(name: str) -> Docs:
     return Docs(_DESCRIPTIONS[name], {"quality": "gold"})
 
 
+def stage_mill_fact(star: Star, table: Table, name: str, raw: DataFrame) -> Contents:
+    """Write rows of a mill feed with their mills' names into folders by month."""
+    named = star.to_gold(raw, GOLD_COLUMNS[name])
+    return Contents(stage_by_month(table, named, GOLD_DATES[name]), named.schema)
+
+
 def write_mill_fact(star: Star, lakehouse: Lakehouse, name: str) -> DataFrame:
     """Replace one of the three gold mill tables and return it. Rows are named, not validated."""
     table = lakehouse.table(f"gold.{name}")
-    table.replace(star.to_gold(star.raw(name), GOLD_COLUMNS[name]), mill_fact_docs(name))
+    folders, schema, _ = stage_mill_fact(star.guarded("dim_mill"), table, name, star.raw(name))
+    table.publish(folders, schema, mill_fact_docs(name))
     return table.read()
 
 
@@ -53,3 +79,28 @@ def gold_fact_production(spark: SparkSession, source: Source, target: Target = N
 def gold_fact_logistics(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Publish every shipment with its mill's name; the dashboard's logistics dataset."""
     return write_mill_fact(open_star(spark, source), open_lakehouse(spark, target), "fact_logistics")
+
+
+def gold_layout_by_month(
+    spark: SparkSession, source: Source, target: Target = None, period: Period | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Rebuild the four gold fact tables by month, and show each month's rows, files and part in a range of dates.
+
+    No file mixes months, and a read of a ``period``, by default the last 90 days, opens no file of another month.
+    Refreshes and repairs keep this layout. Rows without a date form a null month.
+    """
+    star, lakehouse = open_star(spark, source), open_lakehouse(spark, target)
+    mill_facts = [partial(write_mill_fact, star, lakehouse, name) for name in MILL_FACTS]
+    together(spark, partial(gold_fact_sales, spark, star, lakehouse), *mill_facts)
+
+    stored, period, figures = StoredStar(lakehouse), period or Period.trailing_days(as_of, RECENT_DAYS), []
+    for name, amount in _CONTROL_TOTALS.items():
+        keys = F.lit(name).alias("table_name"), F.expr(f"trunc({GOLD_DATES[name]}, 'month') AS month_start")
+        everything = lakehouse.read(f"gold.{name}").groupBy(*keys)
+        in_range = stored.table(f"gold.{name}", GOLD_COLUMNS[name], period).groupBy(*keys)
+        figures += [
+            everything.agg(F.expr("count(*) row_count"), F.expr("count(DISTINCT _metadata.file_path) file_count")),
+            in_range.agg(F.expr("count(*) range_rows"), F.expr(f"double(sum({amount})) range_total")),
+        ]
+    months = side_by_side(figures, ["table_name", "month_start"]).fillna(0)
+    return months.select("table_name", "month_start", "row_count", "range_rows", "range_total", "file_count")

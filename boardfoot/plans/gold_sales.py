@@ -1,25 +1,27 @@
 """The stored gold order lines: rebuilding them, appending to them, and repairing them.
 
-A line never waits for a late dimension row: it is stored with null attributes. Such lines go into folders of
-their own, together with the keys needed to look them up again, so a repair rewrites only them and leaves
-the bulk of the table unread.
+Lines are stored in folders by order month. A line never waits for a late dimension row: it is stored with null
+attributes. Such lines go into folders of their own, so a repair rewrites only them and leaves the bulk of the table
+unread. All lines keep the keys needed to look them up again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
+from boardfoot.operators.joins import stack
+from boardfoot.operators.layout import stage_by_month
+from boardfoot.operators.sizes import broadcast_if_small
 from boardfoot.sources.catalog import Docs
-from boardfoot.sources.lakehouse import Lakehouse, Version
-from boardfoot.sources.literals import literal_rows
-from boardfoot.star import AMOUNTS, ATTRIBUTES, GOLD_COLUMNS, Star
-from boardfoot.streaming.progress import FEED_ORIGIN, Stream
-from boardfoot.streaming.sinks import Growth
+from boardfoot.sources.lakehouse import FILE, Lakehouse
+from boardfoot.star import AMOUNTS, ATTRIBUTES, GOLD_COLUMNS, GOLD_DATES, Star
+from boardfoot.streaming.progress import FEED_ORIGIN
+from boardfoot.streaming.sinks import Contents, Growth, append_batches
 
 SALES_TABLE = "gold.fact_sales_gold"
 REPORTING_TABLE = "gold.fact_sales"
@@ -51,74 +53,75 @@ class GoldSales:
     def __init__(self, lakehouse: Lakehouse) -> None:
         self.table = lakehouse.table(SALES_TABLE)
         self.twin = lakehouse.table(REPORTING_TABLE)
+        self._mirrored: int | None = None
 
     def replace(self, lines: DataFrame, star: Star) -> None:
         """Replace the table with silver order lines, looked up in the star's dimensions."""
         base = self.table.current()
-        folders, schema = self._stage(_enriched(lines, star))
-        self._publish(folders, schema, {}, base)
+        folders, schema, _ = self._stage(_enriched(lines, star))
+        self.table.publish(folders, schema, _SALES_DOCS, base=base)
+        self._publish_twin()
 
     def append_stream(
-        self, lines: DataFrame, star: Star, origin: str = FEED_ORIGIN, first_notes: Mapping[str, Any] | None = None
+        self, lines: DataFrame, star: Star, origin: str = FEED_ORIGIN, notes: Mapping[str, Any] | None = None
     ) -> Growth:
-        """Append the available silver order lines of a stream, exactly once.
+        """Append the available silver order lines of a stream, exactly once, and store ``notes`` with them.
 
-        Each batch is joined as a batch job, so large dimensions get the same skew handling as in a rebuild. Its
-        number is published together with its rows, and a batch that comes again is skipped. ``first_notes`` are
-        stored when the stream starts the table afresh.
+        Each batch is joined as a batch job, so large dimensions get the same skew handling as in a rebuild.
         """
-        stream = Stream.into(self.table, origin)
-        earlier = self.table.current().notes["rows"] if stream.resumed else 0
-        starting_notes = {**stream.notes, **(first_notes or {}), "rows": 0}
-
-        def add(batch: DataFrame, number: int) -> None:
-            base = self.table.current()
-            kept, notes = (base.folders, base.notes) if stream.has_published() else ((), starting_notes)
-            if "batch" in notes and number <= notes["batch"]:
-                return
-            folders, schema = self._stage(_enriched(batch, star))
-            rows = notes["rows"] + self.table.read_folders(folders, schema).count()
-            self._publish([*kept, *folders], schema, {**notes, "batch": number, "rows": rows}, base)
-
-        stream.for_each_batch(lines, add)
-        if not stream.has_published():
-            add(literal_rows(star.spark, [], lines.schema), -1)
-        # An earlier run may have ended between publishing the table and its twin.
-        self._publish_twin()
-        total = self.table.current().notes["rows"]
-        return Growth(total - earlier, total)
 
-    def repair(self, star: Star, notes: Mapping[str, Any] | None = None) -> DataFrame:
-        """Look up the lines that lack a dimension row again; return those that have now found one."""
+        def stage(batch: DataFrame) -> Contents:
+            return self._stage(_enriched(batch, star))._replace(notes=notes or {})
+
+        return append_batches(lines, self.table, stage, origin, _SALES_DOCS, follow_up=self._publish_twin)
+
+    def repair(
+        self, star: Star, notes: Mapping[str, Any] | None = None, changed: Mapping[str, DataFrame] | None = None
+    ) -> DataFrame:
+        """Look up the lines that lack a dimension row again; return those that have now found one.
+
+        ``changed`` gives, per dimension, the keys whose rows were altered or withdrawn. The folders with lines that
+        use one of those are looked up again as well.
+        """
         base = self.table.published()
         stored_schema = StructType([*base.schema, *_REPAIR_FIELDS])
-        awaiting = [folder for folder in base.folders if folder.endswith("/awaiting=true")]
+        settled = [folder for folder in base.folders if "/awaiting=true" not in folder]
+        if changed:
+            outdated = self.table.folders_holding(settled, stored_schema, lambda lines: _files_using(lines, changed))
+            settled = sorted(set(settled) - set(outdated))
         attributes = [name for name in _COLUMNS if name in ATTRIBUTES]
 
-        bare = self.table.read_folders(awaiting, stored_schema).drop(*attributes)
+        bare = self.table.read_folders(sorted(set(base.folders) - set(settled)), stored_schema).drop(*attributes)
         looked_up = star.with_attributes(bare, *attributes, "base_cost", "product_known").withColumns(
             {"std_cost": F.expr(AMOUNTS["std_cost"]), "repaired": F.expr(f"{_MISSING} < missing_dimensions")}
         )
-        rewritten, schema = self._stage(looked_up.drop("base_cost"))
+        rewritten, schema, _ = self._stage(looked_up.drop("base_cost"))
 
-        settled = [folder for folder in base.folders if folder not in awaiting]
-        self._publish([*settled, *rewritten], schema, {**base.notes, **(notes or {})}, base)
+        self.table.publish([*settled, *rewritten], schema, _SALES_DOCS, {**base.notes, **(notes or {})}, base)
+        self._publish_twin()
         return self.table.read_folders(rewritten, stored_schema).where("repaired").select(*_COLUMNS)
 
-    def _stage(self, rows: DataFrame) -> tuple[list[str], StructType]:
+    def _stage(self, rows: DataFrame) -> Contents:
         counted = rows.withColumn("missing_dimensions", F.expr(_MISSING)).drop("product_known")
         flagged = counted.withColumn("awaiting", F.col("missing_dimensions") > 0)
-        # Splitting needs a local sort anyway; adding the date lets reports skip pages outside their period.
-        folders = self.table.stage(flagged.sortWithinPartitions("awaiting", "order_date"), split_by="awaiting")
-        return folders, StructType([rows.schema[name] for name in _COLUMNS])
-
-    def _publish(self, folders: Sequence[str], schema: StructType, notes: Mapping[str, Any], base: Version) -> None:
-        self.table.publish(folders, schema, _SALES_DOCS, notes, base)
-        self._publish_twin()
+        folders = stage_by_month(self.table, flagged, GOLD_DATES["fact_sales"], "awaiting")
+        return Contents(folders, StructType([rows.schema[name] for name in _COLUMNS]))
 
     def _publish_twin(self) -> None:
         current = self.table.current()
-        self.twin.publish(current.folders, current.schema, _REPORTING_DOCS)
+        if current.number != self._mirrored:
+            self.twin.publish(current.folders, current.schema, _REPORTING_DOCS)
+            self._mirrored = current.number
+
+
+def _files_using(lines: DataFrame, changed: Mapping[str, DataFrame]) -> DataFrame:
+    """The files of the lines that use a changed key. A file's uses of one key are a single row before any shuffle."""
+    columns = {ATTRIBUTES[name].dimension: ATTRIBUTES[name].key for name in _WITNESSES}
+    found = []
+    for dimension, keys in changed.items():
+        key = columns[dimension]
+        found.append(lines.select(FILE, key).distinct().join(broadcast_if_small(keys.toDF(key)), key, "left_semi"))
+    return stack(found)
 
 
 def _enriched(lines: DataFrame, star: Star) -> DataFrame:

@@ -1,24 +1,29 @@
 """Totals of the current order lines per month and region, kept up to date from change feeds alone.
 
-The table records its *position*: the instant up to which landed rows are accounted for. A feed moves it from
-one instant to a later one, so a feed that comes twice is recognised, and so is a feed that was skipped.
+Progress is kept by file, not by time, so a row counts however old its ``landed_at`` is. Each batch of files is compared
+with the stored latest version of its lines, and only the resulting inserts, updates and deletes touch the totals.
 """
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardfoot.operators.changes import change_sign
 from boardfoot.operators.joins import side_by_side
-from boardfoot.plans.corrections import DEFAULT_SINCE, TOTALS_INPUT, changes_since, current_lines
+from boardfoot.operators.merge import stored_rows, upsert
+from boardfoot.plans.corrections import DEFAULT_SINCE, LINE_KEY, TOTALS_INPUT, changes_from
+from boardfoot.session import pin
 from boardfoot.sources.catalog import Docs
+from boardfoot.sources.feeds import FILES_PER_BATCH, SCHEMAS, conform, stream_feed
 from boardfoot.sources.lakehouse import Lakehouse, Target, Version, open_lakehouse
-from boardfoot.star import Source, Star, open_star
+from boardfoot.star import VALID_SALES, Star, open_star
+from boardfoot.streaming.progress import Stream
 
 MONTHLY_TOTALS = "gold.monthly_region_totals"
+COUNTED_VERSIONS = "silver.monthly_region_totals_lines"
 
 _KEYS = ["order_month", "region_id"]
 _DOCS = Docs("Lines, units and net sales of the current order lines, by order month and region")
@@ -28,83 +33,82 @@ _MONEY = "decimal(38, 8)"
 
 
 class MonthlyTotals:
-    """The stored totals. The star provides the calendar that dates the lines."""
+    """The stored totals, and the version of each line that they count.
+
+    A version keeps the month in which it was counted, so it is taken out of that month even if the calendar changes.
+    """
 
     def __init__(self, lakehouse: Lakehouse, star: Star) -> None:
         self.table = lakehouse.table(MONTHLY_TOTALS)
+        self.counted = lakehouse.table(COUNTED_VERSIONS)
+        self.stream = Stream.into(self.table)
         self.star = star
 
-    def position(self) -> datetime:
-        """The rows that landed before this instant are accounted for."""
-        return datetime.fromisoformat(self.table.published().notes["position"])
-
-    def start(self, lines: DataFrame, position: datetime) -> None:
-        """Start afresh from the lines that were current just before an instant."""
-        self._publish(self._amounts(lines, F.lit(1)), position, self.table.current())
-
-    def apply(self, feed: DataFrame, since: datetime, until: datetime) -> bool:
-        """Add the changes that landed from ``since`` up to ``until``; return false if they were added before."""
-        base, position = self.table.published(), self.position()
-        if until <= position:
-            return False
-        if since != position:
-            raise ValueError(f"{self.table.name} needs the changes since {position}, not those since {since}")
-        stored = self.table.read(base.number)
-        self._publish(self._amounts(feed, change_sign()).unionByName(stored), until, base)
-        return True
-
-    def _amounts(self, lines: DataFrame, sign: Column) -> DataFrame:
-        return self.star.with_attributes(lines, "order_date").select(
-            F.trunc("order_date", "month").alias("order_month"),
-            "region_id",
-            sign.cast("bigint").alias("order_lines"),
-            (sign * F.col("qty")).alias("units"),
-            (sign * F.col("net_price") * F.col("qty")).cast(_MONEY).alias("net_sales"),
-        )
-
-    def _publish(self, amounts: DataFrame, position: datetime, base: Version) -> None:
+    def start(self, versions: DataFrame) -> None:
+        """Start from a snapshot of the lines. The versions in it may all come again in later batches."""
+        upsert(self.counted, versions, LINE_KEY, "landed_at", enrich=self._dated)
+        self._publish(_amounts(VALID_SALES.passing(self.counted.read()), F.lit(1)), -1, self.table.current())
+
+    def apply(self, versions: DataFrame, number: int) -> None:
+        """Account for a numbered batch of versions, once however often it comes.
+
+        The totals are published first, with the batch's number. After a crash between the two steps the replay skips
+        them and repeats only the merge, which is harmless.
+        """
+        base, counted = self.table.published(), stored_rows(self.counted, versions, *LINE_KEY)
+        unseen = versions.join(counted, [*LINE_KEY, "landed_at"], "left_anti")
+        later = pin(self._dated(unseen), "line-versions")
+        if number > base.notes["batch"]:
+            feed = changes_from(stored_rows(self.counted, later, *LINE_KEY), later)
+            self._publish(_amounts(feed, change_sign()).unionByName(self.table.read(base.number)), number, base)
+        upsert(self.counted, later, LINE_KEY, "landed_at")
+
+    def _dated(self, versions: DataFrame) -> DataFrame:
+        dated = self.star.with_attributes(versions, "order_date")
+        return dated.withColumn("order_month", F.trunc("order_date", "month")).drop("order_date", "order_date_key")
+
+    def _publish(self, amounts: DataFrame, number: int, base: Version) -> None:
         totals = amounts.groupBy(*_KEYS).agg(
             F.sum("order_lines").alias("order_lines"),
             F.sum("units").alias("units"),
             F.sum("net_sales").alias("net_sales"),
         )
         folders = self.table.stage(totals.where("order_lines != 0"))
-        self.table.publish(folders, totals.schema, _DOCS, {"position": position.isoformat()}, base)
+        self.table.publish(folders, totals.schema, _DOCS, {**self.stream.notes, "batch": number}, base)
+
+
+def _amounts(lines: DataFrame, sign: Column) -> DataFrame:
+    return lines.select(
+        *_KEYS,
+        sign.cast("bigint").alias("order_lines"),
+        (sign * F.col("qty")).alias("units"),
+        (sign * F.col("net_price") * F.col("qty")).cast(_MONEY).alias("net_sales"),
+    )
 
 
 def metrics_from_change_feed(
     spark: SparkSession,
-    source: Source,
+    source: str,
     target: Target = None,
     since: datetime = DEFAULT_SINCE,
-    until: datetime | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Bring the stored monthly totals per region up to date by applying only the changes since the last run.
 
-    The first run starts from the totals as they were at ``since``. Rows landed at or after ``until`` are left for
-    the next run; name it if a delivery may still be in progress. Returns the totals, with each group's number
-    of lines before the changes.
+    The first run starts from the totals as they were at ``since``; later ones read only new files. Returns the
+    totals, with each group's number of lines before the changes.
     """
-    star = open_star(spark, source)
+    star = open_star(spark, source).guarded("dim_calendar")
     totals = MonthlyTotals(open_lakehouse(spark, target), star)
-    versions = star.raw("fact_sales").select(*TOTALS_INPUT)
-    if not totals.table.exists():
-        totals.start(current_lines(versions.where(F.col("landed_at") < since)), since)
+    if not totals.stream.resumed:
+        totals.start(star.raw("fact_sales").select(*TOTALS_INPUT).where(F.col("landed_at") < since))
     before = totals.table.read().select(*_KEYS, F.col("order_lines").alias("lines_before"))
 
-    start = totals.position()
-    end = until or _just_after_last_arrival(versions) or start
-    totals.apply(changes_since(versions.where(F.col("landed_at") < end), start), start, end)
+    arriving = conform(stream_feed(spark, source, "fact_sales", files_per_batch), SCHEMAS["fact_sales"])
+    totals.stream.for_each_batch(arriving.select(*TOTALS_INPUT), totals.apply)
     return (
         side_by_side([totals.table.read(), before], _KEYS)
         .where("order_lines IS NOT NULL")
         .withColumn("net_sales", F.round("net_sales", 2).cast("double"))
         .fillna(0, "lines_before")
     )
-
-
-def _just_after_last_arrival(versions: DataFrame) -> datetime | None:
-    microseconds = versions.agg(F.unix_micros(F.max("landed_at"))).first()[0]
-    if microseconds is None:
-        return None
-    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=microseconds + 1)

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardfoot.functions.dates import is_date_key
-from boardfoot.functions.periods import DEFAULT_AS_OF
 from boardfoot.operators.expectations import MODES, Expectation, ExpectationError
 from boardfoot.operators.integrity import duplicate_keys, unmatched_keys
 from boardfoot.operators.joins import stack
@@ -137,20 +136,22 @@ def missing_dimension_rows(spark: SparkSession, source: Source) -> DataFrame:
     """List the keys that valid order lines use but silver lacks, with the lines and net sales waiting for each.
 
     It is the work list for master data: the keys with the most sales behind them distort reports the most.
+    A day that is missing both as an order date and as a ship date has a row for each ``column_name``.
     """
     star = open_star(spark, source)
     lines, known = star.silver("fact_sales"), _known_keys(star)
-    # No report looks the ship date up in the calendar.
-    columns = [column for column in lines.columns if column in LINKS and column != "ship_date_key"]
+    columns = [column for column in lines.columns if column in LINKS]
     totals = F.count("*").alias("order_lines"), F.sum(F.expr(AMOUNTS["net_sales"])).alias("net_sales")
     missing = stack(
-        unmatched_keys(lines, column, known[column], *totals).select(F.lit(LINKS[column]).alias("dimension"), "*")
+        unmatched_keys(lines, column, known[column], *totals).selectExpr(
+            f"'{LINKS[column]}' AS dimension", f"'{column}' AS column_name", "*"
+        )
         for column in columns
     )
     return missing.where("key_value IS NOT NULL")
 
 
-def sales_row_reconciliation(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def sales_row_reconciliation(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Account for every raw order line and its money: dropped, undated, too old, or in the governed metrics.
 
     It explains why the dashboard's totals are below those of the source system. A line counts under the first

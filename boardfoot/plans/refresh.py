@@ -1,6 +1,7 @@
 """The scheduled job: bring every bronze, silver and gold table up to date with the raw feeds.
 
-Each table is a stream over the one before it, run until it has caught up, so a refresh costs what is new.
+Each fact table is a stream over the one before it, run until it has caught up, so a refresh costs what is new.
+The dimensions are reduced to one row per key before gold is touched, so a file that comes twice multiplies nothing.
 A full refresh is the same job with a new origin for the bronze streams; everything downstream then starts
 over by itself, and readers keep each earlier table until its replacement is complete.
 """
@@ -15,21 +16,24 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from boardfoot.operators.integrity import ConflictingRows
 from boardfoot.operators.joins import side_by_side
-from boardfoot.plans.gold import mill_fact_docs
+from boardfoot.plans.dimensions import DimensionState, changed_keys, refresh_dimension
+from boardfoot.plans.gold import mill_fact_docs, stage_mill_fact
 from boardfoot.plans.gold_sales import REPORTING_TABLE, SALES_DIMENSIONS, SALES_TABLE, GoldSales
 from boardfoot.plans.silver import SILVER_TABLES, silver_docs
 from boardfoot.semantic.summaries import renew_summaries
-from boardfoot.session import concurrently, unique_id
+from boardfoot.session import concurrently, unique_id, with_time_limit
 from boardfoot.sources.catalog import Docs
 from boardfoot.sources.feeds import FACTS, FEEDS, MILL_FACTS, SCHEMAS, conform
 from boardfoot.sources.lakehouse import Lakehouse, Target, open_lakehouse
 from boardfoot.sources.literals import literal_rows
-from boardfoot.star import GOLD_COLUMNS, StoredStar, to_silver
+from boardfoot.star import LOOKUP_DIMENSIONS, StoredStar, to_silver
 from boardfoot.streaming.ingest import ingest_feed
-from boardfoot.streaming.progress import origin_of, stream_table
-from boardfoot.streaming.sinks import Growth, append_stream
+from boardfoot.streaming.progress import Stream, origin_of, stop_streams, stream_table
+from boardfoot.streaming.sinks import Growth, append_batches, append_stream
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +42,7 @@ SALES_FEEDS = ("fact_sales", *SALES_DIMENSIONS)
 REFRESH_LOG = "ops.refresh_log"
 _LOG_COLUMNS = (
     "run_id string, attempt int, logged_at timestamp, layer string, table_name string, outcome string,"
-    " new_rows bigint, row_count bigint, dropped_rows bigint, error string"
+    " new_rows bigint, row_count bigint, dropped_rows bigint, repeated_keys bigint, error string"
 )
 
 # Each attempt adds a folder with a row per table. Beyond this many, they are gathered into one.
@@ -46,15 +50,16 @@ MAX_LOG_FOLDERS = 50
 
 
 class _LogEntry(NamedTuple):
-    """What became of one table in one attempt."""
+    """What became of one table in one attempt. An attempt that ran out of time has an entry without a table."""
 
     logged_at: datetime
-    layer: str
-    table_name: str
+    layer: str | None
+    table_name: str | None
     outcome: str
     new_rows: int | None = None
     row_count: int | None = None
     dropped_rows: int | None = None
+    repeated_keys: int | None = None
     error: str | None = None
 
 
@@ -72,11 +77,14 @@ class _Attempt:
         spark = self.lakehouse.spark
         concurrently(spark, self._bronze_and_silver, feeds)
         concurrently(spark, self._gold, [name for name in feeds if name in FACTS])
+        renew_summaries(self.lakehouse)
 
     def _bronze_and_silver(self, name: str) -> None:
         bronze, silver = self.lakehouse.table(f"bronze.{name}"), self.lakehouse.table(f"silver.{name}")
         self._step(bronze.name, None, partial(ingest_feed, self.lakehouse, self.source, name, self.origin))
-        if name in SILVER_TABLES:
+        if name in LOOKUP_DIMENSIONS:
+            self._step(silver.name, bronze.name, partial(refresh_dimension, self.lakehouse, name))
+        elif name in SILVER_TABLES:
             rows, origin = to_silver(name, stream_table(bronze)), origin_of(bronze)
             self._step(silver.name, bronze.name, partial(append_stream, rows, silver, origin, silver_docs(name)))
 
@@ -90,21 +98,23 @@ class _Attempt:
 
     def _gold_mill_fact(self, name: str) -> Growth:
         """Append new rows. Mills change so seldom that the table is simply rebuilt when they do."""
-        bronze, mills = self.lakehouse.table(f"bronze.{name}"), self.lakehouse.table("silver.dim_mill")
-        origin = f"{origin_of(bronze)}-mills{mills.current().number}"
-        rows = StoredStar(self.lakehouse).to_gold(conform(stream_table(bronze), SCHEMAS[name]), GOLD_COLUMNS[name])
-        return append_stream(rows, self.lakehouse.table(f"gold.{name}"), origin, mill_fact_docs(name))
+        bronze, gold = self.lakehouse.table(f"bronze.{name}"), self.lakehouse.table(f"gold.{name}")
+        origin = f"{origin_of(bronze)}-mills{DimensionState.of(self.lakehouse, 'dim_mill').contents}"
+        stage = partial(stage_mill_fact, StoredStar(self.lakehouse), gold, name)
+        return append_batches(conform(stream_table(bronze), SCHEMAS[name]), gold, stage, origin, mill_fact_docs(name))
 
     def _gold_sales(self) -> Growth:
-        """Append new lines, and repair the old ones if a dimension has grown since they were looked up."""
+        """Bring the stored lines in line with the dimensions, and only then append, so that all lines always agree."""
         star, gold = StoredStar(self.lakehouse), GoldSales(self.lakehouse)
         lines = self.lakehouse.table("silver.fact_sales")
-        dimensions = [self.lakehouse.table(f"silver.{name}") for name in SALES_DIMENSIONS]
-        looked_up = {"dimension_versions": [dimension.current().number for dimension in dimensions]}
-        growth = gold.append_stream(stream_table(lines), star, origin_of(lines, *dimensions), looked_up)
-        if gold.table.current().notes["dimension_versions"] != looked_up["dimension_versions"]:
-            gold.repair(star, looked_up)
-        return growth
+        now = {name: DimensionState.of(self.lakehouse, name) for name in SALES_DIMENSIONS}
+        if Stream.into(gold.table, origin_of(lines)).resumed:
+            before = {name: DimensionState(*state) for name, state in gold.table.current().notes["dimensions"].items()}
+            moved = [name for name in now if now[name].contents != before[name].contents]
+            changed = {name: changed_keys(self.lakehouse, name, before[name]) for name in moved}
+            if changed:
+                gold.repair(star, {"dimensions": now}, {name: keys for name, keys in changed.items() if keys.head()})
+        return gold.append_stream(stream_table(lines), star, origin_of(lines), {"dimensions": now})
 
     def _step(self, table: str, upstream: str | None, update: Callable[[], Growth]) -> Growth:
         """Update a table and log the outcome. Its dropped rows are those of ``upstream`` that it lacks."""
@@ -117,7 +127,10 @@ class _Attempt:
         self._row_counts[table] = growth.total
         dropped = self._row_counts[upstream] - growth.total if upstream else 0
         log.info("%s: %d rows, %d of them new; %d dropped", table, growth.total, growth.added, dropped)
-        self.entries.append(_LogEntry(datetime.now(UTC), layer, name, "refreshed", growth.added, growth.total, dropped))
+        repeated = self.lakehouse.table(table).current().notes.get("repeated_keys") if layer == "silver" else None
+        if repeated:
+            log.warning("%s: %d keys were delivered more than once", table, repeated)
+        self.entries.append(_LogEntry(datetime.now(UTC), layer, name, "refreshed", *growth, dropped, repeated))
         return growth
 
 
@@ -128,22 +141,27 @@ def refresh(
     full: bool = False,
     feeds: Sequence[str] = FEEDS,
     retries: int = 2,
-    retry_wait_seconds: float = 10,
+    retry_wait_seconds: float = 120,
+    time_limit_seconds: float = 7200,
 ) -> DataFrame:
     """Bring the lakehouse up to date with the files that are new, or with ``full`` rebuild it from all files.
 
-    A failed attempt is retried, and resumes where it stopped without doubling rows. Every table's outcome
-    and counts are added to ``ops.refresh_log``; the entries of the successful attempt are returned. Metric
-    summaries that have been published are kept current too. ``feeds`` may also name ``price_list`` and
-    ``audit_log``, which go no further than bronze.
+    An attempt that fails or reaches the time limit is retried, and resumes where it stopped without doubling rows.
+    Copies of a dimension row count once, and a later version replaces an earlier one, in stored gold lines too. Rows
+    of one key that contradict each other end the run at once and leave gold as it was. Every table's outcome and counts
+    are added to ``ops.refresh_log``; the entries of the successful attempt are returned. Published metric summaries
+    are kept current too. ``feeds`` may also name ``price_list`` and ``audit_log``, which go no further than bronze.
     """
     lakehouse, run_id = open_lakehouse(spark, target), unique_id()
 
     def attempt(number: int) -> DataFrame:
-        work = _Attempt(lakehouse, source, origin=run_id if full else None)
+        work = _Attempt(lakehouse.for_at_most(time_limit_seconds), source, origin=run_id if full else None)
         try:
-            work.run(feeds)
-            renew_summaries(lakehouse)
+            with_time_limit(spark, time_limit_seconds, partial(work.run, feeds))
+        except TimeoutError as error:
+            stop_streams(lakehouse)
+            work.entries.append(_LogEntry(datetime.now(UTC), None, None, "timed_out", error=str(error)))
+            raise
         finally:
             entries = literal_rows(spark, [(run_id, number, *entry) for entry in work.entries], _LOG_COLUMNS)
             _add_to_log(lakehouse, entries)
@@ -152,6 +170,8 @@ def refresh(
     for number in range(1, retries + 1):
         try:
             return attempt(number)
+        except ConflictingRows:
+            raise
         except Exception:
             log.warning("attempt %d of refresh %s failed and will be retried", number, run_id, exc_info=True)
             time.sleep(retry_wait_seconds)
@@ -179,13 +199,15 @@ def lakehouse_full_refresh(spark: SparkSession, source: str, target: Target = No
     controls = {
         ("bronze", "fact_sales"): [from_prices],
         ("silver", "fact_sales"): [from_prices],
-        ("gold", "fact_sales"): [from_amounts, unknown_mills],
-        ("gold", "fact_sales_gold"): [from_amounts, unknown_mills],
+        # The two gold sales tables share their files, so one scan serves both.
+        ("gold", "fact_sales", "fact_sales_gold"): [from_amounts, unknown_mills],
         **{("gold", name): [unknown_mills] for name in MILL_FACTS},
     }
     totals = [
-        lakehouse.read(f"{layer}.{name}").selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", *sums)
-        for (layer, name), sums in controls.items()
+        lakehouse.read(f"{layer}.{names[0]}")
+        .selectExpr(f"'{layer}' AS layer", *sums)
+        .withColumn("table_name", F.explode(F.lit(names)))
+        for (layer, *names), sums in controls.items()
     ]
     return side_by_side([counts, *totals], ["layer", "table_name"])
 

@@ -9,7 +9,7 @@ from boardfoot.session import concurrently
 from boardfoot.sources.catalog import Docs
 from boardfoot.sources.feeds import DIMENSION_KEYS, DIMENSIONS
 from boardfoot.sources.lakehouse import Lakehouse, Target, open_lakehouse
-from boardfoot.star import VALID_SALES, Source, Star, open_star
+from boardfoot.star import LOOKUP_DIMENSIONS, VALID_SALES, Source, Star, open_star
 
 SILVER_TABLES = ("fact_sales", *DIMENSIONS)
 
@@ -45,7 +45,8 @@ def write_silver(star: Star, lakehouse: Lakehouse, name: str) -> DataFrame:
     if name == "fact_sales":
         VALID_SALES.load(star.raw(name).drop("landed_at"), table, "drop", docs=silver_docs(name))
     else:
-        table.replace(star.silver(name), silver_docs(name))
+        checked = star.guarded(name) if name in LOOKUP_DIMENSIONS else star
+        table.replace(checked.silver(name), silver_docs(name))
     return table.read()
 
 

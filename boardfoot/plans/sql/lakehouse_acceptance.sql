@@ -1,6 +1,7 @@
 WITH sizes (layers, feed, row_count) AS (
     SELECT ['bronze'], 'fact_sales', count(*) FROM fact_sales
     UNION ALL SELECT ['silver', 'gold'], 'fact_sales', count(*) FROM valid_lines
+    UNION ALL SELECT ['gold'], 'fact_sales_gold', count(*) FROM valid_lines
     UNION ALL SELECT ['bronze', 'gold'], 'fact_inventory', count(*) FROM fact_inventory
     UNION ALL SELECT ['bronze', 'gold'], 'fact_production', count(*) FROM fact_production
     UNION ALL SELECT ['bronze', 'gold'], 'fact_logistics', count(*) FROM fact_logistics

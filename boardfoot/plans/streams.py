@@ -1,51 +1,63 @@
 """Order lines and customers validated, enriched, totalled and merged as their files arrive.
 
-There are no watermarks: corrections land more than a year late, and must still count. State stays small
-regardless, as it is keyed by day and region; what is keyed by line or customer lives in the stored tables.
+There are no watermarks: corrections land more than a year late, and must still count. The streams hold
+no state of their own: running sums and latest versions live in the stored tables.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardfoot.functions.dates import utc_date
-from boardfoot.functions.periods import DEFAULT_AS_OF
-from boardfoot.operators.merge import KeyBuckets
+from boardfoot.operators.merge import PART_ROWS
 from boardfoot.plans.gold_sales import GoldSales
 from boardfoot.plans.silver import silver_docs
 from boardfoot.semantic.registry import open_metrics
-from boardfoot.session import together
 from boardfoot.sources.catalog import Docs
 from boardfoot.sources.feeds import FILES_PER_BATCH, stream_feed
-from boardfoot.sources.lakehouse import Target, open_lakehouse
+from boardfoot.sources.lakehouse import Target, Version, open_lakehouse
 from boardfoot.star import REPORTED_SALES_COLUMNS, VALID_SALES, open_star, to_silver
-from boardfoot.streaming.sinks import append_stream, keep_aggregate, upsert_stream
+from boardfoot.streaming.sinks import Contents, apply_batches, upsert_stream
 
 
 def stream_silver_sales(
     spark: SparkSession, source: str, target: Target = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Append valid order lines to silver as they arrive; return the kept and dropped rows per day of arrival."""
+    """Append valid order lines to silver as they arrive; return the kept and dropped rows per day of arrival.
+
+    A batch's rows and the new counts are committed in one step, so the two always cover the same files.
+    """
     lakehouse = open_lakehouse(spark, target)
     silver, counts = lakehouse.table("silver.fact_sales"), lakehouse.table("ops.fact_sales_daily_quality")
     arriving = stream_feed(spark, source, "fact_sales", files_per_batch)
+    daily_schema = _daily_counts(arriving).schema
+
+    def validate(batch: DataFrame, so_far: Version) -> Contents:
+        daily = _daily_counts(batch).unionByName(counts.read_folders(so_far.notes.get("counts", []), daily_schema))
+        totals = daily.groupBy("landed_date").sum().toDF(*daily.columns)
+        kept = to_silver("fact_sales", batch)
+        return Contents([*so_far.folders, *silver.stage(kept)], kept.schema, {"counts": counts.stage(totals)})
+
+    def show_counts() -> None:
+        docs = Docs("Order lines kept and dropped, by UTC day of arrival")
+        counts.publish(silver.current().notes["counts"], daily_schema, docs)
+
+    apply_batches(arriving, silver, validate, "counted-feed", silver_docs("fact_sales"), follow_up=show_counts)
+    return counts.read()
+
+
+def _daily_counts(lines: DataFrame) -> DataFrame:
     valid = VALID_SALES.holds()
-    daily = arriving.groupBy(F.expr(utc_date("landed_at")).alias("landed_date")).agg(
-        F.count_if(valid).alias("kept_rows"),
-        F.count_if(~valid).alias("dropped_rows"),
-        F.sum(F.when(valid, F.col("qty")).otherwise(0)).alias("kept_units"),
-    )
-    together(
-        spark,
-        partial(append_stream, to_silver("fact_sales", arriving), silver, docs=silver_docs("fact_sales")),
-        partial(keep_aggregate, daily, counts, Docs("Order lines kept and dropped, by UTC day of arrival")),
+    return lines.select(
+        F.expr(utc_date("landed_at")).alias("landed_date"),
+        valid.cast("bigint").alias("kept_rows"),
+        (~valid).cast("bigint").alias("dropped_rows"),
+        F.when(valid, F.col("qty")).otherwise(0).cast("bigint").alias("kept_units"),
     )
-    return counts.read()
 
 
 def stream_gold_sales(
@@ -54,7 +66,7 @@ def stream_gold_sales(
     """Enrich arriving order lines and append them to gold; return the table without its drill-down columns."""
     gold = GoldSales(open_lakehouse(spark, target))
     lines = to_silver("fact_sales", stream_feed(spark, source, "fact_sales", files_per_batch))
-    gold.append_stream(lines, open_star(spark, source))
+    gold.append_stream(lines, open_star(spark, source).guarded())
     return gold.twin.read().select(*REPORTED_SALES_COLUMNS)
 
 
@@ -62,24 +74,33 @@ def stream_monthly_metrics(
     spark: SparkSession,
     source: str,
     target: Target = None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the governed measures per order month and region current, however late a line arrives.
 
-    The state holds sums for every order day, and the governed period is cut from them after each batch. So a
-    later run may have another ``as_of`` and still resume.
+    Sums are stored for every order day, and the governed period is cut from them after each batch and in each run.
+    So a later run may have another ``as_of``, whether or not a file has arrived.
     """
-    table = open_lakehouse(spark, target).table("gold.monthly_region_metrics")
-    star, dimensions = open_star(spark, source), ["Order Month", "Region"]
-    arriving = star.with_feed("fact_sales", stream_feed(spark, source, "fact_sales", files_per_batch))
-    metrics = open_metrics(spark, star, as_of)
-    keep_aggregate(
-        open_metrics(spark, arriving).summarize(dimensions),
-        table,
-        Docs("Sales measures by month and region"),
-        finish=lambda sums: replace(metrics, summary=sums).query(dimensions),
-    )
+    lakehouse, dimensions = open_lakehouse(spark, target), ["Order Month", "Region"]
+    sums, table = lakehouse.table("gold.daily_region_sums"), lakehouse.table("gold.monthly_region_metrics")
+    metrics = open_metrics(spark, open_star(spark, source).guarded("dim_calendar", "dim_region"), as_of)
+    arriving = metrics.star.with_feed("fact_sales", stream_feed(spark, source, "fact_sales", files_per_batch))
+
+    def add(batch: DataFrame, so_far: Version) -> Contents:
+        totals = metrics.summarize(dimensions, batch)
+        if so_far.folders:
+            totals = metrics.compact(totals.unionByName(sums.read(so_far.number)))
+        return Contents(sums.stage(totals), totals.schema)
+
+    def cut_period() -> None:
+        notes = {"sums_version": sums.current().number, "as_of": metrics.as_of.isoformat()}
+        if table.current().notes != notes:
+            months = replace(metrics, summary=sums.read()).query(dimensions)
+            table.replace(months, Docs("Sales measures by month and region"), notes)
+
+    lines = replace(metrics, star=arriving).summary_input(dimensions)
+    apply_batches(lines, sums, add, docs=Docs("Sums of all order lines by day and region"), follow_up=cut_period)
     return table.read()
 
 
@@ -88,7 +109,7 @@ def stream_sales_upsert(
     source: str,
     target: Target = None,
     files_per_batch: int = FILES_PER_BATCH,
-    buckets: KeyBuckets | None = None,
+    part_rows: int = PART_ROWS,
 ) -> DataFrame:
     """Keep the current version of every order line, from new lines, corrections and cancellations.
 
@@ -97,8 +118,8 @@ def stream_sales_upsert(
     """
     lakehouse = open_lakehouse(spark, target)
     latest = lakehouse.table("silver.order_lines_latest")
-    versions = stream_feed(spark, source, "fact_sales", files_per_batch)
-    upsert_stream(versions, latest, ["order_line_id"], "landed_at", buckets)
+    versions = stream_feed(spark, source, "fact_sales", files_per_batch, latest.current().schema)
+    upsert_stream(versions, latest, ["order_line_id"], "landed_at", part_rows)
     lakehouse.attach()
     return lakehouse.create_view(
         "silver.order_lines_current",
@@ -112,10 +133,10 @@ def stream_customer_upsert(
     source: str,
     target: Target = None,
     files_per_batch: int = FILES_PER_BATCH,
-    buckets: KeyBuckets | None = None,
+    part_rows: int = PART_ROWS,
 ) -> DataFrame:
     """Keep a customer dimension with each customer's latest name and segment, and no history."""
     table = open_lakehouse(spark, target).table("silver.dim_customer_current")
-    versions = stream_feed(spark, source, "dim_customer", files_per_batch)
-    upsert_stream(versions, table, ["customer_id"], "landed_at", buckets)
+    versions = stream_feed(spark, source, "dim_customer", files_per_batch, table.current().schema)
+    upsert_stream(versions, table, ["customer_id"], "landed_at", part_rows)
     return table.read()

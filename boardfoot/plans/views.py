@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardfoot.functions.dates import month_from_key
-from boardfoot.functions.periods import DEFAULT_AS_OF
 from boardfoot.operators.joins import stack
 from boardfoot.plans.gold import gold_fact_sales
 from boardfoot.plans.gold_sales import REPORTING_TABLE
 from boardfoot.plans.silver import SILVER_TABLES, silver_docs, write_silver
-from boardfoot.semantic.registry import open_metrics
+from boardfoot.semantic.catalog_views import publish_catalog_view
+from boardfoot.semantic.definition import SALES_METRICS
+from boardfoot.semantic.registry import Definition, find_metric_view, open_metrics
 from boardfoot.semantic.summaries import publish_summary
 from boardfoot.session import together
 from boardfoot.sources.catalog import Docs
@@ -30,6 +31,23 @@ SALES_COLUMN_DOCS = Docs(
     }
 )
 
+# How a SQL user rolls the sales metrics' catalog view up: sums are added, and ratios formed from the totals.
+QUARTERS_OF_THE_VIEW = """
+    SELECT
+        order_quarter,
+        count(*) AS view_rows,
+        sum(net_sales) AS net_sales,
+        sum(units) AS units,
+        sum(cogs_total) AS cogs_total,
+        sum(on_time_count) AS on_time_count,
+        sum(order_lines) AS order_lines,
+        sum(net_sales) / sum(units) AS avg_selling_price,
+        coalesce(try_divide(sum(net_sales) - sum(cogs_total), sum(net_sales)), 0) AS gross_margin_pct,
+        sum(on_time_count) / sum(order_lines) AS on_time_pct
+    FROM {view}
+    GROUP BY order_quarter
+"""
+
 
 def publish_views(lakehouse: Lakehouse) -> dict[str, DataFrame]:
     """Create or replace the dimension views and the monthly demand view, and describe the sales columns.
@@ -72,7 +90,7 @@ def gold_views_publish(spark: SparkSession, source: Source, target: Target = Non
 
 
 def metric_summary_publish(
-    spark: SparkSession, source: Source, target: Target = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, target: Target = None, as_of: date | None = None
 ) -> DataFrame:
     """Store the sums behind the sales metrics, so that dashboards and metric requests no longer scan the lines.
 
@@ -84,6 +102,27 @@ def metric_summary_publish(
     return open_metrics(spark, lakehouse, as_of).query(["Order Year", "Channel"])
 
 
+def metric_catalog_publish(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    as_of: date | None = None,
+    definition: Definition = SALES_METRICS,
+) -> DataFrame:
+    """Serve a metric definition as the catalog view ``gold.NAME``, which SQL and BI users select from; return it.
+
+    The view follows later refreshes. Without ``as_of`` its period counts back from the day on which it is read.
+    From raw feeds, gold sales are built first.
+    """
+    lakehouse = _with_gold_sales(spark, source, target)
+    return publish_catalog_view(lakehouse, find_metric_view(definition, lakehouse), as_of)
+
+
+def quarters_in_catalog(lakehouse: Lakehouse) -> DataFrame:
+    """The quarterly totals that a SQL user now gets from ``gold.sales_metrics``, to hold against the library's own."""
+    return lakehouse.spark.sql(QUARTERS_OF_THE_VIEW.format(view=lakehouse.sql_name("gold.sales_metrics")))
+
+
 def _with_gold_sales(spark: SparkSession, source: Source, target: Target, silver: Sequence[str] = ()) -> Lakehouse:
     """The source if it is a lakehouse itself; else the target, with gold sales and some silver tables built in it."""
     if isinstance(source, Lakehouse) and target in (None, source):

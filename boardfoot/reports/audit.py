@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from boardfoot.functions.dates import utc_date
 from boardfoot.functions.text import json_fields
 from boardfoot.operators.joins import star_join
+from boardfoot.operators.key_ranges import KeyExtent
 from boardfoot.operators.preceding import with_latest_event
 from boardfoot.session import pin
 from boardfoot.star import Source, open_star
@@ -29,18 +30,17 @@ def _user_email() -> Column:
     return F.lower(F.trim("user_identity.email")).alias("user_email")
 
 
-def _questions_and_ratings(spark: SparkSession, source: Source, *fields: str) -> DataFrame:
-    """The assistant's questions and ratings, with their space and further fields of their parameters."""
+def _questions_and_ratings(spark: SparkSession, source: Source) -> DataFrame:
+    """The assistant's questions and ratings with their spaces, but without any question's text."""
     events = _events(spark, source, ["assistant"]).where(F.col("action_name").isin("ask_question", "rate_answer"))
     is_rating = F.col("action_name") == "rate_answer"
-    return events.withColumn("params", json_fields("request_params", "space_id", "rating", *fields)).select(
+    return events.withColumn("params", json_fields("request_params", "space_id", "rating")).select(
         "event_id",
         "event_time",
         _user_email(),
         "params.space_id",
         is_rating.alias("is_rating"),
         (is_rating & F.col("params.rating").eqNullSafe("down")).alias("is_thumbs_down"),
-        *(f"params.{field}" for field in fields),
     )
 
 
@@ -87,19 +87,19 @@ def audit_thumbs_down_questions(spark: SparkSession, source: Source) -> DataFram
     """List every thumbs-down with the question it most likely concerns, so that curators can fix the answer.
 
     A rating doesn't name its question. It is taken to mean the same user's latest question in the same space
-    up to that moment. Without one, or without a known user or space, the question is null.
+    before it; ``event_id`` orders events of the same time. Without one, or without a known user or space, the question
+    is null. Events are matched by their ids, and only then is the text of the matched questions fetched.
     """
     conversation = ["space_id", "user_email"]
-    events = pin(_questions_and_ratings(spark, source, "question"), "assistant-events")
-    questions = events.where(~F.col("is_rating")).dropna(subset=conversation).withColumnRenamed("event_id", "ask_id")
-
-    thumbs_down = events.where("is_thumbs_down").select("event_id", "event_time", *conversation).distinct()
-    asks = questions.groupBy(*conversation, "event_time").agg(F.max("ask_id").alias("ask_id"))
-    matched = with_latest_event(thumbs_down, asks, conversation, "event_time", "ask").select(
-        "event_id",
-        F.col("event_time").alias("rated_at"),
-        *conversation,
-        F.col("ask.event_time").alias("asked_at"),
-        "ask.ask_id",
-    )
-    return star_join(matched, {"ask_id": questions.select("ask_id", "question").distinct()}).drop("ask_id")
+    events = pin(_questions_and_ratings(spark, source), "assistant-events")
+    asks = events.where(~F.col("is_rating")).select("event_id", "event_time", *conversation).dropna()
+    thumbs_down = events.where("is_thumbs_down").select(*asks.columns).distinct()
+    latest = with_latest_event(thumbs_down, asks, conversation, "event_time", "ask", then_by=["event_id"])
+    columns = "event_time AS rated_at", *conversation, "ask.event_time AS asked_at", "ask.event_id AS ask_id"
+    matched = pin(latest.selectExpr("event_id", *columns), "rated-questions")
+
+    wanted = KeyExtent.of(matched.select("ask_id").dropna(), "ask_id")
+    logged = _events(spark, source, ["assistant"]).selectExpr("event_id AS ask_id", "request_params")
+    asked = wanted.matched(wanted.narrow(logged), "left_semi")
+    texts = asked.select("ask_id", json_fields("request_params", "question")["question"].alias("question"))
+    return star_join(matched, {"ask_id": pin(texts.distinct(), "question-texts")}).drop("ask_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from typing import Any
 
@@ -10,13 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardfoot.functions.numbers import ratio_or_zero, to_cents
-from boardfoot.functions.periods import ALL_TIME, DEFAULT_AS_OF, Period
+from boardfoot.functions.periods import ALL_TIME, Period
 from boardfoot.functions.text import month_label
 from boardfoot.operators.comparisons import total_of
 from boardfoot.operators.facets import facet_counts
 from boardfoot.operators.joins import stack
 from boardfoot.operators.ranking import rank_summary, top_n
 from boardfoot.reports.logistics import lead_time_box_plot
+from boardfoot.semantic.definition import Field
 from boardfoot.semantic.query import Metrics
 from boardfoot.semantic.registry import open_metrics
 from boardfoot.star import Source, open_star
@@ -37,7 +39,7 @@ SOUTHEAST_OSB_DECEMBER = {"order_month": "2025-12", "region_name": "Southeast",
 
 
 def dashboard_refresh(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, selections: Mapping[str, Any] | None = None
+    spark: SparkSession, source: Source, as_of: date | None = None, selections: Mapping[str, Any] | None = None
 ) -> DataFrame:
     """Compute every tile of the dashboard, as rows of ``tile``, ``label`` and ``value``.
 
@@ -45,37 +47,35 @@ def dashboard_refresh(
     ``selections`` of dimension values narrow all tiles but those of the lead times.
     """
     metrics = open_metrics(spark, source, as_of).selecting(selections)
-    mills = metrics.during(ALL_TIME).query(["Mill"], ["net_sales"], order_by=["Mill desc"], limit=RANKING_SIZE)
-    lead_times = lead_time_box_plot(spark, metrics.star).drop("timed_shipments")
-    return stack(
-        [
-            _metric_tiles(metrics),
-            mills.selectExpr("'sales_by_mill' AS tile", "mill_name AS label", "net_sales AS value"),
-            lead_times.withColumnRenamed("carrier", "label").unpivot("label", None, "tile", "value"),
-        ]
-    )
+    lead_times = lead_time_box_plot(spark, metrics.star).drop("timed_shipments").withColumnRenamed("carrier", "label")
+    return stack([_metric_tiles(metrics), lead_times.unpivot("label", None, "tile", "value")])
 
 
 def _metric_tiles(metrics: Metrics) -> DataFrame:
-    """The counters and the three charts over the governed period, from one scan."""
+    """The counters and the four sales charts, from one scan in which a flag marks the governed period."""
+    governed = Field("In Governed Period", metrics.period.sql(metrics.view.filter.date_column), "governed")
+    flagged = replace(metrics, view=replace(metrics.view, dimensions=(*metrics.view.dimensions, governed)))
     groupings = {
-        "kpi": [],
-        "sales_by_month": ["Order Month"],
-        "sales_by_family": ["Product Family"],
-        "on_time_by_region": ["Region"],
+        "kpi": ["governed"],
+        "sales_by_month": ["governed", "Order Month"],
+        "sales_by_family": ["governed", "Product Family"],
+        "on_time_by_region": ["governed", "Region"],
+        "sales_by_mill": ["Mill"],
     }
     points = {
         "kpi": [_point(F.lit(measure), measure) for measure in KPIS],
         "sales_by_month": [_point(month_label("order_month"), "net_sales")],
         "sales_by_family": [_point(F.col("product_family"), "net_sales")],
         "on_time_by_region": [_point(F.col("region_name"), "on_time_pct")],
+        "sales_by_mill": [_point(F.col("mill_name"), "net_sales")],
     }
-    groups = metrics.breakdown(groupings, KPIS, label="tile")
+    groups = flagged.during(ALL_TIME).breakdown(groupings, KPIS, "tile").where("governed OR tile = 'sales_by_mill'")
 
     # The counters show even when no line is left, with what the definition gives for no rows.
     blank_counters = metrics.where("false").query([], KPIS).withColumns({"tile": F.lit("kpi"), "blank": F.lit(True)})
-    sized = stack([groups, blank_counters]).withColumn("tile_rows", F.count("*").over(Window.partitionBy("tile")))
-    shown = sized.where("blank IS NULL OR tile_rows = 1")
+    place = F.row_number().over(Window.partitionBy("tile").orderBy("blank", F.desc_nulls_last("mill_name")))
+    places_shown = f"CASE tile WHEN 'kpi' THEN 1 WHEN 'sales_by_mill' THEN {RANKING_SIZE} ELSE place END"
+    shown = stack([groups, blank_counters]).withColumn("place", place).where(f"place <= {places_shown}")
 
     points_of_tile = F.coalesce(*(F.when(F.col("tile") == tile, F.array(*points[tile])) for tile in groupings))
     return shown.select("tile", F.inline(points_of_tile))
@@ -89,7 +89,7 @@ def kpi_counters_filtered(
     spark: SparkSession,
     source: Source,
     selections: Mapping[str, Any] = SOUTHEAST_OSB_TRADE,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     days: int = DEFAULT_DAYS,
 ) -> DataFrame:
     """Give the five headline figures of the last ``days`` under a viewer's selections; always one row.
@@ -104,7 +104,7 @@ def dashboard_cross_filter(
     spark: SparkSession,
     source: Source,
     selections: Mapping[str, Any] = SOUTHEAST_OSB_DECEMBER,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
 ) -> DataFrame:
     """List each filter's choices with the lines that the *other* filters' selections leave of them.
 
@@ -150,7 +150,7 @@ def top_bottom_customers(spark: SparkSession, source: Source, size: int = RANKIN
 
 
 def product_family_mix(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = DEFAULT_DAYS
+    spark: SparkSession, source: Source, as_of: date | None = None, days: int = DEFAULT_DAYS
 ) -> DataFrame:
     """Give each product family's share of the net sales and units of the last ``days``."""
     families = _recent_families(spark, source, as_of, days, ["net_sales", "units"])
@@ -159,7 +159,7 @@ def product_family_mix(
 
 
 def family_kpis_last_90_days(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = 90
+    spark: SparkSession, source: Source, as_of: date | None = None, days: int = 90
 ) -> DataFrame:
     """Rank the product families by recent net sales, with their units, average price and margin."""
     measures = ["net_sales", "units_sold", "avg_selling_price", "gross_margin_pct"]
@@ -168,7 +168,7 @@ def family_kpis_last_90_days(
 
 
 def _recent_families(
-    spark: SparkSession, source: Source, as_of: date, days: int, measures: Sequence[str]
+    spark: SparkSession, source: Source, as_of: date | None, days: int, measures: Sequence[str]
 ) -> DataFrame:
     metrics = open_metrics(spark, source, as_of).during(Period.trailing_days(as_of, days))
     return metrics.query(["Product Family"], measures)

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardfoot.functions.numbers import ratio_or_zero
-from boardfoot.functions.periods import ALL_TIME, DEFAULT_AS_OF, YEAR, Period
+from boardfoot.functions.periods import ALL_TIME, YEAR, Period
 from boardfoot.operators.comparisons import months_earlier, total_of
 from boardfoot.semantic.registry import open_metrics
-from boardfoot.star import Source, open_star
+from boardfoot.session import pin
+from boardfoot.star import ATTRIBUTES, Source, open_star
 
 BRIDGE_CELLS = ("product_family", "region_name")
 
@@ -31,7 +32,7 @@ _NOISE = 0.001
 
 
 def margin_at_fixed_channel_mix(
-    spark: SparkSession, source: Source, families: Sequence[str] = ("OSB", "Plywood"), as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, families: Sequence[str] = ("OSB", "Plywood"), as_of: date | None = None
 ) -> DataFrame:
     """Compare the families' margins by region as if all sold through the same mix of channels.
 
@@ -63,12 +64,18 @@ def bridge_cells(lines: DataFrame, cells: Sequence[str], is_now: Column) -> Data
             for period in (0, 1)
         )
     )
+    if set(cells) <= ATTRIBUTES.keys():
+        growth = F.try_divide(total_of("q1"), total_of("q0"))
+    else:
+        # Cells such as customers are too many for the single task of a window.
+        totals = pin(totals, "bridge-cells")
+        growth = totals.agg(F.try_divide(F.sum("q1"), F.sum("q0"))).scalar()
     terms = totals.withColumns(
         {
             "m0": F.expr("s0 - c0"),
             "m1": F.expr("s1 - c1"),
             "loading": F.expr("if(b0 = 0, 1, c0 / b0)"),
-            "growth": F.try_divide(total_of("q1"), total_of("q0")),
+            "growth": growth,
         }
     )
     columns = {
@@ -81,7 +88,7 @@ def bridge_cells(lines: DataFrame, cells: Sequence[str], is_now: Column) -> Data
 
 
 def margin_bridge_by_cell(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, cells: Sequence[str] = BRIDGE_CELLS
+    spark: SparkSession, source: Source, as_of: date | None = None, cells: Sequence[str] = BRIDGE_CELLS
 ) -> DataFrame:
     """Attribute the last full year's change in margin to volume, mix, price, cost and yield, cell by cell.
 
@@ -94,7 +101,7 @@ def margin_bridge_by_cell(
 
 
 def margin_bridge(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, cells: Sequence[str] = BRIDGE_CELLS
+    spark: SparkSession, source: Source, as_of: date | None = None, cells: Sequence[str] = BRIDGE_CELLS
 ) -> DataFrame:
     """Give the seven steps of the waterfall from one year's margin to the next, and mark the main cause.
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardfoot.functions.periods import ALL_TIME, DEFAULT_AS_OF, QUARTER, YEAR, Period
+from boardfoot.functions.periods import ALL_TIME, QUARTER, YEAR, Period
 from boardfoot.operators.comparisons import before_and_now, total_of
 from boardfoot.operators.joins import side_by_side, stack
 from boardfoot.operators.ranking import rank_summary
@@ -36,7 +36,7 @@ def mill_yield_monthly(spark: SparkSession, source: Source) -> DataFrame:
     return months.where("units_input IS NOT NULL")
 
 
-def mill_yield_margin_change(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def mill_yield_margin_change(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Rank the mills by their gain in yield in the last full quarter, next to the change in their margin."""
     star, both = open_star(spark, source), Period.last_full(as_of, QUARTER, count=2)
     yields = _per_mill(star, "production_metrics", "quarter", both, yield_pct="Yield", units_input="Measured Input")
@@ -50,7 +50,7 @@ def mill_yield_margin_change(spark: SparkSession, source: Source, as_of: date =
     return rank_summary(compared, [F.desc_nulls_last("yield_change"), F.asc_nulls_last("mill_name")])
 
 
-def yield_vs_baseline(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def yield_vs_baseline(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Compare each mill's baseline yield with the yield that its costs imply over the governed period.
 
     Standard cost is cost before yield loss, so standard over actual cost estimates the yield without any
@@ -88,7 +88,7 @@ def inventory_daily(spark: SparkSession, source: Source) -> DataFrame:
     return days.withColumnRenamed("date", "stock_date")
 
 
-def inventory_turns(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def inventory_turns(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Give each mill's turns in the last full year: cost of goods sold over its mean stock value on count days."""
     star, year = open_star(spark, source), Period.last_full(as_of, YEAR)
     sales = open_metrics(spark, star, as_of).during(year)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardfoot.functions.numbers import ratio_or_zero
-from boardfoot.functions.periods import ALL_TIME, DEFAULT_AS_OF, Period
+from boardfoot.functions.periods import ALL_TIME, Period
 from boardfoot.functions.text import rebuilt_sku
 from boardfoot.semantic.registry import open_metrics
 from boardfoot.sources.price_list import PriceListDatabase
@@ -69,7 +69,7 @@ def federated_price_discount(spark: SparkSession, source: Source, price_list: Pr
 
 
 def price_list_discount_by_region(
-    spark: SparkSession, source: Source, price_list: PriceList = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, price_list: PriceList = None, as_of: date | None = None
 ) -> DataFrame:
     """Show the governed period's discount against ERP list prices by region, and how many lines have one.
 
@@ -82,18 +82,17 @@ def price_list_discount_by_region(
     return _discounts(star, products, sku_prices(star, price_list), ["region_name"], period)
 
 
-def realized_vs_list_discount(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def realized_vs_list_discount(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Measure per channel the discount actually given, over the governed period's lines with a list price.
 
     It is net sales against the same units at list price, whatever the lines' own ``discount_pct`` claims.
+    A channel none of whose lines has a list price stays, with null figures.
     """
     star = open_star(spark, source)
-    lines = star.to_gold(
-        star.silver("fact_sales").where("list_price IS NOT NULL"),
-        ["channel_name", "list_price", "qty", "net_sales"],
-        open_metrics(spark, star, as_of).period,
-    )
+    period = open_metrics(spark, star, as_of).period
+    lines = star.to_gold(star.silver("fact_sales"), ["channel_name", "list_price", "qty", "net_sales"], period)
     totals = lines.groupBy("channel_name").agg(
-        F.expr("sum(list_price * qty) AS list_sales"), F.expr("sum(net_sales) AS net_sales")
+        F.expr("sum(list_price * qty) AS list_sales"),
+        F.expr("sum(net_sales) FILTER (WHERE list_price IS NOT NULL) AS net_sales"),
     )
     return totals.withColumn("realized_discount_pct", F.expr("1 - try_divide(net_sales, list_sales)"))

@@ -7,19 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardfoot.functions.dates import date_from_key
-from boardfoot.functions.periods import DEFAULT_AS_OF, MONTH, Period
+from boardfoot.functions.periods import MONTH, Period
 from boardfoot.operators.comparisons import before_and_now
 from boardfoot.operators.joins import star_join
 from boardfoot.operators.ranking import rank_all
-from boardfoot.semantic.registry import open_metrics
+from boardfoot.semantic.registry import find_metric_view, open_metrics
 from boardfoot.session import pin
 from boardfoot.star import Source, open_star
 
 _LANE = ["region_name", "mill_name"]
 
 
-def on_time_slip(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def on_time_slip(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Find the pairs of region and mill whose on-time rate was lower in the last full month than the one before.
 
     A pair needs lines in both months, however few. Only a flag of 1 is on time; a missing flag is late.
@@ -31,7 +30,7 @@ def on_time_slip(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_O
     return compared.where("on_time_change < 0").drop("lines_change")
 
 
-def on_time_slip_customers(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def on_time_slip_customers(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Rank all customers by their late lines of the last full month in the pairs that slipped.
 
     It is the call list that follows from ``on_time_slip``. Ties go to more late units, then to the smaller id.
@@ -52,17 +51,12 @@ def on_time_slip_customers(spark: SparkSession, source: Source, as_of: date = DE
 
 
 def region_fill_rate(
-    spark: SparkSession, source: Source, window_days: int = 3, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, window_days: int = 3, as_of: date | None = None
 ) -> DataFrame:
     """Give each region's share of ordered units that shipped at most ``window_days`` after the order date.
 
     It covers the governed period. A line without a real ship date counts as unfilled.
     """
-    star = open_star(spark, source)
-    period = open_metrics(spark, star, as_of).period
-    lines = star.sales("region_name", "order_date", "ship_date_key", "qty", period=period)
-    filled = F.expr(f"datediff({date_from_key('ship_date_key')}, order_date)") <= window_days
-    totals = lines.groupBy("region_name").agg(
-        F.sum("qty").alias("units_ordered"), F.sum(F.when(filled, F.col("qty")).otherwise(0)).alias("units_filled")
-    )
-    return totals.withColumn("fill_rate", F.expr("units_filled / units_ordered"))
+    definition = find_metric_view("fill_metrics").with_parameters(fill_window_days=window_days)
+    regions = open_metrics(spark, source, as_of, definition).query(["Region"], ["units", "Units Filled", "Fill Rate"])
+    return regions.withColumnRenamed("units", "units_ordered")

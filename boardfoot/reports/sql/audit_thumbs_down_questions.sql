@@ -23,6 +23,6 @@ LEFT JOIN located asked
     ON asked.action_name = 'ask_question'
     AND asked.user_email = rating.user_email
     AND asked.space_id = rating.space_id
-    AND asked.event_time <= rating.event_time
+    AND (asked.event_time, asked.event_id) < (rating.event_time, rating.event_id)
 WHERE rating.action_name = 'rate_answer' AND json_extract_string(rating.params, '$.rating') = 'down'
 QUALIFY row_number() OVER (PARTITION BY rating.event_id ORDER BY asked.event_time DESC, asked.event_id DESC) = 1

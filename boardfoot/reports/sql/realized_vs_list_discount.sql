@@ -1,8 +1,7 @@
 SELECT
     channel_name,
     sum(list_price * qty) AS list_sales,
-    sum(line_sales) AS net_sales,
-    1 - sum(line_sales) / nullif(sum(list_price * qty), 0) AS realized_discount_pct
+    sum(line_sales) FILTER (list_price IS NOT NULL) AS net_sales,
+    1 - sum(line_sales) FILTER (list_price IS NOT NULL) / nullif(sum(list_price * qty), 0) AS realized_discount_pct
 FROM governed_sales
-WHERE list_price IS NOT NULL
 GROUP BY 1

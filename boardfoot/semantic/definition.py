@@ -1,7 +1,7 @@
 """Metric definitions and their YAML form; see ``definitions/sales_metrics.yaml`` for a complete one.
 
-All expressions are Spark SQL and are left to Spark. The one addition is ``measure(name)``, with which a
-measure is built from other measures instead of from the source's columns.
+All expressions are Spark SQL and are left to Spark. There are two additions: ``measure(name)``, with which a
+measure is built from other measures instead of from the source's columns, and ``${name}`` for a numeric parameter.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import cache
 from pathlib import Path
@@ -23,6 +23,7 @@ BUNDLED_DEFINITIONS = Path(__file__).with_name("definitions")
 SALES_METRICS = "sales_metrics"
 
 MEASURE_CALL = re.compile(r"\bmeasure\(\s*(?:`([^`]+)`|(\w+))\s*\)", re.IGNORECASE)
+TODAY = re.compile(r"\bcurrent_date\b(\s*\(\s*\))?", re.IGNORECASE)
 
 # How the partial results of an aggregate combine into the result for a coarser group.
 ROLLUPS = {"sum": "sum({})", "count": "coalesce(sum({}), 0)", "min": "min({})", "max": "max({})"}
@@ -39,7 +40,10 @@ def snake_case(name: str) -> str:
 
 @dataclass(frozen=True)
 class Field:
-    """A dimension or a measure: its display ``name``, its SQL ``expr`` and its ``column`` in results."""
+    """A dimension or a measure: its display ``name``, its SQL ``expr`` and its ``column`` in results.
+
+    A measure with ``per`` is computed for each value of that source column, and the results are then rolled up.
+    """
 
     name: str
     expr: str
@@ -47,6 +51,7 @@ class Field:
     aliases: tuple[str, ...] = ()
     description: str = ""
     rollup: str | None = None
+    per: str | None = None
 
     @classmethod
     def from_dict(cls, entry: Mapping[str, Any]) -> Field:
@@ -89,9 +94,21 @@ class Filter:
             raise MetricError("a filter with trailing_months needs a date_column")
 
 
+@dataclass(frozen=True)
+class Part:
+    """Another definition as part of a source: which of its dimensions and measures fills each column."""
+
+    definition: MetricView
+    dimensions: Mapping[str, str]
+    measures: Mapping[str, str]
+
+
 @dataclass(frozen=True)
 class MetricView:
-    """Named dimensions and measures over one source. A faulty definition is refused when it is made."""
+    """Named dimensions and measures over one source, or over the parts that it ``combines``.
+
+    A faulty definition is refused when it is made.
+    """
 
     name: str
     source: str
@@ -102,8 +119,14 @@ class MetricView:
     description: str = ""
     tags: Mapping[str, str] = field(default_factory=dict)
     glossary: Mapping[str, str] = field(default_factory=dict)
+    parameters: Mapping[str, float] = field(default_factory=dict)
+    combines: Sequence[Part] = ()
 
     def __post_init__(self) -> None:
+        if bool(self.source) == bool(self.combines):
+            raise MetricError(f"{self.name} needs either a source or parts that it combines")
+        if not all(isinstance(value, int | float) for value in self.parameters.values()):
+            raise MetricError(f"the parameters of {self.name} must be numbers")
         taken: set[str] = set()
         for item in (*self.dimensions, *self.measures):
             if taken & item.spellings:
@@ -112,7 +135,10 @@ class MetricView:
                 raise MetricError(f"the rollup of {item.name!r} must be one of {', '.join(ROLLUPS)}")
             taken |= item.spellings
         # Resolving every measure raises on unknown and circular calls.
-        self.aggregates(self.measures)
+        aggregates = self.aggregates(self.measures)
+        splits = {item.per for item in aggregates if item.per}
+        if len(splits) > 1 or (splits and not all(item.rollup for item in aggregates)):
+            raise MetricError(f"with per, all measures of {self.name} need a rollup, and per must name one column")
 
     @classmethod
     def from_dict(cls, spec: Mapping[str, Any]) -> MetricView:
@@ -120,7 +146,7 @@ class MetricView:
         condition = spec.get("filter") or {}
         return cls(
             name=spec["name"],
-            source=spec["source"].strip(),
+            source=spec.get("source", "").strip(),
             dimensions=tuple(map(Field.from_dict, spec.get("dimensions") or ())),
             measures=tuple(map(Field.from_dict, spec["measures"])),
             filter=Filter(condition) if isinstance(condition, str) else Filter(**condition),
@@ -128,6 +154,11 @@ class MetricView:
             description=spec.get("description", ""),
             tags={tag: str(value) for tag, value in spec.get("tags", {}).items()},
             glossary=spec.get("glossary", {}),
+            parameters=spec.get("parameters", {}),
+            combines=tuple(
+                Part(cls.from_dict(part["definition"]), part["dimensions"], part["measures"])
+                for part in spec.get("combines") or ()
+            ),
         )
 
     @classmethod
@@ -167,7 +198,23 @@ class MetricView:
             found += self.aggregates(parts, (*within, measure)) if parts else [measure]
         return list(dict.fromkeys(found))
 
-    def default_period(self, as_of: date) -> Period:
+    def over_source(self, expression: str) -> str:
+        """An expression with its ``measure(name)`` calls replaced by aggregates of the source's columns."""
+        return MEASURE_CALL.sub(lambda call: f"({self.over_source(self.measure(call[1] or call[2]).expr)})", expression)
+
+    def with_parameters(self, **values: float) -> MetricView:
+        """The definition with other values for some of its parameters."""
+        if unknown := values.keys() - self.parameters.keys():
+            raise MetricError(f"{self.name} has no parameter {', '.join(sorted(unknown))}")
+        return replace(self, parameters={**self.parameters, **values})
+
+    def bound(self, expression: str, as_of: date | None) -> str:
+        """An expression with the parameters filled in, and with ``as_of``, if given, for ``current_date()``."""
+        for name, value in self.parameters.items():
+            expression = expression.replace(f"${{{name}}}", f"({value})")
+        return TODAY.sub(f"DATE '{as_of}'", expression) if as_of else expression
+
+    def default_period(self, as_of: date | None) -> Period:
         """The period that a request sees unless it names another."""
         months = self.filter.trailing_months
         return ALL_TIME if months is None else Period.trailing_months(as_of, months)
@@ -182,6 +229,8 @@ class MetricView:
 def _read_spec(path: Path) -> dict[str, Any]:
     """A file's entries on top of those of the file it ``extends``: lists are added to, the rest replaced."""
     spec = {"name": path.stem, **yaml.safe_load(path.read_text(encoding="utf-8"))}
+    for part in spec.get("combines") or ():
+        part["definition"] = _read_spec(path.parent / part["definition"])
     if "extends" not in spec:
         return spec
     base = _read_spec(path.parent / spec["extends"])

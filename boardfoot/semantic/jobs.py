@@ -9,7 +9,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boardfoot.functions.periods import DEFAULT_AS_OF, Period
+from boardfoot.functions.periods import Period
+from boardfoot.functions.text import month_label
+from boardfoot.operators.joins import stack
 from boardfoot.semantic.definition import SALES_METRICS
 from boardfoot.semantic.query import Metrics
 from boardfoot.semantic.registry import (
@@ -43,7 +45,7 @@ def metric_view_publish(
     spark: SparkSession,
     source: Source,
     target: Target = None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     definition: Definition = SALES_METRICS,
     dimensions: Sequence[str] = ("order_month", *BUSINESS_DIMENSIONS),
 ) -> DataFrame:
@@ -56,6 +58,26 @@ def metric_view_publish(
     return open_metrics(spark, source, as_of, registered_metric_view(lakehouse, view.name)).query(dimensions)
 
 
+def operations_metrics_publish(
+    spark: SparkSession, source: Source, target: Target = None, as_of: date | None = None, window_days: int = 3
+) -> DataFrame:
+    """Publish fill rate, inventory turns and mill yield as governed measures; give them by month, mill, family, region.
+
+    A line is filled if it ships at most ``window_days`` after its order date. Regions have only the measures of order
+    lines. Other groupings and filters can be asked of the published definition ``operations_metrics``.
+    """
+    lakehouse = open_lakehouse(spark, target)
+    view = find_metric_view("operations_metrics").with_parameters(fill_window_days=window_days)
+    register_metric_view(lakehouse, view)
+    metrics = open_metrics(spark, source, as_of, registered_metric_view(lakehouse, view.name))
+
+    measures = ["Fill Rate", "Total Cogs", "Average Stock Value", "Inventory Turns", "Mill Yield Percent"]
+    of_all_facts = {"month": ["Month"], "mill_name": ["Mill"], "product_family": ["Product Family"]}
+    cuts = (metrics.breakdown(groups, measures, "dimension") for groups in (of_all_facts, {"region_name": ["Region"]}))
+    labelled = stack(cuts).withColumn("month_start", month_label("month_start"))
+    return _merged(labelled, ["month_start", "mill_name", "product_family", "region_name"], "value")
+
+
 def metric_view_adhoc_query(
     spark: SparkSession,
     source: Source,
@@ -67,7 +89,7 @@ def metric_view_adhoc_query(
     order_by: Sequence[str] = (),
     limit: int | None = None,
     period: Period | None = None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     definition: Definition = SALES_METRICS,
 ) -> DataFrame:
     """Answer an analyst's request against any metric definition, with fields given by name or alias.
@@ -82,7 +104,7 @@ def metric_view_sql_query(
     spark: SparkSession,
     source: Source,
     sql: str = FAMILY_SHARES_BY_QUARTER,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     definition: Definition = SALES_METRICS,
 ) -> DataFrame:
     """Answer a SQL query that reads a metric definition as a table and calls its measures as ``measure(name)``.
@@ -92,19 +114,19 @@ def metric_view_sql_query(
     return open_metrics(spark, source, as_of, definition).sql(sql)
 
 
-def metrics_by_region(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def metrics_by_region(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Give all sales measures by region, the best-selling first."""
     return open_metrics(spark, source, as_of).query(["Region"], order_by=["Total Net Sales desc"])
 
 
-def metrics_by_period(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def metrics_by_period(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Give all sales measures by day, month, quarter and year, each ratio from its own period's totals."""
     groupings = {grain: [dimension] for grain, dimension in GRAINS.items()}
     periods = open_metrics(spark, source, as_of).breakdown(groupings, label="grain")
     return _merged(periods, list(GRAINS.values()), "period_start")
 
 
-def metrics_by_dimension(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def metrics_by_dimension(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Give all sales measures by region, channel, mill, product family and grade, each taken alone."""
     groupings = {dimension: [dimension] for dimension in BUSINESS_DIMENSIONS}
     values = open_metrics(spark, source, as_of).breakdown(groupings, label="dimension")
@@ -134,11 +156,11 @@ def drill_down(metrics: Metrics, path: Sequence[str], share_of: str) -> DataFram
     return levels.withColumn("share_of_parent", F.try_divide(amount, of_parent))
 
 
-def metrics_drill_region_mill(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def metrics_drill_region_mill(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Summarise first, then drill down: the measures overall, by region, and by mill within each region."""
     return drill_down(open_metrics(spark, source, as_of), ["Region", "Mill"], "Total Net Sales")
 
 
-def metrics_by_customer_segment(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def metrics_by_customer_segment(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Give all sales measures by the customers' current segment, without exposing who they are."""
     return open_metrics(spark, source, as_of, "customer_metrics").query(["Customer Segment"])

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from boardfoot.functions.periods import ALL_TIME, Period
 from boardfoot.functions.text import names_in
 from boardfoot.operators.facets import is_selected
-from boardfoot.semantic.definition import MEASURE_CALL, Field, MetricError, snake_case
-from boardfoot.semantic.rows import Condition, MetricRows, working_name
+from boardfoot.operators.joins import stack
+from boardfoot.semantic.definition import MEASURE_CALL, Field, MetricError, Part, snake_case
+from boardfoot.semantic.rows import MetricRows, working_name
+from boardfoot.star import Condition
 
 _QUOTED_NAME = re.compile(r"`([^`]+)`")
+_TEXT_LITERAL = re.compile(r"'[^']*'")
 _SORT_KEY = re.compile(r"(.+?)(?:\s+(asc|desc))?", re.IGNORECASE)
 
 
@@ -40,7 +43,7 @@ class Metrics(MetricRows):
         conditions = list(self.conditions)
         for name, choice in (selections or {}).items():
             expression = self.view.dimension(name).expr
-            conditions.append(Condition(is_selected(F.expr(self._dated(expression)), choice), names_in(expression)))
+            conditions.append(Condition(is_selected(F.expr(self._bound(expression)), choice), names_in(expression)))
         return replace(self, conditions=conditions)
 
     def knowing(self, dimension: str) -> Metrics:
@@ -48,10 +51,17 @@ class Metrics(MetricRows):
         return self.where(f"`{self.view.dimension(dimension).name}` IS NOT NULL")
 
     def where(self, condition: str | None) -> Metrics:
-        """Keep the rows that meet a SQL condition on source columns and on back-quoted dimension names."""
+        """Keep the rows that meet a SQL condition on source columns and on dimensions by name, column or alias.
+
+        Where a dimension shares its name with a source column, back-quote the name to mean the dimension.
+        """
         meanings = {name: f"({item.expr})" for item in self.view.dimensions for name in item.spellings}
         spelled_out = _QUOTED_NAME.sub(lambda name: meanings.get(snake_case(name[1]), name[0]), condition or "")
-        return replace(self, conditions=[*self.conditions, *self._conditions_for(spelled_out)])
+        if not spelled_out:
+            return self
+        aliases = {name: self._bound(item.expr) for name, item in _mentioned(spelled_out, self.view.dimensions).items()}
+        test = Condition(F.expr(self._bound(spelled_out)), names_in(spelled_out, *aliases.values()), aliases)
+        return replace(self, conditions=[*self.conditions, test])
 
     def query(
         self,
@@ -63,17 +73,23 @@ class Metrics(MetricRows):
     ) -> DataFrame:
         """Some measures, by default all, per combination of dimensions; without dimensions, always one row.
 
-        ``having`` is a condition on ``measure(name)`` calls. ``order_by`` names requested fields, each
-        optionally followed by ``desc``. Nulls come last and the dimensions break ties, so a limit is repeatable.
+        ``having`` is a condition on any measures and the requested dimensions, by name, column or alias. ``order_by``
+        names requested fields, each optionally followed by ``desc``. Nulls come last and the dimensions break ties,
+        so a limit is repeatable.
         """
         keys, values = self._dimensions(dimensions), self._measures(measures)
         if not keys and not values:
             raise MetricError("a request needs at least one dimension or measure")
-        source = self._groupable(keys, self.view.aggregates([*values, *self.view.measures_in(having or "")]))
+        tested = _mentioned(having or "", self.view.measures)
+        source = self._groupable(keys, self.view.aggregates([*values, *tested.values()]))
         names, totals = _working_columns(keys), source.totals()
-        groups = source.rows.groupBy(*names).agg(*totals) if totals else source.rows.select(*names).distinct()
+        if totals:
+            groups = source.across_splits(source.rows.groupBy(*source.splits, *names).agg(*totals), names)
+        else:
+            groups = source.rows.select(*names).distinct()
         if having:
-            groups = groups.where(self._from_totals(having))
+            aliases = {name: self._value(item) for name, item in (tested | _mentioned(having, keys)).items()}
+            groups = Condition(F.expr(self._from_totals(having)), set(), aliases).applied_to(groups)
         result = groups.selectExpr(*self._outputs([*keys, *values]))
 
         order = [_sort_key(item, [*keys, *values]) for item in order_by]
@@ -97,9 +113,10 @@ class Metrics(MetricRows):
         values = self._measures(measures)
 
         source = self._groupable(keys, self.view.aggregates(values), regrouped=True)
-        grouped = source.rows.groupingSets(list(map(_working_columns, sets.values())), *_working_columns(keys))
+        splits, names = source.splits, _working_columns(keys)
+        grouped = source.rows.groupingSets([splits + _working_columns(item) for item in sets.values()], *splits, *names)
         which = F.coalesce(*(F.when(F.grouping_id() == number, name) for number, name in labels.items()))
-        groups = grouped.agg(which.alias(label), *source.totals())
+        groups = source.across_splits(grouped.agg(which.alias(label), *source.totals()), [f"`{label}`", *names])
         return groups.selectExpr(f"`{label}`", *self._outputs([*keys, *values]))
 
     def sql(self, statement: str) -> DataFrame:
@@ -110,7 +127,9 @@ class Metrics(MetricRows):
         The table has the source's columns, and the dimensions by name and by column. As the query may read or
         count single rows, it is never answered from a summary.
         """
-        spelled_out = self._dated(self._from_source(statement))
+        if any(item.per for item in self.view.aggregates(self.view.measures_in(statement))):
+            raise MetricError("a measure that is computed per value of a column needs query() or breakdown()")
+        spelled_out = self._bound(self.view.over_source(statement))
         read = names_in(spelled_out)
         aliases = {
             alias.lower(): item
@@ -142,18 +161,34 @@ class Metrics(MetricRows):
     def _value(self, item: Field) -> str:
         return self._from_totals(item.expr) if self.view.measures_in(item.expr) else f"`{working_name(item)}`"
 
-    def _from_source(self, expression: str) -> str:
-        """An expression with its ``measure(name)`` calls replaced by aggregates of the source's columns."""
-
-        def definition(call: re.Match[str]) -> str:
-            return f"({self._from_source(self.view.measure(call[1] or call[2]).expr)})"
-
-        return MEASURE_CALL.sub(definition, expression)
+    def _source(self, columns: set[str], hints: Sequence[Condition] = ()) -> DataFrame:
+        parts = self.view.combines
+        if not parts:
+            return super()._source(columns, hints)
+        grain = {*columns, self.view.filter.date_column} & {name for part in parts for name in part.dimensions}
+        measured = [part for part in parts if part.measures.keys() & columns] or parts
+        answers = [self._answer_of(part, grain) for part in parts]
+        taking_part = [part in measured and grain <= part.dimensions.keys() for part in parts]
+        return stack(rows if used else rows.limit(0) for rows, used in zip(answers, taking_part, strict=True))
+
+    def _answer_of(self, part: Part, grain: set[str]) -> DataFrame:
+        """A part's measures for those source columns in ``grain`` that it has."""
+        dimensions = {column: name for column, name in part.dimensions.items() if column in grain}
+        shared = {name: value for name, value in self.view.parameters.items() if name in part.definition.parameters}
+        metrics = Metrics(part.definition.with_parameters(**shared), self.star, self.as_of).during(self.period)
+        answer = metrics.query(list(dimensions.values()), list(part.measures.values()))
+        return answer.toDF(*dimensions, *part.measures).dropna("all", subset=list(part.measures))
 
     def _from_totals(self, expression: str) -> str:
         """An expression with its ``measure(name)`` calls replaced by the aggregated columns they come down to."""
         spelled_out = MEASURE_CALL.sub(lambda call: self._value(self.view.measure(call[1] or call[2])), expression)
-        return f"({self._dated(spelled_out)})"
+        return f"({self._bound(spelled_out)})"
+
+
+def _mentioned(expression: str, fields: Sequence[Field]) -> dict[str, Field]:
+    """The fields that an expression may name outside its text literals, by the spelling that it uses."""
+    names = sorted(names_in(_TEXT_LITERAL.sub("", expression)))
+    return {name: item for name in names for item in fields if snake_case(name) in item.spellings}
 
 
 def _working_columns(fields: Sequence[Field]) -> list[str]:

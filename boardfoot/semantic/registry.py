@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from boardfoot.functions.periods import DEFAULT_AS_OF
+from boardfoot.functions.periods import or_today
 from boardfoot.semantic.definition import SALES_METRICS, MetricView, bundled_metric_view, snake_case
 from boardfoot.semantic.query import Metrics
 from boardfoot.semantic.summaries import current_summary
@@ -22,10 +22,10 @@ _COLUMNS = "kind string, name string, column_name string, expression string, des
 
 
 def open_metrics(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, definition: Definition = SALES_METRICS
+    spark: SparkSession, source: Source, as_of: date | None = None, definition: Definition = SALES_METRICS
 ) -> Metrics:
     """A definition, by default that of the sales metrics, over a lakehouse or a folder of raw feeds."""
-    star = open_star(spark, source)
+    star, as_of = open_star(spark, source), or_today(as_of)
     if not isinstance(star, StoredStar):
         return Metrics(find_metric_view(definition), star, as_of)
     view = find_metric_view(definition, star.lakehouse)

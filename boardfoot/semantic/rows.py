@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -12,22 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from boardfoot.functions.periods import ALL_TIME, DEFAULT_AS_OF, Period
+from boardfoot.functions.dates import is_date_key
+from boardfoot.functions.periods import ALL_TIME, Period, or_today
 from boardfoot.functions.text import names_in
 from boardfoot.operators.changes import latest_per_key
 from boardfoot.operators.joins import star_join
 from boardfoot.operators.sizes import fits_broadcast
-from boardfoot.semantic.definition import ROLLUPS, Field, Join, MetricView, snake_case
-from boardfoot.star import Star
+from boardfoot.semantic.definition import ROLLUPS, TODAY, Field, Join, MetricView, snake_case
+from boardfoot.star import Condition, Star
 
-_TODAY = re.compile(r"\bcurrent_date\b(\s*\(\s*\))?", re.IGNORECASE)
-
-
-class Condition(NamedTuple):
-    """A test on rows, and the names it may read."""
-
-    test: Column
-    reads: set[str]
+# A condition that calls one of these must be applied exactly once.
+_RANDOM = {"rand", "randn", "random", "uniform", "uuid", "shuffle"}
 
 
 class Groupable(NamedTuple):
@@ -40,6 +34,17 @@ class Groupable(NamedTuple):
         """The aggregates under their working names."""
         return _named(self.aggregates)
 
+    @property
+    def splits(self) -> list[str]:
+        """The column, if any, for whose values an aggregate must be computed separately."""
+        return sorted({f"`{item.per}`" for item in self.aggregates if item.per})
+
+    def across_splits(self, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Roll up totals by ``keys`` and ``splits`` to totals by the keys alone."""
+        if not self.splits:
+            return groups
+        return groups.groupBy(*keys).agg(*_named({item: _rolled_up(item) for item in self.aggregates}))
+
 
 def working_name(item: Field) -> str:
     """A field's name during aggregation, when the source may still have a column of its final name."""
@@ -56,7 +61,7 @@ class MetricRows:
 
     view: MetricView
     star: Star
-    as_of: date = DEFAULT_AS_OF
+    as_of: date | None = None
     summary: DataFrame | None = None
     chosen_period: Period | None = None
     conditions: Sequence[Condition] = ()
@@ -72,12 +77,25 @@ class MetricRows:
         The result has a row per combination of the columns that those dimensions read, whatever the period and
         conditions. It holds the measures that roll up and don't depend on the as-of date.
         """
+        grain, aggregates = self._summary_fields(dimensions)
+        return self._summed(self.summary_input(dimensions) if part is None else part, grain, aggregates)
+
+    def summary_input(self, dimensions: Sequence[str] | None = None) -> DataFrame:
+        """The source with just the columns that ``summarize`` reads."""
+        grain, aggregates = self._summary_fields(dimensions)
+        return self.star.table(self.view.source, grain | _names_of(aggregates))
+
+    def compact(self, sums: DataFrame) -> DataFrame:
+        """Several results of ``summarize``, stacked, as one with a single row per combination."""
+        totals = {item: _rolled_up(item) for item in self._summary_fields(())[1]}
+        grain = [f"`{name}`" for name in sums.drop(*map(working_name, totals)).columns]
+        return sums.groupBy(*grain).agg(*_named(totals)) if totals else sums.distinct()
+
+    def _summary_fields(self, dimensions: Sequence[str] | None) -> tuple[set[str], list[Field]]:
         keys = self.view.dimensions if dimensions is None else [self.view.dimension(name) for name in dimensions]
         grain = _names_of(keys) | names_in(self.view.filter.condition or "", self.view.filter.date_column or "")
         candidates = self.view.aggregates(self.view.measures)
-        aggregates = [item for item in candidates if self._rolls_up(item) and not _TODAY.search(item.expr)]
-        rows = self.star.table(self.view.source, grain | _names_of(aggregates)) if part is None else part
-        return self._summed(rows, grain, aggregates)
+        return grain, [item for item in candidates if self._rolls_up(item) and not TODAY.search(item.expr)]
 
     def _groupable(self, keys: Sequence[Field], aggregates: Sequence[Field], regrouped: bool = False) -> Groupable:
         """The input of a request. Declared joins are made only if a field or a condition uses them.
@@ -95,26 +113,30 @@ class MetricRows:
         read = grain.union(*(item.reads for item in before_joins))
 
         summed = self._summary_answers(read, aggregates)
-        rows = self._in_period(self.summary if summed else self._source(read | _names_of(aggregates)))
+        hints = [item for item in before_joins if item.reads.isdisjoint(_RANDOM)]
+        rows = self._in_period(self.summary if summed else self._source(read | _names_of(aggregates), hints))
         rows = _filtered(rows, before_joins)
+        dimensions = [f"{self._bound(key.expr)} AS `{working_name(key)}`" for key in keys]
+        if not links:
+            # Summing by the dimensions themselves leaves fewer rows than by the columns they read: months, not days.
+            rows, grain, dimensions = rows.selectExpr("*", *dimensions), set(map(working_name, keys)), []
         worth_summing = regrouped or not all(fits_broadcast(table) for _, table in links)
         if not summed and worth_summing and aggregates and all(map(self._rolls_up, aggregates)):
             rows, summed = self._summed(rows, grain, aggregates), True
 
         for key, table in links:
             rows = rows.join(table, key, "left") if summed else star_join(rows, {key: table})
-        dimensions = (f"{self._dated(key.expr)} AS `{working_name(key)}`" for key in keys)
-        totals = {item: _rolled_up(item) if summed else self._dated(item.expr) for item in aggregates}
+        totals = {item: _rolled_up(item) if summed else self._bound(item.expr) for item in aggregates}
         return Groupable(_filtered(rows, after_joins).selectExpr("*", *dimensions), totals)
 
     def _conditions_for(self, sql: str | None) -> list[Condition]:
-        return [Condition(F.expr(self._dated(sql)), names_in(sql))] if sql else []
+        return [Condition(F.expr(self._bound(sql)), names_in(sql))] if sql else []
 
     def _joins_for(self, names: set[str]) -> list[Join]:
         return [join for join in self.view.joins if join.name.lower() in names]
 
     def _rolls_up(self, aggregate: Field) -> bool:
-        return aggregate.rollup is not None and not self._joins_for(names_in(aggregate.expr))
+        return aggregate.rollup is not None and not aggregate.per and not self._joins_for(names_in(aggregate.expr))
 
     def _summary_answers(self, names: set[str], aggregates: Sequence[Field]) -> bool:
         """Whether the summary has the aggregates, and all the source's columns among the names."""
@@ -123,18 +145,20 @@ class MetricRows:
         needed = (_columns_of(self._source(names)) & names) | set(map(working_name, aggregates))
         return needed <= _columns_of(self.summary)
 
-    def _source(self, columns: set[str]) -> DataFrame:
+    def _source(self, columns: set[str], hints: Sequence[Condition] = ()) -> DataFrame:
         if self.period == ALL_TIME:
-            return self.star.table(self.view.source, columns)
+            return self.star.table(self.view.source, columns, hints=hints)
         day = self.view.filter.date_column
-        return self.star.table(self.view.source, {*columns, day}, self.period if day == "order_date" else ALL_TIME)
+        period = self.period if day in ("order_date", "date_key") else ALL_TIME
+        return self.star.table(self.view.source, {*columns, day}, period, hints)
 
     def _in_period(self, rows: DataFrame) -> DataFrame:
         if self.period == ALL_TIME:
             return rows
         day = self.view.filter.date_column
-        holds_keys = isinstance(rows.schema[day].dataType, IntegralType)
-        return rows.where(self.period.contains_key(day) if holds_keys else self.period.contains(day))
+        if isinstance(rows.schema[day].dataType, IntegralType):
+            return rows.where(self.period.contains_key(day)).where(is_date_key(day))
+        return rows.where(self.period.contains(day))
 
     def _linked_table(self, join: Join) -> DataFrame:
         needed = [join.using, *join.columns, *([join.latest_by] if join.latest_by else [])]
@@ -147,10 +171,10 @@ class MetricRows:
         columns = [f"`{column}`" for column in rows.columns if column.lower() in grain]
         if not aggregates:
             return rows.select(*columns).distinct()
-        return rows.groupBy(*columns).agg(*_named({item: self._dated(item.expr) for item in aggregates}))
+        return rows.groupBy(*columns).agg(*_named({item: self._bound(item.expr) for item in aggregates}))
 
-    def _dated(self, expression: str) -> str:
-        return _TODAY.sub(f"DATE '{self.as_of}'", expression)
+    def _bound(self, expression: str) -> str:
+        return self.view.bound(expression, or_today(self.as_of))
 
 
 def _rolled_up(item: Field) -> str:
@@ -162,7 +186,7 @@ def _named(aggregates: Mapping[Field, str]) -> list[Column]:
 
 
 def _names_of(fields: Iterable[Field]) -> set[str]:
-    return names_in(*(item.expr for item in fields))
+    return names_in(*(f"{item.expr} {item.per or ''}" for item in fields))
 
 
 def _columns_of(rows: DataFrame) -> set[str]:
@@ -171,5 +195,5 @@ def _columns_of(rows: DataFrame) -> set[str]:
 
 def _filtered(rows: DataFrame, conditions: Iterable[Condition]) -> DataFrame:
     for condition in conditions:
-        rows = rows.where(condition.test)
+        rows = condition.applied_to(rows)
     return rows

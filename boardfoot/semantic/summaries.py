@@ -1,14 +1,19 @@
-"""Stored partial sums of a metric definition's source, which spare requests the scan of the source itself.
+"""Stored sums of a metric definition's source, which spare requests the scan of the source itself.
 
-Each of the source table's folders is summed by itself. A folder that a batch job wrote never changes, so after a
-refresh only the new folders are read. A summary is used only while its source and its definition are unchanged.
+The summary has one row per combination of the dimensions, however many refreshes made the source. Behind it are the
+sums of each section of the source, such as the settled order lines and those that await a repair. A section that has
+only grown costs a scan of its new folders. A summary is used only while its source and definition are unchanged.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
-from boardfoot.semantic.definition import MetricView, snake_case
+from boardfoot.operators.layout import STORED_MONTH
+from boardfoot.semantic.definition import MetricError, MetricView, snake_case
 from boardfoot.semantic.query import Metrics
 from boardfoot.session import concurrently
 from boardfoot.sources.catalog import Docs
@@ -19,26 +24,37 @@ from boardfoot.streaming.progress import is_stream_output
 
 def publish_summary(lakehouse: Lakehouse, view: MetricView) -> None:
     """Store or update ``semantic.NAME_summary`` for a definition whose source is one of the lakehouse's tables."""
+    if view.combines:
+        raise MetricError(f"{view.name} has no table of its own to summarize")
     if current_summary(lakehouse, view) is not None:
         return
     summary, source = _summary_table(lakehouse, view), lakehouse.table(view.source)
-    base, version = summary.current(), source.published()
-    earlier_parts = base.notes["parts"] if base.notes.get("summarizes") == view.to_json() else {}
-    metrics = Metrics(view, StoredStar(lakehouse))
+    by_section = lakehouse.table(f"{summary.name}_by_section")
+    base, version = by_section.current(), source.published()
+    reusable = base.notes.get("definition_used") == view.to_json()
+    earlier = _sections(source.version(base.notes["source_version"]).folders if reusable else ())
+    sections, metrics = _sections(version.folders), Metrics(view, StoredStar(lakehouse))
 
-    def sums_of(*folders: str) -> DataFrame:
-        return metrics.summarize(part=source.read_folders(folders, version.schema))
+    def sums_of(folders: Iterable[str]) -> DataFrame:
+        return metrics.summarize(part=source.read_folders(sorted(folders), version.schema))
 
-    def part_for(folder: str) -> str:
-        if folder in earlier_parts and not is_stream_output(source, folder):
-            return earlier_parts[folder]
-        (written,) = summary.stage(sums_of(folder))
-        return written
+    def store(section: str) -> str:
+        folders, summed = sections[section], earlier.get(section)
+        if summed is None or not summed <= folders or is_stream_output(source, min(folders)):
+            return by_section.stage(sums_of(folders))[0]
+        if summed == folders:
+            return base.notes["sections"][section]
+        stored = by_section.read_folders([base.notes["sections"][section]], base.schema)
+        return by_section.stage(metrics.compact(stored.unionByName(sums_of(folders - summed))))[0]
 
-    parts = dict(zip(version.folders, concurrently(lakehouse.spark, part_for, version.folders), strict=True))
-    docs = Docs(f"Partial sums of {view.source} for {view.name}")
-    notes = {"summarizes": view.to_json(), "source_version": version.number, "parts": parts}
-    summary.publish(list(parts.values()), sums_of().schema, docs, notes, base)
+    written = dict(zip(sections, concurrently(lakehouse.spark, store, sections), strict=True))
+    notes = {"definition_used": view.to_json(), "source_version": version.number, "sections": written}
+    by_section.publish(list(written.values()), sums_of([]).schema, Docs(f"Partial sums for {view.name}"), notes, base)
+    summary.replace(
+        metrics.compact(by_section.read()),
+        Docs(f"Sums of {view.source} for {view.name}"),
+        {"summarizes": view.to_json(), "source_version": version.number},
+    )
 
 
 def renew_summaries(lakehouse: Lakehouse) -> None:
@@ -58,5 +74,14 @@ def current_summary(lakehouse: Lakehouse, view: MetricView) -> DataFrame | None:
     return summary.read(stored.number) if is_current else None
 
 
+def _sections(folders: Iterable[str]) -> dict[str, set[str]]:
+    """A table's folders by what they are split on, apart from the month."""
+    sections = defaultdict(set)
+    for folder in folders:
+        splits = (name for name in folder.split("/") if "=" in name and not name.startswith(STORED_MONTH))
+        sections["/".join(splits)].add(folder)
+    return dict(sections)
+
+
 def _summary_table(lakehouse: Lakehouse, view: MetricView) -> Table:
     return lakehouse.table(f"semantic.{snake_case(view.name)}_summary")

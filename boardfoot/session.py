@@ -5,9 +5,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,12 +27,12 @@ SESSION_DEFAULTS = {
     # Every stream runs in a copy of the session. Isolated, each would compile the same generated code anew.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A table has a folder or two per month. Listing those takes less time than starting a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of every column operation is a sixth of the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SETTINGS_LOCK = threading.RLock()
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -44,24 +43,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def temporary_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Change a session setting for a moment; keep it short, as queries that other threads start meanwhile see it.
-
-    Threads that change settings take turns, so the original value always comes back.
-    """
-    with _SETTINGS_LOCK:
-        original = spark.conf.get(key, None)
-        spark.conf.set(key, str(value))
-        try:
-            yield
-        finally:
-            if original is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, original)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
@@ -104,3 +85,25 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
 def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run different jobs at the same time, as ``concurrently`` does."""
     return concurrently(spark, lambda job: job(), jobs)
+
+
+def with_time_limit(spark: SparkSession, seconds: float, job: Callable[[], Result]) -> Result:
+    """Run a job, or give it up with a ``TimeoutError`` and cancel its Spark jobs if it takes longer.
+
+    A thread can't be killed, so the caller must see to it that a job which wakes up again does no harm.
+    """
+    context, tag, outcome = spark.sparkContext, f"time-limit-{unique_id()}", Future()
+
+    def run() -> None:
+        try:
+            context.addJobTag(tag)
+            context.setInterruptOnCancel(True)
+            outcome.set_result(job())
+        except Exception as error:
+            outcome.set_exception(error)
+
+    threading.Thread(target=inheritable_thread_target(spark)(run), daemon=True).start()
+    if wait([outcome], seconds).not_done:
+        context.cancelJobsWithTag(tag)
+        raise TimeoutError(f"gave up after {seconds:g} seconds")
+    return outcome.result()

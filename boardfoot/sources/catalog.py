@@ -49,16 +49,24 @@ def create_view(spark: SparkSession, name: str, query: str, docs: Docs = NO_DOCS
     spark.sql(f"CREATE OR REPLACE VIEW {heading} {_clauses(docs)} AS {query}")
 
 
-def register(spark: SparkSession, name: str, home: str, folders: Sequence[str], schema: StructType, docs: Docs) -> None:
+def register(
+    spark: SparkSession, name: str, home: str, folders: Sequence[str], schema: StructType, docs: Docs, grows: bool
+) -> None:
     """Point a catalog name at Parquet folders: an external table for one folder, a view for several.
 
-    Neither kind owns its files, so replacing the entry never removes data. An entry that keeps its shape
-    is repointed in one step. ``home`` is the folder that the table's own folders are written below.
+    Neither kind owns its files, so replacing the entry never removes data. A view is replaced in one step and stays
+    a view, and a table that ``grows`` by folders is one from the start, so its readers never find the name missing.
+    ``home`` is the folder that the table's own folders are written below.
     """
     kind = _kind_of(spark, name)
     described = StructType([_described(column, docs) for column in schema])
-    if len(folders) > 1:
-        query = _select_from_folders(spark, f"{name}__folders", home, folders, schema)
+    if len(folders) > 1 or grows or kind == "VIEW":
+        if len(folders) > 1 or grows:
+            query = _select_from_folders(spark, f"{name}__folders", home, folders, schema)
+        else:
+            # Unlike a partition, a table's own location respects the log of a stream that writes there.
+            register(spark, f"{name}__folder", home, folders, schema, NO_DOCS, grows=False)
+            query = f"SELECT * FROM {name}__folder"
         if kind == "TABLE":
             spark.sql(f"DROP TABLE {name}")
         create_view(spark, name, query, docs, schema.names)

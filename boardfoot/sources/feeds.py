@@ -6,11 +6,15 @@ folder with files at any depth.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType, TimestampNTZType
 
 from boardfoot.sources.files import Folder
 
@@ -51,6 +55,9 @@ SCHEMAS = {
 # Columns whose physical type differs from one producer of files to the next.
 TYPE_HINTS = {"dim_calendar": {"date": "date"}, "fact_sales": {"on_time_flag": "bigint"}}
 
+# Files may disagree on a column's type within one of these families. The last type of each can read them all.
+_TYPE_FAMILIES = (("tinyint", "smallint", "int", "bigint"), ("float", "double"), ("date", "timestamp", "timestamp_ntz"))
+
 DIMENSION_KEYS = {
     "dim_product": "product_id",
     "dim_region": "region_id",
@@ -80,11 +87,64 @@ def feed_path(spark: SparkSession, source: str, name: str) -> str:
     raise FileNotFoundError(f"{folder.url} has neither {name}.parquet nor {name}")
 
 
-def infer_schema(spark: SparkSession, path: str, hints: Mapping[str, str] | None = None) -> StructType:
-    """The schema in the files' footers, with the hinted columns given the hinted types."""
-    types = {column: DataType.fromDDL(type_name) for column, type_name in (hints or {}).items()}
-    found = spark.read.parquet(path, recursiveFileLookup=True).schema
-    return StructType([StructField(field.name, types.get(field.name, field.dataType)) for field in found])
+def infer_schema(spark: SparkSession, path: str) -> StructType:
+    """Every column that any file below a path has. The executors read the footers, all of them."""
+    schema = _common_schema(spark, [path])
+    if schema is not None:
+        return schema
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).inputFiles()
+    return _schema_by_halves(spark, sorted(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in files))
+
+
+def _common_schema(spark: SparkSession, paths: Sequence[str]) -> StructType | None:
+    """None if the files disagree on a type, which Spark can read but won't merge."""
+    try:
+        return spark.read.parquet(*paths, recursiveFileLookup=True, mergeSchema=True).schema
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        return None
+
+
+def _schema_by_halves(spark: SparkSession, files: Sequence[str]) -> StructType:
+    """One producer's files lie together, so halving the sorted list soon gives runs that agree."""
+    halves = files[: len(files) // 2], files[len(files) // 2 :]
+    return _united(_common_schema(spark, half) or _schema_by_halves(spark, half) for half in halves)
+
+
+def _united(schemas: Iterable[StructType]) -> StructType:
+    columns: dict[str, StructField] = {}
+    for field in (field for schema in schemas for field in schema):
+        first = columns.get(field.name.lower(), field)
+        columns[field.name.lower()] = StructField(first.name, _type_for(field.name, first.dataType, field.dataType))
+    return StructType(list(columns.values()))
+
+
+def _type_for(column: str, one: DataType, other: DataType) -> DataType:
+    if isinstance(one, StructType) and isinstance(other, StructType):
+        return _united([one, other])
+    names = {one.simpleString(), other.simpleString()}
+    if len(names) == 1:
+        return one
+    for family in _TYPE_FAMILIES:
+        if names <= set(family):
+            return DataType.fromDDL(family[-1])
+    raise ValueError(f"the column {column} comes both as {' and as '.join(sorted(names))}")
+
+
+def _readable(schema: StructType | str, hints: Mapping[str, str]) -> StructType | str:
+    """Read a hinted date as a time without a zone. That takes dates, and gives timestamps their day in UTC."""
+    days = [column for column, type_name in hints.items() if type_name == "date"]
+    if not days:
+        return schema
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    times = [field.name for field in fields if field.name in days and field.dataType.simpleString() != "string"]
+    return _united([fields, StructType([StructField(name, TimestampNTZType()) for name in times])])
+
+
+def _as_hinted(rows: DataFrame, hints: Mapping[str, str]) -> DataFrame:
+    casts = {name: F.col(name).cast(hints[name]) for name, found in rows.dtypes if hints.get(name, found) != found}
+    return rows.withColumns(casts) if casts else rows
 
 
 def read_raw(
@@ -93,33 +153,37 @@ def read_raw(
     schema: StructType | str | None = None,
     hints: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read the Parquet files at any depth below a path as one table.
+    """Read the Parquet files at any depth below a path as one table, with the hinted columns cast to their types.
 
-    Without a schema it is taken from the files and the hints. Narrower integers are widened on read.
+    Without a schema it is taken from the files. A column that a file lacks is null in its rows.
     """
-    schema = schema or infer_schema(spark, path, hints)
-    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+    readable = _readable(schema or infer_schema(spark, path), hints or {})
+    rows = spark.read.schema(readable).parquet(path, recursiveFileLookup=True)
+    return _as_hinted(rows, hints) if hints else rows
 
 
 def read_feed(spark: SparkSession, source: str, name: str) -> DataFrame:
     """A feed's known columns. No file is opened until the rows are needed."""
-    return read_raw(spark, feed_path(spark, source, name), SCHEMAS[name])
+    return read_raw(spark, feed_path(spark, source, name), SCHEMAS[name], TYPE_HINTS.get(name))
 
 
 def landed_schema(spark: SparkSession, path: str, name: str) -> StructType:
     """A feed's columns as its files have them, or its known columns while no file has landed."""
+    known = StructType.fromDDL(SCHEMAS[name])
     try:
-        return infer_schema(spark, path, TYPE_HINTS.get(name))
+        found = infer_schema(spark, path)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return StructType.fromDDL(SCHEMAS[name])
+        return known
+    places = {column: place for place, column in enumerate(known.names)}
+    return StructType(sorted(found, key=lambda field: places.get(field.name, len(places))))
 
 
 def read_landed(spark: SparkSession, source: str, name: str) -> DataFrame:
     """A feed with all the columns that its files have."""
     path = feed_path(spark, source, name)
-    return read_raw(spark, path, landed_schema(spark, path, name))
+    return read_raw(spark, path, landed_schema(spark, path, name), TYPE_HINTS.get(name))
 
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
@@ -136,8 +200,17 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, **options:
     return spark.readStream.schema(schema).options(maxFileAge=_ANY_FILE_AGE, **options).parquet(path)
 
 
-def stream_feed(spark: SparkSession, source: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Stream a feed's files, those in subfolders included."""
-    path = feed_path(spark, source, name)
-    schema = landed_schema(spark, path, name)
-    return stream_files(spark, path, schema, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+def stream_feed(
+    spark: SparkSession,
+    source: str,
+    name: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    stored: StructType | None = None,
+) -> DataFrame:
+    """Stream a feed's files, those in subfolders included, with all their columns and those already ``stored``."""
+    path, hints = feed_path(spark, source, name), TYPE_HINTS.get(name, {})
+    landed = landed_schema(spark, path, name)
+    earlier = StructType([field for field in stored or () if field.name not in hints.keys() & landed.names])
+    schema = _readable(_united([landed, earlier]), hints)
+    rows = stream_files(spark, path, schema, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return _as_hinted(rows, hints)

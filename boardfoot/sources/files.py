@@ -31,6 +31,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(name)))
 
+    def modified_at(self, name: str) -> float:
+        """When a file or folder was last changed, in seconds since 1970."""
+        return self._files.getFileStatus(self._path(name)).getModificationTime() / 1000
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path(name))

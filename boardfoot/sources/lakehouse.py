@@ -12,15 +12,20 @@ A job that dies before then has changed nothing. Each table has one writer at a
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import json
+import math
 import re
+import time
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boardfoot.session import scratch_folder, unique_id
@@ -31,6 +36,9 @@ from boardfoot.sources.literals import literal_rows
 
 LAYERS = ("bronze", "silver", "gold", "semantic", "ml", "ops")
 
+# The column in which ``Table.read_with_files`` names each row's file.
+FILE = "_file"
+
 _TABLE_NAME = re.compile(rf"({'|'.join(LAYERS)})\.(\w+)")
 
 
@@ -44,10 +52,22 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str, name: str | None = None) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
+        self._deadline = math.inf
         self.name = name or f"lakehouse_{hashlib.sha256(self.root.url.encode()).hexdigest()[:10]}"
         if not self.name.isidentifier():
             raise ValueError(f"{self.name!r} can't be part of a catalog name")
 
+    def for_at_most(self, seconds: float) -> Lakehouse:
+        """The same lakehouse, through which nothing can be published or started once that time has passed."""
+        limited = copy.copy(self)
+        limited._deadline = time.monotonic() + seconds
+        return limited
+
+    def require_time_left(self) -> None:
+        """Raise a ``TimeoutError`` if the time given to ``for_at_most`` is over."""
+        if time.monotonic() >= self._deadline:
+            raise TimeoutError(f"the time for changing {self.root.url} is over")
+
     def table(self, name: str) -> Table:
         """A table, which need not exist yet."""
         return Table(self, name)
@@ -70,10 +90,10 @@ class Lakehouse:
         """Create a layer's catalog namespace unless it exists."""
         catalog.create_namespace(self.spark, self.sql_name(layer), self.root.url_of(layer))
 
-    def create_view(self, name: str, query: str, docs: Docs = NO_DOCS) -> DataFrame:
-        """Create or replace a named view and return its rows."""
+    def create_view(self, name: str, query: str, docs: Docs = NO_DOCS, columns: Sequence[str] = ()) -> DataFrame:
+        """Create or replace a named view and return its rows. List its ``columns`` if the docs describe any."""
         self.create_namespace(name.partition(".")[0])
-        catalog.create_view(self.spark, self.sql_name(name), query, docs)
+        catalog.create_view(self.spark, self.sql_name(name), query, docs, columns)
         return self.spark.table(self.sql_name(name))
 
     def attach(self) -> None:
@@ -97,6 +117,23 @@ class Lakehouse:
                 (kept if newest - number < keep_versions else old).update(table.version(number).folders)
         return [self.root.url_of(folder) for folder in sorted(old - kept) if self.root.exists(folder)]
 
+    def abandoned_folders(self, older_than: timedelta = timedelta(days=7)) -> list[str]:
+        """Writes that were never published and checkpoints of replaced streams, for a retention job to remove.
+
+        ``older_than`` must exceed the longest run, whose folders look just the same until it publishes them.
+        """
+        names = (f"{layer}.{name}" for layer in LAYERS for name in self.root.list(layer))
+        unused = []
+        for table in (self.table(name) for name in names if _TABLE_NAME.fullmatch(name)):
+            current = table.current()
+            versions = map(table.version, range(1, current.number + 1))
+            used = {folder.split("/")[2] for version in versions for folder in version.folders}
+            used |= {"_versions", "_checkpoints", f"_checkpoints/{current.notes.get('stream')}"}
+            checkpoints = (f"_checkpoints/{name}" for name in self.root.list(f"{table.home}/_checkpoints"))
+            unused += [f"{table.home}/{name}" for name in {*self.root.list(table.home), *checkpoints} - used]
+        cutoff = time.time() - older_than.total_seconds()
+        return [self.root.url_of(folder) for folder in sorted(unused) if self.root.modified_at(folder) <= cutoff]
+
 
 Target = Lakehouse | str | None
 
@@ -177,6 +214,21 @@ class Table:
             return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*map(self.lakehouse.root.url_of, folders))
 
+    def read_with_files(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows in some folders, each with the address of its file in the column ``FILE``."""
+        file = F.col("_metadata.file_path") if folders else F.lit("")
+        return self.read_folders(folders, schema).withColumn(FILE, file)
+
+    def folders_holding(
+        self, folders: Sequence[str], schema: StructType, select: Callable[[DataFrame], DataFrame]
+    ) -> list[str]:
+        """Those of the table's own folders from which ``select`` keeps a row. Only the columns it uses are read."""
+        if not folders:
+            return []
+        files = select(self.read_with_files(folders, schema)).select(FILE).distinct().collect()
+        found = {file[file.rindex(f"/{self.home}/") + 1 : file.rindex("/")] for (file,) in files}
+        return [folder for folder in folders if folder in found]
+
     def replace(self, rows: DataFrame, docs: Docs = NO_DOCS, notes: Mapping[str, Any] | None = None) -> None:
         """Replace the table's contents, whole or not at all."""
         self.publish(self.stage(rows), rows.schema, docs, notes)
@@ -191,13 +243,14 @@ class Table:
         base = self.published()
         self.publish(base.folders, base.schema, docs, base.notes, base)
 
-    def stage(self, rows: DataFrame, split_by: str | None = None) -> list[str]:
-        """Write rows where no reader looks yet: into one new folder, or one per value of ``split_by``."""
-        folder = f"{self.home}/{unique_id()}"
-        rows.write.parquet(self.lakehouse.root.url_of(folder), partitionBy=split_by)
-        if split_by is None:
-            return [folder]
-        return [f"{folder}/{name}" for name in self.lakehouse.root.list(folder) if "=" in name]
+    def stage(self, rows: DataFrame, split_by: str | Sequence[str] = ()) -> list[str]:
+        """Write rows where no reader looks yet: into one new folder, or one per value of the ``split_by`` columns."""
+        root, splits = self.lakehouse.root, [split_by] if isinstance(split_by, str) else list(split_by)
+        folders = [f"{self.home}/{unique_id()}"]
+        rows.write.parquet(root.url_of(folders[0]), partitionBy=splits or None)
+        for _ in splits:
+            folders = [f"{folder}/{name}" for folder in folders for name in root.list(folder) if "=" in name]
+        return folders
 
     def publish(
         self,
@@ -210,8 +263,10 @@ class Table:
         """Make the folders the table's contents. Publishing what is already current adds no version.
 
         A writer that derived its rows from the table passes the version it read as ``base``. If another
-        writer has published since, this fails with ``FileExistsError`` rather than undo that work.
+        writer has published since, this fails with ``FileExistsError`` rather than undo that work. That is no
+        lock: where a rename overwrites, two writers that publish at the same moment can both succeed.
         """
+        self.lakehouse.require_time_left()
         base = base or self.current()
         folders = list(folders) or self.stage(literal_rows(self.spark, [], schema))
         content = (folders, schema.toNullable(), base.docs.updated(docs), dict(notes or {}))
@@ -232,7 +287,8 @@ class Table:
         """Point the table's catalog entry at a version."""
         self.lakehouse.create_namespace(self.layer)
         home, *folders = map(self.lakehouse.root.url_of, (self.home, *version.folders))
-        catalog.register(self.spark, self.sql_name, home, folders, version.schema, version.docs)
+        grows = "batch" in version.notes or "=" in version.folders[0]
+        catalog.register(self.spark, self.sql_name, home, folders, version.schema, version.docs, grows)
 
     def _has_version(self, number: int) -> bool:
         return self.lakehouse.root.exists(self._version_file(number))

@@ -9,15 +9,19 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cache, partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from boardfoot.functions.dates import date_from_key, is_date_key
 from boardfoot.functions.periods import ALL_TIME, Period
 from boardfoot.operators.expectations import Expectation
+from boardfoot.operators.integrity import one_row_per_key
 from boardfoot.operators.joins import star_join
+from boardfoot.operators.layout import folders_in
+from boardfoot.session import concurrently
 from boardfoot.sources.feeds import DIMENSION_KEYS, DIMENSIONS, MILL_FACTS, read_feed
 from boardfoot.sources.lakehouse import Lakehouse
 
@@ -78,6 +82,31 @@ GOLD_COLUMNS = {
     "fact_logistics": ("date_key", "mill_name", "product_id", "carrier", "lead_time_days", "ship_cost_usd"),
 }
 
+# What dates each gold table's rows, as SQL. The tables are stored by its month.
+GOLD_DATES = {"fact_sales": "order_date", **dict.fromkeys(MILL_FACTS, date_from_key("date_key"))}
+
+# The dimensions that facts are looked up in, and that must therefore have each key once. Customers keep versions.
+LOOKUP_DIMENSIONS = tuple(dict.fromkeys(attribute.dimension for attribute in ATTRIBUTES.values()))
+
+
+class Condition(NamedTuple):
+    """A test on rows, the names it may read, and the SQL of those ``aliases`` among them that the rows may lack."""
+
+    test: Column
+    reads: set[str]
+    aliases: Mapping[str, str] = {}
+
+    def applied_to(self, rows: DataFrame) -> DataFrame:
+        """The rows that pass."""
+        present = {column.lower() for column in rows.columns} if self.aliases else set()
+        added = {name: f"{sql} AS `{name}`" for name, sql in self.aliases.items() if name not in present}
+        return rows.selectExpr("*", *added.values()).where(self.test).drop(*added) if added else rows.where(self.test)
+
+
+def current_rows(name: str, raw: DataFrame) -> tuple[DataFrame, int]:
+    """A dimension with only the latest row of each key, and the number of keys that were delivered more than once."""
+    return one_row_per_key(raw, DIMENSION_KEYS[name], "landed_at", name)
+
 
 def to_silver(name: str, raw: DataFrame) -> DataFrame:
     """Curate a dimension or the order lines, in batch or as a stream.
@@ -107,30 +136,41 @@ class Star(ABC):
         """A curated dimension, or the valid order lines."""
 
     @abstractmethod
-    def sales(self, *columns: str, period: Period = ALL_TIME) -> DataFrame:
-        """Some columns of the gold order lines whose order date is in a period."""
+    def sales(self, *columns: str, period: Period = ALL_TIME, hints: Sequence[Condition] = ()) -> DataFrame:
+        """Some columns of the gold order lines of a period. Lines that fail one of the ``hints`` may be missing."""
 
     @abstractmethod
-    def mill_fact(self, name: str, *columns: str) -> DataFrame:
-        """The gold stock counts, production runs or shipments: some columns, or else all."""
+    def mill_fact(self, name: str, *columns: str, period: Period = ALL_TIME) -> DataFrame:
+        """The gold stock counts, production runs or shipments of a period: some columns, or else all."""
 
-    def table(self, name: str, columns: Collection[str], period: Period = ALL_TIME) -> DataFrame:
+    def guarded(self, *dimensions: str) -> Star:
+        """The star with one row per key in some ``LOOKUP_DIMENSIONS``, by default in all, as stored silver has."""
+        return self
+
+    def table(
+        self, name: str, columns: Collection[str], period: Period = ALL_TIME, hints: Sequence[Condition] = ()
+    ) -> DataFrame:
         """A table given as ``layer.table``, as a catalog name, or as a SQL query.
 
-        ``columns`` and ``period`` are hints: the caller reads no other columns and no other order dates.
+        The other arguments save work where they can: the caller reads no other columns, no gold rows of other dates,
+        and no rows that fail one of the ``hints``.
         """
         layer, _, table = name.partition(".")
         if layer == "gold" and table in GOLD_COLUMNS:
             needed = [column for column in GOLD_COLUMNS[table] if column in columns]
-            return self.mill_fact(table, *needed) if table in MILL_FACTS else self.sales(*needed, period=period)
+            if table in MILL_FACTS:
+                return self.mill_fact(table, *needed, period=period)
+            return self.sales(*needed, period=period, hints=hints)
         if layer == "silver" or (layer == "gold" and table in DIMENSIONS):
             return self.silver(table)
         if layer == "bronze":
             return self.raw(table)
         return self.spark.sql(name) if len(name.split()) > 1 else self.spark.table(name)
 
-    def with_attributes(self, facts: DataFrame, *names: str) -> DataFrame:
-        """Add ``ATTRIBUTES`` to facts, joining only their dimensions. Unknown keys give nulls."""
+    def with_attributes(
+        self, facts: DataFrame, *names: str, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Add ``ATTRIBUTES`` to facts by a ``star_join`` with only their dimensions. Unknown keys give nulls."""
         lookups = defaultdict(list)
         for name in dict.fromkeys(names):
             key, dimension, expression = ATTRIBUTES[name]
@@ -139,9 +179,11 @@ class Star(ABC):
             key: self.silver(dimension).selectExpr(f"{DIMENSION_KEYS[dimension]} AS {key}", *columns)
             for (key, dimension), columns in lookups.items()
         }
-        return star_join(facts, dimensions)
+        return star_join(facts, dimensions, narrow)
 
-    def to_gold(self, facts: DataFrame, columns: Sequence[str], period: Period = ALL_TIME) -> DataFrame:
+    def to_gold(
+        self, facts: DataFrame, columns: Sequence[str], period: Period = ALL_TIME, hints: Sequence[Condition] = ()
+    ) -> DataFrame:
         """Compute gold columns from silver order lines or a raw mill feed. Other columns pass through.
 
         A period is applied to the order date's key, which reaches the scan; the calendar then drops the bad keys.
@@ -149,11 +191,22 @@ class Star(ABC):
         attributes = [name for name in columns if name in ATTRIBUTES]
         if "std_cost" in columns:
             attributes.append("base_cost")
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            amounts = {name: sql for name, sql in AMOUNTS.items() if name != "std_cost"}
+            pending = set(columns) - {*rows.columns, *amounts}
+            rows = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in amounts.items()))
+            for hint in hints:
+                if hint.reads.isdisjoint(pending):
+                    rows = hint.applied_to(rows)
+            return rows.drop(*amounts)
+
+        join = partial(self.with_attributes, narrow=narrow if hints else None)
         if period == ALL_TIME:
-            rows = self.with_attributes(facts, *attributes)
+            rows = join(facts, *attributes)
         else:
             scanned = facts.where(period.contains_key("order_date_key"))
-            rows = self.with_attributes(scanned, "order_date", *attributes).where("order_date IS NOT NULL")
+            rows = join(scanned, "order_date", *attributes).where("order_date IS NOT NULL")
         return rows.selectExpr(*(f"{AMOUNTS[name]} AS {name}" if name in AMOUNTS else name for name in columns))
 
     def with_feed(self, feed: str, rows: DataFrame) -> DerivedStar:
@@ -179,11 +232,17 @@ class DerivedStar(Star):
     def silver(self, name: str) -> DataFrame:
         return to_silver(name, self.raw(name))
 
-    def sales(self, *columns: str, period: Period = ALL_TIME) -> DataFrame:
-        return self.to_gold(self.silver("fact_sales"), columns, period)
+    def sales(self, *columns: str, period: Period = ALL_TIME, hints: Sequence[Condition] = ()) -> DataFrame:
+        return self.to_gold(self.silver("fact_sales"), columns, period, hints)
+
+    def mill_fact(self, name: str, *columns: str, period: Period = ALL_TIME) -> DataFrame:
+        return self.to_gold(_keyed_within(self.raw(name), period), columns or GOLD_COLUMNS[name])
 
-    def mill_fact(self, name: str, *columns: str) -> DataFrame:
-        return self.to_gold(self.raw(name), columns or GOLD_COLUMNS[name])
+    def guarded(self, *dimensions: str) -> Star:
+        names = dimensions or LOOKUP_DIMENSIONS
+        checked = concurrently(self.spark, lambda name: current_rows(name, self.raw(name))[0], names)
+        current = dict(zip(names, checked, strict=True))
+        return DerivedStar(self.spark, lambda name: current[name] if name in current else self.raw(name))
 
 
 class StoredStar(Star):
@@ -193,6 +252,7 @@ class StoredStar(Star):
         super().__init__(lakehouse.spark)
         self.lakehouse = lakehouse
         self._read = cache(lakehouse.read)
+        self._version = cache(lambda name: lakehouse.table(name).published())
 
     def raw(self, name: str) -> DataFrame:
         return self._read(f"bronze.{name}")
@@ -200,11 +260,20 @@ class StoredStar(Star):
     def silver(self, name: str) -> DataFrame:
         return self._read(f"silver.{name}")
 
-    def sales(self, *columns: str, period: Period = ALL_TIME) -> DataFrame:
-        return self._read("gold.fact_sales").where(period.contains("order_date")).select(*columns)
+    def sales(self, *columns: str, period: Period = ALL_TIME, hints: Sequence[Condition] = ()) -> DataFrame:
+        return self._gold("fact_sales", period).where(period.contains("order_date")).select(*columns)
+
+    def mill_fact(self, name: str, *columns: str, period: Period = ALL_TIME) -> DataFrame:
+        return _keyed_within(self._gold(name, period), period).select(*(columns or GOLD_COLUMNS[name]))
+
+    def _gold(self, name: str, period: Period) -> DataFrame:
+        """The months of a gold table that a period meets, always from the version that was first read."""
+        version = self._version(f"gold.{name}")
+        return self.lakehouse.table(f"gold.{name}").read_folders(folders_in(version.folders, period), version.schema)
+
 
-    def mill_fact(self, name: str, *columns: str) -> DataFrame:
-        return self._read(f"gold.{name}").select(*(columns or GOLD_COLUMNS[name]))
+def _keyed_within(rows: DataFrame, period: Period) -> DataFrame:
+    return rows if period == ALL_TIME else rows.where(period.contains_key("date_key")).where(is_date_key("date_key"))
 
 
 Source = Star | Lakehouse | str

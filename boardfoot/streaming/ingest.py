@@ -25,10 +25,11 @@ def ingest_feed(
     A new ``origin`` forgets what has been seen and replaces the table. Without ``include_existing``, the
     first start only records the files already there as seen, and reads none of their rows. That goes by
     name rather than by time, so a file that arrives later is ingested even if its timestamp is old.
+    A column that the feed has gained is added to the table, and is null in the earlier rows.
     """
     table = lakehouse.table(f"bronze.{name}")
     origin = origin or present_origin(table)
-    rows = stream_feed(lakehouse.spark, source, name, files_per_batch)
+    rows = stream_feed(lakehouse.spark, source, name, files_per_batch, table.current().schema)
     if not include_existing:
         skip_backlog(rows, table, origin)
     return append_stream(rows, table, origin, Docs(f"The {name} feed as it landed"))

@@ -9,17 +9,21 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from boardfoot.session import with_time_limit
 from boardfoot.sources.feeds import stream_files
-from boardfoot.sources.lakehouse import Table
+from boardfoot.sources.lakehouse import LAYERS, Lakehouse, Table
 
 # The origin of a stream that reads a raw feed itself.
 FEED_ORIGIN = "feed"
 
+_STOP_WAIT_SECONDS = 30
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -56,6 +60,7 @@ class Stream:
 
         A ``single_batch`` takes all that input at once, unless an unfinished batch is left; then it is that one.
         """
+        self.table.lakehouse.require_time_left()
         triggered = writer.trigger(once=True) if single_batch else writer.trigger(availableNow=True)
         checkpoint = self.table.lakehouse.root.url_of(self._checkpoint)
         return triggered.start(queryName=self.table.sql_name, checkpointLocation=checkpoint)
@@ -69,6 +74,15 @@ class Stream:
         return f"{self.table.home}/_checkpoints/{self.id}"
 
 
+def stop_streams(lakehouse: Lakehouse) -> None:
+    """Stop the session's streams into a lakehouse, without waiting long for one that hangs."""
+    namespaces = tuple(f"{lakehouse.sql_name(layer)}." for layer in LAYERS)
+    for query in lakehouse.spark.streams.active:
+        if (query.name or "").startswith(namespaces):
+            with suppress(TimeoutError):
+                with_time_limit(lakehouse.spark, _STOP_WAIT_SECONDS, query.stop)
+
+
 def present_origin(table: Table) -> str:
     """The origin under which a table's stream would resume."""
     return table.current().notes.get("origin", FEED_ORIGIN)

@@ -1,24 +1,20 @@
-"""Three ways for a stream to fill a table exactly once: appending, keeping an aggregate, and merging by key."""
+"""Three ways for a stream to fill a table exactly once: Spark's file sink, numbered batches, and merging by key."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from boardfoot.operators.merge import KeyBuckets, upsert
-from boardfoot.session import temporary_setting
+from boardfoot.operators.merge import PART_ROWS, upsert
 from boardfoot.sources.catalog import NO_DOCS, Docs
-from boardfoot.sources.lakehouse import Table
+from boardfoot.sources.lakehouse import UNPUBLISHED, Table, Version
 from boardfoot.sources.literals import literal_rows
 from boardfoot.streaming.progress import FEED_ORIGIN, Stream
 
-# The aggregates have a few thousand rows at any scale. With a large cluster's number of shuffle partitions,
-# every batch would checkpoint thousands of empty state files.
-STATE_PARTITIONS = 2
-
 
 class Growth(NamedTuple):
     """How many rows a run added to a table, and how many it holds now."""
@@ -27,6 +23,14 @@ class Growth(NamedTuple):
     total: int
 
 
+class Contents(NamedTuple):
+    """Written folders with their schema, and the notes to publish with them."""
+
+    folders: Sequence[str]
+    schema: StructType
+    notes: Mapping[str, Any] = {}
+
+
 def append_stream(rows: DataFrame, table: Table, origin: str = FEED_ORIGIN, docs: Docs = NO_DOCS) -> Growth:
     """Append a stream's available rows to a table.
 
@@ -60,34 +64,62 @@ def _file_sink(rows: DataFrame, stream: Stream) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", stream.table.lakehouse.root.url_of(_output_folder(stream)))
 
 
-def keep_aggregate(
-    aggregate: DataFrame,
+def apply_batches(
+    rows: DataFrame,
     table: Table,
+    apply: Callable[[DataFrame, Version], Contents],
+    origin: str = FEED_ORIGIN,
     docs: Docs = NO_DOCS,
-    finish: Callable[[DataFrame], DataFrame] = lambda groups: groups,
+    follow_up: Callable[[], None] = lambda: None,
 ) -> None:
-    """Keep a table equal to a streaming aggregate with few groups, or to what ``finish`` makes of it.
+    """Publish what ``apply`` makes of each batch and of the table so far, which is ``UNPUBLISHED`` for a new stream.
 
-    Each batch replaces the table whole, so replays are harmless.
+    A batch's number is published together with its result, and a batch that comes again is skipped. The table is the
+    only state. ``follow_up`` updates what derives from it; it runs after each batch, and once more at the end in case
+    an earlier run stopped in between.
     """
-    stream = Stream.into(table)
+    stream = Stream.into(table, origin)
 
-    def store(groups: DataFrame) -> None:
-        table.replace(finish(groups), docs, stream.notes)
+    def handle(batch: DataFrame, number: int) -> None:
+        base = table.current()
+        so_far = base if stream.has_published() else UNPUBLISHED
+        if "batch" not in so_far.notes or number > so_far.notes["batch"]:
+            folders, schema, notes = apply(batch, so_far)
+            table.publish(folders, schema, docs, {**so_far.notes, **notes, **stream.notes, "batch": number}, base)
+            follow_up()
 
-    # A stream copies the session's settings as it starts, and its checkpoint then fixes the number of partitions.
-    with temporary_setting(table.spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
-        query = stream.start(aggregate.writeStream.outputMode("complete").foreachBatch(lambda groups, _: store(groups)))
-    query.awaitTermination()
+    stream.for_each_batch(rows, handle)
     if not stream.has_published():
-        store(literal_rows(table.spark, [], aggregate.schema))
+        handle(literal_rows(table.spark, [], rows.schema), -1)
+    follow_up()
+
+
+def append_batches(
+    rows: DataFrame,
+    table: Table,
+    stage: Callable[[DataFrame], Contents],
+    origin: str = FEED_ORIGIN,
+    docs: Docs = NO_DOCS,
+    follow_up: Callable[[], None] = lambda: None,
+) -> Growth:
+    """Append the folders that ``stage`` writes for each batch. It is a batch job, so it may join and arrange freely."""
+    earlier = table.current().notes["rows"] if Stream.into(table, origin).resumed else 0
+
+    def append(batch: DataFrame, so_far: Version) -> Contents:
+        folders, schema, notes = stage(batch)
+        total = so_far.notes.get("rows", 0) + table.read_folders(folders, schema).count()
+        return Contents([*so_far.folders, *folders], schema, {**notes, "rows": total})
+
+    apply_batches(rows, table, append, origin, docs, follow_up)
+    total = table.current().notes["rows"]
+    return Growth(total - earlier, total)
 
 
 def upsert_stream(
-    versions: DataFrame, table: Table, keys: Sequence[str], sequence: str, buckets: KeyBuckets | None = None
+    versions: DataFrame, table: Table, keys: Sequence[str], sequence: str, part_rows: int = PART_ROWS
 ) -> None:
     """Merge each batch of versions into a table. The table is the only state, so no version is too late."""
     stream = Stream.into(table)
-    stream.for_each_batch(versions, lambda batch, _: upsert(table, batch, keys, sequence, buckets, stream.notes))
+    stream.for_each_batch(versions, lambda batch, _: upsert(table, batch, keys, sequence, part_rows, stream.notes))
     if not table.exists():
         table.publish([], versions.schema, notes=stream.notes)

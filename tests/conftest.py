@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from boardfoot import Lakehouse, build_session
+from boardfoot.functions.periods import AS_OF_VARIABLE
 from boardfoot.operators.sizes import BROADCAST_LIMIT
 from tests import samples
 
@@ -32,6 +33,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def fixed_today() -> Iterator[None]:
+    """The day that the samples' and the SQL statements' periods count from."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(AS_OF_VARIABLE, "2026-01-01")
+        yield
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for one test."""

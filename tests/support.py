@@ -25,6 +25,8 @@ from boardfoot.sources.lakehouse import Table
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -38,6 +40,14 @@ def deliver(folder: Path, feed: str, rows: Iterable[Mapping | Sequence], subfold
     return path
 
 
+def rewrite(file: Path, drop: Sequence[str] = (), **columns: pa.DataType | pa.Array) -> Path:
+    """Change a delivered file as another producer would have written it: other types, fewer or further columns."""
+    table = pq.read_table(file, partitioning=None).drop_columns(list(drop))
+    changed = {name: table[name].cast(new) if isinstance(new, pa.DataType) else new for name, new in columns.items()}
+    pq.write_table(pa.table(dict(zip(table.column_names, table.columns, strict=True)) | changed), file)
+    return file
+
+
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
     """Run DuckDB SQL over a folder's feeds, each a view of its name."""
     with duckdb.connect() as connection:

@@ -7,9 +7,10 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from boardfoot.operators.changes import apply_change_feed, change_feed
-from boardfoot.operators.merge import KeyBuckets, upsert
+from boardfoot.operators.changes import change_feed
+from boardfoot.operators.merge import PART_ROWS, upsert
 from boardfoot.plans.corrections import merge_sales, sales_version_overstatement
 from boardfoot.sources.literals import literal_rows
 from tests.samples import LATE, line, write_dimensions
@@ -22,13 +23,14 @@ snapshots = st.dictionaries(
 )
 
 
-def snapshot(spark, rows):
-    return literal_rows(spark, [(key, *values) for key, values in rows.items()], "id int, name string, price double")
+def versions_of(spark, rows, sequence, deleted=()):
+    live, gone = [(key, *values) for key, values in rows.items()], [(key, "gone", None) for key in deleted]
+    return literal_rows(spark, live + gone, "id int, name string, price double").withColumn("sequence", F.lit(sequence))
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(old=snapshots, new=snapshots)
-def test_a_feed_holds_exactly_the_differences_and_turns_old_into_new(spark, old, new):
+def test_a_feed_holds_exactly_the_differences(spark, old, new):
     sides = (old, new, "delete", "update_preimage"), (new, old, "insert", "update_postimage")
     expected = [
         (key, *rows[key], update if key in other else alone)
@@ -36,14 +38,15 @@ def test_a_feed_holds_exactly_the_differences_and_turns_old_into_new(spark, old,
         for key in rows
         if rows[key] != other.get(key)
     ]
-    feed = change_feed(snapshot(spark, old), snapshot(spark, new), ["id"])
+    earlier, later = versions_of(spark, old, 0), versions_of(spark, new, 1, deleted=old.keys() - new.keys())
+    overtaken = versions_of(spark, dict.fromkeys(old, ("stale", 9.0)), -1)
+    feed = change_feed(earlier, later.union(overtaken), ["id"], "sequence", is_live=F.expr("NOT name <=> 'gone'"))
     assert_same_rows(feed, expected)
-    assert_same_rows(apply_change_feed(snapshot(spark, old), feed, ["id"]), snapshot(spark, new))
 
 
 @pytest.mark.parametrize("batches_fit", [True, False])
-@pytest.mark.parametrize("buckets", [KeyBuckets(), KeyBuckets(run_length=5, count=7)])
-def test_merges_in_any_order_and_with_replays_give_the_latest_rows(request, spark, lakehouse, buckets, batches_fit):
+@pytest.mark.parametrize("part_rows", [PART_ROWS, 20])
+def test_merges_in_any_order_and_with_replays_give_the_latest_rows(request, spark, lakehouse, part_rows, batches_fit):
     if not batches_fit:
         request.getfixturevalue("no_broadcasts")
     draw = random.Random(3)
@@ -53,24 +56,35 @@ def test_merges_in_any_order_and_with_replays_give_the_latest_rows(request, spar
     table = lakehouse.table("silver.current")
 
     for batch in (batches[2], [], batches[0], batches[1], batches[2]):
-        upsert(table, literal_rows(spark, batch, VERSIONS), ["id"], "sequence", buckets)
+        upsert(table, literal_rows(spark, batch, VERSIONS), ["id"], "sequence", part_rows)
 
     latest = [row for row in versions if row[1] == 2]
     assert_same_rows(table.read(), latest)
     assert_same_rows(spark.table(table.sql_name), latest)
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, lakehouse):
+def test_a_merge_rewrites_only_the_parts_that_hold_its_keys_whatever_came_first(spark, lakehouse):
     table = lakehouse.table("silver.current")
-    first = literal_rows(spark, [(key, 0, "old") for key in range(30)], VERSIONS)
-    upsert(table, first, ["id"], "sequence", KeyBuckets(run_length=10))
-    before = set(table.current().folders)
 
-    upsert(table, literal_rows(spark, [(25, 1, "new")], VERSIONS), ["id"], "sequence")
-
-    assert sorted(folder[-1] for folder in before & set(table.current().folders)) == ["0", "1"]
-    assert table.read().count() == 30
-    assert_same_rows(table.read().where("value = 'new'"), [(25, 1, "new")])
+    def files_replaced_by(batch):
+        before = set(table.read().inputFiles()) if table.exists() else set()
+        upsert(table, batch, ["id"], "sequence")
+        return len(before - set(table.read().inputFiles())), len(before)
+
+    files_replaced_by(literal_rows(spark, [(key * 10**9, 0, "old") for key in range(1, 6)], VERSIONS))
+    assert files_replaced_by(spark.range(10**6).selectExpr("id", "0 AS sequence", "'old' AS value")) == (0, 1)
+    assert files_replaced_by(literal_rows(spark, [(250_000, 1, "new")], VERSIONS)) == (1, 9)
+    assert files_replaced_by(literal_rows(spark, [(3 * 10**9 + 1, 0, "added")], VERSIONS)) == (0, 10)
+    assert_same_rows(table.read().groupBy("value").count(), [("old", 10**6 + 4), ("new", 1), ("added", 1)])
+
+
+def test_the_parts_of_many_small_batches_are_gathered(spark, lakehouse, monkeypatch):
+    monkeypatch.setattr("boardfoot.operators.merge.GATHERED_PARTS", 2)
+    table, rows = lakehouse.table("silver.current"), [(key, 0, "a") for key in range(6)]
+    for row in rows:
+        upsert(table, literal_rows(spark, [row], VERSIONS), ["id"], "sequence")
+    assert len(table.current().folders) <= 4
+    assert_same_rows(table.read(), rows)
 
 
 def test_hashed_ids_dont_split_a_table_into_thousands_of_folders(spark, lakehouse):

@@ -8,21 +8,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from boardfoot.plans.bronze import load_if_absent
 from boardfoot.sources.deliveries import monthly_deliveries
 from boardfoot.sources.feeds import read_feed, read_landed
-from tests.samples import at, line
-from tests.support import assert_same_rows, deliver
-
-
-def narrow_the_flag(file):
-    table = pq.read_table(file)
-    place = table.schema.get_field_index("on_time_flag")
-    pq.write_table(table.set_column(place, "on_time_flag", table["on_time_flag"].cast(pa.int32())), file)
+from boardfoot.streaming.ingest import ingest_feed
+from tests.samples import at, calendar_row, line
+from tests.support import assert_same_rows, deliver, rewrite
 
 
 def test_nested_files_with_mixed_integer_widths_read_as_one_table(spark, tmp_path):
     january = [line(1, landed_at=at("2025-01-31 23:00")), line(2, landed_at=at("2025-01-01"), on_time_flag=None)]
-    narrow_the_flag(deliver(tmp_path, "fact_sales", january, "a/b/c"))
+    rewrite(deliver(tmp_path, "fact_sales", january, "a/b [1]/c"), on_time_flag=pa.int32())
     deliver(tmp_path, "fact_sales", [line(3, landed_at=at("2025-02-01"), on_time_flag=2**40, qty=None)], "z")
 
     assert dict(read_landed(spark, str(tmp_path), "fact_sales").dtypes)["on_time_flag"] == "bigint"
@@ -47,3 +43,45 @@ def test_a_feed_without_files_has_its_known_columns(spark, tmp_path):
 def test_a_missing_feed_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="dim_mill"):
         read_feed(spark, str(tmp_path), "dim_mill")
+
+
+@pytest.mark.parametrize("load", [load_if_absent, ingest_feed])
+@pytest.mark.parametrize(("lacking", "having"), ["ab", "ba"])
+def test_bronze_gets_every_column_whatever_the_order_of_the_files(lakehouse, tmp_path, load, lacking, having):
+    old = deliver(tmp_path, "fact_production", [(1, 1, 101, "Early", 90, 100)], lacking)
+    rewrite(old, drop=["qty_input"], qty_produced=pa.int16())
+    deliver(tmp_path, "fact_production", [(2, 1, 101, "Night", 2**40, 95)], having)
+
+    load(lakehouse, str(tmp_path), "fact_production")
+
+    expected = [(1, 1, 101, "Early", 90, None), (2, 1, 101, "Night", 2**40, 95)]
+    assert_same_rows(lakehouse.read("bronze.fact_production"), expected)
+
+
+def test_a_stored_column_outlives_the_file_that_brought_it(lakehouse, tmp_path):
+    first = rewrite(deliver(tmp_path, "dim_channel", [(1, "Online")]), owner=pa.array(["web"]))
+    ingest_feed(lakehouse, str(tmp_path), "dim_channel")
+    first.unlink()
+    deliver(tmp_path, "dim_channel", [(2, "Contract")])
+    ingest_feed(lakehouse, str(tmp_path), "dim_channel")
+    assert_same_rows(lakehouse.read("bronze.dim_channel"), [(1, "Online", "web"), (2, "Contract", None)])
+
+
+@pytest.mark.parametrize("load", [load_if_absent, ingest_feed])
+def test_a_hinted_date_is_the_utc_day_whichever_way_it_is_stored(spark, lakehouse, tmp_path, load):
+    days = [date(2025, 3, day) for day in (1, 2, 3)]
+    stamps = [days[0], at("2025-03-02 23:00"), at("2025-03-03").replace(tzinfo=None)]
+    for day, stamp in zip(days, stamps, strict=True):
+        rewrite(deliver(tmp_path, "dim_calendar", [calendar_row(day)]), date=pa.array([stamp]))
+
+    load(lakehouse, str(tmp_path), "dim_calendar")
+
+    for calendar in (lakehouse.read("bronze.dim_calendar"), read_feed(spark, str(tmp_path), "dim_calendar")):
+        assert_same_rows(calendar.select("date"), [(day,) for day in days])
+
+
+def test_types_that_nothing_can_hold_together_are_refused_by_name(spark, tmp_path):
+    deliver(tmp_path, "dim_channel", [(1, "Online")])
+    rewrite(deliver(tmp_path, "dim_channel", [(2, "Contract")]), channel_id=pa.string())
+    with pytest.raises(ValueError, match="channel_id comes both as bigint and as string"):
+        read_landed(spark, str(tmp_path), "dim_channel")

@@ -9,7 +9,14 @@ from statistics import fmean
 import pytest
 
 from boardfoot.forecasting import seasonal
-from boardfoot.forecasting.jobs import MODEL_TABLE, forecast_backtest, forecast_next_months, score_requests, train
+from boardfoot.forecasting.jobs import (
+    MODEL_TABLE,
+    forecast_backtest,
+    forecast_next_months,
+    score_requests,
+    score_traceably,
+    train,
+)
 from boardfoot.functions.periods import add_months
 from boardfoot.sources.literals import literal_rows
 from tests.samples import HUGE_ID, key_of, line
@@ -126,3 +133,20 @@ def test_a_steady_season_is_forecast_exactly_and_held_out_months_never_leak(spar
 
     expected = [(region, units, wape) for region, wape in ((1, 0.0), (2, 0.5)) for units in (10.0, 11.0, 12.0)]
     assert_same_rows(errors, expected)
+
+
+def test_a_pinned_version_keeps_answering_after_retraining(spark, lakehouse):
+    columns, day = "product_id bigint, region_id bigint, ds date, y double", date(2025, 1, 1)
+    train(literal_rows(spark, [(1, 1, day, 4.0)], columns), lakehouse)
+    requests = literal_rows(spark, [(1, 1, day, 9.0), (2, 1, day, 0.0)], columns)
+    train(requests, lakehouse)
+
+    def answers(version):
+        traced = score_traceably(requests, lakehouse, version)
+        return traced.select("model_version", "product_id", "yhat", "known_series")
+
+    assert_same_rows(answers(1), [(1, 1, 4.0, True), (1, 2, 0.0, False)])
+    assert_same_rows(answers(None), [(2, 1, 9.0, True), (2, 2, 0.0, True)])
+    for missing in (0, 3):
+        with pytest.raises(FileNotFoundError, match=f"no version {missing}"):
+            answers(missing)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import shutil
 
+import pyarrow as pa
+
 from boardfoot.operators.integrity import duplicate_keys, fingerprint
 from boardfoot.plans.acceptance import lakehouse_acceptance
 from boardfoot.plans.refresh import SALES_FEEDS, refresh
 from boardfoot.sources.literals import literal_rows
-from tests.support import assert_same_rows, deliver
+from tests.support import assert_same_rows, deliver, rewrite
 
 
 def test_duplicate_keys_tell_repeats_from_conflicts(spark):
@@ -39,5 +41,19 @@ def test_acceptance_finds_missing_tables_and_a_file_changed_after_its_ingest(spa
     missing = {row.table_name for row in refused if row.stored_rows is None}
     changed = {row.table_name for row in refused if row.stored_rows == row.expected_rows}
     assert missing == {"bronze.dim_customer", "silver.dim_customer", "bronze.fact_logistics", "gold.fact_logistics"}
-    assert changed == {"bronze.dim_channel", "silver.dim_channel", "gold.fact_sales"}
-    assert (len(report), len(refused)) == (21, 7)
+    assert changed == {"bronze.dim_channel", "silver.dim_channel", "gold.fact_sales", "gold.fact_sales_gold"}
+    assert (len(report), len(refused)) == (22, 8)
+
+
+def test_acceptance_takes_repeated_dimension_rows_but_no_damaged_table(spark, lakehouse, awkward_feeds, tmp_path):
+    landing = shutil.copytree(awkward_feeds, tmp_path / "landing")
+    deliver(landing, "dim_channel", [(1, "Contract")])
+    rewrite(deliver(landing, "fact_inventory", [(20250101, 1, 101, 5)]), counted_by=pa.array(["night shift"]))
+    refresh(spark, str(landing), lakehouse, retries=0)
+    gold, bronze = lakehouse.table("gold.fact_sales_gold"), lakehouse.table("bronze.fact_inventory")
+    gold.replace(gold.read().limit(1))
+    bronze.replace(bronze.read().drop("counted_by"))
+
+    refused = lakehouse_acceptance(spark, str(landing), lakehouse).where("NOT accepted")
+
+    assert_same_rows(refused.select("table_name"), [(gold.name,), (bronze.name,)])

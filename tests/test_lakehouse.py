@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from datetime import timedelta
 
 import pytest
 
@@ -128,6 +129,27 @@ def test_superseded_folders_exclude_recent_versions_and_shared_files(spark, lake
     assert lakehouse.superseded_folders(keep_versions=2) == [lakehouse.root.url_of(second.folders[0])]
 
 
+def test_failed_writes_and_old_checkpoints_are_listed_once_they_are_old_enough(spark, lakehouse):
+    table = lakehouse.table("gold.numbers")
+    table.replace(spark.range(1), notes={"stream": "new"})
+    failed = [*table.stage(spark.range(1)), *lakehouse.table("gold.never").stage(spark.range(1))]
+    for stream in ("old", "new"):
+        lakehouse.root.create_text(f"gold/numbers/_checkpoints/{stream}/metadata", "")
+
+    assert lakehouse.abandoned_folders() == []
+    expected = sorted(map(lakehouse.root.url_of, [*failed, "gold/numbers/_checkpoints/old"]))
+    assert lakehouse.abandoned_folders(older_than=timedelta(0)) == expected
+
+
+def test_a_catalog_view_is_never_dropped_for_a_table(spark, lakehouse):
+    table = lakehouse.table("gold.numbers")
+    table.replace(spark.range(1), notes={"batch": 0})
+    for change in (table.append, table.replace):
+        assert spark.catalog.getTable(table.sql_name).tableType == "VIEW"
+        change(spark.range(5, 6))
+    assert (spark.catalog.getTable(table.sql_name).tableType, ids(spark.table(table.sql_name))) == ("VIEW", [5])
+
+
 @pytest.mark.parametrize("name", ["numbers", "platinum.numbers", "gold.../escape", "gold.a b"])
 def test_table_names_are_checked(lakehouse, name):
     with pytest.raises(ValueError, match="layer.table"):

@@ -72,7 +72,7 @@ def test_a_repair_equals_a_rebuild_and_rewrites_no_settled_line(request, spark,
     deliver(landing, "fact_sales", [line(1), *waiting, *never])
     before = gold_fact_sales(spark, str(landing), lakehouse)
     assert before.where("order_line_id = 2").select("product_family", "std_cost").first() == (None, None)
-    settled, _ = lakehouse.table("gold.fact_sales").current().folders
+    (settled,) = (name for name in lakehouse.table("gold.fact_sales").current().folders if "awaiting=false" in name)
 
     products = [
         (900, "X", "Glulam", "B", 2.0, LATE),

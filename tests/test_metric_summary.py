@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
@@ -14,6 +15,7 @@ from boardfoot.plans.gold import gold_fact_sales
 from boardfoot.plans.refresh import SALES_FEEDS, refresh
 from boardfoot.plans.views import metric_summary_publish
 from boardfoot.semantic.definition import Field, bundled_metric_view
+from boardfoot.semantic.query import Metrics
 from boardfoot.semantic.registry import register_metric_view
 from boardfoot.semantic.summaries import publish_summary
 from tests.samples import LATE, line
@@ -81,7 +83,7 @@ def test_a_summary_is_passed_over_once_its_source_or_definition_has_changed(spar
     assert units() == (10, False)
 
 
-def test_a_refresh_renews_summaries_and_sums_only_what_it_wrote(spark, lakehouse, landing):
+def test_a_refresh_renews_summaries_and_sums_only_what_it_wrote(spark, lakehouse, landing, monkeypatch):
     def refresh_after(sales, shipment):
         deliver(landing, "fact_sales", sales)
         deliver(landing, "fact_logistics", [shipment])
@@ -90,8 +92,9 @@ def test_a_refresh_renews_summaries_and_sums_only_what_it_wrote(spark, lakehouse
     refresh_after([line(1), line(2, product_id=900)], (20250101, 1, 101, "Rail", 2.0, 10.0))
     for name in ("sales_metrics", "logistics_metrics"):
         publish_summary(lakehouse, bundled_metric_view(name))
-    summary = lakehouse.table("semantic.sales_metrics_summary")
-    of_settled_lines, of_awaiting_lines = summary.current().folders
+    settled = lakehouse.table("gold.fact_sales").current().folders[0]
+    summarize = Mock(wraps=Metrics.summarize)
+    monkeypatch.setattr(Metrics, "summarize", lambda metrics, **options: summarize(metrics, **options))
 
     deliver(landing, "dim_product", [(900, "Glulam-0900", "Glulam", "B", 2.0, LATE)])
     refresh_after([line(3)], (20250102, 1, 101, "Rail", 5.0, None))
@@ -102,8 +105,9 @@ def test_a_refresh_renews_summaries_and_sums_only_what_it_wrote(spark, lakehouse
     assert_same_rows(transit, [("Rail", 3.5)])
     assert reads_only_the_summary(families)
     assert reads_only_the_summary(transit)
-    assert of_settled_lines in summary.current().folders
-    assert of_awaiting_lines not in summary.current().folders
+    summed = [file for call in summarize.call_args_list for file in call.kwargs["part"].inputFiles()]
+    assert summed and not any(settled in file for file in summed)
+    assert lakehouse.read("semantic.sales_metrics_summary").count() == 2
 
 
 def test_measures_that_dont_roll_up_or_read_the_clock_are_never_stored(spark, lakehouse, landing):

@@ -3,46 +3,47 @@
 from __future__ import annotations
 
 from datetime import date
-from decimal import Decimal
 
 import pytest
 
-from boardfoot import open_star
-from boardfoot.plans.corrections import changes_since, current_lines
-from boardfoot.plans.monthly_totals import MonthlyTotals, metrics_from_change_feed
-from tests.samples import LATE, at, line
-from tests.support import assert_same_rows, deliver
+from boardfoot.plans.monthly_totals import COUNTED_VERSIONS, MONTHLY_TOTALS, metrics_from_change_feed
+from tests.samples import LATE, at, calendar_row, line
+from tests.support import assert_same_rows, deliver, fail_publishing
 
 MARCH, APRIL = date(2025, 3, 1), date(2025, 4, 1)
-AUGUST, SEPTEMBER = at("2025-08-01"), at("2025-09-01")
+AUGUST = at("2025-08-01")
 
 
-def test_totals_follow_moves_and_cancellations_and_take_a_feed_once(spark, lakehouse, landing):
+@pytest.mark.parametrize("crash_after", [MONTHLY_TOTALS, COUNTED_VERSIONS])
+def test_totals_follow_moves_and_cancellations_and_take_a_feed_once(
+    spark, lakehouse, landing, monkeypatch, crash_after
+):
     moved, cancelled = line(1, order_date_key=20250401, qty=1, landed_at=LATE), line(2, qty=0, landed_at=LATE)
-    deliver(landing, "fact_sales", [line(1), line(2, region_id=2), line(3)])
-    star = open_star(spark, str(landing))
-    totals = MonthlyTotals(lakehouse, star)
-    for _ in range(2):
-        totals.start(current_lines(star.raw("fact_sales")), LATE)
-    deliver(landing, "fact_sales", [moved, cancelled, line(3, landed_at=LATE)])
-    feed = changes_since(open_star(spark, str(landing)).raw("fact_sales"), LATE)
+    deliver(landing, "fact_sales", [line(1), line(2, region_id=2), line(3), moved, cancelled, line(3, landed_at=LATE)])
+    fail_publishing(monkeypatch, crash_after, call=2, afterwards=True)
 
-    with pytest.raises(ValueError, match="needs the changes since 2025-07-01"):
-        totals.apply(feed, AUGUST, SEPTEMBER)
-    assert totals.apply(feed, LATE, AUGUST)
-    assert not totals.apply(feed, LATE, AUGUST)
+    with pytest.raises(Exception, match="power cut"):
+        metrics_from_change_feed(spark, str(landing), lakehouse)
+    totals = metrics_from_change_feed(spark, str(landing), lakehouse)
 
-    assert_same_rows(totals.table.read(), [(MARCH, 1, 1, 10, Decimal(100)), (APRIL, 1, 1, 1, Decimal(10))])
+    assert_same_rows(totals.drop("lines_before"), [(MARCH, 1, 1, 10, 100.0), (APRIL, 1, 1, 1, 10.0)])
 
 
-def test_each_run_continues_where_the_last_one_stopped(spark, lakehouse, landing):
-    def run(**options):
-        return metrics_from_change_feed(spark, str(landing), lakehouse, **options).drop("order_month", "region_id")
+def test_later_files_count_whatever_their_arrival_stamps(spark, lakehouse, landing):
+    def after(*lines):
+        deliver(landing, "fact_sales", lines)
+        return metrics_from_change_feed(spark, str(landing), lakehouse).drop("order_month", "region_id")
 
-    deliver(landing, "fact_sales", [line(1), line(2, landed_at=LATE), line(3, qty=1, landed_at=AUGUST)])
-    assert_same_rows(run(until=AUGUST), [(2, 20, 200.0, 1)])
-    assert_same_rows(run(), [(3, 21, 210.0, 2)])
-    assert_same_rows(run(), [(3, 21, 210.0, 3)])
+    same_stamp, older_stamp = line(2, qty=20, landed_at=LATE), line(3, qty=4)
+    assert_same_rows(after(line(1, landed_at=LATE)), [(1, 10, 100.0, 0)])
+    assert_same_rows(after(same_stamp, older_stamp, line(1, qty=99)), [(3, 34, 340.0, 1)])
+    assert_same_rows(after(*(line(n, qty=0, landed_at=AUGUST) for n in (2, 3))), [(1, 10, 100.0, 3)])
+    assert_same_rows(after(same_stamp, older_stamp), [(1, 10, 100.0, 1)])
 
-    deliver(landing, "fact_sales", [line(1, qty=0, landed_at=SEPTEMBER), line(3, qty=2, landed_at=SEPTEMBER)])
-    assert_same_rows(run(), [(2, 12, 120.0, 3)])
+
+def test_a_line_leaves_the_month_it_was_counted_in_even_if_the_calendar_has_grown(spark, lakehouse, landing):
+    deliver(landing, "fact_sales", [line(1, order_date_key=20251224)])
+    assert_same_rows(metrics_from_change_feed(spark, str(landing), lakehouse), [(None, 1, 1, 10, 100.0, 1)])
+    deliver(landing, "dim_calendar", [calendar_row(date(2025, 12, 24))])
+    deliver(landing, "fact_sales", [line(1, qty=0, landed_at=LATE)])
+    assert metrics_from_change_feed(spark, str(landing), lakehouse).isEmpty()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import shutil
 from itertools import pairwise
 
 import numpy as np
@@ -138,6 +139,18 @@ def test_identical_lines_are_sampled_independently(spark, landing):
     assert 3500 < estimate < 4500
 
 
+def test_equal_files_of_one_name_are_sampled_independently_wherever_the_feed_lies(spark, landing, tmp_path):
+    first = deliver(tmp_path, "fact_sales", [line(1)])
+    for folder in range(300):
+        (landing / "fact_sales" / str(folder)).mkdir(parents=True)
+        shutil.copyfile(first, landing / "fact_sales" / str(folder) / "part-0.parquet")
+    moved = shutil.copytree(landing, tmp_path / "some where else")
+
+    here, there = (value_dictionary_sampled(spark, str(source), ["mill_name"]).collect() for source in (landing, moved))
+
+    assert here == there and 150 < here[0].estimated_lines < 450
+
+
 @pytest.mark.parametrize("dictionary", [value_dictionary, value_dictionary_sampled])
 def test_sensitive_columns_are_never_listed(spark, awkward_feeds, dictionary):
     with pytest.raises(ValueError, match="customer_name"):

@@ -8,19 +8,25 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from boardfoot import open_star
+from boardfoot import open_metrics, open_star
 from boardfoot.forecasting import seasonal
 from boardfoot.forecasting.jobs import SERIES_KEYS, forecast_series_monthly
 from boardfoot.operators.integrity import unmatched_keys
 from boardfoot.operators.merge import upsert
+from boardfoot.operators.sizes import BROADCAST_LIMIT
 from boardfoot.plans.corrections import changes_since
 from boardfoot.plans.gold import gold_fact_sales
-from boardfoot.reports.dashboard import dashboard_cross_filter, family_kpis_last_90_days, top_bottom_customers
+from boardfoot.reports.dashboard import (
+    dashboard_cross_filter,
+    dashboard_refresh,
+    family_kpis_last_90_days,
+    top_bottom_customers,
+)
 from boardfoot.reports.logistics import lead_time_box_plot
 from boardfoot.reports.margins import margin_at_fixed_channel_mix, margin_bridge, net_sales_year_over_year
 from boardfoot.semantic.jobs import metrics_by_dimension, metrics_by_period, metrics_drill_region_mill
 from tests.samples import LATE
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 
 def scans_of(plan, table):
@@ -67,6 +73,7 @@ def test_a_report_on_stored_gold_is_one_scan_without_joins(spark, awkward_feeds,
         metrics_by_dimension,
         metrics_drill_region_mill,
         dashboard_cross_filter,
+        dashboard_refresh,
         margin_at_fixed_channel_mix,
         margin_bridge,
         net_sales_year_over_year,
@@ -121,3 +128,27 @@ def test_known_keys_are_dropped_before_the_shuffle_where_they_are_few(spark):
     unmatched = unmatched_keys(spark.range(1000).selectExpr("id % 7 AS key"), "key", spark.range(5), F.count("*"))
     tree = physical_plan(unmatched).split("\n\n")[0]
     assert tree.index(" Exchange") < tree.index("BroadcastHashJoin LeftAnti")
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_large_change_feed_cuts_the_history_in_the_scan_and_shuffles_once(spark, awkward_feeds):
+    plan = physical_plan(changes_since(open_star(spark, awkward_feeds).raw("fact_sales"), LATE))
+    (history,) = [scan for scan in scans_of(plan, "fact_sales") if "LessThan(landed_at" in scan]
+    assert "GreaterThanOrEqual(order_line_id," in history
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+    assert "Join" not in plan
+
+
+def test_filters_reach_the_scan_although_a_large_dimension_is_salted(spark, awkward_feeds, configure):
+    def answer():
+        metrics = open_metrics(spark, awkward_feeds).where("customer_id = 2 AND net_sales > 5")
+        return metrics.selecting({"Region": "Southeast"}).where("family != 'Lumber'").query(["family"])
+
+    broadcast = answer()
+    configure(BROADCAST_LIMIT, "-1")
+    salted = answer()
+
+    (scan,) = scans_of(physical_plan(salted), "fact_sales")
+    assert "EqualTo(customer_id,2)" in scan
+    assert "SortMergeJoin" in physical_plan(salted)
+    assert_same_rows(salted, broadcast)

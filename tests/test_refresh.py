@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import queue
+import threading
+from datetime import date
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from boardfoot import Period, open_star
+from boardfoot.operators.integrity import ConflictingRows
 from boardfoot.plans.gold import gold_fact_inventory, gold_fact_sales
 from boardfoot.plans.refresh import REFRESH_LOG, SALES_FEEDS, refresh, refresh_sales
 from boardfoot.plans.streams import stream_gold_sales, stream_silver_sales
-from tests.samples import LATE, line
-from tests.support import assert_same_rows, deliver, fail_publishing
+from boardfoot.reports.dashboard import family_kpis_last_90_days
+from boardfoot.sources.lakehouse import Table
+from tests.samples import DIMENSION_ROWS, LATE, line, write_dimensions
+from tests.support import assert_same_rows, deliver, fail_publishing, rewrite
 
 FEEDS = [*SALES_FEEDS, "fact_inventory"]
 
@@ -70,7 +79,7 @@ def test_streams_from_the_raw_files_between_refreshes_double_nothing(spark, lake
         assert lakehouse.read("silver.fact_sales").count() == lakehouse.read("gold.fact_sales").count() == 1
 
 
-def test_gold_starts_over_when_only_a_dimension_was_rebuilt(spark, lakehouse, landing):
+def test_gold_follows_when_only_a_dimension_was_rebuilt(spark, lakehouse, landing):
     deliver(landing, "fact_sales", [line(1, channel_id=4)])
     misspelt = deliver(landing, "dim_channel", [(4, "Storfront")])
     refresh_sales(spark, str(landing), lakehouse)
@@ -120,3 +129,94 @@ def test_feeds_without_arrival_times_and_raw_input_can_be_refreshed(spark, lakeh
     assert "qty_input" not in lakehouse.read("bronze.fact_production").columns
     assert_same_rows(lakehouse.read("gold.fact_production"), [(20250101, "Aldermoss", 101, "Early", 90, None)])
     assert lakehouse.read("gold.fact_sales").first().net_sales == 100
+
+
+def test_dimension_rows_that_come_again_multiply_nothing_and_the_latest_wins(spark, lakehouse, landing):
+    untouched = line(2, product_id=102, order_date_key=20250601)
+    deliver(landing, "fact_sales", [line(1), line(1), untouched, line(3, product_id=107)])
+    deliver(landing, "fact_inventory", [(20250101, 1, 101, 5)])
+    refresh(spark, str(landing), lakehouse, feeds=FEEDS, retries=0)
+    before = {name: set(lakehouse.read(f"gold.{name}").inputFiles()) for name in ("fact_sales", "fact_inventory")}
+
+    write_dimensions(landing)
+    deliver(landing, "dim_product", [(101, "OSB-0101", "OSB", "C", 7.0, LATE), (107, None, "OSB", "B", 3.0, LATE)])
+    deliver(landing, "fact_sales", [line(4)])
+    entries = refresh(spark, str(landing), lakehouse, feeds=FEEDS, retries=0)
+
+    gold = lakehouse.read("gold.fact_sales")
+    expected = [(1, "C", 70.0), (1, "C", 70.0), (2, "B", 40.0), (3, None, None), (4, "C", 70.0)]
+    assert_same_rows(gold.select("order_line_id", "grade", "std_cost"), expected)
+    assert_same_rows(gold, gold_fact_sales(spark, str(landing)))
+    assert [file.split("/")[-2] for file in before["fact_sales"] & set(gold.inputFiles())] == ["stored_month=202506"]
+    assert set(lakehouse.read("gold.fact_inventory").inputFiles()) == before["fact_inventory"]
+    assert lakehouse.read("bronze.dim_product").count() == 2 * len(DIMENSION_ROWS["dim_product"]) + 2
+    logged = entries.where("repeated_keys > 0").select("table_name", "repeated_keys")
+    assert_same_rows(logged, [(name, len(DIMENSION_ROWS[name])) for name in SALES_FEEDS[1:]])
+
+
+def test_contradicting_dimension_rows_end_the_run_and_leave_gold_as_it_was(spark, lakehouse, landing):
+    deliver(landing, "fact_sales", [line(1)])
+    refresh_sales(spark, str(landing), lakehouse)
+    deliver(landing, "fact_sales", [line(2)])
+    deliver(landing, "dim_channel", [(2, "Retail")])
+
+    with pytest.raises(ConflictingRows, match="dim_channel .* channel_id 2"):
+        refresh_sales(spark, str(landing), lakehouse)
+
+    assert lakehouse.read("gold.fact_sales").count() == 1
+    assert_same_rows(lakehouse.read(REFRESH_LOG).where("outcome = 'failed'").select("table_name"), [("dim_channel",)])
+
+
+def test_a_hung_attempt_is_given_up_and_can_no_longer_publish(spark, lakehouse, landing, monkeypatch):
+    publish, hung, woken, outcomes = Table.publish, threading.Lock(), threading.Event(), queue.Queue()
+
+    def hang_once(table, *arguments):
+        if not hung.acquire(blocking=False):
+            return publish(table, *arguments)
+        woken.wait()
+        with pytest.raises(TimeoutError) as refusal:
+            publish(table, *arguments)
+        outcomes.put(refusal.value)
+        raise refusal.value
+
+    monkeypatch.setattr(Table, "publish", hang_once)
+    deliver(landing, "price_list", [("OSB-0101", 12.0)])
+    refresh(spark, str(landing), lakehouse, feeds=["price_list"], retry_wait_seconds=0, time_limit_seconds=10)
+    woken.set()
+
+    assert "is over" in str(outcomes.get(timeout=60))
+    assert_same_rows(lakehouse.read(REFRESH_LOG).select("attempt", "outcome"), [(1, "timed_out"), (2, "refreshed")])
+    assert lakehouse.read("bronze.price_list").count() == 1
+
+
+def test_recent_reports_open_no_older_month_even_after_a_repair(spark, lakehouse, landing):
+    days = [20240110, 20250930, 20251002, 20251003, 20251201, 0]
+    for product_id in (101, 900):
+        deliver(landing, "fact_sales", [line(1, order_date_key=day, product_id=product_id) for day in days])
+        deliver(landing, "fact_inventory", [(day, 1, 101, 5) for day in (*days, 20251131)])
+        refresh(spark, str(landing), lakehouse, feeds=FEEDS, retries=0)
+    deliver(landing, "dim_product", [(900, "Glulam-0900", "Glulam", "B", 2.0, LATE)])
+    refresh(spark, str(landing), lakehouse, feeds=FEEDS, retries=0)
+
+    report = family_kpis_last_90_days(spark, lakehouse)
+    counts = open_star(spark, lakehouse).mill_fact("fact_inventory", "date_key", period=Period(date(2025, 10, 3)))
+    assert_same_rows(report.select("product_family", "units"), [("OSB", 20), ("Glulam", 20)])
+    assert_same_rows(counts, [(20251003,), (20251201,)] * 2)
+    for answer in (report, counts):
+        assert {file.split("/")[-2] for file in answer.inputFiles()} == {"stored_month=202510", "stored_month=202512"}
+
+
+def test_a_column_that_appears_in_a_later_run_reaches_bronze_silver_and_gold(spark, lakehouse, landing):
+    feeds = [*SALES_FEEDS, "fact_production"]
+    deliver(landing, "fact_sales", [line(1)])
+    rewrite(deliver(landing, "fact_production", [(20250101, 1, 101, "Early", 90, 100)]), drop=["qty_input"])
+    refresh(spark, str(landing), lakehouse, feeds=feeds, retries=0)
+
+    rewrite(deliver(landing, "fact_sales", [line(2)]), coupon=pa.array(["SPRING"]))
+    deliver(landing, "fact_production", [(20250102, 1, 101, "Early", 80, 95)])
+    refresh(spark, str(landing), lakehouse, feeds=feeds, retries=0)
+
+    for layer in ("bronze", "silver"):
+        stored = spark.table(lakehouse.sql_name(f"{layer}.fact_sales"))
+        assert_same_rows(stored.select("order_line_id", "coupon"), [(1, None), (2, "SPRING")])
+    assert_same_rows(lakehouse.read("gold.fact_production").select("qty_input"), [(None,), (95,)])

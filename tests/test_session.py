@@ -1,13 +1,14 @@
-"""The shared folder, temporary settings and concurrent jobs."""
+"""The shared folder, time limits and concurrent jobs."""
 
 from __future__ import annotations
 
+import threading
 import time
 from types import SimpleNamespace
 
 import pytest
 
-from boardfoot.session import concurrently, pin, shared_folder, temporary_setting
+from boardfoot.session import concurrently, pin, shared_folder, with_time_limit
 
 
 def test_pinned_rows_lie_in_the_configured_shared_folder(spark):
@@ -22,11 +23,19 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-@pytest.mark.parametrize(("key", "original"), [("spark.sql.shuffle.partitions", "8"), ("spark.boardfoot.unset", None)])
-def test_a_temporary_setting_is_undone_even_by_a_failure(spark, key, original):
-    with pytest.raises(OSError, match="3"), temporary_setting(spark, key, 3):
-        raise OSError(spark.conf.get(key))
-    assert spark.conf.get(key, None) == original
+def test_a_job_beyond_its_time_limit_is_given_up_and_cancelled(spark):
+    ended, rows = threading.Event(), spark.range(0, 2**62, numPartitions=1)
+
+    def endless():
+        try:
+            concurrently(spark, lambda _: rows.selectExpr("max(hash(id))").head(), [0])
+        finally:
+            ended.set()
+
+    assert with_time_limit(spark, 600, spark.range(3).count) == 3
+    with pytest.raises(TimeoutError, match="3 seconds"):
+        with_time_limit(spark, 3, endless)
+    assert ended.wait(60)
 
 
 def test_concurrent_jobs_all_end_before_a_failure_is_raised(spark):
