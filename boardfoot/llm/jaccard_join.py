@@ -1,30 +1,27 @@
 """The self-join of a corpus on the Jaccard similarity of word n-grams, through a MinHash LSH forest.
 
 1. Exact copies are reduced to one text. Each text gets a label in every tree of the forest.
-2. A text that shares no subtree with another is finished; only its labels were ever shuffled. The others are put
-   into blocks of bounded size, close to the texts that they share their largest subtree with.
-3. Two blocks that meet in any subtree form a tile. A task searches a tile's sorted tries, shortening each text's
-   prefixes until the target recall is reached, and verifies every candidate exactly.
-
-Each pair of texts belongs to one tile, and a tile reports counts and a spanning forest rather than its pairs. A group
-of near copies of any size is thus spread over many tasks and never written out pair by pair.
+2. A text that shares no subtree with another is finished; only its labels were ever shuffled. The others meet in tiles
+   of bounded size; see ``jaccard_tiles``.
+3. A task searches a tile's sorted tries, shortening each text's prefixes until the target recall is reached, and
+   verifies every candidate exactly; see ``lsh_forest``.
+4. A tile reports counts and a spanning forest rather than its pairs, and their connected components are the classes.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property, partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardfoot.llm.arrays import matrix_of, rows_as_lists
+from boardfoot.llm.arrays import rows_as_lists
 from boardfoot.llm.columns import free_name, text_of
 from boardfoot.llm.components import connected_components
-from boardfoot.llm.lsh_forest import DEPTH, DIGIT_BITS, Forest, Shingles
-from boardfoot.llm.tasks import Columns, map_groups, with_text_results
+from boardfoot.llm.jaccard_tiles import Neighbourhoods
+from boardfoot.llm.lsh_forest import Forest, Shingles
+from boardfoot.llm.tasks import Columns, with_text_results
 from boardfoot.operators.sizes import broadcast_if_small
 from boardfoot.session import pin
 
@@ -33,12 +30,11 @@ from boardfoot.session import pin
 class JaccardJoin:
     """The joined corpus, which can be read as classes, as pairs, or without its duplicates."""
 
+    neighbourhoods: Neighbourhoods
     _docs: DataFrame
     _row_key: Column
-    _forest: Forest
     _members: DataFrame
     _texts: DataFrame
-    _tiles: DataFrame
 
     def classes(self) -> DataFrame:
         """For each row its ``doc_id``, ``class_id`` and ``n_links``.
@@ -46,42 +42,35 @@ class JaccardJoin:
         A class holds all rows connected by links and is named after its smallest id. ``n_links`` counts the other rows
         that are at least as similar as the threshold, exact copies included.
         """
-        return self._members.join(self._classified, "digest").select("doc_id", "class_id", "n_links")
+        linked = pin(self.neighbourhoods.counted_links(), "jaccard-links")
+        links = linked.groupBy("node").agg(F.sum("links").alias("links"))
+        texts = self._classified(linked.select("node", "root")).join(links, "node", "left")
+        n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
+        return self._members.join(texts, "digest").select("doc_id", "class_id", n_links)
 
     def pairs(self) -> DataFrame:
         """Each link between different texts: ``left_id`` and ``right_id``, their smallest ids, and ``similarity``."""
-        kind = self._members.schema["doc_id"].dataType.simpleString()
-        schema = f"left_id {kind}, right_id {kind}, similarity double"
-        found = map_groups(self._tiles, ["left", "right"], partial(_tile_pairs, self._forest), schema)
-        ends = "left_id", "right_id"
+        found, ends = self.neighbourhoods.pairs(), ("left_id", "right_id")
         return found.withColumns({"left_id": F.least(*ends), "right_id": F.greatest(*ends)})
 
     def without_duplicates(self) -> DataFrame:
         """The input with exactly one row of each class, the one with the smallest id."""
         key = free_name(self._docs, "_row")
         rows = self._docs.withColumn(key, self._row_key)
-        chosen = self._classified.where("is_first").select("row", "is_first")
+        chosen = self._classified(self.neighbourhoods.connections()).where("is_first").select("row", "is_first")
         verdicts = self._members.groupBy("row").count().join(chosen, "row", "left").withColumnRenamed("row", key)
         affected = pin(verdicts.where("is_first IS NULL OR count > 1").drop("count"), "jaccard-duplicates")
         single = rows.join(broadcast_if_small(affected.select(key)), key, "left_anti")
         repeated = rows.join(broadcast_if_small(affected.where("is_first").select(key)), key, "left_semi")
         return single.union(repeated.dropDuplicates([key])).drop(key)
 
-    @cached_property
-    def _classified(self) -> DataFrame:
-        """Each distinct text with its class, its links, and whether it ``is_first`` in the class."""
-        summarise = partial(_tile_summary, self._forest)
-        linked = pin(map_groups(self._tiles, ["left", "right"], summarise, "node long, root long, links long"), "links")
-        links = linked.groupBy("node").agg(F.sum("links").alias("links"))
-        roots = links.join(connected_components(linked.select("node", "root")), "node", "left")
-        texts = self._texts.drop("labels").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    def _classified(self, edges: DataFrame) -> DataFrame:
+        """Each distinct text with its class, and whether it ``is_first`` in it."""
+        connected = self._texts.join(connected_components(edges), "node", "left")
+        texts = connected.withColumn("root", F.coalesce("root", "node"))
         firsts = texts.groupBy("root").agg(_smallest("doc_id", "node").alias("first"))
-        return texts.join(firsts, "root").select(
-            "digest",
-            "row",
-            F.col("first.doc_id").alias("class_id"),
-            (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
-            (F.col("first.node") == F.col("node")).alias("is_first"),
+        return texts.join(firsts, "root").selectExpr(
+            "node", "digest", "row", "copies", "first.doc_id AS class_id", "first.node = node AS is_first"
         )
 
 
@@ -118,59 +107,7 @@ def jaccard_join(
     )
     numbered = distinct.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first.*")
     texts = pin(numbered, "jaccard-texts")
-
-    placed = pin(_place_in_tiles(texts, forest).join(texts, "node").drop("digest", "doc_id"), "jaccard-blocks")
-    needed = rows.join(broadcast_if_small(placed.select("row")), "row", "left_semi").dropDuplicates(["row"])
-    tiles = needed.join(placed, "row").withColumn("partner", F.explode("partners"))
-    tiles = tiles.select(
-        F.least("block", "partner").alias("left"),
-        F.greatest("block", "partner").alias("right"),
-        *["block", "node", "doc_id", "copies", "labels", "text"],
-    )
-    return JaccardJoin(docs, row_key, forest, members, texts, tiles)
-
-
-def _place_in_tiles(texts: DataFrame, forest: Forest) -> DataFrame:
-    """For each ``node`` that shares a subtree: its ``block``, and the ``partners`` that the block forms tiles with."""
-    leaves = texts.select("node", F.explode("labels").alias("label"))
-    cut_bits = (DEPTH - forest.shortest_prefix) * DIGIT_BITS
-    leaves = leaves.select("node", F.shiftright("label", cut_bits).alias("subtree"))
-    subtrees = leaves.groupBy("subtree").agg(F.count("*").alias("size"), F.min("node").alias("anchor"))
-    shared = pin(leaves.join(subtrees.where("size > 1"), "subtree"), "jaccard-subtrees")
-
-    homes = shared.groupBy("node").agg(F.max(F.struct("size", "anchor"))["anchor"].alias("anchor"))
-    homes = homes.join(texts.select("node", "share"), "node")
-    widths = homes.groupBy("anchor").agg(F.ceil(F.sum(F.col("share").cast("decimal(18, 9)"))).alias("blocks"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("blocks").cast("long")))
-    blocks = pin(homes.join(widths, "anchor").select("node", block.alias("block")), "jaccard-homes")
-
-    present = shared.join(blocks, "node").select("subtree", "block").distinct()
-    meetings = present.join(present.withColumnRenamed("block", "partner"), "subtree")
-    partners = meetings.select("block", "partner").distinct().groupBy("block").agg(F.collect_list("partner"))
-    return blocks.join(partners.toDF("block", "partners"), "block")
-
-
-def _tile_links(forest: Forest, tile: pa.Table) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]:
-    (rows,) = tile.sort_by("block").combine_chunks().to_batches()
-    split = np.searchsorted(rows["block"].to_numpy(), rows["right"][0].as_py())
-    return rows, *forest.links(rows["text"], matrix_of(rows["labels"], forest.trees), split)
-
-
-def _tile_pairs(forest: Forest, tile: pa.Table) -> Columns:
-    rows, firsts, seconds, similarity = _tile_links(forest, tile)
-    return rows["doc_id"].take(firsts), rows["doc_id"].take(seconds), similarity
-
-
-def _tile_summary(forest: Forest, tile: pa.Table) -> Columns:
-    """Each linked node, the smallest node that it is connected with in the tile, and the rows that it has links to."""
-    rows, firsts, seconds, _ = _tile_links(forest, tile)
-    ends, others = np.concatenate([firsts, seconds]), np.concatenate([seconds, firsts])
-    links = np.bincount(ends, rows["copies"].to_numpy()[others], len(rows)).astype(np.int64)
-    nodes = rows["node"].to_numpy()
-    roots = nodes.copy()
-    while (roots[ends] != roots[others]).any():
-        np.minimum.at(roots, ends, roots[others])
-    return nodes[links > 0], roots[links > 0], links[links > 0]
+    return JaccardJoin(Neighbourhoods.of(texts, rows, forest), docs, row_key, members, texts)
 
 
 def _digest(value: Column) -> Column:

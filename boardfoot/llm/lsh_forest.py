@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -118,6 +119,12 @@ class Forest:
         linked = similarity >= self.threshold
         return rows[linked], columns[linked] + split, similarity[linked]
 
+    def similarities_to_first(self, texts: pa.Array) -> np.ndarray:
+        """The exact similarity of each further text to the first."""
+        sets, others = _ShingleSets(Shingles.of(texts, self.shingle_words)), np.arange(1, len(texts))
+        shared = sets.intersections(np.zeros_like(others), others)
+        return shared / (sets.sizes[0] + sets.sizes[others] - shared)
+
 
 class _ShingleSets:
     """Which text has which shingle, each once, with the shingles numbered."""
@@ -137,7 +144,7 @@ class _ShingleSets:
         useful &= (np.bincount(self._shingles, on_left) > 0) & (np.bincount(self._shingles, on_right) > 0)
         renumbered, total = np.cumsum(useful) - 1, int(useful.sum())
 
-        def slabs(texts: np.ndarray, present: np.ndarray):
+        def slabs(texts: np.ndarray, present: np.ndarray) -> Iterator[np.ndarray]:
             entries = present & useful[self._shingles]
             places, shingles = np.searchsorted(texts, self._texts[entries]), renumbered[self._shingles[entries]]
             for start in range(0, total, _SLAB_SHINGLES):

@@ -80,6 +80,15 @@ def test_one_row_of_each_class_stays_with_its_own_columns(joined):
     assert_same_rows(kept, [(name, "mine", "mine") for name in names])
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    crowd = [(member, f"{numbered('crowd', 0, 100)} own{member}") for member in range(1500)]
+    joined = jaccard_join(documents(spark, [*crowd, (1500, numbered("crowd", 0, 85))]), block_texts=32)
+    neighbourhoods = joined.neighbourhoods
+
+    assert neighbourhoods.tiles(neighbourhoods.cores(0.9)).count() < 2 * len(crowd)
+    assert_same_rows(joined.classes(), [(member, 0, 1500) for member in range(1501)])
+
+
 def test_no_rows_give_no_classes(spark):
     assert jaccard_join(documents(spark, [])).classes().collect() == []
 
