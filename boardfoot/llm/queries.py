@@ -19,6 +19,7 @@ from boardfoot.llm.license_scan import scan_licenses
 from boardfoot.llm.mixing import mix_sources
 from boardfoot.llm.secret_scan import SHAPES, find_secrets, labelled_samples, train_randomness_model
 from boardfoot.llm.token_counts import count_tokens
+from boardfoot.operators.sizes import broadcast_if_small
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -49,7 +50,7 @@ def source_mix_report(spark: SparkSession, source: str) -> DataFrame:
     """Mix the sources by ``cycling_weights``, and give the words ``taken`` of each document and its ``shards``."""
     mix = mix_sources(read_documents(spark, source), cycling_weights)
     shards = mix.placements.groupBy("key").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
-    targets = mix.sources.withColumnRenamed("source", "planned")
+    targets = broadcast_if_small(mix.sources.withColumnRenamed("source", "planned"))
     planned = mix.documents.join(targets, F.col("source").eqNullSafe(F.col("planned"))).join(shards, "key", "left")
     each_row = planned.withColumn("copy", F.explode(F.sequence(F.lit(1), "rows")))
     placed = each_row.withColumn("shards", F.coalesce("shards", F.array()))
@@ -77,9 +78,9 @@ def top_inner_products(spark: SparkSession, source: str, k: int = 5, query_every
 
 
 def license_report(spark: SparkSession, source: str) -> DataFrame:
-    """Give each document's licence. Where documents have no ``path``, each lies in the directory of its source."""
-    docs, below_source = read_documents(spark, source), F.concat_ws("/", "source", "doc_id")
-    return scan_licenses(docs if "path" in docs.columns else docs.withColumn("path", below_source))
+    """Give each document's licence: its own, or one inherited along its ``path`` if the table has that column."""
+    docs = read_documents(spark, source)
+    return scan_licenses(docs if "path" in docs.columns else docs.withColumn("path", F.lit(None)))
 
 
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:

@@ -6,6 +6,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from importlib.util import find_spec
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from boardfoot.llm.columns import free_name, text_of
-from boardfoot.session import scratch_folder
+from boardfoot.session import shared_folder, unique_id
 from boardfoot.sources.files import Folder
 
 # Texts are worked on in chunks of about this size, which keeps a task's arrays within some tens of megabytes.
@@ -30,20 +31,24 @@ _SUPPLIED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send the library's code to the executors, once per application, so that they need not have it installed."""
+    """Send the library's code to the executors unless they have it installed; checked once per application."""
     package = Path(__file__).parents[1]
-    if spark.sparkContext in _SUPPLIED or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for file in package.rglob("*.py"):
-            archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
-    folder, name = Folder(spark, scratch_folder(spark, "code")), f"{package.name}-tasks.zip"
-    folder.create(name, content.getvalue())
-    spark.sparkContext.addPyFile(folder.url_of(name))
+    if spark.sparkContext not in _SUPPLIED and not _is_installed_on_executors(spark, package.name):
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for file in package.rglob("*.py"):
+                archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
+        folder, name = Folder(spark, shared_folder(spark)), f"{package.name}-{unique_id()}.zip"
+        folder.create(name, content.getvalue())
+        spark.sparkContext.addPyFile(folder.url_of(name))
     _SUPPLIED.add(spark.sparkContext)
 
 
+def _is_installed_on_executors(spark: SparkSession, package: str) -> bool:
+    one_row = spark.range(1, numPartitions=1)
+    return bool(one_row.mapInArrow(lambda rows: (row for row in rows if find_spec(package)), one_row.schema).collect())
+
+
 def chunk_ranges(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``CHUNK_BYTES``."""
     chunk = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES
