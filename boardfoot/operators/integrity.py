@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boardfoot.operators.sizes import in_one_task_if_tiny
+
 
 class ConflictingRows(ValueError):
     """Rows of one key differ, and none of them is the latest."""
@@ -32,7 +34,7 @@ def one_row_per_key(rows: DataFrame, key: str, sequence: str, what: str) -> tupl
     Copies count once, and the greatest ``sequence`` wins if the rows have that column. Where that leaves different
     rows of one key, ``ConflictingRows`` names a few such keys.
     """
-    keyed = rows.where(F.col(key).isNotNull())
+    keyed = in_one_task_if_tiny(rows).where(F.col(key).isNotNull())
     repeated = keyed.groupBy(key).count().where("count > 1").count()
     if not repeated:
         return rows, 0
@@ -63,4 +65,4 @@ def fingerprint(rows: DataFrame) -> DataFrame:
     """
     values = ", ".join(f"`{column}` IS NULL, `{column}`" for column in sorted(rows.columns))
     checksum = f"coalesce(sum(CAST(xxhash64({values}) AS DECIMAL(28, 0))), 0)"
-    return rows.selectExpr("count(*) AS row_count", f"{checksum} AS checksum")
+    return in_one_task_if_tiny(rows).selectExpr("count(*) AS row_count", f"{checksum} AS checksum")

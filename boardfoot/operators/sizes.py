@@ -13,6 +13,7 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 _NO_ESTIMATE = 2**53
 
 _FIELD_BYTES = 8
+_TINY_BYTES = 1024 * 1024
 
 # Decoded sizes by plan, files and file size, so that a job's dimensions are measured once and not for each join.
 _MEASURED: dict[tuple, int] = {}
@@ -57,6 +58,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def in_one_task_if_tiny(rows: DataFrame) -> DataFrame:
+    """The same rows, in a single partition if their files are so small that a shuffle would be most of the work."""
+    size = estimated_bytes(rows)
+    return rows.coalesce(1) if size is not None and size <= _TINY_BYTES else rows
+
+
 def count_fits_broadcast(spark: SparkSession, count: int) -> bool:
     """Whether so many 64-bit keys, without other columns, are within that limit; by default, four million are."""
     return count * _FIELD_BYTES <= _broadcast_limit(spark)

@@ -51,7 +51,10 @@ def test_every_field_of_a_bundled_definition_can_be_asked_for(spark, awkward_fee
     metrics = open_metrics(spark, awkward_feeds, definition=name)
     answer = metrics.query([item.name for item in metrics.view.dimensions]).toArrow()
     assert answer.column_names == [item.column for item in (*metrics.view.dimensions, *metrics.view.measures)]
-    assert all(column.null_count < answer.num_rows for column in answer.columns)
+    # In a definition that combines several tables, some measures don't exist at the grain of all its dimensions.
+    answers = [answer, metrics.query().toArrow()] if metrics.view.combines else [answer]
+    filled = {name for rows in answers for name in rows.column_names if rows[name].null_count < rows.num_rows}
+    assert filled == set(answer.column_names)
 
 
 def test_an_unknown_definition_is_refused_with_the_known_ones(spark, folder):
@@ -71,7 +74,8 @@ def test_mill_metrics_reach_products_and_dates_through_their_joins(request, spar
         FROM fact_production
         LEFT JOIN dim_calendar USING (date_key)
         LEFT JOIN (SELECT * FROM dim_product WHERE sku IS NOT NULL) USING (product_id)
-        WHERE date_key >= 20250101 AND coalesce(grade, 'A') = 'A' AND shift IS NOT NULL
+        WHERE try_strptime(date_key::VARCHAR, '%Y%m%d') >= DATE '2025-01-01'
+            AND coalesce(grade, 'A') = 'A' AND shift IS NOT NULL
         GROUP BY 1, 2
     """
     assert_same_rows(recent.query(["family", "Quarter"], ["Runs", "yield"]), run_sql(awkward_feeds, sql))
