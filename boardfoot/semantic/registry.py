@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from boardfoot.functions.periods import or_today
 from boardfoot.semantic.definition import SALES_METRICS, MetricView, bundled_metric_view, snake_case
 from boardfoot.semantic.query import Metrics
-from boardfoot.semantic.summaries import current_summary
+from boardfoot.semantic.summaries import current_summaries
 from boardfoot.sources.catalog import Docs
 from boardfoot.sources.lakehouse import Lakehouse, Table
 from boardfoot.sources.literals import literal_rows
@@ -29,7 +29,7 @@ def open_metrics(
     if not isinstance(star, StoredStar):
         return Metrics(find_metric_view(definition), star, as_of)
     view = find_metric_view(definition, star.lakehouse)
-    return Metrics(view, star, as_of, current_summary(star.lakehouse, view))
+    return Metrics(view, star, as_of, **current_summaries(star.lakehouse, view))
 
 
 def find_metric_view(definition: Definition, lakehouse: Lakehouse | None = None) -> MetricView:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from boardfoot.functions.dates import is_date_key
-from boardfoot.functions.periods import ALL_TIME, Period, or_today
+from boardfoot.functions.periods import ALL_TIME, Period, add_months, or_today
 from boardfoot.functions.text import names_in
 from boardfoot.operators.changes import latest_per_key
 from boardfoot.operators.joins import star_join
@@ -57,6 +58,7 @@ class MetricRows:
 
     ``as_of`` places the definition's default period and stands in for ``current_date()``. ``summary`` is an
     earlier result of ``summarize``; it replaces the source in every request that it can answer.
+    ``monthly_summary`` is the same with every date moved to the first of its month.
     """
 
     view: MetricView
@@ -65,6 +67,7 @@ class MetricRows:
     summary: DataFrame | None = None
     chosen_period: Period | None = None
     conditions: Sequence[Condition] = ()
+    monthly_summary: DataFrame | None = None
 
     @property
     def period(self) -> Period:
@@ -113,9 +116,12 @@ class MetricRows:
         read = grain.union(*(item.reads for item in before_joins))
 
         summed = self._summary_answers(read, aggregates)
-        hints = [item for item in before_joins if item.reads.isdisjoint(_RANDOM)]
-        rows = self._in_period(self.summary if summed else self._source(read | _names_of(aggregates), hints))
-        rows = _filtered(rows, before_joins)
+        if summed:
+            rows = self._coarsest_summary(keys, {key for key, _ in links}.union(*(item.reads for item in conditions)))
+        else:
+            hints = [item for item in before_joins if item.reads.isdisjoint(_RANDOM)]
+            rows = self._source(read | _names_of(aggregates), hints)
+        rows = _filtered(self._in_period(rows), before_joins)
         dimensions = [f"{self._bound(key.expr)} AS `{working_name(key)}`" for key in keys]
         if not links:
             # Summing by the dimensions themselves leaves fewer rows than by the columns they read: months, not days.
@@ -145,6 +151,18 @@ class MetricRows:
         needed = (_columns_of(self._source(names)) & names) | set(map(working_name, aggregates))
         return needed <= _columns_of(self.summary)
 
+    def _coarsest_summary(self, keys: Sequence[Field], other_reads: set[str]) -> DataFrame:
+        """Whole months where the request can't tell their days apart, and days for a month that a period cuts."""
+        day, governed = self.view.filter.date_column, self.view.default_period(self.as_of)
+        expressions = " ".join(key.expr for key in keys if key.expr != governed.sql(day))
+        finer = re.sub(rf"trunc\({day}, '(month|quarter|year)'\)", "", expressions)
+        if self.monthly_summary is None or day.lower() in names_in(finer) | other_reads:
+            return self.summary
+        edges = {edge for period in (self.period, governed) for edge in (period.start, period.end) if edge}
+        cut = sorted(edge.replace(day=1) for edge in edges if edge.day > 1)
+        is_cut = " OR ".join(Period(month, add_months(month, 1)).sql(day) for month in cut) or "false"
+        return self.monthly_summary.where(f"({is_cut}) IS NOT TRUE").unionByName(self.summary.where(is_cut))
+
     def _source(self, columns: set[str], hints: Sequence[Condition] = ()) -> DataFrame:
         if self.period == ALL_TIME:
             return self.star.table(self.view.source, columns, hints=hints)

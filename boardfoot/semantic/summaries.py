@@ -3,6 +3,7 @@
 The summary has one row per combination of the dimensions, however many refreshes made the source. Behind it are the
 sums of each section of the source, such as the settled order lines and those that await a repair. A section that has
 only grown costs a scan of its new folders. A summary is used only while its source and definition are unchanged.
+A second one by month, about a thirtieth of its size, serves the requests that don't need single days.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from boardfoot.operators.layout import STORED_MONTH
 from boardfoot.semantic.definition import MetricError, MetricView, snake_case
@@ -26,7 +28,7 @@ def publish_summary(lakehouse: Lakehouse, view: MetricView) -> None:
     """Store or update ``semantic.NAME_summary`` for a definition whose source is one of the lakehouse's tables."""
     if view.combines:
         raise MetricError(f"{view.name} has no table of its own to summarize")
-    if current_summary(lakehouse, view) is not None:
+    if current_summaries(lakehouse, view):
         return
     summary, source = _summary_table(lakehouse, view), lakehouse.table(view.source)
     by_section = lakehouse.table(f"{summary.name}_by_section")
@@ -50,11 +52,18 @@ def publish_summary(lakehouse: Lakehouse, view: MetricView) -> None:
     written = dict(zip(sections, concurrently(lakehouse.spark, store, sections), strict=True))
     notes = {"definition_used": view.to_json(), "source_version": version.number, "sections": written}
     by_section.publish(list(written.values()), sums_of([]).schema, Docs(f"Partial sums for {view.name}"), notes, base)
-    summary.replace(
-        metrics.compact(by_section.read()),
-        Docs(f"Sums of {view.source} for {view.name}"),
-        {"summarizes": view.to_json(), "source_version": version.number},
-    )
+    _publish_grains(lakehouse, metrics, by_section.read(), version.number)
+
+
+def _publish_grains(lakehouse: Lakehouse, metrics: Metrics, sums: DataFrame, source_version: int) -> None:
+    """The summary names the version of the monthly one that belongs to it, so the two take effect together."""
+    view, day = metrics.view, metrics.view.filter.date_column
+    notes = {"summarizes": view.to_json(), "source_version": source_version}
+    if dict(sums.dtypes).get(day) == "date":
+        monthly = _summary_table(lakehouse, view, "monthly_summary")
+        monthly.replace(metrics.compact(sums.withColumn(day, F.trunc(day, "month"))), Docs(f"Months of {view.name}"))
+        notes["monthly_version"] = monthly.current().number
+    _summary_table(lakehouse, view).replace(metrics.compact(sums), Docs(f"The sums behind {view.name}"), notes)
 
 
 def renew_summaries(lakehouse: Lakehouse) -> None:
@@ -64,14 +73,15 @@ def renew_summaries(lakehouse: Lakehouse) -> None:
             publish_summary(lakehouse, MetricView.from_json(definition))
 
 
-def current_summary(lakehouse: Lakehouse, view: MetricView) -> DataFrame | None:
-    """The definition's stored summary, or None if there is none or it is out of date."""
-    summary = _summary_table(lakehouse, view)
-    stored = summary.current()
+def current_summaries(lakehouse: Lakehouse, view: MetricView) -> dict[str, DataFrame]:
+    """The definition's stored ``summary`` and ``monthly_summary``, as far as they exist and are up to date."""
+    stored = _summary_table(lakehouse, view).current()
     if stored.notes.get("summarizes") != view.to_json():
-        return None
-    is_current = stored.notes["source_version"] == lakehouse.table(view.source).current().number
-    return summary.read(stored.number) if is_current else None
+        return {}
+    if stored.notes["source_version"] != lakehouse.table(view.source).current().number:
+        return {}
+    versions = {"summary": stored.number, "monthly_summary": stored.notes.get("monthly_version")}
+    return {kind: _summary_table(lakehouse, view, kind).read(number) for kind, number in versions.items() if number}
 
 
 def _sections(folders: Iterable[str]) -> dict[str, set[str]]:
@@ -83,5 +93,5 @@ def _sections(folders: Iterable[str]) -> dict[str, set[str]]:
     return dict(sections)
 
 
-def _summary_table(lakehouse: Lakehouse, view: MetricView) -> Table:
-    return lakehouse.table(f"semantic.{snake_case(view.name)}_summary")
+def _summary_table(lakehouse: Lakehouse, view: MetricView, kind: str = "summary") -> Table:
+    return lakehouse.table(f"semantic.{snake_case(view.name)}_{kind}")

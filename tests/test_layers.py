@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from boardfoot.plans.bronze import bronze_batch_load
-from boardfoot.plans.gold import gold_fact_sales, repair_gold_sales
+from boardfoot.plans.gold import gold_fact_sales, gold_layout_by_month, repair_gold_sales
 from boardfoot.plans.silver import silver_dimensions, silver_fact_sales
 from boardfoot.plans.views import gold_views_publish
 from tests.samples import LATE, calendar_row, line
@@ -92,3 +92,25 @@ def test_a_repair_equals_a_rebuild_and_rewrites_no_settled_line(request, spark,
     assert settled in lakehouse.table("gold.fact_sales").current().folders
     assert repair_gold_sales(spark, str(landing), lakehouse).isEmpty()
     assert_same_rows(lakehouse.read("gold.fact_sales"), rebuilt)
+
+
+def test_the_monthly_layout_keeps_undated_rows_and_reads_only_the_range(spark, landing):
+    days = [20251002, 20251003, 20251003, 20251224, 20251131]
+    deliver(landing, "fact_sales", [line(1, order_date_key=day) for day in days])
+    deliver(landing, "fact_inventory", [(day, 1, 101, 5) for day in days])
+    deliver(landing, "fact_production", [(20300101, 1, 101, None, None, None), (20230101, 1, 101, None, 7, 7)])
+    deliver(landing, "fact_logistics", [])
+    deliver(landing, "dim_mill", [(1, "Aldermoss", "Varrow", 0.9)])
+
+    assert_same_rows(
+        gold_layout_by_month(spark, str(landing)),
+        [
+            ("fact_sales", date(2025, 10, 1), 3, 2, 200.0, 1),
+            ("fact_sales", None, 2, 0, 0.0, 1),
+            ("fact_inventory", date(2025, 10, 1), 3, 2, 10.0, 1),
+            ("fact_inventory", date(2025, 12, 1), 1, 1, 5.0, 1),
+            ("fact_inventory", None, 1, 0, 0.0, 1),
+            ("fact_production", date(2030, 1, 1), 1, 1, 0.0, 1),
+            ("fact_production", date(2023, 1, 1), 1, 0, 0.0, 1),
+        ],
+    )

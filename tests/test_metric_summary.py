@@ -11,9 +11,10 @@ import pytest
 from boardfoot import Lakehouse, open_metrics
 from boardfoot.jobs import JOBS
 from boardfoot.plain_sql import plain_sql
-from boardfoot.plans.gold import gold_fact_sales
+from boardfoot.plans.gold import gold_fact_logistics, gold_fact_sales
 from boardfoot.plans.refresh import SALES_FEEDS, refresh
 from boardfoot.plans.views import metric_summary_publish
+from boardfoot.reports.dashboard import dashboard_refresh
 from boardfoot.semantic.definition import Field, bundled_metric_view
 from boardfoot.semantic.query import Metrics
 from boardfoot.semantic.registry import register_metric_view
@@ -62,6 +63,16 @@ def test_a_condition_on_single_lines_goes_to_the_lines(spark, awkward_feeds, sum
     assert_same_rows(stored, derived)
 
 
+@pytest.mark.parametrize(("as_of", "reads_days"), [(date(2026, 1, 1), False), (date(2027, 12, 10), True)])
+def test_the_dashboard_reads_days_only_for_a_month_that_is_cut(spark, awkward_feeds, summarized, as_of, reads_days):
+    gold_fact_logistics(spark, awkward_feeds, summarized)
+    stored, derived = (dashboard_refresh(spark, source, as_of) for source in (summarized, awkward_feeds))
+    tables = {file.split("/")[-3] for file in stored.inputFiles() if "/semantic/" in file}
+    assert tables == {"sales_metrics_monthly_summary", *["sales_metrics_summary"] * reads_days}
+    assert not any("fact_sales" in file for file in stored.inputFiles())
+    assert_same_rows(stored, derived)
+
+
 def test_a_summary_is_passed_over_once_its_source_or_definition_has_changed(spark, lakehouse, landing):
     def units():
         answer = open_metrics(spark, lakehouse).query([], ["units"])
