@@ -25,7 +25,7 @@ from boardfoot.llm.arrays import as_lists, bounds_of
 from boardfoot.llm.columns import free_name
 from boardfoot.llm.tasks import with_text_results
 from boardfoot.llm.text import split_pretokens
-from boardfoot.llm.vocabulary import WordTable, count_words, most_frequent
+from boardfoot.llm.vocabulary import WordValues, count_words, most_frequent
 
 Ranks = Mapping[bytes, int]
 
@@ -56,8 +56,7 @@ def encode(docs: DataFrame, ranks: Ranks, text_column: str = "text", max_shared_
 
     frequent = most_frequent(count_words(docs, text_column, split_pretokens), max_shared_words)
     merged = frequent.select("word", _let(rank_map, lambda table: merge_word(F.col("word"), table)).alias("ids"))
-    words, ids = (column.combine_chunks() for column in merged.toArrow().columns)
-    known = spark.sparkContext.broadcast(_KnownWords(WordTable(words), ids.cast(pa.list_(pa.int32())), dict(ranks)))
+    known = spark.sparkContext.broadcast(_KnownWords(WordValues(merged), dict(ranks)))
 
     name = free_name(docs, "_draft")
     schema = f"{name} struct<runs: array<array<int>>, gaps: array<int>, words: array<string>>"
@@ -149,8 +148,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 @dataclass(frozen=True)
 class _KnownWords:
-    table: WordTable
-    ids: pa.ListArray
+    frequent: WordValues
     ranks: Ranks
 
     def draft(self, texts: pa.Array) -> pa.StructArray:
@@ -175,8 +173,7 @@ class _KnownWords:
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         """The ids of the frequent and of the very long words; null for those that are left to the fold."""
-        positions = self.table.find(words)
-        ids = self.ids.take(pa.array(positions, mask=positions < 0))
+        ids = self.frequent.of(words)
         long = np.flatnonzero(pc.binary_length(words).to_numpy() > MAX_FOLDED_BYTES)
         long_ids = [_merge_long_word(word.encode(), self.ranks) for word in words.take(long).to_pylist()]
         order = np.arange(len(words))

@@ -97,8 +97,7 @@ def train_language_profiles(docs: DataFrame, text_column: str = "text", label_co
     totals = counts.groupBy("label", "feature").agg(F.sum("count").alias("count"))
     per_language = totals.groupBy("label").agg(F.collect_list(F.struct("feature", "count")).alias("counts"))
     found = per_language.limit(MAX_LANGUAGES + 1).toArrow().sort_by("label")
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} values")
+    _require_few_languages(len(found))
 
     table = np.zeros((_BUCKETS + _SCRIPTS, len(found)))
     for column, entries in enumerate(found["counts"]):
@@ -175,16 +174,30 @@ def _identify(texts: pa.Array, profiles: LanguageProfiles, switch_cost: float) -
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    totals: dict[str, np.ndarray] = {}
     for chunk in text_chunks(batch.sort_by("label") for batch in batches):
-        for label in chunk["label"].unique():
-            words, _, _ = _letter_runs(chunk["text"].filter(pc.equal(chunk["label"], label)))
-            buckets, bounds, scripts = _features(words.distinct)
-            repeats = words.counts().astype(np.float64)
-            weights = np.repeat(repeats, np.diff(bounds))
-            ngrams = sum(np.bincount(order, weights, _BUCKETS) for order in buckets)
-            counts = np.concatenate([ngrams, np.bincount(scripts, repeats, _SCRIPTS)]).astype(np.int64)
-            seen = np.flatnonzero(counts)
-            yield pa.repeat(label, len(seen)), seen, counts[seen]
+        for label in chunk["label"].unique().to_pylist():
+            texts = chunk["text"].filter(pc.equal(chunk["label"], label))
+            totals[label] = totals.get(label, 0) + _feature_counts(texts)
+            _require_few_languages(len(totals))
+    for label, counts in totals.items():
+        seen = np.flatnonzero(counts)
+        yield pa.repeat(label, len(seen)), seen, counts[seen]
+
+
+def _feature_counts(texts: pa.Array) -> np.ndarray:
+    """How often each n-gram bucket occurs, followed by the number of words in each script."""
+    words, _, _ = _letter_runs(texts)
+    buckets, bounds, scripts = _features(words.distinct)
+    repeats = words.counts().astype(np.float64)
+    weights = np.repeat(repeats, np.diff(bounds))
+    ngrams = sum(np.bincount(order, weights, _BUCKETS) for order in buckets)
+    return np.concatenate([ngrams, np.bincount(scripts, repeats, _SCRIPTS)]).astype(np.int64)
+
+
+def _require_few_languages(count: int) -> None:
+    if count > MAX_LANGUAGES:
+        raise ValueError(f"there are more than {MAX_LANGUAGES} different language labels")
 
 
 def _letter_runs(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:

@@ -26,7 +26,7 @@ from boardfoot.llm.bloom import CountFilter, build_shard, expected_counts, shard
 from boardfoot.llm.columns import text_of
 from boardfoot.llm.tasks import Columns, map_batches, map_cogroups, map_groups, text_chunks
 from boardfoot.llm.text import Words, hash_strings, split_words
-from boardfoot.llm.vocabulary import WordTable, count_words, most_frequent
+from boardfoot.llm.vocabulary import WordValues, count_words, most_frequent
 from boardfoot.session import pin
 
 # The end token. No word is empty, so it can't be mistaken for one. It is also the context of a text's first word.
@@ -37,7 +37,7 @@ _MAX_CONTEXT_WEIGHT = 0.5
 _HALF_WEIGHT_COUNT = 1000.0
 
 # A task adds up this many chunks before it sends their n-grams, so that a frequent one is sent rarely.
-_CHUNKS_PER_MESSAGE = 4
+_CHUNKS_PER_MESSAGE = 8
 
 # When the probes travel, texts are scored in groups of about this many bytes.
 _GROUP_BYTES = 4 * 1024 * 1024
@@ -115,9 +115,8 @@ def score_texts(
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, {_SCORES}"
-    frequent = most_frequent(model.word_counts, max_shared_words).toArrow()
-    table, counts = WordTable(frequent["word"].combine_chunks()), np.append(frequent["count"].to_numpy(), 0)
-    scorer = context.broadcast(_Scorer(model.order, model.tokens + model.distinct_tokens + 1, table, counts))
+    frequent = WordValues(most_frequent(model.word_counts, max_shared_words))
+    scorer = context.broadcast(_Scorer(model.order, model.tokens + model.distinct_tokens + 1, frequent))
 
     if model.shards.agg(F.sum(F.length("bits"))).first()[0] <= max_broadcast_bytes:
         bloom = context.broadcast(_collect_filter(model.shards))
@@ -142,13 +141,12 @@ def tokenise(texts: pa.Array) -> Words:
 class _Scorer:
     order: int
     unigram_total: int
-    frequent: WordTable
-    frequent_counts: np.ndarray
+    frequent_counts: WordValues
 
     def score(self, chunk: pa.RecordBatch, probe: Probe) -> Columns:
         """The model's scores, the frequent words' part of the baseline, and the ``rare`` words that it still needs."""
         tokens = tokenise(chunk["text"])
-        exact = self.frequent_counts[self.frequent.find(tokens.distinct)]
+        exact = self.frequent_counts.of(tokens.distinct).fill_null(0).to_numpy()
         known, width = (exact > 0)[tokens.index], len(tokens.distinct)
         pairs, uses = np.unique((owners(tokens.bounds) * width + tokens.index)[~known], return_counts=True)
         rare = pa.StructArray.from_arrays([tokens.distinct.take(pairs % width), pa.array(uses)], ["word", "uses"])

@@ -23,15 +23,20 @@ from boardfoot.session import shared_folder, unique_id
 from boardfoot.sources.files import Folder
 
 # Texts are worked on in chunks of about this size, which keeps a task's arrays within some tens of megabytes.
-CHUNK_BYTES = 2 * 1024 * 1024
+CHUNK_BYTES = 1024 * 1024
+
+# Spark's batches are far larger than a chunk by default, and both the JVM and the worker hold several copies of one.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 _SUPPLIED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's code to the executors unless they have it installed; checked once per application."""
+def prepare_executors(spark: SparkSession) -> None:
+    """Bound Arrow batches unless the session does, and send the library's code unless the executors have it."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     package = Path(__file__).parents[1]
     if spark.sparkContext not in _SUPPLIED and not _is_installed_on_executors(spark, package.name):
         content = io.BytesIO()
@@ -70,7 +75,7 @@ def with_text_results(
 
     Only the text goes to Python, and nothing is shuffled.
     """
-    ship_library(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     added, as_batch = StructType.fromDDL(schema), _batch_builder(schema)
 
     @F.arrow_udf(added)
@@ -78,6 +83,7 @@ def with_text_results(
         for texts in batches:
             for rows in chunk_ranges(texts):
                 yield as_batch(compute(texts[rows])).to_struct_array()
+        _release_memory()
 
     # Behind a generator, a later filter on the result can't make the optimizer run the function twice.
     result = free_name(docs, "_result")
@@ -89,14 +95,19 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns."""
-    ship_library(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     as_batch = _batch_builder(schema)
-    return rows.mapInArrow(lambda batches: map(as_batch, compute(batches)), schema)
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(as_batch, compute(batches))
+        _release_memory()
+
+    return rows.mapInArrow(results, schema)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """``applyInArrow`` for a function that returns plain columns. The caller bounds the size of the groups."""
-    ship_library(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     as_batch = _batch_builder(schema)
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.Table.from_batches([as_batch(compute(group))]), schema)
 
@@ -109,7 +120,7 @@ def map_cogroups(
     schema: str,
 ) -> DataFrame:
     """``map_groups`` for two tables at once; either side of a group may be empty."""
-    ship_library(left.sparkSession)
+    prepare_executors(left.sparkSession)
     as_batch = _batch_builder(schema)
     # New names for the same columns keep the two sides apart when both derive from one table.
     renamed = right.select(*[F.col(name).alias(name) for name in right.columns])
@@ -117,6 +128,12 @@ def map_cogroups(
     return groups.applyInArrow(lambda first, second: pa.Table.from_batches([as_batch(compute(first, second))]), schema)
 
 
+def _release_memory() -> None:
+    """A worker lives on between tasks, and its allocators would keep whatever the hungriest task has needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _batch_builder(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     fields = to_arrow_schema(StructType.fromDDL(schema))
 

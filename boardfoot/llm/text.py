@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ WHITE_SPACE += [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 PRETOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
+# Strings become Python objects for hashing, only so many at a time.
+_HASHED_AT_ONCE = 2**15
+
 
 @dataclass(frozen=True)
 class Words:
@@ -117,5 +121,7 @@ def split_pretokens(texts: pa.Array) -> Words:
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each string."""
-    encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    raw = strings.cast(pa.binary())
+    slices = (raw.slice(start, _HASHED_AT_ONCE) for start in range(0, len(raw), _HASHED_AT_ONCE))
+    encoded = chain.from_iterable(part.to_numpy(zero_copy_only=False) for part in slices)
     return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(strings))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from boardfoot.llm.columns import text_of
 from boardfoot.llm.tasks import Columns, map_batches, text_chunks
@@ -79,3 +81,35 @@ class WordTable:
 
     def _home_slots(self, words: pa.Array) -> np.ndarray:
         return (hash_strings(words) & np.uint64(len(self._slots) - 1)).astype(np.int64)
+
+
+class WordValues:
+    """A value for each of a bounded set of words, to be broadcast.
+
+    The tasks compress the rows, and only a worker that looks something up unpacks them.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        packed = map_batches(rows.toDF("word", "value"), _compress, "packed binary").collect()
+        self._packed = [row.packed for row in packed]
+        self._schema = to_arrow_schema(rows.toDF("word", "value").schema.toNullable())
+
+    def of(self, words: pa.Array) -> pa.Array:
+        """Each word's value; null for a word that isn't among them."""
+        table, values = self._unpacked
+        positions = table.find(words)
+        return values.take(pa.array(positions, mask=positions < 0))
+
+    @cached_property
+    def _unpacked(self) -> tuple[WordTable, pa.Array]:
+        parts = [pa.ipc.open_stream(packed).read_all().cast(self._schema) for packed in self._packed]
+        words, values = (column.combine_chunks() for column in pa.concat_tables([self._schema.empty_table(), *parts]))
+        return WordTable(words), values
+
+
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_batch(batch)
+        yield [[sink.getvalue().to_pybytes()]]
