@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from boardfoot.llm.arrays import bounds_of, group_sums
@@ -24,8 +25,8 @@ from boardfoot.llm.tasks import Columns, map_batches, text_chunks, with_text_res
 from boardfoot.llm.text import split_pretokens
 from boardfoot.llm.vocabulary import MAX_TABLE_WORD_BYTES, WordTable
 
-# The sample may report this many words, repeats included, for each place in the table.
-_REPORTS_PER_ENTRY = 8
+# Only texts up to this size are sampled, so that the number of rows bounds the sample's bytes.
+_MAX_SAMPLED_TEXT_BYTES = 16 * 1024
 
 
 def count_tokens(
@@ -68,7 +69,8 @@ def _frequent_pretokens(texts: DataFrame, table_words: int, sample_rows: int) ->
             yield words.distinct.filter(short), words.counts()[short]
 
     sample = texts.sample(min(1.0, sample_rows / max(texts.count(), 1)), seed=0)
-    reports = map_batches(sample, report, "word string, count long").limit(_REPORTS_PER_ENTRY * table_words)
+    short_texts = sample.where(F.octet_length("text") <= _MAX_SAMPLED_TEXT_BYTES)
+    reports = map_batches(short_texts, report, "word string, count long")
     totals = reports.toArrow().group_by("word").aggregate([("count", "sum")])
     return totals.sort_by([("count_sum", "descending")])["word"][:table_words].combine_chunks()
 
