@@ -77,6 +77,9 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
 
     Every job runs to its end before the first failure is raised, so a retry never races a straggler.
     """
+    items = list(items)
+    if len(items) < 2:
+        return [job(item) for item in items]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
