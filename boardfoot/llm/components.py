@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardfoot.session import pin
+from boardfoot.llm.checkpoints import store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,9 +14,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves are not listed. Large-star and small-star steps (Kiveris and others, 2014) alternate until every
     component is a star, which takes a logarithmic number of rounds even for a chain.
     """
-    links = pin(_downward(edges), "components")
+    links = store(_downward(edges), "components")
     while not _are_stars(links):
-        links = pin(_small_star(_large_star(links)), "components")
+        links = store(_small_star(_large_star(links)), "components")
     return links
 
 

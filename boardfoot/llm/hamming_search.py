@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardfoot.llm.arrays import bounds_of, matrix_of, ranges, rows_as_lists
+from boardfoot.llm.checkpoints import store
 from boardfoot.llm.tasks import Columns, map_batches, map_cogroups
 from boardfoot.llm.vectors import best_hits, block_number, finite_vectors, one_per_id, sample_matrix, with_each
-from boardfoot.session import pin
 
 SUBSTRING_BITS = 14
 
@@ -114,7 +114,7 @@ def build_hamming_index(
 
     coded = map_batches(vectors, encode, "id long, vector array<double>, code array<smallint>")
     entries = coded.withColumn("shard", block_number(shards, F.monotonically_increasing_id()))
-    return HammingIndex(pin(entries, "hamming-index"), shards, hasher)
+    return HammingIndex(store(entries, "hamming-index"), shards, hasher)
 
 
 def search_nearest(

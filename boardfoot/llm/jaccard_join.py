@@ -17,13 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardfoot.llm.arrays import rows_as_lists
+from boardfoot.llm.checkpoints import store
 from boardfoot.llm.columns import free_name, text_of
 from boardfoot.llm.components import connected_components
 from boardfoot.llm.jaccard_tiles import Neighbourhoods
 from boardfoot.llm.lsh_forest import Forest, Shingles
 from boardfoot.llm.tasks import Columns, with_text_results
 from boardfoot.operators.sizes import broadcast_if_small
-from boardfoot.session import pin
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class JaccardJoin:
         A class holds all rows connected by links and is named after its smallest id. ``n_links`` counts the other rows
         that are at least as similar as the threshold, exact copies included.
         """
-        linked = pin(self.neighbourhoods.counted_links(), "jaccard-links")
+        linked = store(self.neighbourhoods.counted_links(), "jaccard-links")
         links = linked.groupBy("node").agg(F.sum("links").alias("links"))
         texts = self._classified(linked.select("node", "root")).join(links, "node", "left")
         n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
@@ -59,7 +59,7 @@ class JaccardJoin:
         rows = self._docs.withColumn(key, self._row_key)
         chosen = self._classified(self.neighbourhoods.connections()).where("is_first").select("row", "is_first")
         verdicts = self._members.groupBy("row").count().join(chosen, "row", "left").withColumnRenamed("row", key)
-        affected = pin(verdicts.where("is_first IS NULL OR count > 1").drop("count"), "jaccard-duplicates")
+        affected = store(verdicts.where("is_first IS NULL OR count > 1").drop("count"), "jaccard-duplicates")
         single = rows.join(broadcast_if_small(affected.select(key)), key, "left_anti")
         repeated = rows.join(broadcast_if_small(affected.where("is_first").select(key)), key, "left_semi")
         return single.union(repeated.dropDuplicates([key])).drop(key)
@@ -101,12 +101,12 @@ def jaccard_join(
 
     share_of_block = F.greatest(F.octet_length("text") / block_bytes, F.lit(1 / block_texts))
     labelled = with_text_results(rows.withColumn("share", share_of_block), "text", label, "labels array<long>")
-    members = pin(labelled.drop("text"), "jaccard-members")
+    members = store(labelled.drop("text"), "jaccard-members")
     distinct = members.groupBy("digest").agg(
         F.count("*").alias("copies"), _smallest("doc_id", "row", "share", "labels").alias("first")
     )
     numbered = distinct.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first.*")
-    texts = pin(numbered, "jaccard-texts")
+    texts = store(numbered, "jaccard-texts")
     return JaccardJoin(Neighbourhoods.of(texts, rows, forest), docs, row_key, members, texts)
 
 

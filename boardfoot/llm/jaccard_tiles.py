@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardfoot.llm.arrays import matrix_of
+from boardfoot.llm.checkpoints import store
 from boardfoot.llm.lsh_forest import DEPTH, DIGIT_BITS, Forest
 from boardfoot.llm.tasks import Columns, map_groups
 from boardfoot.operators.sizes import broadcast_if_small
-from boardfoot.session import pin
 
 
 @dataclass(frozen=True)
@@ -39,17 +39,17 @@ class Neighbourhoods:
         cut_bits = (DEPTH - forest.shortest_prefix) * DIGIT_BITS
         leaves = nodes.select("node", F.explode("labels").alias("label"))
         leaves = leaves.select("node", F.shiftright("label", cut_bits).alias("subtree"))
-        shared = pin(leaves.join(leaves.groupBy("subtree").count().where("count > 1"), "subtree"), "jaccard-subtrees")
+        shared = store(leaves.join(leaves.groupBy("subtree").count().where("count > 1"), "subtree"), "subtrees")
 
         # Larger subtrees go first, so that the members of a large one end up with few different anchors.
         typical = shared.groupBy("node").agg(F.sum("count").alias("neighbours"))
         standing = F.struct(F.floor(F.log(4.0, "count")).alias("magnitude"), "neighbours", "node")
         leaders = shared.join(typical, "node").groupBy("subtree").agg(F.max(standing).alias("leader"))
         anchors = shared.join(leaders, "subtree").groupBy("node").agg(F.max("leader")["node"].alias("anchor"))
-        anchored = pin(anchors.join(nodes, "node"), "jaccard-anchors")
+        anchored = store(anchors.join(nodes, "node"), "jaccard-anchors")
 
         needed = rows.select("row", "text").join(broadcast_if_small(anchored.select("row")), "row", "left_semi")
-        return cls(forest, shared, pin(needed.dropDuplicates(["row"]).join(anchored, "row"), "jaccard-candidates"))
+        return cls(forest, shared, store(needed.dropDuplicates(["row"]).join(anchored, "row"), "jaccard-candidates"))
 
     def counted_links(self) -> DataFrame:
         """Rows of ``node``, a ``root`` that it is connected with, and ``links`` that add up to its linked rows.
@@ -81,13 +81,14 @@ class Neighbourhoods:
         compared = anchors.union(crowded.select("block", "node", F.lit(True)))
         texts = compared.join(self.texts.select("node", "copies", "text"), "node")
         select = partial(_close_to_anchor, self.forest, least_similarity)
-        return pin(map_groups(texts, ["block"], select, "node long, copies long, core long"), "jaccard-cores")
+        return store(map_groups(texts, ["block"], select, "node long, copies long, core long"), "jaccard-cores")
 
     def tiles(self, cores: DataFrame) -> DataFrame:
         """Each ``node`` with its ``block``, once for every tile from a ``left`` and a ``right`` block that it is in."""
         grouped = self.texts.select("node", "anchor", "share").join(cores.select("node", "core"), "node", "left")
-        blocks = pin(_in_blocks(grouped.withColumn("group", F.xxhash64("anchor", "core"))), "jaccard-blocks")
-        present = pin(self.shared.join(blocks, "node").select("subtree", "block", "core").distinct(), "jaccard-present")
+        blocks = store(_in_blocks(grouped.withColumn("group", F.xxhash64("anchor", "core"))), "jaccard-blocks")
+        members = self.shared.join(blocks, "node")
+        present = store(members.select("subtree", "block", "core").distinct(), "subtree-blocks")
 
         # Pairs are formed from the blocks outside a subtree's largest core, so those within it never come up.
         largest = present.groupBy("subtree").agg(F.mode("core", deterministic=True).alias("largest"))

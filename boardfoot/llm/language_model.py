@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from boardfoot.llm.arrays import as_lists, extend_hash, group_sums, owners
 from boardfoot.llm.bloom import CountFilter, build_shard, expected_counts, shard_of
+from boardfoot.llm.checkpoints import store
 from boardfoot.llm.columns import text_of
 from boardfoot.llm.tasks import Columns, map_batches, map_cogroups, map_groups, text_chunks
 from boardfoot.llm.text import Words, hash_strings, split_words
 from boardfoot.llm.vocabulary import WordValues, count_words, most_frequent
-from boardfoot.session import pin
 
 # The end token. No word is empty, so it can't be mistaken for one. It is also the context of a text's first word.
 END = ""
@@ -91,7 +91,7 @@ def train_ngram_model(
     every_shard = docs.sparkSession.range(shard_count, numPartitions=1).select("id", F.lit(b""), F.lit(b""))
     texts = docs.select(text_of(text_column).alias("text"))
     messages = map_batches(texts, longer_ngrams, schema).union(map_batches(word_counts, unigrams, schema))
-    shards = pin(map_groups(messages.union(every_shard), ["shard"], build, "shard long, bits binary"), "ngram-filter")
+    shards = store(map_groups(messages.union(every_shard), ["shard"], build, "shard long, bits binary"), "ngram-filter")
     return NgramModel(order, tokens, distinct, shard_count, shards, word_counts)
 
 
@@ -210,7 +210,7 @@ def _score_at_shards(texts: DataFrame, model: NgramModel, scorer: Broadcast, sch
     order, shard_count = model.order, model.shard_count
     groups = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _GROUP_BYTES + 1
     group = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))
-    grouped = pin(texts.withColumn("group", group), "ngram-texts")
+    grouped = store(texts.withColumn("group", group), "ngram-texts")
 
     def ask(rows: pa.Table) -> Columns:
         ngrams = _ngrams(tokenise(rows["text"].combine_chunks()), order)
@@ -235,7 +235,7 @@ def _score_at_shards(texts: DataFrame, model: NgramModel, scorer: Broadcast, sch
 
 
 def _with_baseline(scored: DataFrame, model: NgramModel) -> DataFrame:
-    rows = pin(scored.withColumn("row", F.monotonically_increasing_id()), "ngram-scores")
+    rows = store(scored.withColumn("row", F.monotonically_increasing_id()), "ngram-scores")
     seen = rows.select("row", F.inline("rare")).join(model.word_counts, "word")
     rare = seen.groupBy("row").agg(
         F.sum("uses").alias("rare_known"), F.sum(F.col("uses") * F.log10(F.col("count") + 1)).alias("rare_logs")

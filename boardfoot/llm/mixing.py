@@ -19,9 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boardfoot.llm.checkpoints import store
 from boardfoot.llm.columns import free_name, text_of
 from boardfoot.operators.sizes import broadcast_if_small
-from boardfoot.session import pin
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -91,10 +91,10 @@ def mix_sources(
     key = F.unhex(F.md5(F.to_json(identity)))
     size = F.regexp_count(text, F.lit(WORD)).cast("long")
     sized = docs.select(key.alias("key"), F.col(id_column).alias("doc_id"), source.alias("source"), size.alias("size"))
-    documents = pin(sized.groupBy(*sized.columns).agg(F.count("*").alias("rows")), "mix-documents")
+    documents = store(sized.groupBy(*sized.columns).agg(F.count("*").alias("rows")), "mix-documents")
 
     sources = _targets(documents, _weight(weights), total_words, max_repeats)
-    sources = pin(sources.withColumn("blocks", F.ceil(F.col("target") / block_words)), "mix-sources")
+    sources = store(sources.withColumn("blocks", F.ceil(F.col("target") / block_words)), "mix-sources")
     mixed_words = sources.agg(F.sum("target")).first()[0] or 0
     shards = max(min_shards, math.ceil(round(mixed_words) / shard_words))
 
@@ -196,7 +196,7 @@ def _cut_blocks(documents: DataFrame, sources: DataFrame, block_words: int) -> D
     starts = stretches.select("source_key", "stretch", words_before("source_key", order="stretch").alias("start"))
     starts = starts.join(sources.where("blocks > 0").select(_source_key(), "source_size", "target"), "source_key")
     middle = F.col("start") + words_before("source_key", "stretch", order="key") + F.shiftright("words", 1)
-    placed = pin(lined_up.join(starts, ["source_key", "stretch"]).withColumn("middle", middle), "mix-lines")
+    placed = store(lined_up.join(starts, ["source_key", "stretch"]).withColumn("middle", middle), "mix-lines")
 
     epochs = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1)
     position = F.expr("epoch * source_size + pmod(middle - entry, source_size)")
@@ -211,7 +211,7 @@ def _best_entries(placed: DataFrame) -> DataFrame:
     last_epoch = "sum(if(pmod(middle - entry, source_size) < target % source_size, words, 0))"
     tried = placed.withColumn("entry", F.explode(F.array_distinct(entries))).groupBy("source_key", "entry")
     misses = tried.agg(F.expr(f"abs({last_epoch} - max(target % source_size)) AS miss"))
-    return pin(misses.groupBy("source_key").agg(F.expr("min(struct(miss, entry)).entry AS entry")), "mix-entries")
+    return store(misses.groupBy("source_key").agg(F.expr("min(struct(miss, entry)).entry AS entry")), "mix-entries")
 
 
 def _targets(documents: DataFrame, weight: Column, total_words: int | None, max_repeats: int) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from boardfoot.llm.checkpoints import store
 from boardfoot.llm.columns import text_of
 from boardfoot.llm.tasks import Columns, map_batches, text_chunks
 from boardfoot.llm.text import Words, hash_strings
-from boardfoot.session import pin
 
 # Longer words never enter a table, so that its number of words bounds its size in bytes.
 MAX_TABLE_WORD_BYTES = 48
@@ -35,7 +35,7 @@ def count_words(docs: DataFrame, text_column: str, split: Callable[[pa.Array], W
             yield words.distinct, words.counts()
 
     partial = map_batches(docs.select(text_of(text_column).alias("text")), count_chunks, "word string, count long")
-    return pin(partial.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+    return store(partial.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
 
 
 def most_frequent(counts: DataFrame, max_words: int) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boardfoot.llm import stages
+from boardfoot.llm.checkpoints import store
 from boardfoot.llm.queries import read_documents
-from boardfoot.session import pin
 
 STAGES = [
     ("language_id", stages.keep_identified_languages),
@@ -21,5 +21,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in a folder, storing each as Parquet in the shared folder."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = pin(stage(spark, docs, sf_dir), name)
+        docs = store(stage(spark, docs, sf_dir), name)
     return docs
