@@ -17,10 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardfoot.llm.checkpoints import store
 from boardfoot.llm.columns import text_of
 from boardfoot.llm.license_templates import FALLBACKS, standard_templates
 from boardfoot.operators.sizes import broadcast_if_small
-from boardfoot.session import pin
 
 # A term is a word or a version number.
 TERM = r"[a-z0-9]+(?:\.[0-9]+)?"
@@ -62,7 +62,7 @@ def scan_licenses(
     path = F.col(path_column).cast("string")
     identity = F.struct(F.col(id_column).alias("id"), path.alias("path"))
     rows = files.select(identity.alias("file"), text_of(text_column).alias("text"))
-    stated = pin(_best_matches(_passages(rows, index.anchors(min_cosine)), index, min_cosine), "licenses")
+    stated = store(_best_matches(_passages(rows, index.anchors(min_cosine)), index, min_cosine), "licenses")
 
     part = F.pmod(F.xxhash64("file"), F.lit(_DIRECTORY_PARTS))
     place = F.struct(_directory("file.path").alias("directory"), part.alias("part"))
@@ -145,7 +145,7 @@ def _passages(rows: DataFrame, anchors: list[str]) -> DataFrame:
 
 def _best_matches(passages: DataFrame, index: _TemplateIndex, min_cosine: float) -> DataFrame:
     """Each ``file`` that states a licence, with its best ``match``. A passage that many files share is scored once."""
-    worded = pin(passages.withColumn("wording", F.unhex(F.md5(F.array_join("terms", " ")))), "license-passages")
+    worded = store(passages.withColumn("wording", F.unhex(F.md5(F.array_join("terms", " ")))), "license-passages")
     wordings = worded.select("wording", "terms").dropDuplicates(["wording"])
     counts = wordings.select("wording", F.explode("terms").alias("term")).groupBy("wording", "term").count()
     weight = (1 + F.log("count")) * F.coalesce("rarity", F.lit(index.unknown_rarity))
@@ -165,8 +165,10 @@ def _best_matches(passages: DataFrame, index: _TemplateIndex, min_cosine: float)
     names = F.from_json(F.lit(json.dumps([name for name, _ in index.vectors])), "array<string>")
     matches = cosines.where(F.col("score") >= min_cosine).withColumn("license", F.get(names, "template"))
     weakness = F.array_position(F.lit(FALLBACKS), F.col("license")).alias("weakness")
-    match = F.struct(weakness, F.negative("score").alias("loss"), "passage", "license", "score", "file.path")
-    return worded.drop("terms").join(matches, "wording").groupBy("file").agg(F.min(match).alias("match"))
+    ranking = F.struct(weakness, F.negative("score").alias("loss"), "license", "score")
+    best = store(matches.groupBy("wording").agg(F.min(ranking).alias("best")), "license-wordings")
+    match = F.struct("best.weakness", "best.loss", "passage", "best.license", "best.score", "file.path")
+    return worded.join(broadcast_if_small(best), "wording").groupBy("file").agg(F.min(match).alias("match"))
 
 
 def _nearest_licenses(places: DataFrame, stated: DataFrame) -> DataFrame:
