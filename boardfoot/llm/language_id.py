@@ -17,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardfoot.llm.arrays import as_lists, bounds_of, group_sums, owners
+from boardfoot.llm.arrays import as_lists, group_sums, owners
 from boardfoot.llm.columns import text_of
 from boardfoot.llm.tasks import Columns, map_batches, text_chunks, with_text_results
 from boardfoot.llm.text import LETTER, Characters, Words, character_classes
+from boardfoot.llm.viterbi import viterbi
 
 UNDETERMINED = "und"
 
@@ -122,33 +123,6 @@ def identify_languages(
     return with_text_results(docs, text_column, lambda texts: _identify(texts, shared.value, switch_cost), _RESULT)
 
 
-def viterbi(scores: np.ndarray, bounds: np.ndarray, switch_cost: float) -> np.ndarray:
-    """For each sequence of rows, the labels with the highest sum of scores less ``switch_cost`` for each change.
-
-    All sequences advance together: the rows are rearranged by step, and within a step by falling sequence length.
-    """
-    lengths, sequences = np.diff(bounds), owners(bounds)
-    lanes = np.argsort(np.argsort(-lengths, kind="stable"))
-    steps = np.arange(len(scores)) - bounds[sequences]
-    step_bounds = bounds_of(np.bincount(steps))
-    places = step_bounds[steps] + lanes[sequences]
-    edges = step_bounds.tolist()
-    moves = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(edges, edges[1:], edges[2:], strict=False)]
-
-    totals = np.empty((scores.shape[1], len(scores)))
-    totals[:, places] = scores.T
-    for before, now in moves:
-        previous = totals[:, before]
-        totals[:, now] += np.maximum(previous, previous.max(axis=0) - switch_cost)
-
-    labels = totals.argmax(axis=0)
-    stays = totals >= totals.max(axis=0) - switch_cost
-    rows = np.arange(len(scores))
-    for before, now in reversed(moves):
-        np.copyto(labels[before], labels[now], where=stays[labels[now], rows[before]])
-    return labels[places]
-
-
 def _identify(texts: pa.Array, profiles: LanguageProfiles, switch_cost: float) -> Columns:
     count, languages = len(texts), len(profiles.languages)
     if not languages:

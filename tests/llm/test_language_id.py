@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 
 from boardfoot.llm.arrays import bounds_of
-from boardfoot.llm.language_id import identify_languages, train_language_profiles, viterbi
+from boardfoot.llm.language_id import identify_languages, train_language_profiles
 from boardfoot.llm.queries import language_report
+from boardfoot.llm.viterbi import viterbi
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, given_rows, prose, with_clashing_columns
 from tests.support import data_folder
 
@@ -25,16 +26,23 @@ def identified(spark, profiles, *texts):
     return identify_languages(with_clashing_columns(documents(spark, enumerate(texts))), profiles).collect()
 
 
-def test_viterbi_finds_the_best_labelling_of_each_sequence():
+@pytest.mark.parametrize("stretch", [1, 3, 256])
+def test_viterbi_finds_the_best_labelling_of_each_sequence(stretch):
     bounds = bounds_of(np.array([3, 0, 7, 1, 7, 5, 0]))
     scores = np.random.default_rng(4).normal(size=(bounds[-1], 3))
-    labels = viterbi(scores, bounds, 0.8)
+    labels = viterbi(scores, bounds, 0.8, stretch)
     for start, end in zip(bounds, bounds[1:], strict=False):
         paths = np.array(list(product(range(3), repeat=end - start)), int)
         worth = scores[np.arange(start, end), paths].sum(axis=1) - 0.8 * (np.diff(paths) != 0).sum(axis=1)
         assert labels[start:end].tolist() == paths[worth.argmax()].tolist()
 
 
+def test_viterbi_adds_up_faint_evidence_over_many_stretches():
+    scores = np.repeat([[0, -0.01], [-0.01, 0], [0, -0.01]], [3000, 2000, 400], axis=0)
+    assert viterbi(scores, np.array([0, 5400]), 15.0).tolist() == [0] * 3000 + [1] * 2400
+    assert viterbi(scores[:0], np.array([0, 0]), 15.0).tolist() == []
+
+
 def test_mixed_text_is_cut_into_spans_but_one_foreign_word_is_not(spark, profiles):
     english, german, russian = prose(50, 60) + " thing", "schung " + prose(51, 20, "de"), prose(52, 10, "ru")
     mixed, loan = identified(spark, profiles, f"😀 {english}. {german}, {russian}!", f"{english} schüpf {english}")
