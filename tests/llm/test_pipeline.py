@@ -10,6 +10,7 @@ import corpus_pipeline
 from boardfoot.llm.stages import keep_identified_languages
 from boardfoot.session import pin
 from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.test_lost_tasks import unreliable
 
 # A credential made up for the test.
 SECRET = "password = hunter2hunter2"
@@ -71,6 +72,13 @@ def test_every_mixed_row_is_encoded(outputs):
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) > 0 for row in outputs["byte_bpe"])
 
 
+def test_stages_give_the_same_rows_when_their_tasks_are_lost_halfway(spark, outputs):
+    docs = with_clashing_columns(documents(spark, CLEAN + ODD)).drop("a.b")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = pin(stage(spark, unreliable(docs), "unused"), name)
+    assert sorted(map(repr, docs.collect())) == sorted(map(repr, outputs["byte_bpe"]))
+
+
 def test_without_labels_no_text_is_rejected_for_its_language(spark):
     kept = keep_identified_languages(spark, documents(spark, [(1, "words"), (2, "123"), (3, None)]), "unused")
     assert [row.doc_id for row in kept.collect()] == [1]
