@@ -7,6 +7,7 @@ import logging
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from boardfoot.operators.joins import star_join
 from boardfoot.session import pin
 
 log = logging.getLogger(__name__)
@@ -19,6 +20,15 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return stored
 
 
+def with_group_values(rows: DataFrame, key: str, values: DataFrame) -> DataFrame:
+    """Left-join rows with an aggregate of their groups, of which one may hold a large share of all rows.
+
+    Spark can't split a hot key in a join that an aggregation feeds directly. Stored first, the aggregate is broadcast
+    if it is small, and otherwise joined with the hot keys salted.
+    """
+    return star_join(rows, {key: store(values, f"per-{key}")})
+
+
 def trim_native_memory(spark: SparkSession) -> bool:
     """Have the session's JVM return freed native memory to the system; false if it has no such command.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardfoot.llm.checkpoints import store
+from boardfoot.llm.checkpoints import store, with_group_values
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def _smallest_roots(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest one."""
-    onward = links.join(_smallest_roots(links).withColumnRenamed("node", "root"), "root", "left")
+    onward = with_group_values(links, "root", _smallest_roots(links).withColumnRenamed("node", "root"))
     return onward.select("node", F.coalesce("smallest", "root").alias("root"))
 
 

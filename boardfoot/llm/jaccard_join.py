@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardfoot.llm.arrays import rows_as_lists
-from boardfoot.llm.checkpoints import store
+from boardfoot.llm.checkpoints import store, with_group_values
 from boardfoot.llm.columns import free_name, text_of
 from boardfoot.llm.components import connected_components
 from boardfoot.llm.jaccard_tiles import Neighbourhoods
@@ -67,11 +67,12 @@ class JaccardJoin:
     def _classified(self, edges: DataFrame) -> DataFrame:
         """Each distinct text with its class, and whether it ``is_first`` in it."""
         connected = self._texts.join(connected_components(edges), "node", "left")
-        texts = connected.withColumn("root", F.coalesce("root", "node"))
-        firsts = texts.groupBy("root").agg(_smallest("doc_id", "node").alias("first"))
-        return texts.join(firsts, "root").selectExpr(
-            "node", "digest", "row", "copies", "first.doc_id AS class_id", "first.node = node AS is_first"
-        )
+        texts = connected.selectExpr("node", "digest", "row", "copies", "doc_id", "coalesce(root, node) AS root")
+        classes = texts.groupBy("root").agg(_smallest("doc_id", "node").alias("first"), F.count("*").alias("texts"))
+        first = F.coalesce("first", F.struct("doc_id", "node"))
+        naming = first["doc_id"].alias("class_id"), (first["node"] == F.col("node")).alias("is_first")
+        named = with_group_values(texts, "root", classes.where("texts > 1"))
+        return named.select("node", "digest", "row", "copies", *naming)
 
 
 def jaccard_join(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardfoot.llm.arrays import matrix_of
-from boardfoot.llm.checkpoints import store
+from boardfoot.llm.checkpoints import store, with_group_values
 from boardfoot.llm.lsh_forest import DEPTH, DIGIT_BITS, Forest
 from boardfoot.llm.tasks import Columns, map_groups
 from boardfoot.operators.sizes import broadcast_if_small
@@ -39,13 +39,15 @@ class Neighbourhoods:
         cut_bits = (DEPTH - forest.shortest_prefix) * DIGIT_BITS
         leaves = nodes.select("node", F.explode("labels").alias("label"))
         leaves = leaves.select("node", F.shiftright("label", cut_bits).alias("subtree"))
-        shared = store(leaves.join(leaves.groupBy("subtree").count().where("count > 1"), "subtree"), "subtrees")
+        sizes = leaves.groupBy("subtree").count().where("count > 1")
+        shared = store(with_group_values(leaves, "subtree", sizes).where("count > 1"), "subtrees")
 
         # Larger subtrees go first, so that the members of a large one end up with few different anchors.
         typical = shared.groupBy("node").agg(F.sum("count").alias("neighbours"))
         standing = F.struct(F.floor(F.log(4.0, "count")).alias("magnitude"), "neighbours", "node")
         leaders = shared.join(typical, "node").groupBy("subtree").agg(F.max(standing).alias("leader"))
-        anchors = shared.join(leaders, "subtree").groupBy("node").agg(F.max("leader")["node"].alias("anchor"))
+        led = with_group_values(shared, "subtree", leaders)
+        anchors = led.groupBy("node").agg(F.max("leader")["node"].alias("anchor"))
         anchored = store(anchors.join(nodes, "node"), "jaccard-anchors")
 
         needed = rows.select("row", "text").join(broadcast_if_small(anchored.select("row")), "row", "left_semi")
@@ -59,7 +61,7 @@ class Neighbourhoods:
         """
         cores = self.cores((1 + self.forest.threshold) / 2)
         sizes = cores.groupBy("core").agg(F.sum("copies").alias("rows"))
-        within = cores.join(sizes, "core").select("node", "core", F.col("rows") - F.col("copies"))
+        within = with_group_values(cores, "core", sizes).select("node", "core", F.col("rows") - F.col("copies"))
         return self._search(cores, _tile_summary, "node long, root long, links long").union(within)
 
     def connections(self) -> DataFrame:
@@ -108,7 +110,7 @@ def _in_blocks(nodes: DataFrame) -> DataFrame:
     """Divide each ``group`` into as many ``blocks`` as its nodes' shares add up to; give each node its ``block``."""
     widths = nodes.groupBy("group").agg(F.expr("bigint(ceil(sum(CAST(share AS DECIMAL(18, 9))))) AS blocks"))
     block = F.xxhash64("group", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    return nodes.join(widths, "group").withColumn("block", block)
+    return with_group_values(nodes, "group", widths.where("blocks > 1")).fillna(1, "blocks").withColumn("block", block)
 
 
 def _close_to_anchor(forest: Forest, least_similarity: float, block: pa.Table) -> Columns:
