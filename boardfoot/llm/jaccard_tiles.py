@@ -22,8 +22,11 @@ from boardfoot.llm.arrays import matrix_of
 from boardfoot.llm.checkpoints import store, with_group_values
 from boardfoot.llm.lsh_forest import DEPTH, DIGIT_BITS, Forest
 from boardfoot.llm.tasks import Columns, map_groups
+from boardfoot.operators.joins import star_join
 from boardfoot.operators.sizes import broadcast_if_small
 
+_ANCHOR_HOPS = 3
+
 
 @dataclass(frozen=True)
 class Neighbourhoods:
@@ -47,7 +50,7 @@ class Neighbourhoods:
         standing = F.struct(F.floor(F.log(4.0, "count")).alias("magnitude"), "neighbours", "node")
         leaders = shared.join(typical, "node").groupBy("subtree").agg(F.max(standing).alias("leader"))
         led = with_group_values(shared, "subtree", leaders)
-        anchors = led.groupBy("node").agg(F.max("leader")["node"].alias("anchor"))
+        anchors = _followed(store(led.groupBy("node").agg(F.max("leader")["node"].alias("anchor")), "jaccard-leaders"))
         anchored = store(anchors.join(nodes, "node"), "jaccard-anchors")
 
         needed = rows.select("row", "text").join(broadcast_if_small(anchored.select("row")), "row", "left_semi")
@@ -106,6 +109,17 @@ class Neighbourhoods:
         return map_groups(members, ["left", "right"], partial(report, self.forest), schema)
 
 
+def _followed(anchors: DataFrame) -> DataFrame:
+    """Move on to the anchor's own anchor a few times.
+
+    Otherwise the fringe of a large group would form many tiny blocks, and each would have to meet all the large ones.
+    """
+    followed, onward = anchors, anchors.toDF("anchor", "onward")
+    for _ in range(_ANCHOR_HOPS):
+        followed = star_join(followed, {"anchor": onward}).selectExpr("node", "onward AS anchor")
+    return followed
+
+
 def _in_blocks(nodes: DataFrame) -> DataFrame:
     """Divide each ``group`` into as many ``blocks`` as its nodes' shares add up to; give each node its ``block``."""
     widths = nodes.groupBy("group").agg(F.expr("bigint(ceil(sum(CAST(share AS DECIMAL(18, 9))))) AS blocks"))

@@ -93,7 +93,10 @@ def test_no_rows_give_no_classes(spark):
     assert jaccard_join(documents(spark, [])).classes().collect() == []
 
 
-def test_the_report_equals_the_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("tables_fit", [True, False])
+def test_the_report_equals_the_comparison_of_all_pairs(request, spark, tables_fit):
+    if not tables_fit:
+        request.getfixturevalue("no_broadcasts")
     rows = [(row["doc_id"], row["text"]) for row in given_rows("documents", "sf0.001")]
     assert_same_rows(near_duplicate_classes(spark, data_folder("sf0.001")), brute_force_classes(rows))
 
