@@ -36,6 +36,9 @@ MAX_TEMPLATE_TERMS = 500_000
 # A match must also have this share of its template's terms, or one rare word, such as the German "mit", would do.
 _MIN_COVERAGE = 0.6
 
+# The squared frequency weight of a term that is used n times, (1 + ln n) ** 2, is at most this times n.
+_MAX_SQUARE_PER_USE = 1.5
+
 # A directory's files are joined in so many parts, as one directory may hold most of a corpus.
 _DIRECTORY_PARTS = 1024
 
@@ -62,7 +65,7 @@ def scan_licenses(
     path = F.col(path_column).cast("string")
     identity = F.struct(F.col(id_column).alias("id"), path.alias("path"))
     rows = files.select(identity.alias("file"), text_of(text_column).alias("text"))
-    stated = store(_best_matches(_passages(rows, index.anchors(min_cosine)), index, min_cosine), "licenses")
+    stated = store(_best_matches(_passages(rows, index, min_cosine), index, min_cosine), "licenses")
 
     part = F.pmod(F.xxhash64("file"), F.lit(_DIRECTORY_PARTS))
     place = F.struct(_directory("file.path").alias("directory"), part.alias("part"))
@@ -105,14 +108,15 @@ class _TemplateIndex:
         return cls([(name, unit_vector(terms)) for name, terms in counted], rarity, unknown)
 
     def anchors(self, min_cosine: float) -> list[str]:
-        """Terms of which every match has one: without them, too little of any template is left to reach the cosine.
+        """Terms of which every match has one: without them, too little of any template is left for a match.
 
         Long terms are taken first, as they are the least likely in ordinary text.
         """
         chosen: set[str] = set()
         for _, vector in self.vectors:
             rest = sorted(vector.keys() - chosen, key=lambda term: (len(term), term))
-            while rest and math.hypot(*(vector[term] for term in rest)) >= min_cosine - 1e-6:
+            needed = max(len(vector) * _MIN_COVERAGE, 1)
+            while len(rest) >= needed and math.hypot(*(vector[term] for term in rest)) >= min_cosine - 1e-6:
                 chosen.add(rest.pop())
         return sorted(chosen)
 
@@ -128,8 +132,9 @@ class _TemplateIndex:
         return spark.range(1, numPartitions=1).select(F.inline(literal))
 
 
-def _passages(rows: DataFrame, anchors: list[str]) -> DataFrame:
-    """The ``terms`` of each numbered ``passage`` that might match. Most files have no anchor and end here."""
+def _passages(rows: DataFrame, index: _TemplateIndex, min_cosine: float) -> DataFrame:
+    """The ``terms`` of each numbered ``passage`` that might match. Two bounds rule out the rest before any shuffle."""
+    anchors, vocabulary = index.anchors(min_cosine), sorted(index.rarity)
 
     def terms(text: str) -> Column:
         return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
@@ -137,10 +142,17 @@ def _passages(rows: DataFrame, anchors: list[str]) -> DataFrame:
     def anchored(words: Column) -> Column:
         return F.exists(words, lambda word: word.isin(anchors))
 
+    def mostly_known(words: Column) -> Column:
+        """Terms outside the templates only lengthen a vector, and no known term is as rare as they are."""
+        unknown = F.filter(words, lambda word: ~word.isin(vocabulary))
+        most_known = (F.size(words) - F.size(unknown)) * _MAX_SQUARE_PER_USE
+        return most_known >= (most_known + F.size(F.array_distinct(unknown))) * min_cosine**2
+
     whole = F.array(F.when(F.col("file.path").rlike(LICENSE_FILE), F.col("text")))
     passages = F.concat(whole, F.split("text", SENTENCE_END), F.split("text", r"\n"))
     numbered = rows.where(anchored(terms("text"))).select("file", F.posexplode(passages).alias("passage", "words"))
-    return numbered.select("file", "passage", terms("words").alias("terms")).where(anchored(F.col("terms")))
+    worded = numbered.select("file", "passage", terms("words").alias("terms"))
+    return worded.where(anchored(F.col("terms")) & mostly_known(F.col("terms")))
 
 
 def _best_matches(passages: DataFrame, index: _TemplateIndex, min_cosine: float) -> DataFrame:
