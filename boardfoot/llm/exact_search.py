@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardfoot.llm.arrays import matrix_of
+from boardfoot.llm.checkpoints import store
 from boardfoot.llm.tasks import Columns, map_batches, map_cogroups, map_groups
 from boardfoot.llm.vectors import best_hits, finite_vectors, one_per_id, sample_matrix
-from boardfoot.session import pin
+from boardfoot.operators.ranking import rank_all
 
 _ANNULI_PER_PAGE = 16
 _FITTING_ROUNDS = 8
@@ -92,7 +93,7 @@ def build_pivot_index(
     ordered = _in_key_order(vectors, geometry, indexed=True)
     annulus = F.expr(f"position div {annulus_rows}").alias("annulus")
     page = F.expr(f"position div {annulus_rows * _ANNULI_PER_PAGE}").alias("page")
-    entries = pin(ordered.select(page, annulus, "pivot", "distance", "id", "vector"), "pivot-index")
+    entries = store(ordered.select(page, annulus, "pivot", "distance", "id", "vector"), "pivot-index")
     annuli = entries.groupBy("page", "annulus", "pivot").agg(
         F.min("distance").alias("inner"), F.max("distance").alias("outer")
     )
@@ -116,7 +117,7 @@ def search_exact(
     geometry = index.geometry
     asked = one_per_id(_quantised(queries, index.scale, id_column, vector_column))
     ordered = _in_key_order(asked.withColumn("vector", F.slice("vector", 1, geometry.width)), geometry, indexed=False)
-    blocks = pin(ordered.withColumn("block", F.expr(f"position div {block_rows}")), "pivot-queries")
+    blocks = store(ordered.withColumn("block", F.expr(f"position div {block_rows}")), "pivot-queries")
     if _extent(blocks)[2] * geometry.length >= 2.0**63:
         raise ValueError("inner products of these vectors may overflow; choose a smaller scale")
 
@@ -128,8 +129,8 @@ def search_exact(
     home = _home_pages(blocks, index.annuli)
     first_hits = best_hits(search(home, blocks.withColumn("floor", F.lit(int(_NO_SCORE)))), k)
     floors = first_hits.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
-    bounded = pin(blocks.join(floors, "id", "left").fillna({"floor": int(_NO_SCORE)}), "pivot-radii")
-    return best_hits(search(pin(pages_in_reach(bounded, index), "pivot-visits"), bounded), k)
+    bounded = store(blocks.join(floors, "id", "left").fillna({"floor": int(_NO_SCORE)}), "pivot-radii")
+    return best_hits(search(store(pages_in_reach(bounded, index), "pivot-visits"), bounded), k)
 
 
 def pages_in_reach(queries: DataFrame, index: PivotIndex) -> DataFrame:
@@ -154,7 +155,7 @@ def _home_pages(blocks: DataFrame, annuli: DataFrame) -> DataFrame:
     gap = F.greatest(F.col("inner") - F.col("distance"), F.col("distance") - F.col("outer"))
     closeness = F.row_number().over(Window.partitionBy("block", "pivot").orderBy(gap, "page"))
     closest = centres.join(annuli, "pivot").withColumn("closeness", closeness).where("closeness = 1")
-    return pin(closest.select("block", "page").distinct(), "pivot-homes")
+    return store(closest.select("block", "page").distinct(), "pivot-homes")
 
 
 def _search_page(queries: pa.Table, page: pa.Table, geometry: Geometry, k: int) -> Columns:
@@ -192,7 +193,7 @@ def _products(queries: np.ndarray, vectors: np.ndarray, largest: float) -> np.nd
 
 
 def _in_key_order(vectors: DataFrame, geometry: Geometry, indexed: bool) -> DataFrame:
-    """With ``pivot``, ``distance`` and an ascending ``position``. The id splits even a pile of equal vectors."""
+    """With ``pivot``, ``distance`` and ``position``, counted without gaps. The id splits a pile of equal vectors."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -200,9 +201,7 @@ def _in_key_order(vectors: DataFrame, geometry: Geometry, indexed: bool) -> Data
             yield distances.argmin(axis=1), distances.min(axis=1), batch["id"], batch["vector"]
 
     keyed = map_batches(vectors, assign, "pivot int, distance double, id long, vector array<long>")
-    key = "pivot", "distance", "id"
-    ordered = keyed.repartitionByRange(*key).sortWithinPartitions(*key)
-    return ordered.withColumn("position", F.monotonically_increasing_id())
+    return rank_all(keyed, [F.asc("pivot"), F.asc("distance"), F.asc("id")])
 
 
 def _fit_pivots(sample: np.ndarray, length: float, count: int) -> Geometry:
