@@ -83,7 +83,7 @@ def with_text_results(
         for texts in batches:
             for rows in chunk_ranges(texts):
                 yield as_batch(compute(texts[rows])).to_struct_array()
-        _release_memory()
+        release_memory()
 
     # Behind a generator, a later filter on the result can't make the optimizer run the function twice.
     result = free_name(docs, "_result")
@@ -100,7 +100,7 @@ def map_batches(
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(as_batch, compute(batches))
-        _release_memory()
+        release_memory()
 
     return rows.mapInArrow(results, schema)
 
@@ -128,7 +128,7 @@ def map_cogroups(
     return groups.applyInArrow(lambda first, second: pa.Table.from_batches([as_batch(compute(first, second))]), schema)
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """A worker lives on between tasks, and its allocators would keep whatever the hungriest task has needed."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()

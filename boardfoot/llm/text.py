@@ -27,6 +27,8 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # Strings become Python objects for hashing, only so many at a time.
 _HASHED_AT_ONCE = 2**15
 
+_PLANE_POINTS = 2**16
+
 
 @dataclass(frozen=True)
 class Words:
@@ -77,11 +79,13 @@ class Characters:
 @cache
 def character_classes() -> np.ndarray:
     """``LETTER``, ``NUMBER``, ``SPACE`` or ``OTHER`` for every code point."""
-    points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype(np.uint32)
-    each = Characters(pa.array([points.tobytes().decode("utf-32-le")])).between(np.arange(len(points) + 1))
     classes = np.full(sys.maxunicode + 1, OTHER, np.uint8)
-    classes[points[pc.utf8_is_alpha(each).to_numpy(zero_copy_only=False)]] = LETTER
-    classes[points[pc.utf8_is_numeric(each).to_numpy(zero_copy_only=False)]] = NUMBER
+    for first in range(0, len(classes), _PLANE_POINTS):
+        plane = np.arange(first, first + _PLANE_POINTS, dtype=np.uint32)
+        points = plane[(plane < 0xD800) | (plane > 0xDFFF)]
+        each = Characters(pa.array([points.tobytes().decode("utf-32-le")])).between(np.arange(len(points) + 1))
+        classes[points[pc.utf8_is_alpha(each).to_numpy(zero_copy_only=False)]] = LETTER
+        classes[points[pc.utf8_is_numeric(each).to_numpy(zero_copy_only=False)]] = NUMBER
     classes[WHITE_SPACE] = SPACE
     return classes
 

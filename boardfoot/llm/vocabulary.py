@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from boardfoot.llm.checkpoints import store
 from boardfoot.llm.columns import text_of
-from boardfoot.llm.tasks import Columns, map_batches, text_chunks
+from boardfoot.llm.tasks import Columns, map_batches, release_memory, text_chunks
 from boardfoot.llm.text import Words, hash_strings
 
 # Longer words never enter a table, so that its number of words bounds its size in bytes.
@@ -22,6 +22,9 @@ MAX_TABLE_WORD_BYTES = 48
 
 _LEVELS_PER_DOUBLING = 8
 
+# A table is filled with so many words at a time, as the working arrays are several times larger than its slots.
+_INSERTED_AT_ONCE = 2**15
+
 
 def count_words(docs: DataFrame, text_column: str, split: Callable[[pa.Array], Words]) -> DataFrame:
     """Every distinct ``word`` with its exact ``count``, stored in the shared folder.
@@ -59,12 +62,8 @@ class WordTable:
     def __init__(self, words: pa.Array) -> None:
         self._words = words.cast(pa.string())
         self._slots = np.full(2 << len(words).bit_length(), -1, np.int32)
-        pending, slots = np.arange(len(words)), self._home_slots(words)
-        while len(pending):
-            free = self._slots[slots] < 0
-            self._slots[slots[free]] = pending[free]
-            displaced = self._slots[slots] != pending
-            pending, slots = pending[displaced], (slots[displaced] + 1) % len(self._slots)
+        for first in range(0, len(words), _INSERTED_AT_ONCE):
+            self._insert(words.slice(first, _INSERTED_AT_ONCE), first)
 
     def find(self, words: pa.Array) -> np.ndarray:
         """The position of each word among those that the table was built from, or -1."""
@@ -79,6 +78,14 @@ class WordTable:
             pending, slots = pending[~same], (slots[~same] + 1) % len(self._slots)
         return positions
 
+    def _insert(self, words: pa.Array, first: int) -> None:
+        pending, slots = first + np.arange(len(words)), self._home_slots(words)
+        while len(pending):
+            free = self._slots[slots] < 0
+            self._slots[slots[free]] = pending[free]
+            displaced = self._slots[slots] != pending
+            pending, slots = pending[displaced], (slots[displaced] + 1) % len(self._slots)
+
     def _home_slots(self, words: pa.Array) -> np.ndarray:
         return (hash_strings(words) & np.uint64(len(self._slots) - 1)).astype(np.int64)
 
@@ -102,10 +109,17 @@ class WordValues:
 
     @cached_property
     def _unpacked(self) -> tuple[WordTable, pa.Array]:
-        parts = [pa.ipc.open_stream(packed).read_all().cast(self._schema) for packed in self._packed]
-        words, values = (column.combine_chunks() for column in pa.concat_tables([self._schema.empty_table(), *parts]))
+        """Unpacked column by column, so that the rows are never held twice over."""
+        words, values = self._column(0), self._column(1)
+        self._packed.clear()
+        release_memory()
         return WordTable(words), values
 
+    def _column(self, position: int) -> pa.Array:
+        only, kind = pa.ipc.IpcReadOptions(included_fields=[position], use_threads=False), self._schema.types[position]
+        parts = (pa.ipc.open_stream(packed, options=only).read_next_batch()[0] for packed in self._packed)
+        return pa.concat_arrays([pa.array([], kind), *(part.cast(kind) for part in parts)])
+
 
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:

@@ -43,6 +43,11 @@ def test_the_word_table_finds_exactly_its_words(stored, asked):
     assert found.tolist() == [stored.index(word) if word in stored else -1 for word in asked]
 
 
+def test_a_large_word_table_is_filled_in_slices():
+    words = pa.array([f"w{number}" for number in range(100_000)])
+    assert WordTable(words[:70_000]).find(words).tolist() == [*range(70_000), *[-1] * 30_000]
+
+
 def test_the_frequent_words_never_exceed_their_bound(spark):
     rows = [("the", 90), ("x" * 100, 80), ("of", 20), ("tied", 3), ("also", 3)]
     counts = literal_rows(spark, rows, "word string, count long")
