@@ -25,8 +25,13 @@ from boardfoot.sources.files import Folder
 # Texts are worked on in chunks of about this size, which keeps a task's arrays within some tens of megabytes.
 CHUNK_BYTES = 1024 * 1024
 
-# Spark's batches are far larger than a chunk by default, and both the JVM and the worker hold several copies of one.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES
+# These bound an executor's memory outside its heap, which it has to share with its Python workers.
+MEMORY_DEFAULTS = {
+    # Spark's batches are far larger than a chunk by default, and both the JVM and the worker hold several copies.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES),
+    # On a mounted file system, each thread of a vectored read keeps a buffer as large as a row group's texts.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -34,9 +39,10 @@ _SUPPLIED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def prepare_executors(spark: SparkSession) -> None:
-    """Bound Arrow batches unless the session does, and send the library's code unless the executors have it."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    """Apply the ``MEMORY_DEFAULTS`` that the session leaves open, and send the library to executors that lack it."""
+    for key, value in MEMORY_DEFAULTS.items():
+        if all(spark.conf.get(name, None) is None for name in (key, f"spark.hadoop.{key}")):
+            spark.conf.set(key, value)
     package = Path(__file__).parents[1]
     if spark.sparkContext not in _SUPPLIED and not _is_installed_on_executors(spark, package.name):
         content = io.BytesIO()
