@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -49,6 +51,20 @@ def matrix_of(lists: pa.ListArray | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+def compress(batch: pa.RecordBatch) -> bytes:
+    """Many rows as one value, which takes far less room than they would in a shuffle or a broadcast."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def decompress(packed: bytes, positions: Sequence[int] = ()) -> pa.RecordBatch:
+    """The rows that ``compress`` was given, with the columns at these positions, by default all."""
+    options = pa.ipc.IpcReadOptions(included_fields=list(positions), use_threads=False)
+    return pa.ipc.open_stream(packed, options=options).read_next_batch()
+
+
 def scramble(keys: np.ndarray) -> np.ndarray:
     """A bijection of unsigned 64-bit integers in which every bit depends on all others (SplitMix64)."""
     keys = keys + np.uint64(0x9E3779B97F4A7C15)

@@ -21,11 +21,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardfoot.llm.arrays import as_lists, extend_hash, group_sums, owners
+from boardfoot.llm.arrays import as_lists, bounds_of, compress, decompress, extend_hash, group_sums, owners
 from boardfoot.llm.bloom import CountFilter, build_shard, expected_counts, shard_of
 from boardfoot.llm.checkpoints import store
 from boardfoot.llm.columns import text_of
-from boardfoot.llm.tasks import Columns, map_batches, map_cogroups, map_groups, text_chunks
+from boardfoot.llm.tasks import Columns, chunk_ranges, map_batches, map_cogroups, map_groups, text_chunks
 from boardfoot.llm.text import Words, hash_strings, split_words
 from boardfoot.llm.vocabulary import WordValues, count_words, most_frequent
 
@@ -39,8 +39,8 @@ _HALF_WEIGHT_COUNT = 1000.0
 # A task adds up this many chunks before it sends their n-grams, so that a frequent one is sent rarely.
 _CHUNKS_PER_MESSAGE = 8
 
-# When the probes travel, texts are scored in groups of about this many bytes.
-_GROUP_BYTES = 4 * 1024 * 1024
+# When the probes travel, this many chunks ask together, so that a frequent n-gram is asked for rarely.
+_CHUNKS_PER_GROUP = 4
 
 _SCORES = "n_tokens long, score double, n_known long, log_counts double, rare array<struct<word: string, uses: long>>"
 
@@ -200,22 +200,37 @@ def _unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 
 
 def _collect_filter(shards: DataFrame) -> CountFilter:
-    bits = dict(shards.toLocalIterator())
-    ordered = [bits[shard] for shard in range(len(bits))]
-    return CountFilter(b"".join(ordered), [len(shard) for shard in ordered])
+    """Each shard is copied into place as it arrives, so the filter is held only once."""
+    sizes = [size for _, size in sorted(shards.select("shard", F.length("bits")).collect())]
+    whole, bounds = bytearray(sum(sizes)), bounds_of(np.array(sizes))
+    for shard, bits in shards.toLocalIterator():
+        whole[bounds[shard] : bounds[shard + 1]] = bits
+    return CountFilter(whole, sizes)
+
+
+def _needed_keys(texts: pa.Array, order: int) -> np.ndarray:
+    """The sorted keys of all the n-grams that scoring the texts may probe."""
+    chunks = (_ngrams(tokenise(texts[rows]), order) for rows in chunk_ranges(texts))
+    found = np.sort(np.concatenate([keys[whole] for ngrams in chunks for keys, whole in ngrams]))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def _score_at_shards(texts: DataFrame, model: NgramModel, scorer: Broadcast, schema: str) -> DataFrame:
-    """Each group of texts asks the shards once for each of its distinct n-grams, and is scored from the answers."""
+    """Each group of texts asks the shards once for each of its distinct n-grams, and is scored from the answers.
+
+    A group is one compressed row, formed where its texts are read. It is shuffled only once, to meet its answers.
+    """
     order, shard_count = model.order, model.shard_count
-    groups = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _GROUP_BYTES + 1
-    group = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))
-    grouped = store(texts.withColumn("group", group), "ngram-texts")
 
-    def ask(rows: pa.Table) -> Columns:
-        ngrams = _ngrams(tokenise(rows["text"].combine_chunks()), order)
-        shards, keys = _by_shard(shard_count, np.unique(np.concatenate([keys[whole] for keys, whole in ngrams])))
-        return shards, keys, pa.repeat(rows["group"][0], len(shards))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunks in batched(text_chunks(batches), _CHUNKS_PER_GROUP):
+            yield [[compress(pa.concat_batches(chunks))]]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for group, packed in zip(batch["group"], batch["packed"], strict=True):
+                shards, keys = _by_shard(shard_count, _needed_keys(decompress(packed.as_py())["text"], order))
+                yield shards, keys, pa.repeat(group, len(shards))
 
     def answer(questions: pa.Table, shard: pa.Table) -> Columns:
         bits = shard["bits"][0].as_py()
@@ -223,13 +238,15 @@ def _score_at_shards(texts: DataFrame, model: NgramModel, scorer: Broadcast, sch
         levels = [bloom.levels(np.frombuffer(keys, np.uint64)).tobytes() for keys in asked]
         return questions["group"].combine_chunks(), questions["shard"].combine_chunks(), levels
 
-    def score(rows: pa.Table, answers: pa.Table) -> Columns:
-        (chunk,) = rows.combine_chunks().to_batches()
-        asked = np.unique(np.concatenate([keys[whole] for keys, whole in _ngrams(tokenise(chunk["text"]), order)]))
-        levels = _unpack(answers.sort_by("shard")["levels"], np.uint8)
-        return scorer.value.score(chunk, lambda keys: levels[np.searchsorted(asked, keys)])
+    def score(group: pa.Table, answers: pa.Table) -> Columns:
+        rows = decompress(group["packed"][0].as_py())
+        asked, levels = _needed_keys(rows["text"], order), _unpack(answers.sort_by("shard")["levels"], np.uint8)
+        return scorer.value.score(rows, lambda keys: levels[np.searchsorted(asked, keys)])
 
-    questions = map_groups(grouped, ["group"], ask, "shard long, keys binary, group long")
+    # Stored, because a retried task might cut its groups otherwise, and the answers would no longer fit them.
+    numbered = map_batches(texts, pack, "packed binary").withColumn("group", F.monotonically_increasing_id())
+    grouped = store(numbered, "ngram-texts")
+    questions = map_batches(grouped, ask, "shard long, keys binary, group long")
     answers = map_cogroups(questions, model.shards, ["shard"], answer, "group long, shard long, levels binary")
     return map_cogroups(grouped, answers, ["group"], score, schema)
 

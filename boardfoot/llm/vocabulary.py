@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from boardfoot.llm.arrays import compress, decompress
 from boardfoot.llm.checkpoints import store
 from boardfoot.llm.columns import text_of
 from boardfoot.llm.tasks import Columns, map_batches, release_memory, text_chunks
@@ -97,7 +98,7 @@ class WordValues:
     """
 
     def __init__(self, rows: DataFrame) -> None:
-        packed = map_batches(rows.toDF("word", "value"), _compress, "packed binary").collect()
+        packed = map_batches(rows.toDF("word", "value"), _compress_each, "packed binary").collect()
         self._packed = [row.packed for row in packed]
         self._schema = to_arrow_schema(rows.toDF("word", "value").schema.toNullable())
 
@@ -116,14 +117,11 @@ class WordValues:
         return WordTable(words), values
 
     def _column(self, position: int) -> pa.Array:
-        only, kind = pa.ipc.IpcReadOptions(included_fields=[position], use_threads=False), self._schema.types[position]
-        parts = (pa.ipc.open_stream(packed, options=only).read_next_batch()[0] for packed in self._packed)
-        return pa.concat_arrays([pa.array([], kind), *(part.cast(kind) for part in parts)])
+        kind = self._schema.types[position]
+        parts = [decompress(packed, [position])[0].cast(kind) for packed in self._packed]
+        return pa.concat_arrays([pa.array([], kind), *parts])
 
 
-def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _compress_each(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-            writer.write_batch(batch)
-        yield [[sink.getvalue().to_pybytes()]]
+        yield [[compress(batch)]]

@@ -14,6 +14,7 @@ from boardfoot.llm.language_model import score_texts, train_ngram_model
 from boardfoot.llm.queries import language_model_scores
 from tests.llm.corpus import ODD_TEXTS, documents, given_rows, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, data_folder, rows_of
+from tests.test_lost_tasks import unreliable
 
 SENTENCE = "The cat sat on the mat and É looked"
 TRAINING = [*[SENTENCE] * 2000, *(prose(seed, 80) for seed in range(40)), *ODD_TEXTS]
@@ -80,6 +81,16 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, model):
     assert_same_rows(score_texts(docs, model, max_broadcast_bytes=0), score_texts(docs, model))
 
 
+def test_travelling_probes_survive_lost_tasks_over_many_groups_of_odd_rows(spark, model, configure):
+    rows = [*enumerate(ODD_TEXTS), *[(None, SENTENCE)] * 3, *((seed, prose(seed, 50)) for seed in range(60))]
+    docs = documents(spark, rows)
+    expected = score_texts(docs, model).toArrow()
+
+    configure("spark.sql.execution.arrow.maxBytesPerBatch", "500")
+    assert_same_rows(score_texts(unreliable(docs), model, max_broadcast_bytes=0), expected)
+    assert score_texts(documents(spark, []), model, max_broadcast_bytes=0).collect() == []
+
+
 def test_nothing_to_learn_and_nothing_to_score(spark):
     untrained = train_ngram_model(documents(spark, []))
     assert_same_rows(score_texts(documents(spark, [(1, "a b")]), untrained), [(1, 3, 0, 0.0, 0.0)])
