@@ -26,9 +26,13 @@ from boardfoot.llm.arrays import bounds_of, matrix_of, ranges, rows_as_lists
 from boardfoot.llm.checkpoints import store
 from boardfoot.llm.tasks import Columns, map_batches, map_cogroups
 from boardfoot.llm.vectors import best_hits, block_number, finite_vectors, one_per_id, sample_matrix, with_each
+from boardfoot.operators.sizes import shuffle_partitions
 
 SUBSTRING_BITS = 14
 
+# Blocks are not made smaller than this just to have more tasks, as each one needs its own copy of the index.
+_SMALL_BLOCK_ROWS = 1024
+
 _FITTING_ROUNDS = 20
 _HITS = "query_id long, vec_id long, score double"
 
@@ -124,7 +128,7 @@ def search_nearest(
     target_recall: float = 0.97,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    block_rows: int = 1024,
+    block_rows: int = 2**SUBSTRING_BITS,
 ) -> DataFrame:
     """Each query's ``k`` nearest found, or all if fewer: ``query_id``, ``rank``, ``vec_id`` and the cosine ``score``.
 
@@ -133,7 +137,7 @@ def search_nearest(
     ranks every vector, which gives the exact answer to measure recall against.
     """
     asked, hasher = one_per_id(_directed(queries, id_column, vector_column)), index.hasher
-    blocks = max(math.ceil(queries.count() / block_rows), 1)
+    blocks = count_blocks(queries.count(), block_rows, index.shards, shuffle_partitions(queries.sparkSession))
     deviations = math.inf if target_recall >= 1 else NormalDist().inv_cdf(target_recall)
     asking = with_each(asked.withColumn("block", block_number(blocks, "id")), "shard", index.shards)
     stored = with_each(index.entries, "block", blocks)
@@ -141,6 +145,12 @@ def search_nearest(
     return best_hits(hits, k)
 
 
+def count_blocks(queries: int, block_rows: int, shards: int, wanted_tasks: int) -> int:
+    """The index is shuffled once per block, so blocks are full unless the shards alone would give too few tasks."""
+    for_parallelism = min(math.ceil(wanted_tasks / shards), math.ceil(queries / _SMALL_BLOCK_ROWS))
+    return max(math.ceil(queries / block_rows), for_parallelism, 1)
+
+
 def learn_hasher(units: np.ndarray, bits: int) -> Hasher:
     """Iterative quantisation: rotate the principal components so that the vectors lie near the corners of a cube.
 

@@ -10,7 +10,14 @@ import numpy as np
 import pytest
 
 from boardfoot.llm.exact_search import build_pivot_index, pages_in_reach, search_exact
-from boardfoot.llm.hamming_search import SUBSTRING_BITS, MultiIndex, build_hamming_index, learn_hasher, search_nearest
+from boardfoot.llm.hamming_search import (
+    SUBSTRING_BITS,
+    MultiIndex,
+    build_hamming_index,
+    count_blocks,
+    learn_hasher,
+    search_nearest,
+)
 from boardfoot.llm.queries import nearest_neighbours, top_inner_products
 from boardfoot.llm.vectors import recall
 from boardfoot.plain_sql import plain_sql
@@ -119,6 +126,19 @@ def test_nearest_neighbours_over_shards_and_blocks_reach_the_recall(spark):
     assert_same_rows(search_nearest(index, queries, target_recall=1), exact)
 
 
+@pytest.mark.parametrize(
+    ("queries", "shards", "blocks"), [(0, 1, 1), (2000, 7, 2), (20_000, 62, 4), (2_000_000, 6104, 123)]
+)
+def test_query_blocks_are_small_only_while_tasks_are_few(queries, shards, blocks):
+    assert count_blocks(queries, 2**SUBSTRING_BITS, shards, wanted_tasks=200) == blocks
+
+
+def test_the_size_of_query_blocks_changes_no_neighbour(spark):
+    rows = clustered(600, 16, spread=1.0)
+    index, queries = build_hamming_index(vectors(spark, rows), shard_rows=200), vectors(spark, rows[::20])
+    assert_same_rows(search_nearest(index, queries, block_rows=7), search_nearest(index, queries))
+
+
 def test_nearest_neighbours_on_odd_rows_are_all_candidates(spark):
     table = vectors(spark, [*ODD, *UNUSABLE, (6, [0.0, 0.0]), (7, []), (8, [3e300, 4e300]), (9, [0.0, 1e-300])])
     rows = [*ODD, (8, [3.0, 4.0]), (9, [0.0, 1.0])]
