@@ -33,7 +33,7 @@ class Docs:
 NO_DOCS = Docs()
 
 _FOLDER = "stored_folder"
-_INDEX_DOCS = Docs("Current and superseded folders together; query the view without the suffix __folders instead")
+_INDEX_DOCS = Docs("Current and superseded folders together; query the view named as before __folders instead")
 
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
@@ -62,7 +62,7 @@ def register(
     described = StructType([_described(column, docs) for column in schema])
     if len(folders) > 1 or grows or kind == "VIEW":
         if len(folders) > 1 or grows:
-            query = _select_from_folders(spark, f"{name}__folders", home, folders, schema)
+            query = _select_from_folders(spark, name, home, folders, schema)
         else:
             # Unlike a partition, a table's own location respects the log of a stream that writes there.
             register(spark, f"{name}__folder", home, folders, schema, NO_DOCS, grows=False)
@@ -97,15 +97,17 @@ def _repoint_table(spark: SparkSession, name: str, folder: str, docs: Docs) -> N
         spark.sql(f"ALTER TABLE {name} SET {_clauses(Docs(tags=docs.tags))}")
 
 
-def _select_from_folders(spark: SparkSession, index: str, home: str, folders: Sequence[str], schema: StructType) -> str:
-    """Add the folders as partitions of the external table ``index``, and return a query of just these."""
-    if _kind_of(spark, index) and spark.table(index).drop(_FOLDER).schema != schema:
-        spark.sql(f"DROP TABLE {index}")
+def _select_from_folders(spark: SparkSession, name: str, home: str, folders: Sequence[str], schema: StructType) -> str:
+    """Add the folders as partitions of an external table, and return a query of just these.
+
+    Each schema has a table of its own, so the present view keeps working until it is replaced.
+    """
+    index = f"{name}__folders_{_digest(schema.json())}"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {index} ({schema.toDDL()}, {_FOLDER} string) USING parquet"
         f" PARTITIONED BY ({_FOLDER}) LOCATION {_text(home)} {_clauses(_INDEX_DOCS)}"
     )
-    labels = {folder: _text(hashlib.sha256(folder.encode()).hexdigest()[:16]) for folder in folders}
+    labels = {folder: _text(_digest(folder)) for folder in folders}
     partitions = (f"PARTITION ({_FOLDER} = {label}) LOCATION {_text(folder)}" for folder, label in labels.items())
     spark.sql(f"ALTER TABLE {index} ADD IF NOT EXISTS {' '.join(partitions)}")
     return f"SELECT * EXCEPT ({_FOLDER}) FROM {index} WHERE {_FOLDER} IN ({', '.join(labels.values())})"
@@ -123,6 +125,10 @@ def _clauses(docs: Docs) -> str:
     return f"{comment} TBLPROPERTIES ({tags})" if tags else comment
 
 
+def _digest(value: str) -> str:
+    return hashlib.sha256(value.encode()).hexdigest()[:16]
+
+
 def _text(value: str) -> str:
     escaped = value.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

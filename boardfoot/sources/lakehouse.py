@@ -236,7 +236,7 @@ class Table:
     def append(self, rows: DataFrame, docs: Docs = NO_DOCS) -> None:
         """Add rows, creating the table if need be."""
         base = self.current()
-        self.publish([*base.folders, *self.stage(rows)], rows.schema, docs, base.notes, base)
+        self.publish([*base.folders, *self.stage(rows)], rows.schema, docs, {**base.notes, "appended": True}, base)
 
     def document(self, docs: Docs) -> None:
         """Add descriptions or tags. They outlive later refreshes."""
@@ -287,7 +287,7 @@ class Table:
         """Point the table's catalog entry at a version."""
         self.lakehouse.create_namespace(self.layer)
         home, *folders = map(self.lakehouse.root.url_of, (self.home, *version.folders))
-        grows = "batch" in version.notes or "=" in version.folders[0]
+        grows = "batch" in version.notes or "appended" in version.notes or "=" in version.folders[0]
         catalog.register(self.spark, self.sql_name, home, folders, version.schema, version.docs, grows)
 
     def _has_version(self, number: int) -> bool:

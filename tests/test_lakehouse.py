@@ -150,6 +150,23 @@ def test_a_catalog_view_is_never_dropped_for_a_table(spark, lakehouse):
     assert (spark.catalog.getTable(table.sql_name).tableType, ids(spark.table(table.sql_name))) == ("VIEW", [5])
 
 
+def test_sql_readers_can_query_at_every_step_of_an_append_or_a_new_column(spark, lakehouse, monkeypatch):
+    table, run, seen = lakehouse.table("ops.numbers"), spark.sql, []
+    table.append(spark.range(1))
+
+    def run_and_read(statement):
+        result = run(statement)
+        seen.append(tuple(ids(spark.table(table.sql_name))))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_read)
+    table.append(spark.range(1, 2))
+    table.append(spark.range(2, 3).selectExpr("id", "'new' AS note"))
+
+    assert list(dict.fromkeys(seen)) == [(0,), (0, 1), (0, 1, 2)]
+    assert_same_rows(spark.table(table.sql_name), [(0, None), (1, None), (2, "new")])
+
+
 @pytest.mark.parametrize("name", ["numbers", "platinum.numbers", "gold.../escape", "gold.a b"])
 def test_table_names_are_checked(lakehouse, name):
     with pytest.raises(ValueError, match="layer.table"):
