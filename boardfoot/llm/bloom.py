@@ -3,6 +3,9 @@
 A count is quantised to a level on a logarithmic scale, and the events (key, 1) to (key, level) are inserted. Reading
 probes the levels in turn until one is absent. A level is never too low, and each level too high is about fifty times
 rarer than the one before.
+
+A key's upper half chooses its shard, and within the shard its lower half, the fingerprint, stands for it. So only
+fingerprints need to travel. In a shard of a million keys they collide some eighty times less often than probes err.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import numpy as np
 from boardfoot.llm.arrays import bounds_of, scramble
 
 BITS_PER_EVENT = 10
+FINGERPRINT = np.uint32
 
 # An event sets this many bits of one 64-bit word, so a probe costs one memory access.
 _BITS_SET = 5
@@ -38,7 +42,7 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """The bits for distinct keys and their counts. Their number follows the events, so the error rate is constant."""
+    """The bits for distinct keys, or fingerprints, and their counts: enough of them for a constant error rate."""
     levels = quantise(counts)
     words = np.zeros(int(levels.sum()) * BITS_PER_EVENT // 64 + 1, np.uint64)
     for level in count(1):
@@ -57,7 +61,7 @@ class CountFilter:
         self._starts = bounds_of(self._words)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The quantised count of each key."""
+        """The quantised count of each key. A filter of a single shard also takes fingerprints."""
         words, shards = np.frombuffer(self._bits, np.uint64), shard_of(keys, len(self._words))
         levels, pending = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         for level in range(1, _TOP_LEVEL + 1):
@@ -70,7 +74,7 @@ class CountFilter:
 
 
 def _event_bits(keys: np.ndarray, level: int, words: np.ndarray | np.uint64) -> tuple[np.ndarray, np.ndarray]:
-    hashes = scramble(keys ^ np.uint64(level))
+    hashes = scramble(keys.astype(FINGERPRINT) | np.uint64(level << 32))
     masks = np.zeros(len(keys), np.uint64)
     for bit in range(_BITS_SET):
         masks |= np.uint64(1) << ((hashes >> np.uint64(6 * bit)) & np.uint64(63))

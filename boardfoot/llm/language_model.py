@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardfoot.llm.arrays import as_lists, bounds_of, compress, decompress, extend_hash, group_sums, owners
-from boardfoot.llm.bloom import CountFilter, build_shard, expected_counts, shard_of
+from boardfoot.llm.bloom import FINGERPRINT, CountFilter, build_shard, expected_counts, shard_of
 from boardfoot.llm.checkpoints import store
 from boardfoot.llm.columns import text_of
 from boardfoot.llm.tasks import Columns, chunk_ranges, map_batches, map_cogroups, map_groups, text_chunks
@@ -83,7 +83,7 @@ def train_ngram_model(
                 yield _count_messages(*np.unique(np.concatenate(found), return_counts=True), shard_count)
 
     def build(messages: pa.Table) -> Columns:
-        keys, counts = _unpack(messages["keys"], np.uint64), _unpack(messages["counts"], np.float32)
+        keys, counts = _unpack(messages["keys"], FINGERPRINT), _unpack(messages["counts"], np.float32)
         distinct_keys, index = np.unique(keys, return_inverse=True)
         return [messages["shard"][0].as_py()], [build_shard(distinct_keys, np.bincount(index, counts))]
 
@@ -190,9 +190,10 @@ def _count_messages(keys: np.ndarray, counts: np.ndarray, shard_count: int) -> C
 
 
 def _by_shard(shard_count: int, sorted_keys: np.ndarray, *values: np.ndarray) -> Columns:
-    """One row per shard, with its keys and their values packed as bytes."""
+    """One row per shard, with the fingerprints of its keys and their values packed as bytes."""
     shards, firsts = np.unique(shard_of(sorted_keys, shard_count), return_index=True)
-    return shards, *([part.tobytes() for part in np.split(array, firsts)[1:]] for array in (sorted_keys, *values))
+    arrays = sorted_keys.astype(FINGERPRINT), *values
+    return shards, *([part.tobytes() for part in np.split(array, firsts)[1:]] for array in arrays)
 
 
 def _unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -235,7 +236,7 @@ def _score_at_shards(texts: DataFrame, model: NgramModel, scorer: Broadcast, sch
     def answer(questions: pa.Table, shard: pa.Table) -> Columns:
         bits = shard["bits"][0].as_py()
         bloom, asked = CountFilter(bits, [len(bits)]), questions["keys"].to_pylist()
-        levels = [bloom.levels(np.frombuffer(keys, np.uint64)).tobytes() for keys in asked]
+        levels = [bloom.levels(np.frombuffer(keys, FINGERPRINT)).tobytes() for keys in asked]
         return questions["group"].combine_chunks(), questions["shard"].combine_chunks(), levels
 
     def score(group: pa.Table, answers: pa.Table) -> Columns:

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from boardfoot.llm.bloom import CountFilter, build_shard, expected_counts, quantise, shard_of
+from boardfoot.llm.bloom import FINGERPRINT, CountFilter, build_shard, expected_counts, quantise, shard_of
 from boardfoot.llm.language_model import score_texts, train_ngram_model
 from boardfoot.llm.queries import language_model_scores
 from tests.llm.corpus import ODD_TEXTS, documents, given_rows, prose, with_clashing_columns, words_of
@@ -65,6 +65,14 @@ def test_filter_levels_are_never_too_low_and_seldom_too_high():
     assert quantise(np.array([0, 1, 2, 3, 4, 7, 8])).tolist() == [0, 1, 2, 2, 3, 3, 4]
 
 
+def test_within_a_shard_a_fingerprint_stands_for_its_key():
+    keys, counts = np.random.default_rng(2).integers(2**64, size=1000, dtype=np.uint64), np.arange(1000)
+    bits = build_shard(keys.astype(FINGERPRINT), counts)
+    bloom = CountFilter(bits, [len(bits)])
+    assert bits == build_shard(keys, counts)
+    assert bloom.levels(keys.astype(FINGERPRINT)).tolist() == bloom.levels(keys).tolist()
+
+
 def test_scores_follow_the_exact_model_and_the_baseline_is_exact(spark, model):
     rows = [*enumerate(SCORED), (0, SENTENCE), (None, "the")]
     found = score_texts(with_clashing_columns(documents(spark, rows)), model, max_shared_words=12).toArrow()
