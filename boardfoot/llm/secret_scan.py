@@ -1,8 +1,8 @@
 """Finding and masking credentials in texts.
 
-Three patterns catch secrets by their shape. Every other long run of key-like characters is judged by two character
-Markov models, one of random strings and one of ordinary identifiers: it is a secret if the first explains it much
-better than the second.
+Three patterns catch secrets by their shape. Every long run of key-like characters is also searched with two character
+Markov models, one of random strings and one of ordinary identifiers: a stretch of it is a secret if the first explains
+it much better than the second, whatever name or path stands around it.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,13 @@ SHAPES = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 
-# The characters that keys are written in, and the runs of them that the models judge.
+# The characters that keys are written in, the length of the shortest key, and the runs that the models search.
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+MIN_KEY_LENGTH = 16
+CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{MIN_KEY_LENGTH},}}"
+
+# What a run divides into: the sides of an assignment, the steps of a path, and single words.
+_SIDE, _STEP, _WORD = re.compile(r"[^=]+(?:=+$)?"), re.compile(r"[^=/]+"), re.compile(r"[^=/_-]+")
 
 # Words that are common in source code, paths and addresses, so that identifiers are known even to a prose corpus.
 CODE_WORDS = """
@@ -65,10 +70,14 @@ class RandomnessModel:
 
     log_ratios: np.ndarray
 
+    def bits(self, value: str) -> np.ndarray:
+        """The log-likelihood ratio of each character but the first, in a string over ``ALPHABET``."""
+        symbols = _SYMBOLS[np.frombuffer(value.encode(), np.uint8)]
+        return self.log_ratios[symbols[:-1], symbols[1:]]
+
     def bits_per_character(self, value: str) -> float:
         """The mean log-likelihood ratio of a string over ``ALPHABET``; positive if it looks random."""
-        symbols = _SYMBOLS[np.frombuffer(value.encode(), np.uint8)]
-        return float(self.log_ratios[symbols[:-1], symbols[1:]].mean())
+        return float(self.bits(value).mean())
 
 
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
@@ -109,9 +118,10 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end`` of each span, in code points, ordered by start.
 
-    Spans of different kinds may overlap. A run gets a span of kind ``random`` if it scores at least ``min_bits`` per
-    character and no other span covers it. Whole texts are scanned, and a null or empty one has no spans. Every row
-    stays, repeated ones too, and a column already named ``secrets`` is replaced.
+    Spans of different kinds may overlap. A stretch of ``MIN_KEY_LENGTH`` or more characters, anywhere in a run, gets a
+    span of kind ``random`` if it scores at least ``min_bits`` per character and no other span covers it. Whole texts
+    are scanned, and a null or empty one has no spans. Every row stays, repeated ones too, and a column already named
+    ``secrets`` is replaced.
     """
     return with_text_results(docs, text_column, lambda texts: [_scan(texts, model, min_bits)], f"secrets {SPANS}")
 
@@ -144,12 +154,55 @@ def _scan(texts: pa.Array, model: RandomnessModel, min_bits: float) -> list[list
                     covered[row] = np.zeros(len(match.string), bool)
                 covered[row][slice(*match.span())] = True
     for row, match in _matches(texts, CANDIDATE):
-        known = row in covered and covered[row][slice(*match.span())].all()
-        if not known and _is_varied(match[0]) and model.bits_per_character(match[0]) >= min_bits:
-            spans[row].append(("random", *match.span()))
+        for first, beyond in _random_stretches(match[0], model, min_bits):
+            start, end = match.start() + first, match.start() + beyond
+            if not (row in covered and covered[row][start:end].all()):
+                spans[row].append(("random", start, end))
     return [sorted(found, key=lambda span: (span[1], KINDS.index(span[0]))) for found in spans]
 
 
+def _random_stretches(run: str, model: RandomnessModel, min_bits: float) -> list[tuple[int, int]]:
+    """The start and end of what looks random in a run: all of it, pieces between separators, or any other stretch."""
+    surplus = np.concatenate(([0], np.cumsum(model.bits(run) - min_bits)))
+
+    def is_random(start: int, end: int) -> bool:
+        return end - start >= MIN_KEY_LENGTH and surplus[end - 1] >= surplus[start] and _is_varied(run[start:end])
+
+    if is_random(0, len(run)):
+        return [(0, len(run))]
+    if (surplus[MIN_KEY_LENGTH - 1 :] < np.minimum.accumulate(surplus[: 1 - MIN_KEY_LENGTH])).all():
+        return []
+    flagged = np.zeros(len(run), bool)
+    pieces = (piece.span() for pattern in (_SIDE, _STEP, _WORD) for piece in pattern.finditer(run))
+    best = (stretch for side in _SIDE.finditer(run) for stretch in _best_stretches(surplus, *side.span()))
+    for start, end in chain(pieces, best):
+        if is_random(start, end):
+            flagged[start:end] = True
+    # The ends of a key may look ordinary by chance, so a word is never flagged in part.
+    for word in _WORD.finditer(run):
+        flagged[slice(*word.span())] = flagged[slice(*word.span())].any()
+    edges = np.flatnonzero(np.diff(flagged, prepend=False, append=False)).tolist()
+    return list(zip(edges[::2], edges[1::2], strict=True))
+
+
+def _best_stretches(surplus: np.ndarray, first: int, beyond: int) -> Iterator[tuple[int, int]]:
+    """The maximum-sum segments of a key's length or more between two places, by Kadane's scan of a running total."""
+    while True:
+        start, best, most = first, None, 0.0
+        for end in range(first + MIN_KEY_LENGTH, beyond + 1):
+            if surplus[end - MIN_KEY_LENGTH] < surplus[start]:
+                start = end - MIN_KEY_LENGTH
+            gain = surplus[end - 1] - surplus[start]
+            if gain >= most:
+                best, most = (start, end), gain
+            elif best and gain < 0:
+                break
+        if not best:
+            return
+        yield best
+        first = best[1]
+
+
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
     """Arrow finds the few texts that match at all, so that only those become Python strings."""
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():

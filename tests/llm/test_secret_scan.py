@@ -50,6 +50,32 @@ def test_the_models_tell_unseen_keys_from_unseen_identifiers(model):
     assert not any(model.bits_per_character(name) >= 0.75 for name in names)
 
 
+@pytest.mark.parametrize(
+    ("setting", "length"),
+    [
+        ("{}", 16),
+        ("STRIPE_SECRET_KEY={}", 24),
+        ("AWS_SECRET_ACCESS_KEY={}", 24),
+        ("azure_storage_account_key={}", 32),
+        ("https://example.com/services/hooks/{}/messages", 32),
+        ("defaultconnectionstring{}backgroundworker", 24),
+    ],
+)
+def test_a_key_is_found_whatever_stands_around_it(spark, model, setting, length):
+    # The keys are made up for the test.
+    draw, start = random.Random(2), setting.index("{")
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=length)) for _ in range(200)]
+    found = find_secrets(documents(spark, enumerate(map(setting.format, keys))), model).collect()
+    whole = [any(span.start <= start and start + length <= span.end for span in row.secrets) for row in found]
+    assert sum(whole) >= 0.97 * len(keys)
+
+
+def test_every_key_in_a_run_is_masked_and_the_names_stay(spark, model):
+    setting = "background_connection_string={0}=default_configuration_directory_manager={0}"
+    masked = mask_secrets(documents(spark, [(1, setting.format(RANDOM))]), model)
+    assert masked.first().text == setting.format("[SECRET]")
+
+
 def test_the_labels_decide_what_counts_as_random(spark):
     rows = [("abababab", True), ("cdcdcdcd", False), ("é", True), (None, True), ("cdcd" * 99, None)] * 50
     model = train_randomness_model(literal_rows(spark, rows, "value string, is_secret boolean"))
