@@ -1,8 +1,9 @@
 """Finding the licence of every file, with DataFrame functions only.
 
 Each line and each sentence of a file, and a licence file as a whole, is a sparse TF-IDF vector that is compared by
-cosine with the templates through a join on their terms. A file that states no licence inherits that of the nearest
-directory above it with a licence file.
+cosine with the templates through a join on their terms. So is each window of about a template's length within a
+sentence, which finds a notice among other words. A file that states no licence inherits that of the nearest directory
+above it with a licence file.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from boardfoot.operators.sizes import broadcast_if_small
 
 # A term is a word or a version number.
 TERM = r"[a-z0-9]+(?:\.[0-9]+)?"
+_NUMBER = r"^v?[0-9]"
 
 SENTENCE_END = r"[.!?]\s+(?![0-9]\.[0-9])|\n[^\p{L}\p{N}\n]*\n"
 
@@ -36,6 +38,9 @@ MAX_TEMPLATE_TERMS = 500_000
 # A match must also have this share of its template's terms, or one rare word, such as the German "mit", would do.
 _MIN_COVERAGE = 0.6
 
+# A window is compared with the templates that are at most this many terms shorter or longer.
+_WINDOW_SLACK = 1
+
 # The squared frequency weight of a term that is used n times, (1 + ln n) ** 2, is at most this times n.
 _MAX_SQUARE_PER_USE = 1.5
 
@@ -55,8 +60,8 @@ def scan_licenses(
 
     ``origin`` is ``own`` for a licence stated anywhere in the file's whole text, and ``inherited`` for one from a
     licence file in its directory or the nearest above. Without either, these four columns are null. ``templates`` are
-    pairs of licence and text. The highest cosine wins, then the earlier passage, then the licence's name; the
-    ``FALLBACKS`` only count where nothing else matches.
+    pairs of licence and text. A whole passage wins over a window, which may merely mention a licence; then the highest
+    cosine, the earlier passage and the licence's name decide. The ``FALLBACKS`` only count where nothing else matches.
 
     A null or empty text states nothing but may inherit. A null path is in no directory. Every row is returned, and rows
     that share id and path are read as one file. Other columns are ignored, and no rows give no rows.
@@ -90,6 +95,7 @@ class _TemplateIndex:
     vectors: list[tuple[str, dict[str, float]]]
     rarity: dict[str, float]
     unknown_rarity: float
+    lengths: list[int]
 
     @classmethod
     def of(cls, templates: Sequence[tuple[str, str]]) -> _TemplateIndex:
@@ -105,16 +111,24 @@ class _TemplateIndex:
             length = math.hypot(*weights.values())
             return {term: weight / length for term, weight in weights.items()}
 
-        return cls([(name, unit_vector(terms)) for name, terms in counted], rarity, unknown)
+        vectors = [(name, unit_vector(terms)) for name, terms in counted]
+        return cls(vectors, rarity, unknown, [terms.total() for _, terms in counted])
+
+    @property
+    def widths(self) -> list[int]:
+        """The numbers of terms that windows have, in ascending order."""
+        slack = range(-_WINDOW_SLACK, _WINDOW_SLACK + 1)
+        return sorted({max(length + extra, 1) for length in self.lengths for extra in slack}) or [1]
 
-    def anchors(self, min_cosine: float) -> list[str]:
+    def anchors(self, min_cosine: float, by_rarity: bool = False) -> list[str]:
         """Terms of which every match has one: without them, too little of any template is left for a match.
 
-        Long terms are taken first, as they are the least likely in ordinary text.
+        Long terms are taken first, as they are the least likely in ordinary text, or else those of the fewest licences.
         """
         chosen: set[str] = set()
+        merit = self.rarity.get if by_rarity else len
         for _, vector in self.vectors:
-            rest = sorted(vector.keys() - chosen, key=lambda term: (len(term), term))
+            rest = sorted(vector.keys() - chosen, key=lambda term: (merit(term), len(term), term))
             needed = max(len(vector) * _MIN_COVERAGE, 1)
             while len(rest) >= needed and math.hypot(*(vector[term] for term in rest)) >= min_cosine - 1e-6:
                 chosen.add(rest.pop())
@@ -124,52 +138,130 @@ class _TemplateIndex:
         """The inverted index: each ``term`` with its ``rarity`` and its weights in the ``templates`` that have it."""
         entries = {term: {"term": term, "rarity": rarity, "templates": []} for term, rarity in self.rarity.items()}
         for number, (_, vector) in enumerate(self.vectors):
+            template = {
+                "template": number,
+                "size": len(vector),
+                "extent": self.lengths[number],
+                "letters": sum(map(len, vector)),
+                "numbers": sum(bool(re.search(_NUMBER, term)) for term in vector),
+            }
             for term, weight in vector.items():
-                entries[term]["templates"].append({"template": number, "size": len(vector), "share": weight})
-        posting = "struct<template: int, size: int, share: double>"
+                entries[term]["templates"].append({**template, "share": weight})
+        posting = "struct<template: int, size: int, extent: int, letters: int, numbers: int, share: double>"
         schema = f"array<struct<term: string, rarity: double, templates: array<{posting}>>>"
         literal = F.from_json(F.lit(json.dumps([entries[term] for term in sorted(entries)])), schema)
         return spark.range(1, numPartitions=1).select(F.inline(literal))
 
 
+def _terms(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
+
+
+def _anchored(terms: Column, index: _TemplateIndex, min_cosine: float, by_rarity: bool = False) -> Column:
+    anchors = index.anchors(min_cosine, by_rarity)
+    return F.exists(terms, lambda term: term.isin(anchors))
+
+
+def _may_hold_match(terms: Column, index: _TemplateIndex, min_cosine: float) -> Column:
+    return _anchored(terms, index, min_cosine) & _anchored(terms, index, min_cosine, by_rarity=True)
+
+
+def _mostly_known(terms: Column, index: _TemplateIndex, min_cosine: float) -> Column:
+    """Terms outside the templates only lengthen a vector, and no known term is as rare as they are."""
+    unknown = F.filter(terms, lambda term: ~term.isin(sorted(index.rarity)))
+    most_known = (F.size(terms) - F.size(unknown)) * _MAX_SQUARE_PER_USE
+    return most_known >= (most_known + F.size(F.array_distinct(unknown))) * min_cosine**2
+
+
+def _with_wording(passages: DataFrame) -> DataFrame:
+    """Passages with the same ``wording`` have the same matches."""
+    return passages.withColumn("wording", F.unhex(F.md5(F.concat_ws(" ", F.col("windowed").cast("string"), "terms"))))
+
+
 def _passages(rows: DataFrame, index: _TemplateIndex, min_cosine: float) -> DataFrame:
-    """The ``terms`` of each numbered ``passage`` that might match. Two bounds rule out the rest before any shuffle."""
-    anchors, vocabulary = index.anchors(min_cosine), sorted(index.rarity)
+    """The ``terms`` of each numbered ``passage`` that might match. Two bounds rule out the rest before any shuffle.
 
-    def terms(text: str) -> Column:
-        return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
+    A sentence also comes in blocks that are yet to be ``windowed``. They overlap, so that each window lies within one.
+    """
 
-    def anchored(words: Column) -> Column:
-        return F.exists(words, lambda word: word.isin(anchors))
+    def labelled(texts: Column, is_sentence: bool) -> Column:
+        return F.transform(texts, lambda text: F.struct(text.alias("words"), F.lit(is_sentence).alias("is_sentence")))
 
-    def mostly_known(words: Column) -> Column:
-        """Terms outside the templates only lengthen a vector, and no known term is as rare as they are."""
-        unknown = F.filter(words, lambda word: ~word.isin(vocabulary))
-        most_known = (F.size(words) - F.size(unknown)) * _MAX_SQUARE_PER_USE
-        return most_known >= (most_known + F.size(F.array_distinct(unknown))) * min_cosine**2
+    def form(terms: Column, windowed: bool) -> Column:
+        return F.struct(terms.alias("terms"), F.lit(windowed).alias("windowed"))
 
     whole = F.array(F.when(F.col("file.path").rlike(LICENSE_FILE), F.col("text")))
-    passages = F.concat(whole, F.split("text", SENTENCE_END), F.split("text", r"\n"))
-    numbered = rows.where(anchored(terms("text"))).select("file", F.posexplode(passages).alias("passage", "words"))
-    worded = numbered.select("file", "passage", terms("words").alias("terms"))
-    return worded.where(anchored(F.col("terms")) & mostly_known(F.col("terms")))
+    sentences, lines = F.split("text", SENTENCE_END), F.split("text", r"\n")
+    passages = F.concat(labelled(whole, False), labelled(sentences, True), labelled(lines, False))
+    anchored = rows.where(_anchored(_terms("text"), index, min_cosine))
+    numbered = anchored.select("file", F.posexplode(passages).alias("passage", "part"))
+    worded = numbered.select("file", "passage", "part.is_sentence", _terms("part.words").alias("terms"))
+
+    terms, step = F.col("terms"), index.widths[-1]
+    promising = _may_hold_match(terms, index, min_cosine)
+    starts = F.sequence(F.lit(1), F.greatest(F.size(terms), F.lit(1)), F.lit(step))
+    blocks = F.transform(starts, lambda start: form(F.slice(terms, start, 2 * step - 1), True))
+    forms = F.concat(F.array(form(terms, False)), F.when(F.col("is_sentence"), blocks).otherwise(F.array()))
+    formed = worded.select("file", "passage", F.inline(F.when(promising, forms)))
+    return formed.where(F.when(F.col("windowed"), promising).otherwise(_mostly_known(terms, index, min_cosine)))
+
+
+def _windows(blocks: DataFrame, index: _TemplateIndex, min_cosine: float) -> DataFrame:
+    """The ``terms`` of each window around an anchor that starts in the first half of a block and might match."""
+    terms, start, step = F.col("terms"), F.col("start"), index.widths[-1]
+    promising = _may_hold_match(terms, index, min_cosine)
+    started = blocks.withColumn("start", F.explode(F.sequence(F.lit(1), F.least(F.size(terms), F.lit(step)))))
+    widest = started.select("source", "windowed", F.slice(terms, start, step).alias("terms")).where(promising)
+    widths = F.filter(F.lit(index.widths), lambda width: width <= F.size(terms))
+    windows = widest.withColumn("terms", F.explode(F.transform(widths, lambda width: F.slice(terms, 1, width))))
+    return windows.where(promising & _mostly_known(terms, index, min_cosine))
 
 
 def _best_matches(passages: DataFrame, index: _TemplateIndex, min_cosine: float) -> DataFrame:
     """Each ``file`` that states a licence, with its best ``match``. A passage that many files share is scored once."""
-    worded = store(passages.withColumn("wording", F.unhex(F.md5(F.array_join("terms", " ")))), "license-passages")
-    wordings = worded.select("wording", "terms").dropDuplicates(["wording"])
-    counts = wordings.select("wording", F.explode("terms").alias("term")).groupBy("wording", "term").count()
+    worded = store(_with_wording(passages), "license-passages")
+    sources = worded.select(F.col("wording").alias("source"), "windowed", "terms").dropDuplicates(["source"])
+    # Spread by hand: the blocks are so small that Spark would cut all their windows in one task.
+    tasks = passages.sparkSession.sparkContext.defaultParallelism
+    blocks = store(sources.where("windowed").repartition(tasks, "source"), "license-blocks")
+    stretches = sources.where("NOT windowed").unionByName(_windows(blocks, index, min_cosine))
+    candidates = store(_with_wording(stretches), "license-candidates")
+    scored = store(_best_templates(candidates, index, min_cosine), "license-wordings")
+
+    matched = candidates.join(broadcast_if_small(scored), "wording").select(F.col("source").alias("wording"), "best")
+    best = store(matched.groupBy("wording").agg(F.min("best").alias("best")), "license-sources")
+    return _best_per_file(worded, best)
+
+
+def _best_per_file(worded: DataFrame, best: DataFrame) -> DataFrame:
+    rank = "best.weakness", "best.windowed", "best.loss", "passage"
+    match = F.struct(*rank, "best.license", "best.score", "file.path")
+    return worded.join(broadcast_if_small(best), "wording").groupBy("file").agg(F.min(match).alias("match"))
+
+
+def _best_templates(candidates: DataFrame, index: _TemplateIndex, min_cosine: float) -> DataFrame:
+    """Each ``wording`` that matches a template, with the ``best`` such match."""
+    width = F.when(F.col("windowed"), F.size("terms")).alias("width")
+    wordings = candidates.select("wording", width, "terms").dropDuplicates(["wording"])
+    uses = wordings.select("wording", "width", F.explode("terms").alias("term"))
+    counts = uses.groupBy("wording", "width", "term").count()
     weight = (1 + F.log("count")) * F.coalesce("rarity", F.lit(index.unknown_rarity))
-    postings = F.broadcast(index.postings(passages.sparkSession))
+    postings = F.broadcast(index.postings(candidates.sparkSession))
     vectors = counts.join(postings, "term", "left").withColumn("weight", weight)
 
     lengths = vectors.groupBy("wording").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    shared_terms = vectors.select("wording", "weight", F.inline("templates"))
+    shared_terms = vectors.select("wording", "width", "term", "weight", F.inline("templates"))
+    whole, fitting = F.isnull("width"), F.abs(F.col("width") - F.col("extent")) <= _WINDOW_SLACK
+    # A window is blind to the words beside it. So short words alone won't do, as in "under the MIT dome", and it must
+    # have its template's version, as another one may follow.
+    spelled_out = F.sum(F.length("term")) >= F.col("letters") * _MIN_COVERAGE
+    telling = spelled_out & (F.count_if(F.col("term").rlike(_NUMBER)) == F.col("numbers"))
+    product = F.sum(F.col("weight") * F.col("share"))
     products = (
-        shared_terms.groupBy("wording", "template", "size")
-        .agg(F.sum(F.col("weight") * F.col("share")).alias("product"), F.count("*").alias("shared"))
-        .where(F.col("shared") >= F.col("size") * _MIN_COVERAGE)
+        shared_terms.where(whole | fitting)
+        .groupBy("wording", "width", "template", "size", "letters", "numbers")
+        .agg(product.alias("product"), F.count("*").alias("shared"), telling.alias("telling"))
+        .where((F.col("shared") >= F.col("size") * _MIN_COVERAGE) & (whole | F.col("telling")))
     )
     # Rounded, so that the order of summation can't break a tie.
     cosines = products.join(lengths, "wording").withColumn("score", F.round(F.col("product") / F.col("length"), 9))
@@ -177,10 +269,8 @@ def _best_matches(passages: DataFrame, index: _TemplateIndex, min_cosine: float)
     names = F.from_json(F.lit(json.dumps([name for name, _ in index.vectors])), "array<string>")
     matches = cosines.where(F.col("score") >= min_cosine).withColumn("license", F.get(names, "template"))
     weakness = F.array_position(F.lit(FALLBACKS), F.col("license")).alias("weakness")
-    ranking = F.struct(weakness, F.negative("score").alias("loss"), "license", "score")
-    best = store(matches.groupBy("wording").agg(F.min(ranking).alias("best")), "license-wordings")
-    match = F.struct("best.weakness", "best.loss", "passage", "best.license", "best.score", "file.path")
-    return worded.join(broadcast_if_small(best), "wording").groupBy("file").agg(F.min(match).alias("match"))
+    ranking = F.struct(weakness, (~whole).alias("windowed"), F.negative("score").alias("loss"), "license", "score")
+    return matches.groupBy("wording").agg(F.min(ranking).alias("best"))
 
 
 def _nearest_licenses(places: DataFrame, stated: DataFrame) -> DataFrame:

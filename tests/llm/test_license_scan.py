@@ -57,6 +57,25 @@ def test_files_state_a_licence_or_inherit_the_nearest(spark):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(found))
 
 
+def test_a_notice_is_found_among_other_words_of_its_sentence(spark):
+    stated = {
+        "This project is licensed under the MIT License.": "MIT",
+        "Copyright 2020 Acme, all rights reserved.": ALL_RIGHTS_RESERVED,
+        "Photo by Jane Roe, licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Photo by Jane Roe, licensed under\nCC BY-NC-SA 4.0 since spring": "CC-BY-NC-SA-4.0",
+        "This source code is licensed under the MIT license found in the LICENSE file in the root directory.": "MIT",
+        "Copyright 2020 Acme Inc, all rights reserved, released under the MIT License.": "MIT",
+        "Acme widgets follow GNU Lesser General Public License version 3 everywhere.": "LGPL-3.0",
+        f"Acme widgets {prose(2, 40)} {SENTENCES['MIT'][0]} {prose(3, 40)}": "MIT",
+        **{f"{prose(n, n)} licensed under Apache-2.0 {prose(4, 200)}": "Apache-2.0" for n in range(60, 140)},
+        "We met under the MIT dome, where all rights were debated.": None,
+        "Photo by Jane Roe from Paris, licensed under CC BY-SA 2.5 since spring.": None,
+    }
+    texts = list(stated)
+    found = scan_licenses(files(spark, [(n, None, text) for n, text in enumerate(texts)]))
+    assert {texts[row.doc_id]: row.license for row in found.collect()} == stated
+
+
 def test_the_score_is_the_cosine_of_tf_idf_vectors(spark):
     templates = [("A", "alpha shared terms"), ("B", "beta shared terms")]
     found = scan_licenses(files(spark, [(1, "f", "Alpha alpha shared terms extra")]), templates, min_cosine=0.5)
