@@ -2,8 +2,8 @@
 
 Each line and each sentence of a file, and a licence file as a whole, is a sparse TF-IDF vector that is compared by
 cosine with the templates through a join on their terms. So is each window of about a template's length within a
-sentence, which finds a notice among other words. A file that states no licence inherits that of the nearest directory
-above it with a licence file.
+sentence, which finds a notice among other words. A licence file is also compared with the licences' full texts. A file
+that states no licence inherits that of the nearest directory above it with a licence file.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from boardfoot.llm.checkpoints import store
 from boardfoot.llm.columns import text_of
-from boardfoot.llm.license_templates import FALLBACKS, standard_templates
+from boardfoot.llm.license_templates import FALLBACKS, full_texts, standard_templates
 from boardfoot.operators.sizes import broadcast_if_small
 
 # A term is a word or a version number.
@@ -62,6 +62,7 @@ def scan_licenses(
     licence file in its directory or the nearest above. Without either, these four columns are null. ``templates`` are
     pairs of licence and text. A whole passage wins over a window, which may merely mention a licence; then the highest
     cosine, the earlier passage and the licence's name decide. The ``FALLBACKS`` only count where nothing else matches.
+    With the standard templates, a licence file that matches a licence's full text is named after that instead.
 
     A null or empty text states nothing but may inherit. A null path is in no directory. Every row is returned, and rows
     that share id and path are read as one file. Other columns are ignored, and no rows give no rows.
@@ -71,6 +72,8 @@ def scan_licenses(
     identity = F.struct(F.col(id_column).alias("id"), path.alias("path"))
     rows = files.select(identity.alias("file"), text_of(text_column).alias("text"))
     stated = store(_best_matches(_passages(rows, index, min_cosine), index, min_cosine), "licenses")
+    if templates is None:
+        stated = store(_prefer_full_texts(rows, stated, min_cosine), "licenses")
 
     part = F.pmod(F.xxhash64("file"), F.lit(_DIRECTORY_PARTS))
     place = F.struct(_directory("file.path").alias("directory"), part.alias("part"))
@@ -120,7 +123,7 @@ class _TemplateIndex:
         slack = range(-_WINDOW_SLACK, _WINDOW_SLACK + 1)
         return sorted({max(length + extra, 1) for length in self.lengths for extra in slack}) or [1]
 
-    def anchors(self, min_cosine: float, by_rarity: bool = False) -> list[str]:
+    def anchors(self, min_cosine: float, by_rarity: bool = False, windowed: bool = False) -> list[str]:
         """Terms of which every match has one: without them, too little of any template is left for a match.
 
         Long terms are taken first, as they are the least likely in ordinary text, or else those of the fewest licences.
@@ -131,6 +134,8 @@ class _TemplateIndex:
             rest = sorted(vector.keys() - chosen, key=lambda term: (merit(term), len(term), term))
             needed = max(len(vector) * _MIN_COVERAGE, 1)
             while len(rest) >= needed and math.hypot(*(vector[term] for term in rest)) >= min_cosine - 1e-6:
+                if windowed and sum(map(len, rest)) < sum(map(len, vector)) * _MIN_COVERAGE:
+                    break
                 chosen.add(rest.pop())
         return sorted(chosen)
 
@@ -157,13 +162,13 @@ def _terms(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
 
 
-def _anchored(terms: Column, index: _TemplateIndex, min_cosine: float, by_rarity: bool = False) -> Column:
-    anchors = index.anchors(min_cosine, by_rarity)
+def _anchored(terms: Column, anchors: list[str]) -> Column:
     return F.exists(terms, lambda term: term.isin(anchors))
 
 
-def _may_hold_match(terms: Column, index: _TemplateIndex, min_cosine: float) -> Column:
-    return _anchored(terms, index, min_cosine) & _anchored(terms, index, min_cosine, by_rarity=True)
+def _may_hold_match(terms: Column, index: _TemplateIndex, min_cosine: float, windowed: bool) -> Column:
+    long, rare = (index.anchors(min_cosine, by_rarity, windowed) for by_rarity in (False, True))
+    return _anchored(terms, long) & _anchored(terms, rare)
 
 
 def _mostly_known(terms: Column, index: _TemplateIndex, min_cosine: float) -> Column:
@@ -193,23 +198,23 @@ def _passages(rows: DataFrame, index: _TemplateIndex, min_cosine: float) -> Data
     whole = F.array(F.when(F.col("file.path").rlike(LICENSE_FILE), F.col("text")))
     sentences, lines = F.split("text", SENTENCE_END), F.split("text", r"\n")
     passages = F.concat(labelled(whole, False), labelled(sentences, True), labelled(lines, False))
-    anchored = rows.where(_anchored(_terms("text"), index, min_cosine))
+    anchored = rows.where(_anchored(_terms("text"), index.anchors(min_cosine)))
     numbered = anchored.select("file", F.posexplode(passages).alias("passage", "part"))
     worded = numbered.select("file", "passage", "part.is_sentence", _terms("part.words").alias("terms"))
 
     terms, step = F.col("terms"), index.widths[-1]
-    promising = _may_hold_match(terms, index, min_cosine)
+    promising, has_windows = (_may_hold_match(terms, index, min_cosine, windowed) for windowed in (False, True))
     starts = F.sequence(F.lit(1), F.greatest(F.size(terms), F.lit(1)), F.lit(step))
     blocks = F.transform(starts, lambda start: form(F.slice(terms, start, 2 * step - 1), True))
     forms = F.concat(F.array(form(terms, False)), F.when(F.col("is_sentence"), blocks).otherwise(F.array()))
     formed = worded.select("file", "passage", F.inline(F.when(promising, forms)))
-    return formed.where(F.when(F.col("windowed"), promising).otherwise(_mostly_known(terms, index, min_cosine)))
+    return formed.where(F.when(F.col("windowed"), has_windows).otherwise(_mostly_known(terms, index, min_cosine)))
 
 
 def _windows(blocks: DataFrame, index: _TemplateIndex, min_cosine: float) -> DataFrame:
     """The ``terms`` of each window around an anchor that starts in the first half of a block and might match."""
     terms, start, step = F.col("terms"), F.col("start"), index.widths[-1]
-    promising = _may_hold_match(terms, index, min_cosine)
+    promising = _may_hold_match(terms, index, min_cosine, windowed=True)
     started = blocks.withColumn("start", F.explode(F.sequence(F.lit(1), F.least(F.size(terms), F.lit(step)))))
     widest = started.select("source", "windowed", F.slice(terms, start, step).alias("terms")).where(promising)
     widths = F.filter(F.lit(index.widths), lambda width: width <= F.size(terms))
@@ -226,20 +231,39 @@ def _best_matches(passages: DataFrame, index: _TemplateIndex, min_cosine: float)
     blocks = store(sources.where("windowed").repartition(tasks, "source"), "license-blocks")
     stretches = sources.where("NOT windowed").unionByName(_windows(blocks, index, min_cosine))
     candidates = store(_with_wording(stretches), "license-candidates")
-    scored = store(_best_templates(candidates, index, min_cosine), "license-wordings")
+    scored = store(_best_templates(candidates, index, min_cosine, FALLBACKS), "license-wordings")
 
     matched = candidates.join(broadcast_if_small(scored), "wording").select(F.col("source").alias("wording"), "best")
     best = store(matched.groupBy("wording").agg(F.min("best").alias("best")), "license-sources")
     return _best_per_file(worded, best)
 
 
+def _prefer_full_texts(rows: DataFrame, stated: DataFrame, min_cosine: float) -> DataFrame:
+    """The ``stated`` matches, overruled where a licence file as a whole is a known text: licences share sentences.
+
+    A licence without a full text is not overruled, or the AGPL would be named after its near copy, the GPL.
+    """
+    texts = full_texts()
+    index = _TemplateIndex.of(texts)
+    license_files = rows.where(F.col("file.path").rlike(LICENSE_FILE))
+    form = F.struct(F.lit(0).alias("passage"), _terms("text").alias("terms"), F.lit(False).alias("windowed"))
+    # Inlined, or Spark would push the filter down and split the text anew for each use of its terms.
+    whole = license_files.select("file", F.inline(F.array(form)))
+    worded = store(_with_wording(whole.where(_mostly_known(F.col("terms"), index, min_cosine))), "license-files")
+    best = store(_best_templates(worded, index, min_cosine, fallbacks=[]), "license-texts")
+
+    both = stated.join(_best_per_file(worded, best).withColumnRenamed("match", "whole"), "file", "full")
+    outranked = F.col("match.windowed") | F.col("match.license").isin(*dict(texts), *FALLBACKS)
+    return both.select("file", F.coalesce(F.when(~outranked, F.col("match")), "whole", "match").alias("match"))
+
+
 def _best_per_file(worded: DataFrame, best: DataFrame) -> DataFrame:
     rank = "best.weakness", "best.windowed", "best.loss", "passage"
     match = F.struct(*rank, "best.license", "best.score", "file.path")
     return worded.join(broadcast_if_small(best), "wording").groupBy("file").agg(F.min(match).alias("match"))
 
 
-def _best_templates(candidates: DataFrame, index: _TemplateIndex, min_cosine: float) -> DataFrame:
+def _best_templates(candidates: DataFrame, index: _TemplateIndex, min_cosine: float, fallbacks: list[str]) -> DataFrame:
     """Each ``wording`` that matches a template, with the ``best`` such match."""
     width = F.when(F.col("windowed"), F.size("terms")).alias("width")
     wordings = candidates.select("wording", width, "terms").dropDuplicates(["wording"])
@@ -268,7 +292,7 @@ def _best_templates(candidates: DataFrame, index: _TemplateIndex, min_cosine: fl
 
     names = F.from_json(F.lit(json.dumps([name for name, _ in index.vectors])), "array<string>")
     matches = cosines.where(F.col("score") >= min_cosine).withColumn("license", F.get(names, "template"))
-    weakness = F.array_position(F.lit(FALLBACKS), F.col("license")).alias("weakness")
+    weakness = F.array_position(F.lit(fallbacks).cast("array<string>"), F.col("license")).alias("weakness")
     ranking = F.struct(weakness, (~whole).alias("windowed"), F.negative("score").alias("loss"), "license", "score")
     return matches.groupBy("wording").agg(F.min(ranking).alias("best"))
 

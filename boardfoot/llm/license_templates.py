@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # By SPDX identifier, the names that each licence goes by.
@@ -97,3 +99,11 @@ def standard_templates() -> list[tuple[str, str]]:
     named = [(spdx, name) for spdx, names in NAMES.items() for name in (spdx, *names)]
     notices = [(spdx, notice.format(name)) for spdx, name in named for notice in NOTICES]
     return notices + [(spdx, sentence) for spdx, sentences in SENTENCES.items() for sentence in sentences]
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Pairs of licence and its whole text, from the files in ``license_texts``, which are named by SPDX identifier."""
+    files = (resources.files(__package__) / "license_texts").iterdir()
+    texts = {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in files}
+    # The LGPL 3.0 only adds to the GPL 3.0, and often shares a file with it.
+    return [*sorted(texts.items()), ("LGPL-3.0", texts["LGPL-3.0"] + texts["GPL-3.0"])]

@@ -6,7 +6,7 @@ import math
 import re
 
 from boardfoot.llm.license_scan import scan_licenses
-from boardfoot.llm.license_templates import ALL_RIGHTS_RESERVED, SENTENCES
+from boardfoot.llm.license_templates import ALL_RIGHTS_RESERVED, SENTENCES, full_texts
 from boardfoot.llm.queries import license_report
 from boardfoot.sources.literals import literal_rows
 from tests.llm.corpus import given_rows, prose, with_clashing_columns
@@ -76,6 +76,17 @@ def test_a_notice_is_found_among_other_words_of_its_sentence(spark):
     assert {texts[row.doc_id]: row.license for row in found.collect()} == stated
 
 
+def test_a_licence_file_is_named_after_its_whole_text_rather_than_a_shared_sentence(spark):
+    texts = full_texts()
+    assert {"LGPL-2.0", "Artistic-1.0-Perl", "MPL-1.1", "Python-2.0"} <= dict(texts).keys()
+    # Made up for the test: the AGPL's title above the terms of the GPL.
+    texts.append(("AGPL-3.0", f"{SENTENCES['AGPL-3.0'][0]}\n\n{dict(texts)['GPL-3.0'].partition('Preamble')[2]}"))
+    rows = [(n, f"{n}/LICENSE", f"(c) Acme. All rights reserved.\n\n{text}") for n, (_, text) in enumerate(texts)]
+    found = scan_licenses(files(spark, rows + [(n, f"{n}/main.c", "") for n in range(len(texts))]))
+    expected = [(n, name, origin) for n, (name, _) in enumerate(texts) for origin in ("own", "inherited")]
+    assert_same_rows(found.select("doc_id", "license", "origin"), expected)
+
+
 def test_the_score_is_the_cosine_of_tf_idf_vectors(spark):
     templates = [("A", "alpha shared terms"), ("B", "beta shared terms")]
     found = scan_licenses(files(spark, [(1, "f", "Alpha alpha shared terms extra")]), templates, min_cosine=0.5)
