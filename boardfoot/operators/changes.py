@@ -7,9 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boardfoot.operators.sizes import broadcast_if_small, tasks_for
+from boardfoot.session import pin
+
 CHANGE_TYPE = "change_type"
 ADDITIONS = ("insert", "update_postimage")
 
+# So many keys are sampled for each task's worth of rows, and one that is drawn so often is hot.
+_DRAWS_PER_TASK, _HOT_DRAWS = 1000, 20
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     """Each key's row with the greatest ``sequence``, which must not be null. Its other nulls are kept.
@@ -22,6 +28,23 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataF
     return newest.selectExpr(*(f"`{column}`" if column in keys else f"_newest.`{column}`" for column in rows.columns))
 
 
+def thin_hot_keys(rows: DataFrame, keys: Sequence[str], sequence: str, count: int) -> DataFrame:
+    """``count`` rows, of which a key with enough versions to overload a task keeps only its latest.
+
+    The other rows are neither sorted nor shuffled. Without a hot key, ``rows`` itself is returned.
+    """
+    tasks = tasks_for(count)
+    if tasks == 1:
+        return rows
+    sample = rows.select(*keys).sample(min(1.0, tasks * _DRAWS_PER_TASK / count), seed=0)
+    draws = sample.groupBy(*keys).agg(F.count("*").alias("_draws"))
+    hot = pin(draws.where(F.col("_draws") >= _HOT_DRAWS).select(*keys), "hot-keys")
+    if hot.isEmpty():
+        return rows
+    crowded, others = (rows.join(broadcast_if_small(hot), list(keys), how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(latest_per_key(crowded, keys, sequence)).select(*(f"`{name}`" for name in rows.columns))
+
+
 def change_feed(
     earlier: DataFrame, later: DataFrame, keys: Sequence[str], sequence: str, is_live: Column | None = None
 ) -> DataFrame:

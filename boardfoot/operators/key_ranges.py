@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from boardfoot.operators.sizes import count_fits_broadcast
+from boardfoot.operators.sizes import count_fits_broadcast, tasks_for
 
 _RANGES = 64
 
@@ -69,6 +69,13 @@ class KeyExtent:
         return self.matched(nearby, "left_semi") if self.is_small else nearby
 
     def matched(self, rows: DataFrame, how: str) -> DataFrame:
-        """A ``left_semi`` or ``left_anti`` join with the positions, which are broadcast if they are few."""
-        wanted = F.broadcast(self.positions) if self.is_small else self.positions.distinct()
-        return rows.join(wanted, F.expr(f"{self.position} = _wanted"), how)
+        """A ``left_semi`` or ``left_anti`` join with the positions, which are broadcast if they are few.
+
+        Otherwise the rows are counted to size the join's tasks. Shuffled bytes say little about their size in memory.
+        """
+        same = F.expr(f"{self.position} = _wanted")
+        if self.is_small:
+            return rows.join(F.broadcast(self.positions), same, how)
+        tasks = tasks_for(rows.count() + self.rows)
+        wanted = self.positions.repartition(tasks, "_wanted").distinct()
+        return rows.repartition(tasks, F.expr(self.position)).join(wanted.hint("merge"), same, how)

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boardfoot.operators.changes import latest_per_key
+from boardfoot.operators.changes import latest_per_key, thin_hot_keys
 from boardfoot.operators.key_ranges import KeyExtent
+from boardfoot.operators.sizes import tasks_for
 from boardfoot.sources.lakehouse import FILE, Table, Version
 
 PART_ROWS = 16_000_000
@@ -48,12 +49,15 @@ def upsert(
 
     Batches may come twice or in any order, and readers see the earlier table until the merge is complete. No batch
     fixes anything for later ones. If its keys fit a broadcast, the other rows of the parts that it touches are copied
-    without a shuffle. A part has up to about ``part_rows`` rows.
+    without a shuffle. A part has up to about ``part_rows`` rows, and is written by as many tasks as it takes to keep
+    each one's sort small.
 
     ``enrich`` gives each change the table's columns, keeping its keys and sequence. Joins belong there rather
     than in ``changes``, whose keys are also read by themselves.
     """
-    base, extent, incoming = table.current(), KeyExtent.of(changes, keys[0], [*keys, sequence]), enrich(changes)
+    base = table.current()
+    changes, extent = _checked_batch(changes, keys, sequence)
+    incoming = enrich(changes)
     parts, schema = _parts(base), incoming.schema
     nearby = [folder for folder in _nearby_folders(base, extent) if folder in parts]
     touched = table.folders_holding(nearby, schema, lambda stored: extent.matched(stored, "left_semi"))
@@ -70,7 +74,7 @@ def upsert(
     own_part = F.hex(F.xxhash64(F.substring_index(F.substring_index(FILE, "/", -3), "/", 2)))
     originals = table.read_with_files(copied, schema).withColumn(_PART, own_part).drop(FILE)
     concerned = extent.matched(originals, "left_semi").drop(_PART).unionByName(reshuffled)
-    merged = _in_parts(concerned, incoming, keys, sequence, extent.position, count)
+    merged = _in_parts(concerned, incoming, keys, sequence, extent.position, count, tasks_for(rows / count))
     written = table.stage(merged.unionByName(extent.matched(originals, "left_anti")), split_by=_PART)
 
     described = {folder: list(part) for folder, part in (kept | _measure(table, written, schema, extent)).items()}
@@ -83,6 +87,13 @@ def stored_rows(table: Table, batch: DataFrame, key: str) -> DataFrame:
     return extent.matched(table.read_folders(_nearby_folders(version, extent), version.schema), "left_semi")
 
 
+def _checked_batch(batch: DataFrame, keys: Sequence[str], sequence: str) -> tuple[DataFrame, KeyExtent]:
+    """The batch with its hot keys reduced, or they would overload their tasks, and its extent. Nulls are refused."""
+    extent = KeyExtent.of(batch, keys[0], [*keys, sequence])
+    thinned = thin_hot_keys(batch, keys, sequence, extent.rows)
+    return thinned, extent if thinned is batch else KeyExtent.of(thinned, keys[0])
+
+
 def _parts(version: Version) -> dict[str, _Part]:
     """A folder that a batch job wrote is no part. The next merge divides it up."""
     return {folder: _Part(*figures) for folder, figures in version.notes.get("parts", {}).items()}
@@ -94,15 +105,15 @@ def _nearby_folders(version: Version, extent: KeyExtent) -> list[str]:
 
 
 def _in_parts(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str, position: str, count: int
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str, position: str, count: int, tasks: int
 ) -> DataFrame:
-    """The newest rows, labelled with one of ``count`` ranges of keys."""
-    if count == 1:
+    """The newest rows, labelled with one of ``count`` ranges of keys. So many ``tasks`` share each range."""
+    if count * tasks == 1:
         return latest_per_key(changes.unionByName(stored), keys, sequence).withColumn(_PART, F.lit("0"))
-    # A hot key is reduced first, or it would overload its range.
-    both = latest_per_key(changes, keys, sequence).unionByName(stored).withColumn("_position", F.expr(position))
-    newest = latest_per_key(both.repartitionByRange(count, "_position", *keys[1:]), ["_position", *keys], sequence)
-    return newest.drop("_position").withColumn(_PART, F.spark_partition_id().cast("string"))
+    both = changes.unionByName(stored).withColumn("_position", F.expr(position))
+    ranged = both.repartitionByRange(count * tasks, "_position", *keys[1:])
+    newest = latest_per_key(ranged, ["_position", *keys], sequence)
+    return newest.drop("_position").withColumn(_PART, F.expr(f"string(spark_partition_id() div {tasks})"))
 
 
 def _measure(table: Table, folders: Sequence[str], schema: StructType, extent: KeyExtent) -> dict[str, _Part]:

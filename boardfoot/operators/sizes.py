@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
@@ -9,6 +11,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 BROADCAST_LIMIT = "spark.boardfoot.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
+# About this many rows are sorted by one task where the tasks are counted from the rows.
+TASK_ROWS = 500_000
+
 # For a source without statistics Catalyst starts from 2**63 bytes, and projections scale that down a little.
 _NO_ESTIMATE = 2**53
 
@@ -74,6 +79,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: float) -> int:
+    """How many tasks must share a sort of so many rows for each to hold no more than ``TASK_ROWS``."""
+    return max(math.ceil(rows / TASK_ROWS), 1)
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
 

@@ -65,6 +65,12 @@ def no_broadcasts(configure: Callable[[str, str], None]) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def small_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treat a hundred rows as all that a task should sort."""
+    monkeypatch.setattr("boardfoot.operators.sizes.TASK_ROWS", 100)
+
+
 @pytest.fixture
 def lakehouse(spark: SparkSession, tmp_path: Path) -> Lakehouse:
     return Lakehouse(spark, str(tmp_path / "lakehouse"))

@@ -10,11 +10,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from boardfoot.operators.changes import change_feed
+from boardfoot.operators.key_ranges import KeyExtent
 from boardfoot.operators.merge import PART_ROWS, upsert
 from boardfoot.plans.corrections import merge_sales, sales_version_overstatement
 from boardfoot.sources.literals import literal_rows
 from tests.samples import LATE, line, write_dimensions
-from tests.support import assert_same_rows, deliver
+from tests.support import assert_same_rows, deliver, largest_share
 
 VERSIONS = "id bigint, sequence int, value string"
 
@@ -78,6 +79,23 @@ def test_a_merge_rewrites_only_the_parts_that_hold_its_keys_whatever_came_first(
     assert_same_rows(table.read().groupBy("value").count(), [("old", 10**6 + 4), ("new", 1), ("added", 1)])
 
 
+@pytest.mark.usefixtures("no_broadcasts", "small_tasks")
+def test_a_large_part_is_written_by_several_small_tasks(spark, lakehouse):
+    table = lakehouse.table("silver.current")
+    for sequence, step in ((0, 1), (1, 10)):
+        upsert(table, spark.range(0, 2000, step).withColumn("sequence", F.lit(sequence)), ["id"], "sequence", 1500)
+        assert len(table.current().folders) == 2
+        assert table.read().groupBy("_metadata.file_path").count().where("count > 200").isEmpty()
+    assert_same_rows(table.read(), [(key, int(key % 10 == 0)) for key in range(2000)])
+
+
+@pytest.mark.usefixtures("no_broadcasts", "small_tasks")
+def test_a_large_batch_finds_its_stored_rows_in_small_tasks(spark):
+    found = KeyExtent.of(spark.range(0, 4000, 2), "id").matched(spark.range(2000), "left_semi")
+    assert largest_share(found) < 0.1
+    assert_same_rows(found, spark.range(0, 2000, 2))
+
+
 def test_the_parts_of_many_small_batches_are_gathered(spark, lakehouse, monkeypatch):
     monkeypatch.setattr("boardfoot.operators.merge.GATHERED_PARTS", 2)
     table, rows = lakehouse.table("silver.current"), [(key, 0, "a") for key in range(6)]
