@@ -87,6 +87,15 @@ def stored_rows(table: Table, batch: DataFrame, key: str) -> DataFrame:
     return extent.matched(table.read_folders(_nearby_folders(version, extent), version.schema), "left_semi")
 
 
+def unseen_rows(table: Table, batch: DataFrame, key: str, sequence: str) -> DataFrame:
+    """A batch without the versions that a merged table holds already. Of a hot key, only the latest is looked at."""
+    batch, extent = _checked_batch(batch, [key], sequence)
+    # The table has at most one row for each of the batch.
+    tasks = tasks_for(2 * extent.rows)
+    arrived, stored = (rows.repartition(tasks, key, sequence) for rows in (batch, stored_rows(table, batch, key)))
+    return arrived.join(stored.hint("merge"), [key, sequence], "left_anti")
+
+
 def _checked_batch(batch: DataFrame, keys: Sequence[str], sequence: str) -> tuple[DataFrame, KeyExtent]:
     """The batch with its hot keys reduced, or they would overload their tasks, and its extent. Nulls are refused."""
     extent = KeyExtent.of(batch, keys[0], [*keys, sequence])

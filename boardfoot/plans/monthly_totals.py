@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from boardfoot.operators.changes import change_sign
 from boardfoot.operators.joins import side_by_side
-from boardfoot.operators.merge import stored_rows, upsert
+from boardfoot.operators.merge import stored_rows, unseen_rows, upsert
 from boardfoot.plans.corrections import DEFAULT_SINCE, LINE_KEY, TOTALS_INPUT, changes_from
 from boardfoot.session import pin
 from boardfoot.sources.catalog import Docs
@@ -55,8 +55,7 @@ class MonthlyTotals:
         The totals are published first, with the batch's number. After a crash between the two steps the replay skips
         them and repeats only the merge, which is harmless.
         """
-        base, counted = self.table.published(), stored_rows(self.counted, versions, *LINE_KEY)
-        unseen = versions.join(counted, [*LINE_KEY, "landed_at"], "left_anti")
+        base, unseen = self.table.published(), unseen_rows(self.counted, versions, *LINE_KEY, "landed_at")
         later = pin(self._dated(unseen), "line-versions")
         if number > base.notes["batch"]:
             feed = changes_from(stored_rows(self.counted, later, *LINE_KEY), later)

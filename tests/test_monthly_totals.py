@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
 from boardfoot.plans.monthly_totals import COUNTED_VERSIONS, MONTHLY_TOTALS, metrics_from_change_feed
+from boardfoot.session import pin
 from tests.samples import LATE, at, calendar_row, line
-from tests.support import assert_same_rows, deliver, fail_publishing
+from tests.support import assert_same_rows, deliver, fail_publishing, largest_share
 
 MARCH, APRIL = date(2025, 3, 1), date(2025, 4, 1)
 AUGUST = at("2025-08-01")
@@ -47,3 +49,16 @@ def test_a_line_leaves_the_month_it_was_counted_in_even_if_the_calendar_has_grow
     deliver(landing, "dim_calendar", [calendar_row(date(2025, 12, 24))])
     deliver(landing, "fact_sales", [line(1, qty=0, landed_at=LATE)])
     assert metrics_from_change_feed(spark, str(landing), lakehouse).isEmpty()
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_backlog_is_compared_with_the_counted_versions_in_small_tasks(spark, lakehouse, landing, monkeypatch):
+    moved = [line(key, order_date_key=20250401, landed_at=LATE) for key in range(400)]
+    deliver(landing, "fact_sales", [*map(line, range(1000)), *moved, *[line(0, qty=0, landed_at=AUGUST)] * 500])
+    pinned = Mock(wraps=pin)
+    monkeypatch.setattr("boardfoot.plans.monthly_totals.pin", pinned)
+
+    totals = metrics_from_change_feed(spark, str(landing), lakehouse)
+
+    assert_same_rows(totals, [(MARCH, 1, 600, 6000, 60_000.0, 1000), (APRIL, 1, 399, 3990, 39_900.0, 0)])
+    assert largest_share(pinned.call_args.args[0]) < 0.1
