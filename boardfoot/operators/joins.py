@@ -19,7 +19,10 @@ _PIECES_PER_PARTITION = 4
 
 
 def star_join(
-    facts: DataFrame, dimensions: Mapping[str, DataFrame], narrow: Callable[[DataFrame], DataFrame] | None = None
+    facts: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    narrow: Callable[[DataFrame], DataFrame] | None = None,
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Left-join facts with dimensions, each given under the name of the key column they share.
 
@@ -27,14 +30,20 @@ def star_join(
     the facts' hot keys salted. Spark moves no filter past the salt, so ``narrow`` is then applied just before it, to
     the facts with their small dimensions. A stream can't be sampled for hot keys; join its micro-batches instead
     where a dimension is large.
+
+    ``arrange`` is a shuffle whose partitions the result should have. It comes after the large dimensions and before
+    the small ones, whose columns then pass through no shuffle at all.
     """
     fits = concurrently(facts.sparkSession, fits_broadcast, dimensions.values())
-    joined, large = facts, {}
-    for (key, rows), is_small in zip(dimensions.items(), fits, strict=True):
-        if is_small:
-            joined = joined.join(F.broadcast(rows), key, "left")
-        else:
-            large[key] = rows
+    large = {key: rows for (key, rows), is_small in zip(dimensions.items(), fits, strict=True) if not is_small}
+
+    def with_small(rows: DataFrame) -> DataFrame:
+        small = (key for key in dimensions if key not in large)
+        return reduce(lambda left, key: left.join(F.broadcast(dimensions[key]), key, "left"), small, rows)
+
+    if arrange:
+        return with_small(arrange(star_join(facts, large, narrow)))
+    joined = with_small(facts)
     if facts.isStreaming or not large:
         return reduce(lambda left, key: left.join(large[key], key, "left"), large, joined)
 

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from boardfoot.functions.periods import ALL_TIME, Period
 from boardfoot.operators.sizes import estimated_bytes, shuffle_partitions
+from boardfoot.session import concurrently
 from boardfoot.sources.lakehouse import Table
 
 FILE_BYTES = 256 * 1024 * 1024
@@ -35,15 +38,44 @@ def clustered(rows: DataFrame, *keys: str, file_bytes: int = FILE_BYTES) -> Data
     return ranged.drop("_input_split").sortWithinPartitions(*keys)
 
 
-def stage_by_month(table: Table, rows: DataFrame, day: str, *outer_splits: str) -> list[str]:
+def gather_by_month(rows: DataFrame, day: str) -> DataFrame:
+    """Shuffle each month of the SQL expression ``day`` into one task, or into several if it is too large for one."""
+    return rows.withColumn(STORED_MONTH, _month(day)).hint("rebalance", STORED_MONTH).drop(STORED_MONTH)
+
+
+def stage_by_month(table: Table, rows: DataFrame, day: str, *outer_splits: str, gathered: bool = False) -> list[str]:
     """Write rows into one folder per month of the SQL expression ``day``, sorted by it, and return the folders.
 
-    The rebalance gathers a month's rows into few files, and splits a month that is too large for one task.
+    The rebalance gathers a month's rows into few files, and splits a month that is too large for one task. It is
+    left out for rows that ``gather_by_month`` has ``gathered`` already.
     """
     splits = [*outer_splits, STORED_MONTH]
-    dated = rows.withColumn("_day", F.expr(day))
-    labelled = dated.withColumn(STORED_MONTH, F.expr("coalesce(year(_day) * 100 + month(_day), 0)"))
-    return table.stage(labelled.hint("rebalance", *splits).sortWithinPartitions(*splits, "_day").drop("_day"), splits)
+    labelled = rows.withColumn("_day", F.expr(day)).withColumn(STORED_MONTH, _month("_day"))
+    arranged = labelled if gathered else labelled.hint("rebalance", *splits)
+    return table.stage(arranged.sortWithinPartitions(*splits, "_day").drop("_day"), splits)
+
+
+def _month(day: str) -> Column:
+    return F.expr(f"coalesce(year({day}) * 100 + month({day}), 0)")
+
+
+def stage_copies(
+    table: Table, folders: Sequence[str], schema: StructType, select: Callable[[DataFrame], DataFrame]
+) -> list[str]:
+    """Copy the rows that ``select`` keeps of some split folders into new folders of the same names, and return those.
+
+    The rows lie where they belong already, so they are neither shuffled nor sorted. Folders of one name are united.
+    """
+    by_label = defaultdict(list)
+    for folder in table.folders_holding(folders, schema, select):
+        by_label["/".join(step for step in folder.split("/") if "=" in step)].append(folder)
+
+    def copy(label: str) -> str:
+        rows = table.read_folders(by_label[label], schema)
+        files = (estimated_bytes(rows) or 0) // FILE_BYTES + 1
+        return table.stage(select(rows).coalesce(files), label=label)[0]
+
+    return concurrently(table.spark, copy, by_label)
 
 
 def folders_in(folders: Sequence[str], period: Period) -> list[str]:

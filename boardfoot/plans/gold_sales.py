@@ -7,17 +7,21 @@ unread. All lines keep the keys needed to look them up again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
+from boardfoot.operators.integrity import unmatched_keys
 from boardfoot.operators.joins import stack
-from boardfoot.operators.layout import stage_by_month
-from boardfoot.operators.sizes import broadcast_if_small
+from boardfoot.operators.layout import gather_by_month, stage_by_month, stage_copies
+from boardfoot.operators.sizes import broadcast_if_small, fits_broadcast
+from boardfoot.session import pin
 from boardfoot.sources.catalog import Docs
+from boardfoot.sources.feeds import DIMENSION_KEYS
 from boardfoot.sources.lakehouse import FILE, Lakehouse
 from boardfoot.star import AMOUNTS, ATTRIBUTES, GOLD_COLUMNS, GOLD_DATES, Star
 from boardfoot.streaming.progress import FEED_ORIGIN
@@ -34,6 +38,7 @@ _COLUMNS = GOLD_COLUMNS["fact_sales"]
 # One attribute per dimension that is null exactly when the dimension has no row for the line.
 _WITNESSES = ("order_date", "region_name", "channel_name", "mill_name", "product_known")
 SALES_DIMENSIONS = tuple(ATTRIBUTES[name].dimension for name in _WITNESSES)
+_LINE_KEYS = {ATTRIBUTES[name].dimension: ATTRIBUTES[name].key for name in _WITNESSES}
 
 # How many of a line's keys have no dimension row. A null key never will, so it doesn't count.
 _MISSING = " + ".join(f"int({ATTRIBUTES[name].key} IS NOT NULL AND {name} IS NULL)" for name in _WITNESSES)
@@ -80,31 +85,54 @@ class GoldSales:
     ) -> DataFrame:
         """Look up the lines that lack a dimension row again; return those that have now found one.
 
-        ``changed`` gives, per dimension, the keys whose rows were altered or withdrawn. The folders with lines that
-        use one of those are looked up again as well.
+        ``changed`` gives, per dimension, the keys whose rows were altered or withdrawn. The lines that use one of
+        those are looked up again as well, and the other lines of their folders are copied.
         """
         base = self.table.published()
         stored_schema = StructType([*base.schema, *_REPAIR_FIELDS])
         settled = [folder for folder in base.folders if "/awaiting=true" not in folder]
+        pending, copied = self.table.read_folders(sorted(set(base.folders) - set(settled)), stored_schema), []
         if changed:
             outdated = self.table.folders_holding(settled, stored_schema, lambda lines: _files_using(lines, changed))
-            settled = sorted(set(settled) - set(outdated))
+            concerned, copied = self._take_out(outdated, stored_schema, star, changed)
+            pending, settled = pending.unionByName(concerned), sorted(set(settled) - set(outdated))
         attributes = [name for name in _COLUMNS if name in ATTRIBUTES]
 
-        bare = self.table.read_folders(sorted(set(base.folders) - set(settled)), stored_schema).drop(*attributes)
-        looked_up = star.with_attributes(bare, *attributes, "base_cost", "product_known").withColumns(
+        bare = pending.drop(*attributes)
+        named = star.with_attributes(bare, *attributes, "base_cost", "product_known", arrange=_by_month)
+        looked_up = named.withColumns(
             {"std_cost": F.expr(AMOUNTS["std_cost"]), "repaired": F.expr(f"{_MISSING} < missing_dimensions")}
         )
         rewritten, schema, _ = self._stage(looked_up.drop("base_cost"))
 
-        self.table.publish([*settled, *rewritten], schema, _SALES_DOCS, {**base.notes, **(notes or {})}, base)
+        folders = [*settled, *copied, *rewritten]
+        self.table.publish(folders, schema, _SALES_DOCS, {**base.notes, **(notes or {})}, base)
         self._publish_twin()
         return self.table.read_folders(rewritten, stored_schema).where("repaired").select(*_COLUMNS)
 
+    def _take_out(
+        self, folders: Sequence[str], schema: StructType, star: Star, changed: Mapping[str, DataFrame]
+    ) -> tuple[DataFrame, list[str]]:
+        """The lines of some folders that must be looked up again, and new folders with all the others.
+
+        If the stale keys are too many to broadcast, telling the lines apart would shuffle them too, so all are taken.
+        """
+        lines = self.table.read_folders(folders, schema)
+        if not folders:
+            return lines, []
+        stale = [_stale_keys(lines, star, dimension, keys) for dimension, keys in changed.items()]
+        if not all(map(fits_broadcast, stale)):
+            return lines, []
+        concerned = stack(
+            _without(stale[:place], lines).join(F.broadcast(keys), keys.columns, "left_semi")
+            for place, keys in enumerate(stale)
+        )
+        return concerned, stage_copies(self.table, folders, schema, partial(_without, stale))
+
     def _stage(self, rows: DataFrame) -> Contents:
         counted = rows.withColumn("missing_dimensions", F.expr(_MISSING)).drop("product_known")
         flagged = counted.withColumn("awaiting", F.col("missing_dimensions") > 0)
-        folders = stage_by_month(self.table, flagged, GOLD_DATES["fact_sales"], "awaiting")
+        folders = stage_by_month(self.table, flagged, GOLD_DATES["fact_sales"], "awaiting", gathered=True)
         return Contents(folders, StructType([rows.schema[name] for name in _COLUMNS]))
 
     def _publish_twin(self) -> None:
@@ -116,13 +144,29 @@ class GoldSales:
 
 def _files_using(lines: DataFrame, changed: Mapping[str, DataFrame]) -> DataFrame:
     """The files of the lines that use a changed key. A file's uses of one key are a single row before any shuffle."""
-    columns = {ATTRIBUTES[name].dimension: ATTRIBUTES[name].key for name in _WITNESSES}
     found = []
     for dimension, keys in changed.items():
-        key = columns[dimension]
+        key = _LINE_KEYS[dimension]
         found.append(lines.select(FILE, key).distinct().join(broadcast_if_small(keys.toDF(key)), key, "left_semi"))
     return stack(found)
 
 
+def _stale_keys(lines: DataFrame, star: Star, dimension: str, changed: DataFrame) -> DataFrame:
+    """The changed keys, and those in use that the dimension has lost, which only its old files could have told."""
+    key, known = _LINE_KEYS[dimension], star.silver(dimension).select(DIMENSION_KEYS[dimension])
+    withdrawn = unmatched_keys(lines, key, known, F.count("*")).select("key_value")
+    return pin(changed.toDF(key).union(withdrawn), "stale-keys")
+
+
+def _without(stale: Sequence[DataFrame], lines: DataFrame) -> DataFrame:
+    for keys in stale:
+        lines = lines.join(F.broadcast(keys), keys.columns, "left_anti")
+    return lines
+
+
+def _by_month(lines: DataFrame) -> DataFrame:
+    return gather_by_month(lines, GOLD_DATES["fact_sales"])
+
+
 def _enriched(lines: DataFrame, star: Star) -> DataFrame:
-    return star.to_gold(lines, (*_COLUMNS, "order_date_key", "channel_id", "product_known"))
+    return star.to_gold(lines, (*_COLUMNS, "order_date_key", "channel_id", "product_known"), arrange=_by_month)

@@ -243,10 +243,13 @@ class Table:
         base = self.published()
         self.publish(base.folders, base.schema, docs, base.notes, base)
 
-    def stage(self, rows: DataFrame, split_by: str | Sequence[str] = ()) -> list[str]:
-        """Write rows where no reader looks yet: into one new folder, or one per value of the ``split_by`` columns."""
+    def stage(self, rows: DataFrame, split_by: str | Sequence[str] = (), label: str = "") -> list[str]:
+        """Write rows where no reader looks yet: into one new folder, or one per value of the ``split_by`` columns.
+
+        Splitting sorts the rows. Where they all have the same values, a ``label`` such as ``year=2025`` saves that.
+        """
         root, splits = self.lakehouse.root, [split_by] if isinstance(split_by, str) else list(split_by)
-        folders = [f"{self.home}/{unique_id()}"]
+        folders = [f"{self.home}/{unique_id()}/{label}".rstrip("/")]
         rows.write.parquet(root.url_of(folders[0]), partitionBy=splits or None)
         for _ in splits:
             folders = [f"{folder}/{name}" for folder in folders for name in root.list(folder) if "=" in name]

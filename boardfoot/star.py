@@ -168,9 +168,18 @@ class Star(ABC):
         return self.spark.sql(name) if len(name.split()) > 1 else self.spark.table(name)
 
     def with_attributes(
-        self, facts: DataFrame, *names: str, narrow: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        facts: DataFrame,
+        *names: str,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
-        """Add ``ATTRIBUTES`` to facts by a ``star_join`` with only their dimensions. Unknown keys give nulls."""
+        """Add ``ATTRIBUTES`` to facts by a ``star_join`` with only their dimensions. Unknown keys give nulls.
+
+        ``arrange`` shuffles the facts while they are still narrow. It may use ``order_date``, if that is asked for.
+        """
+        if arrange and "order_date" in names:
+            facts, names = self.with_attributes(facts, "order_date"), [name for name in names if name != "order_date"]
         lookups = defaultdict(list)
         for name in dict.fromkeys(names):
             key, dimension, expression = ATTRIBUTES[name]
@@ -179,14 +188,20 @@ class Star(ABC):
             key: self.silver(dimension).selectExpr(f"{DIMENSION_KEYS[dimension]} AS {key}", *columns)
             for (key, dimension), columns in lookups.items()
         }
-        return star_join(facts, dimensions, narrow)
+        return star_join(facts, dimensions, narrow, arrange)
 
     def to_gold(
-        self, facts: DataFrame, columns: Sequence[str], period: Period = ALL_TIME, hints: Sequence[Condition] = ()
+        self,
+        facts: DataFrame,
+        columns: Sequence[str],
+        period: Period = ALL_TIME,
+        hints: Sequence[Condition] = (),
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """Compute gold columns from silver order lines or a raw mill feed. Other columns pass through.
 
         A period is applied to the order date's key, which reaches the scan; the calendar then drops the bad keys.
+        ``arrange`` is as for ``with_attributes``; the amounts are computed after it.
         """
         attributes = [name for name in columns if name in ATTRIBUTES]
         if "std_cost" in columns:
@@ -201,7 +216,7 @@ class Star(ABC):
                     rows = hint.applied_to(rows)
             return rows.drop(*amounts)
 
-        join = partial(self.with_attributes, narrow=narrow if hints else None)
+        join = partial(self.with_attributes, narrow=narrow if hints else None, arrange=arrange)
         if period == ALL_TIME:
             rows = join(facts, *attributes)
         else:

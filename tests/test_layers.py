@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
+from boardfoot import open_star
 from boardfoot.plans.bronze import bronze_batch_load
 from boardfoot.plans.gold import gold_fact_sales, gold_layout_by_month, repair_gold_sales
+from boardfoot.plans.gold_sales import GoldSales
 from boardfoot.plans.silver import silver_dimensions, silver_fact_sales
 from boardfoot.plans.views import gold_views_publish
 from tests.samples import LATE, calendar_row, line
-from tests.support import assert_same_rows, catalog_entry, deliver
+from tests.support import assert_same_rows, catalog_entry, deliver, physical_plan
 
 
 def test_a_batch_load_redoes_a_half_written_table_and_leaves_a_whole_one(spark, lakehouse, landing):
@@ -94,6 +97,48 @@ def test_a_repair_equals_a_rebuild_and_rewrites_no_settled_line(request, spark,
     assert_same_rows(lakehouse.read("gold.fact_sales"), rebuilt)
 
 
+def watched_gold(lakehouse, monkeypatch):
+    gold = GoldSales(lakehouse)
+    monkeypatch.setattr(gold.table, "stage", Mock(wraps=gold.table.stage))
+    return gold
+
+
+def test_lines_are_shuffled_into_months_before_they_get_names_and_amounts(spark, lakehouse, landing, monkeypatch):
+    deliver(landing, "fact_sales", [line(1)])
+    gold, star = watched_gold(lakehouse, monkeypatch), open_star(spark, str(landing))
+
+    gold.replace(star.silver("fact_sales"), star)
+
+    nodes = physical_plan(gold.table.stage.call_args.args[0]).split("\n\n")
+    (shuffle,) = (node for node in nodes if "hashpartitioning" in node)
+    assert not any(column in shuffle for column in ("mill_name", "product_family", "net_sales", "std_cost"))
+
+
+@pytest.mark.parametrize("keys_fit", [True, False])
+def test_a_repair_shuffles_only_the_lines_of_changed_or_lost_keys(
+    request, spark, lakehouse, landing, monkeypatch, keys_fit
+):
+    concerned = [line(1), line(1), line(2, channel_id=4), line(3, product_id=102, channel_id=4)]
+    alone_in_april, others = line(4, order_date_key=20250401), [line(5, product_id=102), line(6, product_id=None)]
+    deliver(landing, "fact_sales", [*concerned, alone_in_april, *others])
+    withdrawn = deliver(landing, "dim_channel", [(4, "Storefront")])
+    gold_fact_sales(spark, str(landing), lakehouse)
+    withdrawn.unlink()
+    deliver(landing, "dim_product", [(101, "OSB-0101", "OSB", "C", 7.0, LATE)])
+    rebuilt, gold = gold_fact_sales(spark, str(landing)), watched_gold(lakehouse, monkeypatch)
+    if not keys_fit:
+        request.getfixturevalue("no_broadcasts")
+
+    changed = {"dim_product": spark.range(101, 102), "dim_channel": spark.range(2, 3)}
+    gold.repair(open_star(spark, str(landing)).guarded(), changed=changed)
+
+    assert_same_rows(gold.twin.read(), rebuilt)
+    assert_same_rows(spark.table(gold.twin.sql_name), rebuilt)
+    written = [call.args[0] for call in gold.table.stage.call_args_list]
+    (shuffled,) = (rows for rows in written if " Exchange" in physical_plan(rows))
+    assert (len(written), shuffled.count()) == ((2, 5) if keys_fit else (1, 7))
+
+
 def test_the_monthly_layout_keeps_undated_rows_and_reads_only_the_range(spark, landing):
     days = [20251002, 20251003, 20251003, 20251224, 20251131]
     deliver(landing, "fact_sales", [line(1, order_date_key=day) for day in days])
