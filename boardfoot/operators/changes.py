metrics_from_change_feed: measure each batch once

Symptom: Updating the monthly totals read 78.8 million rows for 4.2 million order lines, and broadcast 166 MB of line ids.
Evidence: The event log shows six passes over the arriving batch: two counts, a hot-key sample, its key ranges, the broadcast of its ids and the comparison itself. The new versions were then measured once for the feed and again for the merge.
Fix: One pass counts a batch and samples it for hot keys, and lookup and merge share the result. A table no larger than the batch is compared directly, without the broadcast, and versions that it has already replaced drop out there.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1321 -> 1019 s, shuffle 6.48 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 4.05 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 227 -> 225 MB; at 6 GB of input CPU 5196 -> 3902 s, shuffle 38.15 -> 33.30 GB, spill 1.42 -> 1.47 GB, read 35.52 -> 24.34 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 1577 -> 906 MB; with hot keys, at 1 GB of input CPU 1272 -> 974 s, shuffle 6.48 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 4.04 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 227 -> 225 MB.

@@ -14,7 +14,7 @@ CHANGE_TYPE = "change_type"
 ADDITIONS = ("insert", "update_postimage")
 
 # So many keys are sampled for each task's worth of rows, and one that is drawn so often is hot.
-_DRAWS_PER_TASK, _HOT_DRAWS = 1000, 20
+DRAWS_PER_TASK, _HOT_DRAWS = 1000, 20
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
@@ -28,15 +28,19 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataF
     return newest.selectExpr(*(f"`{column}`" if column in keys else f"_newest.`{column}`" for column in rows.columns))
 
 
-def thin_hot_keys(rows: DataFrame, keys: Sequence[str], sequence: str, count: int) -> DataFrame:
+def thin_hot_keys(rows: DataFrame, keys: Sequence[str], sequence: str, count: int, commonest: int) -> DataFrame:
     """``count`` rows, of which a key with enough versions to overload a task keeps only its latest.
 
-    The other rows are neither sorted nor shuffled. Without a hot key, ``rows`` itself is returned.
+    The other rows are neither sorted nor shuffled. Without a hot key, ``rows`` itself is returned. They aren't even
+    read if ``commonest``, about the most rows that one key has, rules a hot key out.
     """
     tasks = tasks_for(count)
     if tasks == 1:
         return rows
-    sample = rows.select(*keys).sample(min(1.0, tasks * _DRAWS_PER_TASK / count), seed=0)
+    share = min(1.0, tasks * DRAWS_PER_TASK / count)
+    if commonest * share < _HOT_DRAWS:
+        return rows
+    sample = rows.select(*keys).sample(share, seed=0)
     draws = sample.groupBy(*keys).agg(F.count("*").alias("_draws"))
     hot = pin(draws.where(F.col("_draws") >= _HOT_DRAWS).select(*keys), "hot-keys")
     if hot.isEmpty():

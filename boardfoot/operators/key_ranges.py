@@ -20,6 +20,7 @@ class KeyExtent:
     """The keys of a batch on a line of integers; ``position`` is the SQL for a key's place on it.
 
     An integer key is its own position, so ids that are close stay close. Any other key is hashed.
+    ``commonest`` is about the most rows that one position has.
     """
 
     position: str
@@ -27,15 +28,38 @@ class KeyExtent:
     rows: int
     lowest: int | None
     highest: int | None
+    commonest: int
 
     @classmethod
-    def of(cls, batch: DataFrame, key: str, required: Sequence[str] = ()) -> KeyExtent:
-        """Measure a batch, and refuse it if a row has a null in a ``required`` column."""
+    def of(cls, batch: DataFrame, key: str, required: Sequence[str] = (), sampled: float = 0) -> KeyExtent:
+        """Measure a batch in one pass, and refuse it if a row has a null in a ``required`` column.
+
+        ``commonest`` is estimated from the ``sampled`` share of the rows, and without one taken to be all of them.
+        The other figures are exact.
+        """
         is_id = isinstance(batch.schema[key].dataType, IntegralType)
         position = f"bigint(`{key}`)" if is_id else f"xxhash64(`{key}`)"
         incomplete = " OR ".join(f"`{column}` IS NULL" for column in required) or "false"
-        figures = f"count_if({incomplete})", "count(*)", f"min({position})", f"max({position})"
-        ((refused, *extent),) = batch.selectExpr(*figures).collect()
+        figures = (
+            F.expr(f"count_if({incomplete}) AS refused"),
+            F.expr("count(*) AS size"),
+            F.expr(f"min({position}) AS lowest"),
+            F.expr(f"max({position}) AS highest"),
+        )
+        if sampled:
+            # The rows that aren't drawn form one group, which leaves each task as a single row.
+            drawn = batch.withColumn("_drawn", F.when(F.rand(seed=0) < sampled, F.expr(position)))
+            groups = drawn.groupBy("_drawn").agg(*figures)
+            measured = groups.selectExpr(
+                "sum(refused)",
+                "coalesce(sum(size), 0)",
+                "min(lowest)",
+                "max(highest)",
+                f"ceil(coalesce(max(size) FILTER (WHERE _drawn IS NOT NULL), 0) / {sampled}D)",
+            )
+        else:
+            measured = batch.agg(*figures, F.count("*"))
+        ((refused, *extent),) = measured.collect()
         if refused:
             raise ValueError(f"every row needs a value in {' and '.join(required)}")
         return cls(position, batch.selectExpr(f"{position} AS _wanted"), *extent)

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boardfoot.operators.changes import latest_per_key, thin_hot_keys
+from boardfoot.operators.changes import DRAWS_PER_TASK, latest_per_key, thin_hot_keys
 from boardfoot.operators.key_ranges import KeyExtent
-from boardfoot.operators.sizes import tasks_for
+from boardfoot.operators.sizes import share_of_task, tasks_for
 from boardfoot.sources.lakehouse import FILE, Table, Version
 
 PART_ROWS = 16_000_000
@@ -44,6 +44,7 @@ def upsert(
     part_rows: int = PART_ROWS,
     notes: Mapping[str, Any] | None = None,
     enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    extent: KeyExtent | None = None,
 ) -> None:
     """Merge rows into a table that keeps only each key's row with the greatest ``sequence``.
 
@@ -53,10 +54,10 @@ def upsert(
     each one's sort small.
 
     ``enrich`` gives each change the table's columns, keeping its keys and sequence. Joins belong there rather
-    than in ``changes``, whose keys are also read by themselves.
+    than in ``changes``, whose keys are also read by themselves. ``extent`` is their ``batch_extent``, if it is known.
     """
     base = table.current()
-    changes, extent = _checked_batch(changes, keys, sequence)
+    changes, extent = _checked_batch(changes, keys, sequence, extent)
     incoming = enrich(changes)
     parts, schema = _parts(base), incoming.schema
     nearby = [folder for folder in _nearby_folders(base, extent) if folder in parts]
@@ -81,25 +82,37 @@ def upsert(
     table.publish(list(described), schema, notes={**base.notes, **(notes or {}), "parts": described}, base=base)
 
 
-def stored_rows(table: Table, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a merged table that share an integer key with a batch, read from the nearby parts only."""
-    version, extent = table.published(), KeyExtent.of(batch, key)
+def batch_extent(batch: DataFrame, keys: Sequence[str], sequence: str) -> KeyExtent:
+    """All that a lookup or a merge must know of a batch beforehand, from one pass over it. Nulls are refused."""
+    return KeyExtent.of(batch, keys[0], [*keys, sequence], sampled=share_of_task(DRAWS_PER_TASK))
+
+
+def stored_rows(table: Table, extent: KeyExtent) -> DataFrame:
+    """The rows of a merged table that share an integer key with a measured batch, read from the nearby parts only."""
+    version = table.published()
     return extent.matched(table.read_folders(_nearby_folders(version, extent), version.schema), "left_semi")
 
 
 def unseen_rows(table: Table, batch: DataFrame, key: str, sequence: str) -> DataFrame:
-    """A batch without the versions that a merged table holds already. Of a hot key, only the latest is looked at."""
+    """A batch without the versions that a merged table holds or has replaced. Of a hot key, only the latest is kept."""
     batch, extent = _checked_batch(batch, [key], sequence)
-    # The table has at most one row for each of the batch.
+    version = table.published()
+    # Cutting the table down reads the batch again, which pays only if the table is the larger of the two.
+    is_larger = _row_count(table, version, version.folders) > extent.rows
+    held = stored_rows(table, extent) if is_larger else table.read(version.number)
+    # Either way there is at most one stored row for each of the batch.
     tasks = tasks_for(2 * extent.rows)
-    arrived, stored = (rows.repartition(tasks, key, sequence) for rows in (batch, stored_rows(table, batch, key)))
-    return arrived.join(stored.hint("merge"), [key, sequence], "left_anti")
+    stored = held.select(key, sequence).toDF("_key", "_sequence").repartition(tasks, "_key")
+    is_seen = (F.col(key) == F.col("_key")) & (F.col(sequence) <= F.col("_sequence"))
+    return batch.repartition(tasks, key).join(stored.hint("merge"), is_seen, "left_anti")
 
 
-def _checked_batch(batch: DataFrame, keys: Sequence[str], sequence: str) -> tuple[DataFrame, KeyExtent]:
+def _checked_batch(
+    batch: DataFrame, keys: Sequence[str], sequence: str, extent: KeyExtent | None = None
+) -> tuple[DataFrame, KeyExtent]:
     """The batch with its hot keys reduced, or they would overload their tasks, and its extent. Nulls are refused."""
-    extent = KeyExtent.of(batch, keys[0], [*keys, sequence])
-    thinned = thin_hot_keys(batch, keys, sequence, extent.rows)
+    extent = extent or batch_extent(batch, keys, sequence)
+    thinned = thin_hot_keys(batch, keys, sequence, extent.rows, extent.commonest)
     return thinned, extent if thinned is batch else KeyExtent.of(thinned, keys[0])
 
 
@@ -108,6 +121,14 @@ def _parts(version: Version) -> dict[str, _Part]:
     return {folder: _Part(*figures) for folder, figures in version.notes.get("parts", {}).items()}
 
 
+def _row_count(table: Table, version: Version, folders: Sequence[str]) -> int:
+    """The rows in some of a version's folders. Only those that are no parts have to be counted."""
+    parts = _parts(version)
+    others = [folder for folder in folders if folder not in parts]
+    counted = table.read_folders(others, version.schema).count() if others else 0
+    return counted + sum(parts[folder].rows for folder in folders if folder in parts)
+
+
 def _nearby_folders(version: Version, extent: KeyExtent) -> list[str]:
     parts = _parts(version)
     return [folder for folder in version.folders if folder not in parts or extent.overlaps(*parts[folder][:2])]

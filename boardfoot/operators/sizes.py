@@ -84,6 +84,11 @@ def tasks_for(rows: float) -> int:
     return max(math.ceil(rows / TASK_ROWS), 1)
 
 
+def share_of_task(rows: int) -> float:
+    """So many rows as a share of the ``TASK_ROWS`` that a task sorts; at most 1."""
+    return min(1.0, rows / TASK_ROWS)
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
 

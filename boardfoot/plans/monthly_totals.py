@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from boardfoot.operators.changes import change_sign
 from boardfoot.operators.joins import side_by_side
-from boardfoot.operators.merge import stored_rows, unseen_rows, upsert
+from boardfoot.operators.merge import batch_extent, stored_rows, unseen_rows, upsert
 from boardfoot.plans.corrections import DEFAULT_SINCE, LINE_KEY, TOTALS_INPUT, changes_from
 from boardfoot.session import pin
 from boardfoot.sources.catalog import Docs
@@ -57,10 +57,11 @@ class MonthlyTotals:
         """
         base, unseen = self.table.published(), unseen_rows(self.counted, versions, *LINE_KEY, "landed_at")
         later = pin(self._dated(unseen), "line-versions")
+        extent = batch_extent(later, LINE_KEY, "landed_at")
         if number > base.notes["batch"]:
-            feed = changes_from(stored_rows(self.counted, later, *LINE_KEY), later)
+            feed = changes_from(stored_rows(self.counted, extent), later)
             self._publish(_amounts(feed, change_sign()).unionByName(self.table.read(base.number)), number, base)
-        upsert(self.counted, later, LINE_KEY, "landed_at")
+        upsert(self.counted, later, LINE_KEY, "landed_at", extent=extent)
 
     def _dated(self, versions: DataFrame) -> DataFrame:
         dated = self.star.with_attributes(versions, "order_date")

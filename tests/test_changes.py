@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from boardfoot.operators.changes import change_feed
 from boardfoot.operators.key_ranges import KeyExtent
-from boardfoot.operators.merge import PART_ROWS, upsert
+from boardfoot.operators.merge import PART_ROWS, batch_extent, unseen_rows, upsert
 from boardfoot.plans.corrections import merge_sales, sales_version_overstatement
 from boardfoot.sources.literals import literal_rows
 from tests.samples import LATE, line, write_dimensions
-from tests.support import assert_same_rows, deliver, largest_share
+from tests.support import assert_same_rows, deliver, largest_share, metered
 
 VERSIONS = "id bigint, sequence int, value string"
 
@@ -96,6 +96,40 @@ def test_a_large_batch_finds_its_stored_rows_in_small_tasks(spark):
     assert_same_rows(found, spark.range(0, 2000, 2))
 
 
+def test_one_pass_measures_a_batch_exactly_and_notices_its_hot_key(spark):
+    batch, read = metered(spark.range(10**6).selectExpr("if(id % 5 = 1, 7, id) AS id", "id AS sequence"))
+    extent = batch_extent(batch, ["id"], "sequence")
+    assert (read.value, extent.rows, extent.lowest, extent.highest) == (10**6, 10**6, 0, 10**6 - 1)
+    assert extent.commonest == pytest.approx(200_000, rel=0.25)
+
+
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize("batch_fits", [True, False])
+def test_a_backlog_is_read_once_to_measure_it_and_once_to_compare_it(request, spark, lakehouse, batch_fits):
+    table = lakehouse.table("silver.current")
+    upsert(table, spark.range(300).withColumn("sequence", F.lit(0)), ["id"], "sequence")
+    if not batch_fits:
+        request.getfixturevalue("no_broadcasts")
+    backlog, read = metered(spark.range(400).withColumn("sequence", F.lit(0)))
+
+    assert_same_rows(unseen_rows(table, backlog, "id", "sequence"), [(key, 0) for key in range(300, 400)])
+    assert read.value == 2 * 400
+
+
+@pytest.mark.parametrize("stored_keys", [3, 30])
+def test_only_newer_versions_are_unseen_whether_the_table_or_the_batch_is_larger(spark, lakehouse, stored_keys):
+    table, newer = lakehouse.table("silver.current"), [(2, 6, None), (2, 6, None), (2, 7, ""), (-1, 0, "added")]
+    table.replace(literal_rows(spark, [(key, 5, "held") for key in range(stored_keys)], VERSIONS))
+
+    def unseen(rows):
+        return unseen_rows(table, literal_rows(spark, rows, VERSIONS), "id", "sequence")
+
+    assert_same_rows(unseen([(0, 5, "held"), (1, 4, "replaced"), *newer]), newer)
+    assert unseen([]).isEmpty()
+    with pytest.raises(ValueError, match="id and sequence"):
+        unseen([*newer, (None, 9, "a")])
+
+
 def test_the_parts_of_many_small_batches_are_gathered(spark, lakehouse, monkeypatch):
     monkeypatch.setattr("boardfoot.operators.merge.GATHERED_PARTS", 2)
     table, rows = lakehouse.table("silver.current"), [(key, 0, "a") for key in range(6)]

@@ -7,6 +7,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from boardfoot.operators.key_ranges import KeyExtent
 from boardfoot.plans.monthly_totals import COUNTED_VERSIONS, MONTHLY_TOTALS, metrics_from_change_feed
 from boardfoot.session import pin
 from tests.samples import LATE, at, calendar_row, line
@@ -51,6 +52,19 @@ def test_a_line_leaves_the_month_it_was_counted_in_even_if_the_calendar_has_grow
     assert metrics_from_change_feed(spark, str(landing), lakehouse).isEmpty()
 
 
+def test_the_feed_and_the_merge_share_a_measurement_and_keep_null_groups(spark, lakehouse, landing, monkeypatch):
+    unplaced, unpriced = line(1, order_date_key=None, region_id=None, landed_at=LATE), line(3, net_price=None)
+    deliver(landing, "fact_sales", [line(1), line(2), line(2), unplaced, unplaced, unpriced])
+    measure = Mock(wraps=KeyExtent.of)
+    monkeypatch.setattr(KeyExtent, "of", measure)
+
+    totals = metrics_from_change_feed(spark, str(landing), lakehouse)
+
+    assert_same_rows(totals, [(MARCH, 1, 1, 10, 100.0, 2), (None, None, 1, 10, 100.0, 0)])
+    # Once each for the snapshot, the batch, and the versions in it that are new.
+    assert measure.call_count == 3
+
+
 @pytest.mark.usefixtures("small_tasks")
 def test_a_backlog_is_compared_with_the_counted_versions_in_small_tasks(spark, lakehouse, landing, monkeypatch):
     moved = [line(key, order_date_key=20250401, landed_at=LATE) for key in range(400)]
