@@ -65,9 +65,10 @@ def stage_copies(
     """Copy the rows that ``select`` keeps of some split folders into new folders of the same names, and return those.
 
     The rows lie where they belong already, so they are neither shuffled nor sorted. Folders of one name are united.
+    The caller leaves out those of which no row is kept.
     """
     by_label = defaultdict(list)
-    for folder in table.folders_holding(folders, schema, select):
+    for folder in folders:
         by_label["/".join(step for step in folder.split("/") if "=" in step)].append(folder)
 
     def copy(label: str) -> str:

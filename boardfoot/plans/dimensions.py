@@ -46,10 +46,17 @@ def refresh_dimension(lakehouse: Lakehouse, name: str) -> Growth:
     return Growth(max(rows - base.notes.get("rows", 0), 0), rows)
 
 
+def dimension_at(lakehouse: Lakehouse, name: str, state: DimensionState) -> DataFrame | None:
+    """The rows that a silver dimension had in a state; None if its files are gone."""
+    silver = lakehouse.table(f"silver.{name}")
+    if not all(map(lakehouse.root.exists, silver.version(state.version).folders)):
+        return None
+    return conform(silver.read(state.version), SCHEMAS[name])
+
+
 def changed_keys(lakehouse: Lakehouse, name: str, since: DimensionState) -> DataFrame:
     """The keys whose rows have been altered or withdrawn since a state; all keys if its files are gone."""
-    silver, key = lakehouse.table(f"silver.{name}"), DIMENSION_KEYS[name]
-    if not all(map(lakehouse.root.exists, silver.version(since.version).folders)):
-        return silver.read().select(key)
-    before, now = (conform(silver.read(version), SCHEMAS[name]) for version in (since.version, None))
-    return pin(before.subtract(now).select(key), "changed-keys")
+    before, now, key = dimension_at(lakehouse, name, since), lakehouse.read(f"silver.{name}"), DIMENSION_KEYS[name]
+    if before is None:
+        return now.select(key)
+    return pin(before.subtract(conform(now, SCHEMAS[name])).select(key), "changed-keys")

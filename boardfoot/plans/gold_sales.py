@@ -81,21 +81,27 @@ class GoldSales:
         return append_batches(lines, self.table, stage, origin, _SALES_DOCS, follow_up=self._publish_twin)
 
     def repair(
-        self, star: Star, notes: Mapping[str, Any] | None = None, changed: Mapping[str, DataFrame] | None = None
+        self,
+        star: Star,
+        notes: Mapping[str, Any] | None = None,
+        changed: Mapping[str, DataFrame] | None = None,
+        earlier: Mapping[str, DataFrame | None] | None = None,
     ) -> DataFrame:
         """Look up the lines that lack a dimension row again; return those that have now found one.
 
         ``changed`` gives, per dimension, the keys whose rows were altered or withdrawn. The lines that use one of
-        those are looked up again as well, and the other lines of their folders are copied.
+        those are looked up again as well, and the other lines of their folders are copied. ``earlier`` gives those
+        dimensions as the lines were last looked up in them. Without that, the lines are read for the keys in use.
         """
         base = self.table.published()
         stored_schema = StructType([*base.schema, *_REPAIR_FIELDS])
         settled = [folder for folder in base.folders if "/awaiting=true" not in folder]
-        pending, copied = self.table.read_folders(sorted(set(base.folders) - set(settled)), stored_schema), []
-        if changed:
-            outdated = self.table.folders_holding(settled, stored_schema, lambda lines: _files_using(lines, changed))
-            concerned, copied = self._take_out(outdated, stored_schema, star, changed)
-            pending, settled = pending.unionByName(concerned), sorted(set(settled) - set(outdated))
+        pending = self.table.read_folders(sorted(set(base.folders) - set(settled)), stored_schema)
+        if changed and settled:
+            lines = self.table.read_folders(settled, stored_schema)
+            stale = [_stale_keys(lines, star, name, keys, (earlier or {}).get(name)) for name, keys in changed.items()]
+            concerned, settled = self._take_out(settled, stored_schema, stale)
+            pending = pending.unionByName(concerned)
         attributes = [name for name in _COLUMNS if name in ATTRIBUTES]
 
         bare = pending.drop(*attributes)
@@ -105,29 +111,30 @@ class GoldSales:
         )
         rewritten, schema, _ = self._stage(looked_up.drop("base_cost"))
 
-        folders = [*settled, *copied, *rewritten]
+        folders = [*settled, *rewritten]
         self.table.publish(folders, schema, _SALES_DOCS, {**base.notes, **(notes or {})}, base)
         self._publish_twin()
         return self.table.read_folders(rewritten, stored_schema).where("repaired").select(*_COLUMNS)
 
     def _take_out(
-        self, folders: Sequence[str], schema: StructType, star: Star, changed: Mapping[str, DataFrame]
+        self, folders: Sequence[str], schema: StructType, stale: Sequence[DataFrame]
     ) -> tuple[DataFrame, list[str]]:
-        """The lines of some folders that must be looked up again, and new folders with all the others.
+        """The lines of some folders that must be looked up again, and the folders, old or new, with all the others.
 
-        If the stale keys are too many to broadcast, telling the lines apart would shuffle them too, so all are taken.
+        If the stale keys are too many to broadcast, telling the lines apart would shuffle them too, so the folders
+        that use one are taken whole.
         """
-        lines = self.table.read_folders(folders, schema)
-        if not folders:
-            return lines, []
-        stale = [_stale_keys(lines, star, dimension, keys) for dimension, keys in changed.items()]
-        if not all(map(fits_broadcast, stale)):
-            return lines, []
+        uses = self.table.folders_holding(folders, schema, lambda lines: _files_using(lines, stale), mark="_stale")
+        outdated = [folder for folder, tally in uses.items() if tally.marked]
+        lines, untouched = self.table.read_folders(outdated, schema), sorted(set(folders) - set(outdated))
+        if not outdated or not all(map(fits_broadcast, stale)):
+            return lines, untouched
         concerned = stack(
             _without(stale[:place], lines).join(F.broadcast(keys), keys.columns, "left_semi")
             for place, keys in enumerate(stale)
         )
-        return concerned, stage_copies(self.table, folders, schema, partial(_without, stale))
+        mixed = [folder for folder in outdated if uses[folder].marked < uses[folder].rows]
+        return concerned, [*untouched, *stage_copies(self.table, mixed, schema, partial(_without, stale))]
 
     def _stage(self, rows: DataFrame) -> Contents:
         counted = rows.withColumn("missing_dimensions", F.expr(_MISSING)).drop("product_known")
@@ -142,20 +149,33 @@ class GoldSales:
             self._mirrored = current.number
 
 
-def _files_using(lines: DataFrame, changed: Mapping[str, DataFrame]) -> DataFrame:
-    """The files of the lines that use a changed key. A file's uses of one key are a single row before any shuffle."""
-    found = []
-    for dimension, keys in changed.items():
-        key = _LINE_KEYS[dimension]
-        found.append(lines.select(FILE, key).distinct().join(broadcast_if_small(keys.toDF(key)), key, "left_semi"))
-    return stack(found)
+def _files_using(lines: DataFrame, stale: Sequence[DataFrame]) -> DataFrame:
+    """The lines' files, with ``_stale`` set where a line uses a stale key.
 
-
-def _stale_keys(lines: DataFrame, star: Star, dimension: str, changed: DataFrame) -> DataFrame:
-    """The changed keys, and those in use that the dimension has lost, which only its old files could have told."""
-    key, known = _LINE_KEYS[dimension], star.silver(dimension).select(DIMENSION_KEYS[dimension])
-    withdrawn = unmatched_keys(lines, key, known, F.count("*")).select("key_value")
-    return pin(changed.toDF(key).union(withdrawn), "stale-keys")
+    If the keys are too many to broadcast, the other lines are left out, and a file's uses of one key are a single row
+    before any shuffle.
+    """
+    if not all(map(fits_broadcast, stale)):
+        found = stack(
+            lines.select(FILE, *keys.columns).distinct().join(broadcast_if_small(keys), keys.columns, "left_semi")
+            for keys in stale
+        )
+        return found.withColumn("_stale", F.lit(True))
+    marked = lines.withColumn("_stale", F.lit(False))
+    for keys in stale:
+        matched = marked.join(F.broadcast(keys.toDF("_key")), F.col(*keys.columns) == F.col("_key"), "left")
+        marked = matched.withColumn("_stale", F.expr("_stale OR _key IS NOT NULL")).drop("_key")
+    return marked
+
+
+def _stale_keys(
+    lines: DataFrame, star: Star, dimension: str, changed: DataFrame, earlier: DataFrame | None
+) -> DataFrame:
+    """The changed keys, and those that the dimension has lost, as its ``earlier`` rows tell or else the lines."""
+    key, own_key = _LINE_KEYS[dimension], DIMENSION_KEYS[dimension]
+    used = lines if earlier is None else earlier.select(F.col(own_key).alias(key))
+    withdrawn = unmatched_keys(used, key, star.silver(dimension).select(own_key), F.count("*")).select("key_value")
+    return pin(changed.toDF(key).union(withdrawn).distinct(), "stale-keys")
 
 
 def _without(stale: Sequence[DataFrame], lines: DataFrame) -> DataFrame:

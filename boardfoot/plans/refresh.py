@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from boardfoot.operators.integrity import ConflictingRows
 from boardfoot.operators.joins import side_by_side
-from boardfoot.plans.dimensions import DimensionState, changed_keys, refresh_dimension
+from boardfoot.plans.dimensions import DimensionState, changed_keys, dimension_at, refresh_dimension
 from boardfoot.plans.gold import mill_fact_docs, stage_mill_fact
 from boardfoot.plans.gold_sales import REPORTING_TABLE, SALES_DIMENSIONS, SALES_TABLE, GoldSales
 from boardfoot.plans.silver import SILVER_TABLES, silver_docs
@@ -113,7 +113,9 @@ class _Attempt:
             moved = [name for name in now if now[name].contents != before[name].contents]
             changed = {name: changed_keys(self.lakehouse, name, before[name]) for name in moved}
             if changed:
-                gold.repair(star, {"dimensions": now}, {name: keys for name, keys in changed.items() if keys.head()})
+                altered = {name: keys for name, keys in changed.items() if keys.head()}
+                earlier = {name: dimension_at(self.lakehouse, name, before[name]) for name in altered}
+                gold.repair(star, {"dimensions": now}, altered, earlier)
         return gold.append_stream(stream_table(lines), star, origin_of(lines), {"dimensions": now})
 
     def _step(self, table: str, upstream: str | None, update: Callable[[], Growth]) -> Growth:

@@ -19,10 +19,11 @@ import math
 import re
 import time
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import timedelta
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,6 +164,13 @@ class Version:
 UNPUBLISHED = Version(0, (), StructType(), NO_DOCS, {})
 
 
+class Tally(NamedTuple):
+    """A number of rows, and how many of them meet a condition."""
+
+    rows: int
+    marked: int
+
+
 class Table:
     """One stored table. Folder names are relative to the lakehouse's root."""
 
@@ -220,14 +228,21 @@ class Table:
         return self.read_folders(folders, schema).withColumn(FILE, file)
 
     def folders_holding(
-        self, folders: Sequence[str], schema: StructType, select: Callable[[DataFrame], DataFrame]
-    ) -> list[str]:
-        """Those of the table's own folders from which ``select`` keeps a row. Only the columns it uses are read."""
+        self, folders: Sequence[str], schema: StructType, select: Callable[[DataFrame], DataFrame], mark: str = "false"
+    ) -> dict[str, Tally]:
+        """Those of the table's own folders from which ``select`` keeps a row. Only the columns in use are read.
+
+        Each comes with the number of its kept rows, and of those among them that meet the SQL condition ``mark``.
+        """
         if not folders:
-            return []
-        files = select(self.read_with_files(folders, schema)).select(FILE).distinct().collect()
-        found = {file[file.rindex(f"/{self.home}/") + 1 : file.rindex("/")] for (file,) in files}
-        return [folder for folder in folders if folder in found]
+            return {}
+        files = select(self.read_with_files(folders, schema)).groupBy(FILE).agg(F.count("*"), F.count_if(F.expr(mark)))
+        rows, marked = Counter(), Counter()
+        for file, file_rows, file_marked in files.collect():
+            folder = file[file.rindex(f"/{self.home}/") + 1 : file.rindex("/")]
+            rows[folder] += file_rows
+            marked[folder] += file_marked
+        return {folder: Tally(rows[folder], marked[folder]) for folder in folders if folder in rows}
 
     def replace(self, rows: DataFrame, docs: Docs = NO_DOCS, notes: Mapping[str, Any] | None = None) -> None:
         """Replace the table's contents, whole or not at all."""

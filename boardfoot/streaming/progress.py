@@ -53,7 +53,15 @@ class Stream:
 
     def has_completed_a_batch(self) -> bool:
         """Whether the checkpoint records a finished batch, which the table doesn't show if the run then crashed."""
-        return any(name.isdigit() for name in self.table.lakehouse.root.list(f"{self._checkpoint}/commits"))
+        return self.completed_batches() > 0
+
+    def completed_batches(self) -> int:
+        """How many batches all runs together have finished."""
+        return self._logged_batches("commits")
+
+    def begun_batches(self) -> int:
+        """How many batches all runs together have begun, finished or not."""
+        return self._logged_batches("offsets")
 
     def start(self, writer: DataStreamWriter, single_batch: bool = False) -> StreamingQuery:
         """Start on the input that is available now. Monitoring shows the query under the table's catalog name.
@@ -69,6 +77,10 @@ class Stream:
         """Pass each available batch and its number to a function. After a failure the last batch may come again."""
         self.start(rows.writeStream.foreachBatch(handle)).awaitTermination()
 
+    def _logged_batches(self, log: str) -> int:
+        names = self.table.lakehouse.root.list(f"{self._checkpoint}/{log}")
+        return max((int(name) + 1 for name in names if name.isdigit()), default=0)
+
     @property
     def _checkpoint(self) -> str:
         return f"{self.table.home}/_checkpoints/{self.id}"

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,8 @@ from boardfoot.sources.lakehouse import UNPUBLISHED, Table, Version
 from boardfoot.sources.literals import literal_rows
 from boardfoot.streaming.progress import FEED_ORIGIN, Stream
 
+_WRITTEN = "written"
+
 
 class Growth(NamedTuple):
     """How many rows a run added to a table, and how many it holds now."""
@@ -34,16 +37,24 @@ class Contents(NamedTuple):
 def append_stream(rows: DataFrame, table: Table, origin: str = FEED_ORIGIN, docs: Docs = NO_DOCS) -> Growth:
     """Append a stream's available rows to a table.
 
-    Spark's file sink keeps a log of complete batches, and readers see only the files in that log.
+    Spark's file sink keeps a log of complete batches, and readers see only the files in that log. Rows are counted as
+    they are written, so a run that follows a successful one opens none of the table's files.
     """
     stream = Stream.into(table, origin)
-    earlier = table.current().notes["rows"] if stream.resumed else 0
-    stream.start(_file_sink(rows, stream)).awaitTermination()
-    folder = _output_folder(stream)
-    # A count reads only the files' footers. Unlike the run's progress, it includes the batches of a crashed run.
-    total = table.read_folders([folder], rows.schema).count()
-    table.publish([folder], rows.schema, docs, {**stream.notes, "rows": total})
-    return Growth(total - earlier, total)
+    earlier = table.current().notes if stream.resumed else {"rows": 0, "batches": 0}
+    begun = stream.begun_batches()
+    query = stream.start(_file_sink(rows.observe(_WRITTEN, F.count("*").alias("rows")), stream))
+    query.awaitTermination()
+
+    folder, completed = _output_folder(stream), stream.completed_batches()
+    reported = [batch for batch in query.recentProgress if _WRITTEN in batch.observedMetrics]
+    if earlier.get("batches") == begun and [batch.batchId for batch in reported] == list(range(begun, completed)):
+        total = earlier["rows"] + sum(batch.observedMetrics[_WRITTEN].rows for batch in reported)
+    else:
+        # The progress lacks the batches of a crashed run, and the first ones of a very long run.
+        total = table.read_folders([folder], rows.schema).count()
+    table.publish([folder], rows.schema, docs, {**stream.notes, "rows": total, "batches": completed})
+    return Growth(total - earlier["rows"], total)
 
 
 def skip_backlog(rows: DataFrame, table: Table, origin: str = FEED_ORIGIN) -> None:

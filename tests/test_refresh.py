@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import queue
+import shutil
 import threading
 from datetime import date
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from boardfoot import Period, open_star
-from boardfoot.operators.integrity import ConflictingRows
+from boardfoot.operators.integrity import ConflictingRows, unmatched_keys
 from boardfoot.plans.gold import gold_fact_inventory, gold_fact_sales
 from boardfoot.plans.refresh import REFRESH_LOG, SALES_FEEDS, refresh, refresh_sales
 from boardfoot.plans.streams import stream_gold_sales, stream_silver_sales
@@ -154,6 +156,28 @@ def test_dimension_rows_that_come_again_multiply_nothing_and_the_latest_wins(spa
     assert_same_rows(logged, [(name, len(DIMENSION_ROWS[name])) for name in SALES_FEEDS[1:]])
 
 
+@pytest.mark.parametrize("old_products_kept", [True, False])
+def test_one_scan_finds_the_folders_to_repair_and_to_copy(
+    spark, lakehouse, landing, tmp_path, monkeypatch, old_products_kept
+):
+    regraded, withdrawn = line(1), line(2, product_id=107, order_date_key=20250401)
+    others = [line(3, product_id=None), line(4, product_id=102, mill_id=None), line(5, product_id=900)]
+    deliver(landing, "fact_sales", [regraded, regraded, withdrawn, *others])
+    refresh(spark, str(landing), lakehouse, feeds=SALES_FEEDS, retries=0)
+    if not old_products_kept:
+        shutil.rmtree(tmp_path / "lakehouse" / lakehouse.table("silver.dim_product").current().folders[0])
+    deliver(landing, "dim_product", [(101, "OSB-0101", "OSB", "C", 7.0, LATE), (107, None, "OSB", "B", 3.0, LATE)])
+    scan, lost_keys = Mock(wraps=Table.read_with_files), Mock(wraps=unmatched_keys)
+    monkeypatch.setattr(Table, "read_with_files", lambda *arguments: scan(*arguments))
+    monkeypatch.setattr("boardfoot.plans.gold_sales.unmatched_keys", lost_keys)
+
+    refresh(spark, str(landing), lakehouse, feeds=SALES_FEEDS, retries=0)
+
+    assert scan.call_count == 1
+    assert all("/silver/" in file for file in lost_keys.call_args.args[0].inputFiles()) == old_products_kept
+    assert_same_rows(lakehouse.read("gold.fact_sales"), gold_fact_sales(spark, str(landing)))
+
+
 def test_contradicting_dimension_rows_end_the_run_and_leave_gold_as_it_was(spark, lakehouse, landing):
     deliver(landing, "fact_sales", [line(1)])
     refresh_sales(spark, str(landing), lakehouse)
