@@ -20,7 +20,7 @@ class KeyExtent:
     """The keys of a batch on a line of integers; ``position`` is the SQL for a key's place on it.
 
     An integer key is its own position, so ids that are close stay close. Any other key is hashed.
-    ``commonest`` is about the most rows that one position has.
+    ``commonest`` is about the most rows that one position has, and ``earliest`` the least value of the SQL ``stamp``.
     """
 
     position: str
@@ -29,9 +29,13 @@ class KeyExtent:
     lowest: int | None
     highest: int | None
     commonest: int
+    earliest: int | None
+    stamp: str
 
     @classmethod
-    def of(cls, batch: DataFrame, key: str, required: Sequence[str] = (), sampled: float = 0) -> KeyExtent:
+    def of(
+        cls, batch: DataFrame, key: str, required: Sequence[str] = (), sampled: float = 0, stamp: str = "0"
+    ) -> KeyExtent:
         """Measure a batch in one pass, and refuse it if a row has a null in a ``required`` column.
 
         ``commonest`` is estimated from the ``sampled`` share of the rows, and without one taken to be all of them.
@@ -46,23 +50,25 @@ class KeyExtent:
             F.expr(f"min({position}) AS lowest"),
             F.expr(f"max({position}) AS highest"),
         )
+        earliest = F.expr(f"min({stamp}) AS earliest")
         if sampled:
             # The rows that aren't drawn form one group, which leaves each task as a single row.
             drawn = batch.withColumn("_drawn", F.when(F.rand(seed=0) < sampled, F.expr(position)))
-            groups = drawn.groupBy("_drawn").agg(*figures)
+            groups = drawn.groupBy("_drawn").agg(*figures, earliest)
             measured = groups.selectExpr(
                 "sum(refused)",
                 "coalesce(sum(size), 0)",
                 "min(lowest)",
                 "max(highest)",
                 f"ceil(coalesce(max(size) FILTER (WHERE _drawn IS NOT NULL), 0) / {sampled}D)",
+                "min(earliest)",
             )
         else:
-            measured = batch.agg(*figures, F.count("*"))
+            measured = batch.agg(*figures, F.count("*"), earliest)
         ((refused, *extent),) = measured.collect()
         if refused:
             raise ValueError(f"every row needs a value in {' and '.join(required)}")
-        return cls(position, batch.selectExpr(f"{position} AS _wanted"), *extent)
+        return cls(position, batch.selectExpr(f"{position} AS _wanted"), *extent, stamp)
 
     @cached_property
     def ranges(self) -> list[tuple[int, int]]:
@@ -92,14 +98,15 @@ class KeyExtent:
         nearby = rows.where(" OR ".join(tests) or "false")
         return self.matched(nearby, "left_semi") if self.is_small else nearby
 
-    def matched(self, rows: DataFrame, how: str) -> DataFrame:
+    def matched(self, rows: DataFrame, how: str, count: int | None = None) -> DataFrame:
         """A ``left_semi`` or ``left_anti`` join with the positions, which are broadcast if they are few.
 
-        Otherwise the rows are counted to size the join's tasks. Shuffled bytes say little about their size in memory.
+        Otherwise the rows' ``count``, taken here unless it is given, sizes the join's tasks. Shuffled bytes say little
+        about their size in memory.
         """
         same = F.expr(f"{self.position} = _wanted")
         if self.is_small:
             return rows.join(F.broadcast(self.positions), same, how)
-        tasks = tasks_for(rows.count() + self.rows)
+        tasks = tasks_for((rows.count() if count is None else count) + self.rows)
         wanted = self.positions.repartition(tasks, "_wanted").distinct()
         return rows.repartition(tasks, F.expr(self.position)).join(wanted.hint("merge"), same, how)

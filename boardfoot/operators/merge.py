@@ -8,16 +8,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType, TimestampType
 
 from boardfoot.operators.changes import DRAWS_PER_TASK, latest_per_key, thin_hot_keys
 from boardfoot.operators.key_ranges import KeyExtent
 from boardfoot.operators.sizes import share_of_task, tasks_for
 from boardfoot.sources.lakehouse import FILE, Table, Version
+from boardfoot.sources.literals import literal_rows
 
 PART_ROWS = 16_000_000
 
@@ -61,7 +63,8 @@ def upsert(
     incoming = enrich(changes)
     parts, schema = _parts(base), incoming.schema
     nearby = [folder for folder in _nearby_folders(base, extent) if folder in parts]
-    touched = table.folders_holding(nearby, schema, lambda stored: extent.matched(stored, "left_semi"))
+    with_same_key = partial(extent.matched, how="left_semi", count=_row_count(table, base, nearby))
+    touched = table.folders_holding(nearby, schema, with_same_key, mark=f"{extent.stamp} >= {extent.earliest or 0}")
 
     small = sorted((part.rows, folder) for folder, part in parts.items() if part.rows < part_rows // GATHERED_PARTS)
     gathered = [folder for _, folder in small[:GATHERED_PARTS]] if len(small) >= 2 * GATHERED_PARTS else []
@@ -70,27 +73,33 @@ def upsert(
     dissolved = sorted(set(base.folders) - {*kept, *copied})
 
     reshuffled = table.read_folders(dissolved, schema)
-    rows = extent.rows + (reshuffled.count() if dissolved else 0)
+    rows = extent.rows + _row_count(table, base, dissolved)
     count = max(math.ceil(rows / part_rows), min(_LEAST_PARTS, rows // _LEAST_PART_ROWS), 1)
-    own_part = F.hex(F.xxhash64(F.substring_index(F.substring_index(FILE, "/", -3), "/", 2)))
-    originals = table.read_with_files(copied, schema).withColumn(_PART, own_part).drop(FILE)
-    concerned = extent.matched(originals, "left_semi").drop(_PART).unionByName(reshuffled)
+    originals = table.read_with_files(copied, schema).withColumn(_PART, _copy_label()).drop(FILE)
+    # A stored row that is older than the whole batch can't win, so it needn't be fetched to compete with it.
+    contested = table.read_folders([folder for folder in copied if touched[folder].marked], schema)
+    concerned = extent.matched(contested, "left_semi").unionByName(reshuffled)
     merged = _in_parts(concerned, incoming, keys, sequence, extent.position, count, tasks_for(rows / count))
     written = table.stage(merged.unionByName(extent.matched(originals, "left_anti")), split_by=_PART)
 
-    described = {folder: list(part) for folder, part in (kept | _measure(table, written, schema, extent)).items()}
+    remains = {folder: parts[folder]._replace(rows=parts[folder].rows - touched[folder].rows) for folder in copied}
+    copies = _copies_among(table, written, remains)
+    measured = _measure(table, [folder for folder in written if folder not in copies], schema, extent)
+    described = {folder: list(part) for folder, part in (kept | copies | measured).items()}
     table.publish(list(described), schema, notes={**base.notes, **(notes or {}), "parts": described}, base=base)
 
 
 def batch_extent(batch: DataFrame, keys: Sequence[str], sequence: str) -> KeyExtent:
     """All that a lookup or a merge must know of a batch beforehand, from one pass over it. Nulls are refused."""
-    return KeyExtent.of(batch, keys[0], [*keys, sequence], sampled=share_of_task(DRAWS_PER_TASK))
+    sampled, stamp = share_of_task(DRAWS_PER_TASK), _stamp(batch, keys, sequence)
+    return KeyExtent.of(batch, keys[0], [*keys, sequence], sampled, stamp)
 
 
 def stored_rows(table: Table, extent: KeyExtent) -> DataFrame:
     """The rows of a merged table that share an integer key with a measured batch, read from the nearby parts only."""
     version = table.published()
-    return extent.matched(table.read_folders(_nearby_folders(version, extent), version.schema), "left_semi")
+    nearby = _nearby_folders(version, extent)
+    return extent.matched(table.read_folders(nearby, version.schema), "left_semi", _row_count(table, version, nearby))
 
 
 def unseen_rows(table: Table, batch: DataFrame, key: str, sequence: str) -> DataFrame:
@@ -113,7 +122,17 @@ def _checked_batch(
     """The batch with its hot keys reduced, or they would overload their tasks, and its extent. Nulls are refused."""
     extent = extent or batch_extent(batch, keys, sequence)
     thinned = thin_hot_keys(batch, keys, sequence, extent.rows, extent.commonest)
-    return thinned, extent if thinned is batch else KeyExtent.of(thinned, keys[0])
+    return thinned, extent if thinned is batch else KeyExtent.of(thinned, keys[0], stamp=extent.stamp)
+
+
+def _stamp(batch: DataFrame, keys: Sequence[str], sequence: str) -> str:
+    """SQL for a number that is lower in one of two rows at the same position only if the other replaces it.
+
+    That takes a single integer key, and times or integers as the sequence. Otherwise all rows get the same number.
+    """
+    is_id = len(keys) == 1 and isinstance(batch.schema[keys[0]].dataType, IntegralType)
+    keeps_order = isinstance(batch.schema[sequence].dataType, IntegralType | TimestampType)
+    return f"bigint(`{sequence}`)" if is_id and keeps_order else "0"
 
 
 def _parts(version: Version) -> dict[str, _Part]:
@@ -146,6 +165,19 @@ def _in_parts(
     return newest.drop("_position").withColumn(_PART, F.expr(f"string(spark_partition_id() div {tasks})"))
 
 
+def _copy_label() -> Column:
+    """The label under which the rows of a ``FILE`` are copied; the same for all files of a part."""
+    return F.hex(F.xxhash64(F.substring_index(F.substring_index(FILE, "/", -3), "/", 2)))
+
+
+def _copies_among(table: Table, written: Sequence[str], remains: Mapping[str, _Part]) -> dict[str, _Part]:
+    """The written folders that hold what ``remains`` of some parts. A part's range of keys still covers its copy."""
+    sources = literal_rows(table.spark, [(folder, f"{folder}/") for folder in remains], f"folder string, {FILE} string")
+    labels = sources.select("folder", _copy_label()).collect()
+    by_name = {f"{_PART}={label}": remains[folder] for folder, label in labels}
+    return {folder: by_name[name] for folder in written if (name := folder.rpartition("/")[2]) in by_name}
+
+
 def _measure(table: Table, folders: Sequence[str], schema: StructType, extent: KeyExtent) -> dict[str, _Part]:
     position, name = F.expr(extent.position), F.substring_index(F.substring_index(FILE, "/", -2), "/", 1)
     figures = table.read_with_files(folders, schema).groupBy(name).agg(F.min(position), F.max(position), F.count("*"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
@@ -130,6 +132,33 @@ def test_only_newer_versions_are_unseen_whether_the_table_or_the_batch_is_larger
         unseen([*newer, (None, 9, "a")])
 
 
+def test_copied_parts_are_described_rightly_without_being_read_back(spark, lakehouse, monkeypatch):
+    table = lakehouse.table("silver.current")
+    upsert(table, literal_rows(spark, [(key, 0, "old") for key in range(60)], VERSIONS), ["id"], "sequence", 20)
+    read = Mock(wraps=table.read_folders)
+    monkeypatch.setattr(table, "read_folders", read)
+    changes = [(key, 1, None) for key in (*range(25), 59, 70)]
+
+    upsert(table, literal_rows(spark, changes * 2, VERSIONS), ["id"], "sequence")
+
+    version, opened = table.current(), {folder for call in read.call_args_list for folder in call.args[0]}
+    assert (len(version.folders), len(opened & set(version.folders))) == (3, 1)
+    for folder, (lowest, highest, rows) in version.notes["parts"].items():
+        ids = [row.id for row in table.read_folders([folder], version.schema).collect()]
+        assert len(ids) == rows and lowest <= min(ids) and max(ids) <= highest
+    assert_same_rows(table.read(), [*changes, *((key, 0, "old") for key in range(25, 59))])
+
+
+@pytest.mark.parametrize(
+    ("kind", "older", "newer"), [("timestamp", LATE, LATE + timedelta(microseconds=1)), ("string", "10", "9")]
+)
+def test_a_stored_row_outlasts_one_that_is_barely_older_or_older_as_text(spark, lakehouse, kind, older, newer):
+    table = lakehouse.table("silver.current")
+    for row in ((1, newer, "kept"), (1, older, "late")):
+        upsert(table, literal_rows(spark, [row], f"id int, sequence {kind}, value string"), ["id"], "sequence")
+    assert_same_rows(table.read().select("value"), [("kept",)])
+
+
 def test_the_parts_of_many_small_batches_are_gathered(spark, lakehouse, monkeypatch):
     monkeypatch.setattr("boardfoot.operators.merge.GATHERED_PARTS", 2)
     table, rows = lakehouse.table("silver.current"), [(key, 0, "a") for key in range(6)]

@@ -124,6 +124,19 @@ def test_a_small_merge_copies_the_rows_it_doesnt_concern_without_a_shuffle(
     assert (tree.index("Union") < tree.index("Exchange")) == batch_fits
 
 
+@pytest.mark.parametrize(("sequence", "scans"), [(6, 1), (5, 2), (4, 2)], ids=["newer", "replayed", "older"])
+def test_a_merge_fetches_stored_rows_only_if_they_may_win(spark, lakehouse, monkeypatch, sequence, scans):
+    table = lakehouse.table("silver.current")
+    upsert(table, spark.range(100).selectExpr("id", "5 AS sequence"), ["id"], "sequence")
+    stage = Mock(wraps=table.stage)
+    monkeypatch.setattr(table, "stage", stage)
+
+    upsert(table, spark.range(3).selectExpr("id", f"{sequence} AS sequence"), ["id"], "sequence")
+
+    assert len(scans_of(physical_plan(stage.call_args.args[0]), "current")) == scans
+    assert_same_rows(table.read(), [(key, max(sequence, 5) if key < 3 else 5) for key in range(100)])
+
+
 def test_known_keys_are_dropped_before_the_shuffle_where_they_are_few(spark):
     unmatched = unmatched_keys(spark.range(1000).selectExpr("id % 7 AS key"), "key", spark.range(5), F.count("*"))
     tree = physical_plan(unmatched).split("\n\n")[0]
