@@ -64,7 +64,9 @@ def upsert(
     parts, schema = _parts(base), incoming.schema
     nearby = [folder for folder in _nearby_folders(base, extent) if folder in parts]
     with_same_key = partial(extent.matched, how="left_semi", count=_row_count(table, base, nearby))
-    touched = table.folders_holding(nearby, schema, with_same_key, mark=f"{extent.stamp} >= {extent.earliest or 0}")
+    # A large batch takes its parts whole, so their stamps would be shuffled for nothing.
+    may_win = f"{extent.stamp} >= {extent.earliest or 0}" if extent.is_small else "true"
+    touched = table.folders_holding(nearby, schema, with_same_key, mark=may_win)
 
     small = sorted((part.rows, folder) for folder, part in parts.items() if part.rows < part_rows // GATHERED_PARTS)
     gathered = [folder for _, folder in small[:GATHERED_PARTS]] if len(small) >= 2 * GATHERED_PARTS else []

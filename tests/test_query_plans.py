@@ -137,6 +137,19 @@ def test_a_merge_fetches_stored_rows_only_if_they_may_win(spark, lakehouse, monk
     assert_same_rows(table.read(), [(key, max(sequence, 5) if key < 3 else 5) for key in range(100)])
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_large_merge_finds_its_parts_by_their_keys_alone(spark, lakehouse, monkeypatch):
+    table, rows, plans = lakehouse.table("silver.current"), spark.range(100).selectExpr("id", "0 AS sequence"), []
+    upsert(table, rows, ["id"], "sequence")
+    collect = type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda found: plans.append(physical_plan(found)) or collect(found))
+
+    upsert(table, rows, ["id"], "sequence")
+
+    (search,) = (plan for plan in plans if "LeftSemi" in plan)
+    assert list(map(columns_read, scans_of(search, "current"))) == [{"id"}]
+
+
 def test_known_keys_are_dropped_before_the_shuffle_where_they_are_few(spark):
     unmatched = unmatched_keys(spark.range(1000).selectExpr("id % 7 AS key"), "key", spark.range(5), F.count("*"))
     tree = physical_plan(unmatched).split("\n\n")[0]
