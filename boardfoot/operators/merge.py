metrics_from_change_feed: compare a hot-key batch in one join

Symptom: When one order line had very many versions, the stored lines were read and shuffled twice to find the new versions.
Evidence: The plan shows the anti join once for the hot keys and once for the others, each with its own shuffle of the table, and a further shuffle of the result.
Fix: Use a left join and keep the rows without a match. Spark leaves that as one join, in tasks that are sized from the batch.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1321 -> 1019 s, shuffle 6.48 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 4.05 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 227 -> 225 MB; at 6 GB of input CPU 5196 -> 3902 s, shuffle 38.15 -> 33.30 GB, spill 1.42 -> 1.47 GB, read 35.52 -> 24.34 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 1577 -> 906 MB; with hot keys, at 1 GB of input CPU 1272 -> 974 s, shuffle 6.48 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 4.04 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 227 -> 225 MB.

@@ -115,7 +115,9 @@ def unseen_rows(table: Table, batch: DataFrame, key: str, sequence: str) -> Data
     tasks = tasks_for(2 * extent.rows)
     stored = held.select(key, sequence).toDF("_key", "_sequence").repartition(tasks, "_key")
     is_seen = (F.col(key) == F.col("_key")) & (F.col(sequence) <= F.col("_sequence"))
-    return batch.repartition(tasks, key).join(stored.hint("merge"), is_seen, "left_anti")
+    # Spark would run an anti join once for the hot keys and once for the others, and shuffle the table for each.
+    compared = batch.repartition(tasks, key).join(stored.hint("merge"), is_seen, "left")
+    return compared.where("_key IS NULL").drop("_key", "_sequence")
 
 
 def _checked_batch(

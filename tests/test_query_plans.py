@@ -12,7 +12,7 @@ from boardfoot import open_metrics, open_star
 from boardfoot.forecasting import seasonal
 from boardfoot.forecasting.jobs import SERIES_KEYS, forecast_series_monthly
 from boardfoot.operators.integrity import unmatched_keys
-from boardfoot.operators.merge import upsert
+from boardfoot.operators.merge import unseen_rows, upsert
 from boardfoot.operators.sizes import BROADCAST_LIMIT
 from boardfoot.plans.corrections import changes_since
 from boardfoot.plans.gold import gold_fact_sales
@@ -150,6 +150,18 @@ def test_a_large_merge_finds_its_parts_by_their_keys_alone(spark, lakehouse, mon
     assert list(map(columns_read, scans_of(search, "current"))) == [{"id"}]
 
 
+@pytest.mark.usefixtures("small_tasks")
+def test_a_batch_with_a_hot_key_meets_the_stored_rows_in_one_join(spark, lakehouse):
+    table = lakehouse.table("silver.current")
+    upsert(table, spark.range(100).selectExpr("id", "id AS sequence"), ["id"], "sequence")
+    batch = spark.range(200).selectExpr("if(id > 100, 7, id) AS id", "id AS sequence")
+
+    unseen = unseen_rows(table, batch, "id", "sequence")
+
+    assert len(scans_of(physical_plan(unseen), "current")) == 1
+    assert_same_rows(unseen, [(7, 199), (100, 100)])
+
+
 def test_known_keys_are_dropped_before_the_shuffle_where_they_are_few(spark):
     unmatched = unmatched_keys(spark.range(1000).selectExpr("id % 7 AS key"), "key", spark.range(5), F.count("*"))
     tree = physical_plan(unmatched).split("\n\n")[0]
